@@ -72,7 +72,8 @@ class ClientProvider:
             return pa.StructArray.from_arrays([pa.array(column, pa.string()) for column in columns], outcome.names)
 
         called = F.arrow_udf(call_model, outcome).asNondeterministic()("prompt")
-        return prompts.repartition(self.policy.tasks).withColumn("_called", called).select(*prompts.columns, "_called.*")
+        spread = prompts.repartition(self.policy.tasks)
+        return spread.withColumn("_called", called).select(*prompts.columns, "_called.*")
 
 
 def configured_provider(spark: SparkSession) -> Provider:

@@ -22,7 +22,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` to each ``line`` and, where that is 'ok', the six typed event columns.
 
     ``cost_usd`` is the number as written. ``rounded_cost_usd`` is rounded to cents from the digits
-    themselves, of which there may be more than a double holds.
+    themselves, of which there may be more than a double holds. Only rejected lines keep their text.
     """
     line = F.col("line")
     fields = F.when(line.rlike(_RECORD), F.from_csv(line, _EVENT_AS_TEXT.simpleString(), _CSV_OPTIONS))
@@ -51,16 +51,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("_typed", F.struct([value.alias(name) for name, value in typed.items()]))
         .withColumn("status", status)
         .withColumns({name: F.when(ok, F.col("_typed")[name]) for name in EVENT.names})
-        .withColumn("rounded_cost_usd", F.when(ok, cents))
+        .withColumns({"rounded_cost_usd": F.when(ok, cents), "line": F.when(F.col("status").isin(REJECTED), line)})
         .drop("_text", "_typed")
     )
 
 
-def without_needless_text(parsed: DataFrame) -> DataFrame:
-    """Keep the raw text of rejected lines only, before parsed lines are stored or cached."""
-    return parsed.withColumn("line", F.when(F.col("status").isin(REJECTED), F.col("line")))
-
-
 def accepted_events(parsed: DataFrame) -> DataFrame:
     """The events on the accepted lines, with costs in whole cents."""
     accepted = parsed.where(F.col("status") == "ok")

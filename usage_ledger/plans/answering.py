@@ -11,7 +11,7 @@ from usage_ledger.explain.prompts import ANALYST_PROMPT, best_context, with_cont
 from usage_ledger.explain.providers import Provider
 from usage_ledger.functions.embeddings import DIMENSION
 from usage_ledger.operators.request_log import GENERATION, RETRIEVAL, log_line, parse_log
-from usage_ledger.plans.indexing import as_corpus, require_same_embedder
+from usage_ledger.plans.indexing import open_corpus
 from usage_ledger.schemas import TEXT_LINE, conform
 from usage_ledger.session import concurrently
 from usage_ledger.sources.lake import Lake
@@ -73,8 +73,7 @@ def answer_from_index(
     template: str = ANALYST_PROMPT,
 ) -> DataFrame:
     """Answer each ``query`` from the lake's index, which ``embedder`` must have built."""
-    require_same_embedder(lake, embedder)
-    return answer_from_corpus(lake, questions, as_corpus(lake.index.read()), provider, ranking, embedder, template)
+    return answer_from_corpus(lake, questions, open_corpus(lake, embedder), provider, ranking, embedder, template)
 
 
 def store_answers(lake: Lake, answers: DataFrame) -> DataFrame:

@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from usage_ledger.operators import quality
+from usage_ledger.operators.rollups import service_day_facts
+from usage_ledger.operators.versions import latest_versions
 from usage_ledger.plans.stages import require
 from usage_ledger.sources.lake import Lake
 from usage_ledger.sources.tables import new_run_id
 
 
 def store_verdicts(lake: Lake, totals: DataFrame, run_date: date) -> DataFrame:
-    """Judge each calendar day of the account totals without publishing, and return the stored verdicts."""
+    """Validate each calendar day of the account totals without publishing, and return the stored verdicts."""
     run_id = new_run_id()
     lake.verdicts.append(run_id, quality.with_empty_days(quality.day_verdicts(totals, run_date)))
     return lake.verdicts.read([run_id]).drop("delivery")
@@ -37,5 +39,13 @@ def store_digests(lake: Lake, facts: DataFrame, run_name: str) -> None:
 
 
 def compare_runs(lake: Lake, first_run: str, second_run: str) -> DataFrame:
-    """Which days two runs computed identically, judged by their stored digests."""
+    """Which days two runs computed identically, going by their stored digests."""
     return quality.compare_digests(lake.digests.read([first_run, second_run]), first_run, second_run)
+
+
+def verify_facts(lake: Lake) -> DataFrame:
+    """Compare the stored facts, as the first run, with a fresh computation from the raw store."""
+    run_id = new_run_id()
+    store_digests(lake, lake.facts.read(), f"{run_id}.stored")
+    store_digests(lake, service_day_facts(latest_versions(lake.raw.read())), f"{run_id}.recomputed")
+    return compare_runs(lake, f"{run_id}.stored", f"{run_id}.recomputed")

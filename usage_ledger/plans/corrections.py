@@ -11,9 +11,10 @@ from usage_ledger.functions.dates import Day, days_back, in_order
 from usage_ledger.operators.rollups import account_day_totals
 from usage_ledger.operators.versions import as_events, keyless_events, latest_versions, superseding_versions
 from usage_ledger.plans import stages
-from usage_ledger.plans.close import Publication, Run, publish_passing_days
+from usage_ledger.plans.close import MERGED_DELIVERIES, Publication, Run, publish_passing_days
 from usage_ledger.session import concurrently
 from usage_ledger.sources.lake import Lake
+from usage_ledger.sources.tables import new_run_id
 
 
 @dataclass(frozen=True)
@@ -32,6 +33,14 @@ class Backfill:
     deferred_days: list[Day]
 
 
+def _touched_days(lake: Lake, entries: Collection[str]) -> set[Day]:
+    """The days that events left or joined, according to entries of the change log."""
+    if not entries:
+        return set()
+    both_days = F.array(F.coalesce("old", "new").usage_date, "new.usage_date")
+    return {day for (day,) in lake.event_changes.read(entries).select(F.explode(both_days)).distinct().collect()}
+
+
 def merge_events(lake: Lake, events: DataFrame, delivery: str) -> Merge:
     """Upsert raw ``events`` into the normalized table, rewriting only the days that they join or leave.
 
@@ -46,27 +55,37 @@ def merge_events(lake: Lake, events: DataFrame, delivery: str) -> Merge:
         lambda: lake.event_changes.append(attempt, superseding_versions(stored, latest_versions(events))),
         lambda: lake.delivered_keyless.append(delivery, keyless_events(events)),
     )
-
-    both_days = F.array(F.coalesce("old", "new").usage_date, "new.usage_date")
-    logged = lake.event_changes.read([*earlier_attempts, attempt])
-    touched = logged.select("delivery", F.explode(both_days).alias("day")).distinct().collect()
-    days = {row.day for row in touched if row.delivery == attempt}
-
-    changes = lake.event_changes.read([attempt]).drop("delivery")
+    changes, days = lake.event_changes.read([attempt]).drop("delivery"), _touched_days(lake, [attempt])
     unchanged = lake.normalized.read(days).join(changes.select("event_id"), "event_id", "left_anti")
     lake.normalized.replace(unchanged.unionByName(as_events(changes, "new")), days)
-    return Merge(changes, {row.day for row in touched})
+    return Merge(changes, days | _touched_days(lake, earlier_attempts))
 
 
-def refresh_facts(lake: Lake, deliveries: Collection[str]) -> set[Day]:
-    """Merge deliveries of the raw store and rebuild the facts of every day they touch, however old."""
-    if not deliveries:
-        return set()
-    days = merge_events(lake, lake.raw.read(deliveries), min(deliveries)).days
-    stages.aggregate(lake, days)
+def refresh_facts(lake: Lake) -> set[Day]:
+    """Merge the raw deliveries that are new, and rebuild the facts of every day that any merge has touched since.
+
+    Returns the rebuilt days.
+    """
+    with lake.unseen(lake.raw, MERGED_DELIVERIES) as deliveries:
+        if deliveries:
+            merge_events(lake, lake.raw.read(deliveries), new_run_id())
+    with lake.unseen(lake.event_changes, "aggregated-changes") as entries:
+        days = _touched_days(lake, entries)
+        stages.aggregate(lake, days)
     return days
 
 
+def close_incrementally(lake: Lake, run_date: date) -> Publication:
+    """Publish the totals that a full close over the raw store would, but redo only the days that need it.
+
+    Those are the days that merges have touched since the last such run, and the days still withheld.
+    """
+    refresh_facts(lake)
+    with lake.unseen(lake.event_changes, "published-changes") as entries:
+        days = _touched_days(lake, entries) | (lake.facts.days() - lake.published.days())
+        return publish_passing_days(Run.start(lake, run_date), account_day_totals(lake.facts.read(days)), days)
+
+
 def reprocess_window(lake: Lake, run_date: date, window_days: int = 90) -> set[date]:
     """Rebuild the facts of ``run_date`` and the ``window_days`` before it, and return those days."""
     window = days_back(run_date, window_days)
@@ -74,13 +93,12 @@ def reprocess_window(lake: Lake, run_date: date, window_days: int = 90) -> set[d
     return window
 
 
-def backfill(lake: Lake, events: DataFrame, delivery: str, run_date: date, window_days: int = 30) -> Backfill:
-    """Store a late delivery and republish the finished days it touches within the last ``window_days``.
+def backfill(lake: Lake, delivery: str, run_date: date, window_days: int = 30) -> Backfill:
+    """Merge a delivery of the raw store and republish the finished days it touches within the last ``window_days``.
 
     The normalized events take in the whole delivery. Facts and totals of the other days stay as they are
     until a close or a wider reprocessing reaches them.
     """
-    lake.append_events(delivery, events)
     touched = merge_events(lake, lake.raw.read([delivery]), delivery).days
     days = touched & (days_back(run_date, window_days) - {run_date})
     run = Run.start(lake, run_date)

@@ -35,7 +35,9 @@ def store_latest_chunks(lake: Lake, facts: DataFrame, count: int = 20) -> DataFr
         lake.spark.catalog.dropTempView(view)
 
 
-def store_anomaly_chunks(lake: Lake, facts: DataFrame, run_date: date, threshold_pct: float = THRESHOLD_PCT) -> DataFrame:
+def store_anomaly_chunks(
+    lake: Lake, facts: DataFrame, run_date: date, threshold_pct: float = THRESHOLD_PCT
+) -> DataFrame:
     """Write a sentence for each anomaly as JSON, and return them as stored.
 
     The stored ``facts`` are validated first. A withheld day gives no chunk, and isn't a previous day either.
@@ -65,7 +67,9 @@ def _report_left_out(lake: Lake, embedded: DataFrame, dimension: int) -> None:
     lake.unindexed_chunks.replace(embedding_report(left_out, dimension).drop("norm"))
 
 
-def build_index(lake: Lake, embedded: DataFrame, embedder_name: str = PRECOMPUTED, dimension: int = DIMENSION) -> DataFrame:
+def build_index(
+    lake: Lake, embedded: DataFrame, embedder_name: str = PRECOMPUTED, dimension: int = DIMENSION
+) -> DataFrame:
     """Replace the index by the chunks whose ``embedding`` has ``dimension`` finite numbers, and return it.
 
     All other chunks are reported in the quarantine.
@@ -85,7 +89,7 @@ def index_texts(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
     return build_index(lake, embed_chunks(lake, chunks, embedder), embedder.name, embedder.dimension)
 
 
-def require_same_embedder(lake: Lake, embedder: Embedder) -> None:
+def _require_same_embedder(lake: Lake, embedder: Embedder) -> None:
     """Raise unless ``embedder`` built the index; vectors of different models can't be compared."""
     built_with = tuple(lake.index_settings.read().first())
     if built_with != (embedder.name, embedder.dimension):
@@ -94,7 +98,7 @@ def require_same_embedder(lake: Lake, embedder: Embedder) -> None:
 
 def refresh_index(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
     """Make the index hold exactly ``chunks``, embedding only those whose ``status`` is 'added' or 'changed'."""
-    require_same_embedder(lake, embedder)
+    _require_same_embedder(lake, embedder)
     indexed = lake.index.read().select("chunk_id", F.col("text").alias("indexed_text"), "unit_vector")
     status = (
         F.when(F.isnull("indexed_text"), "added")
@@ -118,3 +122,9 @@ def refresh_index(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFram
 def as_corpus(index: DataFrame) -> DataFrame:
     """The index in the form that the searches take."""
     return index.drop("status").withColumnRenamed("unit_vector", "vector")
+
+
+def open_corpus(lake: Lake, embedder: Embedder) -> DataFrame:
+    """The lake's index, ready for questions that ``embedder`` embeds."""
+    _require_same_embedder(lake, embedder)
+    return as_corpus(lake.index.read())

@@ -23,6 +23,16 @@ from usage_ledger.sources.tables import DayTable
 from usage_ledger.workspace import materialize
 
 
+def ingest_lines(lake: Lake, lines: DataFrame, delivery: str) -> bool:
+    """Append the events on CSV lines to the raw store; return False if it holds the delivery already."""
+    if lake.raw.holds(delivery):
+        return False
+    parsed = materialize(billing_lines.parse_lines(lines), "parsed-lines")
+    lake.delivered_rejects.append(delivery, billing_lines.rejected_lines(parsed))
+    lake.file_receipts.append(delivery, billing_lines.file_receipts(parsed))
+    return lake.append_events(delivery, billing_lines.accepted_events(parsed))
+
+
 def normalize(lake: Lake, events: DataFrame) -> dict[str, dict]:
     """Store the current version of each raw event and quarantine the rows without an id.
 
@@ -43,7 +53,7 @@ def normalize(lake: Lake, events: DataFrame) -> dict[str, dict]:
 
 def normalize_lines(lake: Lake, lines: DataFrame) -> dict[str, dict]:
     """``normalize`` for the lines of CSV files; rejected lines are quarantined with their text."""
-    parsed = materialize(billing_lines.without_needless_text(billing_lines.parse_lines(lines)), "parsed-lines")
+    parsed = materialize(billing_lines.parse_lines(lines), "parsed-lines")
     counts, _ = concurrently(
         lake.spark,
         lambda: normalize(lake, billing_lines.accepted_events(parsed)),

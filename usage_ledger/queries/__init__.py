@@ -3,3 +3,22 @@
 A query that stores tables does so in a new lake below ``spark.checkpoint.dir``. Beside each module, a
 ``*_sql`` module states the same results in DuckDB SQL, against which the tests check them.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("ledger", "corrections", "controls", "attribution", "anomalies", "retrieval", "explanations", "streams")
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries, which are the public functions of the topic modules."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

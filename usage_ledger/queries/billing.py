@@ -1,10 +1,12 @@
-"""The grains of ``billing_events`` that many queries start from, computed without storing anything."""
+"""The grains of ``billing_events`` that many queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from usage_ledger.operators.rollups import account_day_totals, service_day_facts
 from usage_ledger.operators.versions import latest_versions
+from usage_ledger.plans import stages
 from usage_ledger.sources.inputs import read_input
+from usage_ledger.sources.lake import Lake
 
 
 def raw_events(spark: SparkSession, folder: str, with_late: bool = False) -> DataFrame:
@@ -22,3 +24,11 @@ def facts(spark: SparkSession, folder: str, with_late: bool = False) -> DataFram
 
 def account_days(spark: SparkSession, folder: str, with_late: bool = False) -> DataFrame:
     return account_day_totals(current_events(spark, folder, with_late), "cost_usd")
+
+
+def lake_with_facts(spark: SparkSession, folder: str) -> Lake:
+    """A new lake after the first two stages."""
+    lake = Lake.temporary(spark)
+    stages.normalize(lake, raw_events(spark, folder))
+    stages.aggregate(lake)
+    return lake

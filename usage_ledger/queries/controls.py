@@ -9,7 +9,6 @@ from usage_ledger.functions.money import as_doubles
 from usage_ledger.operators import audit, quality
 from usage_ledger.plans import controls, stages
 from usage_ledger.queries import billing
-from usage_ledger.queries.ledger import lake_with_facts
 from usage_ledger.queries.period import AUDIT_CUTOFFS, RUN_DATE
 from usage_ledger.session import concurrently
 from usage_ledger.sources.lake import Lake
@@ -33,7 +32,7 @@ def find_account_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_grains(spark: SparkSession, folder: str) -> DataFrame:
     """The daily proof, from each stage's stored output, that no cost is lost or counted twice."""
-    lake = lake_with_facts(spark, folder)
+    lake = billing.lake_with_facts(spark, folder)
     stages.publish(lake)
     return as_doubles(controls.reconcile(lake, billing.raw_events(spark, folder)))
 

@@ -118,7 +118,8 @@ FROM (SELECT first_lag AS days FROM lags UNION SELECT final_lag FROM lags)
 
 MEASURE_NEXT_DAY_COMPLETENESS = f"""
 WITH days AS (SELECT DISTINCT usage_date + 1 AS day FROM billing_events WHERE usage_date IS NOT NULL),
-early AS (SELECT day, count(*) AS events, sum(cents) AS cents FROM {_SNAPSHOTS} WHERE usage_date + 1 = day GROUP BY ALL),
+known AS (FROM {_SNAPSHOTS} WHERE usage_date + 1 = day),
+early AS (SELECT day, count(*) AS events, sum(cents) AS cents FROM known GROUP BY ALL),
 settled AS (SELECT usage_date + 1 AS day, count(*) AS events, sum(cents) AS cents FROM {current()} GROUP BY ALL)
 SELECT day - 1 AS usage_date,
     coalesce(early.events, 0) AS next_day_events, coalesce(early.cents, 0) / 100 AS next_day_cost_usd,

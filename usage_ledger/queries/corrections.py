@@ -11,15 +11,21 @@ from usage_ledger.operators.audit import affected_days
 from usage_ledger.operators.quality import unapplied_costs
 from usage_ledger.operators.versions import with_rounded_costs
 from usage_ledger.plans import corrections, stages
-from usage_ledger.plans.close import daily_close
+from usage_ledger.plans.close import close_raw_store
 from usage_ledger.queries import billing
-from usage_ledger.queries.ledger import lake_with_facts
 from usage_ledger.queries.period import LATE_RUN_DATE, RUN_DATE
 from usage_ledger.schemas import ACCOUNT_DAY
 from usage_ledger.sources.inputs import read_input
 from usage_ledger.sources.lake import Lake
 
 
+def _closed_lake(spark: SparkSession, folder: str, run_date: date) -> Lake:
+    lake = Lake.temporary(spark)
+    lake.append_events("base", billing.raw_events(spark, folder))
+    close_raw_store(lake, run_date)
+    return lake
+
+
 def append_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and cost per delivery and ingestion day in a raw store that was offered the late delivery twice."""
     lake, late = Lake.temporary(spark), read_input(spark, folder, "late_events")
@@ -48,7 +54,7 @@ def find_affected_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def overwrite_affected_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored facts after only the touched days were rebuilt, and whether each one's day was."""
-    lake = lake_with_facts(spark, folder)
+    lake = billing.lake_with_facts(spark, folder)
     days = corrections.merge_events(lake, read_input(spark, folder, "late_events"), "late").days
     stages.aggregate(lake, days)
     return as_doubles(lake.facts.read().withColumn("rewritten", on_days(days).eqNullSafe(True)))
@@ -58,7 +64,7 @@ def reprocess_rolling_window(
     spark: SparkSession, folder: str, run_date: date = LATE_RUN_DATE, window_days: int = 90
 ) -> DataFrame:
     """Per day after a rolling reprocessing: the stored facts, and the corrected cost they still lack."""
-    lake = lake_with_facts(spark, folder)
+    lake = billing.lake_with_facts(spark, folder)
     corrections.merge_events(lake, read_input(spark, folder, "late_events"), "late")
     window = corrections.reprocess_window(lake, run_date, window_days)
     return as_doubles(
@@ -80,9 +86,18 @@ def backfill_late_events(
     window_days: int = 30,
 ) -> DataFrame:
     """The published table after a bounded backfill, and whether the backfill wrote each row."""
-    lake = Lake.temporary(spark)
-    lake.append_events("base", billing.raw_events(spark, folder))
-    daily_close(lake, lake.raw.read(), first_run_date)
-    corrections.backfill(lake, read_input(spark, folder, "late_events"), "late", run_date, window_days)
+    lake = _closed_lake(spark, folder, first_run_date)
+    lake.append_events("late", read_input(spark, folder, "late_events"))
+    corrections.backfill(lake, "late", run_date, window_days)
     rewritten = F.col("run_date") == F.lit(run_date)
     return as_doubles(lake.published.read().select(*ACCOUNT_DAY.names, rewritten.alias("rewritten")))
+
+
+def run_incremental_close(
+    spark: SparkSession, folder: str, first_run_date: date = RUN_DATE, run_date: date = LATE_RUN_DATE
+) -> DataFrame:
+    """The published table after a second close that redid only the touched and the withheld days."""
+    lake = _closed_lake(spark, folder, first_run_date)
+    lake.append_events("late", read_input(spark, folder, "late_events"))
+    corrections.close_incrementally(lake, run_date)
+    return as_doubles(lake.published.read().select(ACCOUNT_DAY.names))

@@ -1,6 +1,7 @@
 """The results of the correction queries in DuckDB SQL, each by a full recomputation."""
 
 from usage_ledger.queries.billing_sql import ALL_EVENTS, EVENT_COLUMNS, current, facts, published, rounded
+from usage_ledger.queries.ledger_sql import RESUME_DAILY_CLOSE
 
 _CHANGES = f"""
 before AS {current()}, after AS {current(ALL_EVENTS)},
@@ -61,3 +62,5 @@ UNION ALL
 SELECT account_id, usage_date, cents / 100, false FROM {published()}
 WHERE usage_date NOT IN (SELECT usage_date FROM replaced UNION FROM removed)
 """
+
+RUN_INCREMENTAL_CLOSE = f"SELECT * EXCLUDE (run_date) FROM ({RESUME_DAILY_CLOSE})"

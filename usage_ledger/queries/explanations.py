@@ -10,8 +10,8 @@ from usage_ledger.explain.prompts import BRIEF_PROMPT, best_context, has_context
 from usage_ledger.explain.providers import configured_provider
 from usage_ledger.operators import request_log
 from usage_ledger.plans import answering, indexing
+from usage_ledger.queries.corpora import generated_chunks, stored_vectors
 from usage_ledger.queries.period import RUN_DATE
-from usage_ledger.queries.retrieval import generated_chunks, stored_vectors
 from usage_ledger.schemas import FACT_KEY
 from usage_ledger.sources.inputs import read_input
 from usage_ledger.sources.lake import Lake

@@ -19,7 +19,7 @@ WITH split AS (
         [nullif(if(starts_with(field, '"'), replace(field[2:-2], '""', '"'), field), '')
          FOR field IN regexp_extract_all(line || ',', '{_FIELD},', 1)] AS f
     FROM billing_lines
-), judged AS (
+), checked AS (
     SELECT *, {real_day("f[2]")} AS used, {real_day("f[6]")} AS ingested,
         CASE WHEN line = '' THEN 'blank'
              WHEN NOT six_fields THEN 'bad_fields'
@@ -35,7 +35,7 @@ SELECT file_name, line_no, status,
     if(status = 'ok', f[3], NULL) AS account_id, if(status = 'ok', f[4], NULL) AS service_name,
     if(status = 'ok', try_cast(f[5] AS DOUBLE), NULL) AS cost_usd,
     if(status = 'ok', ingested, NULL) AS ingestion_date
-FROM judged
+FROM checked
 """
 
 _FILE_EVENTS = f"({PARSE_BILLING_LINES})"

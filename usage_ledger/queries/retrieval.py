@@ -11,6 +11,7 @@ from usage_ledger.functions.embeddings import is_zero, norm
 from usage_ledger.operators.chunks import with_typed_fields
 from usage_ledger.plans import indexing
 from usage_ledger.queries import billing
+from usage_ledger.queries.corpora import generated_chunks, stored_vectors
 from usage_ledger.queries.period import LATE_RUN_DATE, RUN_DATE
 from usage_ledger.schemas import EMBEDDING, FACT_KEY, NOTE
 from usage_ledger.session import concurrently
@@ -23,12 +24,7 @@ from usage_ledger.vectors.clustering import cluster
 from usage_ledger.vectors.exact import Ranking, nearest, usable_vectors
 from usage_ledger.vectors.incidents import group_incidents
 from usage_ledger.vectors.validation import embedding_report, usual_dimension
-from usage_ledger.workspace import materialize, new_folder
-
-
-def stored_vectors(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """The archived chunks that have a usable embedding, in the form that the searches take."""
-    return usable_vectors(read_input(spark, folder, "anomaly_chunks"), "chunk_id", *columns)
+from usage_ledger.workspace import new_folder
 
 
 def _stored_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,12 +32,6 @@ def _stored_index(spark: SparkSession, folder: str) -> DataFrame:
     return indexing.build_index(Lake.temporary(spark), chunks)
 
 
-def generated_chunks(lake: Lake, folder: str, run_date: date, with_late: bool = False) -> DataFrame:
-    """The stored anomaly chunks of the billing events."""
-    facts = materialize(billing.facts(lake.spark, folder, with_late), "facts")
-    return indexing.store_anomaly_chunks(lake, facts, run_date)
-
-
 def chunk_latest_facts(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
     """A stored sentence for each of the newest facts."""
     return indexing.store_latest_chunks(Lake.temporary(spark), billing.facts(spark, folder), count)
@@ -130,7 +120,8 @@ def retrieve_top_k(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 def retrieve_by_inner_product(spark: SparkSession, folder: str) -> DataFrame:
     """Each question's best chunk when the question's vector isn't scaled, with the length that inflates the score."""
     questions = read_input(spark, folder, "cost_questions")
-    queries = usable_vectors(questions, F.col("question_id").alias("query_id"), norm(F.col("embedding")).alias("question_norm"))
+    length = norm(F.col("embedding")).alias("question_norm")
+    queries = usable_vectors(questions, F.col("question_id").alias("query_id"), length)
     return nearest(queries, stored_vectors(spark, folder), Ranking(scale_queries=False)).select(
         F.col("query_id").alias("question_id"), "chunk_id", F.col("score").alias("inner_product"), "question_norm"
     )

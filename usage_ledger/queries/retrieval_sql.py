@@ -71,7 +71,7 @@ VALIDATE_EMBEDDINGS = f"""
 WITH usual AS (
     SELECT len(embedding) AS size FROM anomaly_chunks WHERE size > 0
     GROUP BY ALL ORDER BY count(*) DESC, size DESC LIMIT 1
-), judged AS (
+), checked AS (
     SELECT *, CASE WHEN coalesce(len(embedding), 0) = 0 THEN 'missing'
                    WHEN len(embedding) <> (FROM usual) THEN 'wrong_dimension'
                    WHEN {_FINITE} < len(embedding) THEN 'not_finite'
@@ -79,7 +79,7 @@ WITH usual AS (
     FROM anomaly_chunks
 )
 SELECT chunk_id, len(embedding)::INT AS dimension, status, if(status IN ('ok', 'zero'), {_NORM}, NULL) AS norm
-FROM judged
+FROM checked
 """
 
 BUILD_VECTOR_INDEX = f"SELECT chunk_id, text, unit::FLOAT[] AS unit_vector FROM {usable('anomaly_chunks')}"

@@ -114,8 +114,9 @@ REPLY = record(
     question_id=LONG,
     explanation=STRING,
     retrieved_context_count=INT,
-    context_ids=T.ArrayType(LONG),
+    context_ids=T.ArrayType(STRING),
     latency_ms=LONG,
+    answer_error=STRING,
 )
 
 

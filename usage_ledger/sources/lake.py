@@ -1,11 +1,14 @@
 """Where each table lives below a base path."""
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usage_ledger import schemas
 from usage_ledger.schemas import STRING, record
-from usage_ledger.sources.tables import DayTable, DeliveryLog, Table
+from usage_ledger.sources.tables import DayTable, DeliveryLog, Table, local_rows, new_run_id
 from usage_ledger.workspace import new_folder
 
 
@@ -88,3 +91,15 @@ class Lake:
     def append_events(self, delivery: str, events: DataFrame) -> bool:
         """Add a batch of events to the raw store; return False if it holds the delivery already."""
         return self.raw.append(delivery, without_position(events))
+
+    @contextlib.contextmanager
+    def unseen(self, log: DeliveryLog, consumer: str) -> Iterator[list[str]]:
+        """The deliveries of ``log`` that ``consumer`` hasn't handled. They count as handled if the block succeeds."""
+        receipts = DeliveryLog(self.spark, self.path(f"checkpoints/{consumer}"), record(handled=STRING))
+        # One name per folder of the log, so no more than listing it returns.
+        handled = {row.handled for row in receipts.read().collect()}
+        pending = [name for name in log.deliveries() if name not in handled]
+        yield pending
+        if pending:
+            names = local_rows(self.spark, [{"handled": name} for name in pending], receipts.schema)
+            receipts.append(new_run_id(), names)

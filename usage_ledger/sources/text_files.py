@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usage_ledger.schemas import STRING, record
+from usage_ledger.sources.filesystem import matching_paths
 from usage_ledger.workspace import materialize
 
 
@@ -38,13 +39,16 @@ class RestoredFiles(TextFiles):
     """
 
     def add(self, lines: DataFrame) -> None:
-        parts = lines.select("file_name", "line").hint("rebalance", "file_name")
-        parts.write.mode("append").partitionBy("file_name").text(self.path, lineSep="\n")
+        # The prefix keeps an empty name, which Spark would turn into null, and the encoding any other one.
+        folder = F.concat(F.lit("_"), F.url_encode("file_name")).alias("file")
+        parts = lines.select(folder, "line").hint("rebalance", "file")
+        parts.write.mode("append").partitionBy("file").text(self.path, lineSep="\n")
 
     def _lines(self, reader) -> DataFrame:
-        parts = reader.schema(record(line=STRING, file_name=STRING)).text(self.path, lineSep="\n")
-        # An empty partition value is read back as null.
-        return parts.select(F.coalesce("file_name", F.lit("")).alias("file_name"), "line")
+        if not matching_paths(self.spark, f"{self.path}/file=*"):
+            return super()._lines(reader)
+        parts = reader.schema(record(line=STRING, file=STRING)).text(self.path, lineSep="\n")
+        return parts.select(F.url_decode(F.substr("file", F.lit(2))).alias("file_name"), "line")
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

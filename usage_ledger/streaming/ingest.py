@@ -72,5 +72,4 @@ def ingest_files(lake: Lake, lines: DataFrame) -> StreamJob:
         (lake.delivered_rejects, billing_lines.rejected_lines),
         (lake.file_receipts, billing_lines.file_receipts),
     )
-    parsed = billing_lines.without_needless_text(billing_lines.parse_lines(lines))
-    return StreamJob(lake, "billing-files", parsed, write)
+    return StreamJob(lake, "billing-files", billing_lines.parse_lines(lines), write)

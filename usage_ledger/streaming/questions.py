@@ -1,5 +1,7 @@
 """Answering questions as they arrive."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,23 +16,27 @@ from usage_ledger.vectors.exact import Ranking
 def reply_to_questions(
     lake: Lake,
     questions: DataFrame,
-    corpus: DataFrame,
+    open_corpus: Callable[[], DataFrame],
     provider: Provider,
     k: int = 3,
     embedder: Embedder | None = None,
 ) -> StreamJob:
-    """Append one reply per question, explained from its ``k`` best chunks. A batch scans the corpus once."""
+    """Append one reply per question, explained from its ``k`` best chunks.
+
+    Each batch opens the corpus anew and scans it once, so a refreshed index takes effect without a restart.
+    """
 
     def write(batch: DataFrame, batch_name: str) -> None:
         if lake.replies.holds(batch_name):
             return
-        answers = answer_from_corpus(lake, batch, corpus, provider, Ranking(k), embedder, batch_name=batch_name)
+        answers = answer_from_corpus(lake, batch, open_corpus(), provider, Ranking(k), embedder, batch_name=batch_name)
         replies = answers.select(
             "question_id",
             F.col("answer").alias("explanation"),
             F.size("contexts").alias("retrieved_context_count"),
-            F.col("contexts.chunk_id").alias("context_ids"),
+            F.col("contexts.chunk_id").cast("array<string>").alias("context_ids"),
             F.round(F.col("latency_seconds") * 1000).cast("long").alias("latency_ms"),
+            "answer_error",
         )
         lake.replies.append(batch_name, replies)
 

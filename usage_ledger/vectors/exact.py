@@ -145,5 +145,5 @@ def nearest(
     probe = queries.limit(most + 1).toArrow()
     if len(probe) <= most:
         return scan(probe, queries.schema, corpus, ranking)
-    everything = F.lit(0).cast("long")
-    return search_groups(queries.withColumn("group", everything), corpus.withColumn("group", everything), ranking, block_rows)
+    one_group = {"group": F.lit(0)}
+    return search_groups(queries.withColumns(one_group), corpus.withColumns(one_group), ranking, block_rows)

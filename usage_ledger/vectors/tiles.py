@@ -18,7 +18,8 @@ def _spread(rows: DataFrame, splits: DataFrame, id_column: str, side: str, other
     """Put each row into one block of its own side, and send it to every block of the other side."""
     own_blocks, other_blocks = (F.coalesce(f"{name}_blocks", F.lit(1)) for name in (side, other_side))
     return rows.join(splits, "group", "left").select(
-        *rows.columns,
+        # Fresh aliases let both sides of the cogroup come from the same table.
+        *[F.col(name).alias(name) for name in rows.columns],
         F.pmod(F.xxhash64(id_column), own_blocks).alias(f"{side}_block"),
         F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(f"{other_side}_block"),
     )
