@@ -35,7 +35,7 @@ def decode_objects(rows: DataFrame, text_column: str, schema: T.StructType) -> D
     wrapped = F.concat(F.lit("["), F.col(text_column), F.lit(",null]"))
     untyped = record(**dict.fromkeys(schema.names, T.VariantType()))
     parsed = F.from_json(wrapped, T.ArrayType(untyped), _STANDARD_JSON)
-    body = F.when(F.size("_parsed") == 2, F.get("_parsed", 0))
+    body = F.expr("CASE WHEN size(_parsed) = 2 AND _parsed[1] IS NULL THEN _parsed[0] END")
     fields = {field.name: _typed(F.col("_body")[field.name], field.dataType) for field in schema}
     return (
         # Filters can't be pushed through a generator, so they can't make Spark parse a row twice.

@@ -21,8 +21,8 @@ def with_services(costs: DataFrame, services: DataFrame) -> DataFrame:
 
 def with_attributes(costs: DataFrame, accounts: DataFrame, services: DataFrame, regions: DataFrame) -> DataFrame:
     """Add the attributes of all dimensions. Unknown and null keys get null attributes."""
-    located = with_accounts(costs, accounts).join(regions.select(REGION.names), "region_code", "left")
-    return with_services(located, services).select(
+    located = accounts.select(ACCOUNT.names).join(regions.select(REGION.names), "region_code", "left")
+    return with_services(costs.join(located, "account_id", "left"), services).select(
         *costs.columns, *OWNERSHIP.names, "geography", "service_category", "pricing_model"
     )
 

@@ -74,7 +74,7 @@ def latency_quantiles(lines: DataFrame) -> DataFrame:
     return quantiles_by(generations, _log_date(), F.col("latency_seconds"), unit="seconds")
 
 
-def unanswered_retrievals(lines: DataFrame, block_lines: int = 100_000) -> DataFrame:
+def unanswered_retrievals(lines: DataFrame, block_lines: int = 10_000) -> DataFrame:
     """The retrievals that no generation followed.
 
     Within a file and query, a generation answers the latest open retrieval, like a closing bracket. Count

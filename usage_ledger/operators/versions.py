@@ -34,14 +34,10 @@ def versions(events: DataFrame) -> DataFrame:
     return with_rounded_costs(identified).select("event_id", version().alias("version"))
 
 
-def as_events(rows: DataFrame, version_column: str) -> DataFrame:
-    """Spread a version struct back into the six event columns."""
-    return rows.select("event_id", f"{version_column}.*").select(EVENT.names)
-
-
 def latest_versions(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: its current version."""
-    return as_events(versions(events).groupBy("event_id").agg(F.max("version").alias("latest")), "latest")
+    latest = versions(events).groupBy("event_id").agg(F.max("version").alias("version"))
+    return latest.select("event_id", "version.*").select(EVENT.names)
 
 
 def before_and_after(events: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -55,19 +51,14 @@ def before_and_after(events: DataFrame, delivery: DataFrame) -> DataFrame:
     )
 
 
-def superseding_versions(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The ``old`` and ``new`` version of each event that ``incoming`` adds or supersedes.
+def superseding_versions(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The ``old`` and ``new`` version of each event that a delivery adds or supersedes.
 
-    Both sides hold one row per event. The stored side is first narrowed to the incoming ids, which
-    spares it the shuffle whenever those are few enough to be broadcast.
+    The stored side is first narrowed to the delivered ids, which spares it the shuffle whenever Spark finds
+    those few enough to be broadcast.
     """
-    matched = stored.join(incoming.select("event_id"), "event_id", "left_semi")
-    return (
-        incoming.select("event_id", version().alias("new"))
-        .join(matched.select("event_id", version().alias("old")), "event_id", "left")
-        .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-        .select("event_id", "old", "new")
-    )
+    matched = stored.join(delivery.select("event_id").distinct(), "event_id", "left_semi")
+    return before_and_after(matched, delivery).where("old IS DISTINCT FROM new")
 
 
 def version_spans(events: DataFrame) -> DataFrame:

@@ -1,15 +1,13 @@
 """Taking in late and corrected events while rewriting as little as possible."""
 
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from usage_ledger.functions.dates import Day, days_back, in_order
 from usage_ledger.operators.rollups import account_day_totals
-from usage_ledger.operators.versions import as_events, keyless_events, latest_versions, superseding_versions
+from usage_ledger.operators.versions import keyless_events, superseding_versions
 from usage_ledger.plans import stages
 from usage_ledger.plans.close import MERGED_DELIVERIES, Publication, Run, publish_passing_days
 from usage_ledger.session import concurrently
@@ -17,14 +15,6 @@ from usage_ledger.sources.lake import Lake
 from usage_ledger.sources.tables import new_run_id
 
 
-@dataclass(frozen=True)
-class Merge:
-    """The ``old`` and ``new`` versions that a merge swapped, and the days its delivery has touched."""
-
-    changes: DataFrame
-    days: set[Day]
-
-
 @dataclass(frozen=True)
 class Backfill:
     """What a backfill published, and the touched days that lay outside its window."""
@@ -33,32 +23,24 @@ class Backfill:
     deferred_days: list[Day]
 
 
-def _touched_days(lake: Lake, entries: Collection[str]) -> set[Day]:
-    """The days that events left or joined, according to entries of the change log."""
-    if not entries:
-        return set()
-    both_days = F.array(F.coalesce("old", "new").usage_date, "new.usage_date")
-    return {day for (day,) in lake.event_changes.read(entries).select(F.explode(both_days)).distinct().collect()}
+def touched_days(changes: DataFrame) -> set[Day]:
+    """The days that changed events left or joined."""
+    both_days = changes.selectExpr("explode(array(coalesce(old, new).usage_date, new.usage_date))")
+    return {day for (day,) in both_days.distinct().collect()}
 
 
-def merge_events(lake: Lake, events: DataFrame, delivery: str) -> Merge:
-    """Upsert raw ``events`` into the normalized table, rewriting only the days that they join or leave.
+def merge_events(lake: Lake, events: DataFrame, delivery: str) -> DataFrame:
+    """Upsert raw ``events`` into the normalized table, and return the ``old`` and ``new`` versions it swapped.
 
-    The changes are logged before they are applied. If the job dies after the merge, a retry finds nothing
-    left to change, but still learns from the log which days need new facts.
+    Merging a delivery again changes nothing and returns the same, so a job that died after its merge still
+    learns which days need new facts.
     """
-    earlier_attempts = lake.event_changes.deliveries(f"{delivery}.attempt-*")
-    attempt = f"{delivery}.attempt-{len(earlier_attempts) + 1}"
-    stored = lake.normalized.read(lake.normalized.days())
-    concurrently(
+    changes, _ = concurrently(
         lake.spark,
-        lambda: lake.event_changes.append(attempt, superseding_versions(stored, latest_versions(events))),
+        lambda: lake.normalized.apply(delivery, superseding_versions(lake.normalized.stored_versions(), events)),
         lambda: lake.delivered_keyless.append(delivery, keyless_events(events)),
     )
-    changes, days = lake.event_changes.read([attempt]).drop("delivery"), _touched_days(lake, [attempt])
-    unchanged = lake.normalized.read(days).join(changes.select("event_id"), "event_id", "left_anti")
-    lake.normalized.replace(unchanged.unionByName(as_events(changes, "new")), days)
-    return Merge(changes, days | _touched_days(lake, earlier_attempts))
+    return changes
 
 
 def refresh_facts(lake: Lake) -> set[Day]:
@@ -70,7 +52,7 @@ def refresh_facts(lake: Lake) -> set[Day]:
         if deliveries:
             merge_events(lake, lake.raw.read(deliveries), new_run_id())
     with lake.unseen(lake.event_changes, "aggregated-changes") as entries:
-        days = _touched_days(lake, entries)
+        days = touched_days(lake.event_changes.read(entries))
         stages.aggregate(lake, days)
     return days
 
@@ -82,7 +64,7 @@ def close_incrementally(lake: Lake, run_date: date) -> Publication:
     """
     refresh_facts(lake)
     with lake.unseen(lake.event_changes, "published-changes") as entries:
-        days = _touched_days(lake, entries) | (lake.facts.days() - lake.published.days())
+        days = touched_days(lake.event_changes.read(entries)) | (lake.facts.days() - lake.published.days())
         return publish_passing_days(Run.start(lake, run_date), account_day_totals(lake.facts.read(days)), days)
 
 
@@ -99,7 +81,7 @@ def backfill(lake: Lake, delivery: str, run_date: date, window_days: int = 30) -
     The normalized events take in the whole delivery. Facts and totals of the other days stay as they are
     until a close or a wider reprocessing reaches them.
     """
-    touched = merge_events(lake, lake.raw.read([delivery]), delivery).days
+    touched = touched_days(merge_events(lake, lake.raw.read([delivery]), delivery))
     days = touched & (days_back(run_date, window_days) - {run_date})
     run = Run.start(lake, run_date)
     run.record(stages.aggregate(lake, days))

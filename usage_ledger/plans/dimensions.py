@@ -1,4 +1,4 @@
-"""Keeping the account dimension current, and joining dimensions without changing the facts."""
+"""Keeping the dimensions current, and joining them without changing the facts."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,19 @@ from usage_ledger.operators.dimensions import apply_account_updates, with_attrib
 from usage_ledger.operators.rollups import control_totals
 from usage_ledger.schemas import ACCOUNT, ACCOUNT_UPDATE, conform
 from usage_ledger.sources.lake import Lake
+from usage_ledger.sources.tables import Table
 from usage_ledger.workspace import materialize_measured
 
 
+def load_lookup(dimension: Table, rows: DataFrame) -> DataFrame:
+    """Replace the service or the region dimension. A null or repeated key stops the job before it writes."""
+    key = dimension.schema.names[0]
+    row_count, key_count = conform(rows, dimension.schema).agg(F.count("*"), F.count_distinct(key)).first()
+    if row_count != key_count:
+        raise ValidationFailed(f"each row needs a {key} of its own", [{"rows": row_count, "keys": key_count}])
+    return dimension.replace(rows)
+
+
 def load_accounts(lake: Lake, accounts: DataFrame) -> DataFrame:
     """Store a snapshot as the account dimension, to which no update has been applied yet."""
     unknown = dict.fromkeys(["changed_at", "update_id", "action"], F.lit(None))

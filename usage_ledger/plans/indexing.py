@@ -12,11 +12,9 @@ from usage_ledger.functions.embeddings import DIMENSION, divided_by, is_usable,
 from usage_ledger.operators import chunks as chunking
 from usage_ledger.operators.anomalies import THRESHOLD_PCT, percent_anomalies
 from usage_ledger.operators.quality import on_complete_days
-from usage_ledger.schemas import INDEX_SETTINGS
 from usage_ledger.session import concurrently
 from usage_ledger.sources.json_files import write_json_lines
 from usage_ledger.sources.lake import Lake
-from usage_ledger.sources.tables import local_rows
 from usage_ledger.vectors.validation import embedding_report
 from usage_ledger.workspace import materialize
 
@@ -62,9 +60,17 @@ def _index_entries(embedded: DataFrame, dimension: int) -> DataFrame:
     )
 
 
-def _report_left_out(lake: Lake, embedded: DataFrame, dimension: int) -> None:
-    left_out = embedded.where(~is_usable(F.col("embedding"), dimension))
-    lake.unindexed_chunks.replace(embedding_report(left_out, dimension).drop("norm"))
+def _store_index(lake: Lake, entries: DataFrame, embedded: DataFrame, embedder_name: str, dimension: int) -> DataFrame:
+    """Make ``entries`` the index, and report the ``embedded`` chunks that didn't get into it."""
+    # As column metadata, the embedder's name is written together with the vectors and can't go stale.
+    labeled = entries.withMetadata("unit_vector", {"embedder": embedder_name, "dimension": dimension})
+    left_out = embedding_report(embedded.where(~is_usable(F.col("embedding"), dimension)), dimension)
+    index, _ = concurrently(
+        lake.spark,
+        lambda: lake.index.replace(labeled),
+        lambda: lake.unindexed_chunks.replace(left_out.drop("norm")),
+    )
+    return index
 
 
 def build_index(
@@ -74,14 +80,7 @@ def build_index(
 
     All other chunks are reported in the quarantine.
     """
-    settings = local_rows(lake.spark, [{"embedder": embedder_name, "dimension": dimension}], INDEX_SETTINGS)
-    index, _ = concurrently(
-        lake.spark,
-        lambda: lake.index.replace(_index_entries(embedded, dimension)),
-        lambda: _report_left_out(lake, embedded, dimension),
-    )
-    lake.index_settings.replace(settings)
-    return index
+    return _store_index(lake, _index_entries(embedded, dimension), embedded, embedder_name, dimension)
 
 
 def index_texts(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
@@ -89,17 +88,18 @@ def index_texts(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
     return build_index(lake, embed_chunks(lake, chunks, embedder), embedder.name, embedder.dimension)
 
 
-def _require_same_embedder(lake: Lake, embedder: Embedder) -> None:
-    """Raise unless ``embedder`` built the index; vectors of different models can't be compared."""
-    built_with = tuple(lake.index_settings.read().first())
-    if built_with != (embedder.name, embedder.dimension):
-        raise ConfigurationError(f"the index was built with {built_with}, not {embedder.name, embedder.dimension}")
+def _index_built_by(lake: Lake, embedder: Embedder) -> DataFrame:
+    """The stored index. Raises if another embedder built it, as vectors of different models can't be compared."""
+    index, wanted = lake.index.read(), {"embedder": embedder.name, "dimension": embedder.dimension}
+    built_with = index.schema["unit_vector"].metadata
+    if built_with != wanted:
+        raise ConfigurationError(f"the index was built with {built_with}, not {wanted}")
+    return index
 
 
 def refresh_index(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
     """Make the index hold exactly ``chunks``, embedding only those whose ``status`` is 'added' or 'changed'."""
-    _require_same_embedder(lake, embedder)
-    indexed = lake.index.read().select("chunk_id", F.col("text").alias("indexed_text"), "unit_vector")
+    indexed = _index_built_by(lake, embedder).select("chunk_id", F.col("text").alias("indexed_text"), "unit_vector")
     status = (
         F.when(F.isnull("indexed_text"), "added")
         .when(F.col("indexed_text") != F.col("text"), "changed")
@@ -111,12 +111,7 @@ def refresh_index(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFram
     kept = F.col("status") == "kept"
     embedded = materialize(embedder.embed(compared.where(~kept).drop("unit_vector"), "text"), "new-embeddings")
     entries = compared.where(kept).unionByName(_index_entries(embedded, embedder.dimension))
-    index, _ = concurrently(
-        lake.spark,
-        lambda: lake.index.replace(entries),
-        lambda: _report_left_out(lake, embedded, embedder.dimension),
-    )
-    return index
+    return _store_index(lake, entries, embedded, embedder.name, embedder.dimension)
 
 
 def as_corpus(index: DataFrame) -> DataFrame:
@@ -126,5 +121,4 @@ def as_corpus(index: DataFrame) -> DataFrame:
 
 def open_corpus(lake: Lake, embedder: Embedder) -> DataFrame:
     """The lake's index, ready for questions that ``embedder`` embeds."""
-    _require_same_embedder(lake, embedder)
-    return as_corpus(lake.index.read())
+    return as_corpus(_index_built_by(lake, embedder))

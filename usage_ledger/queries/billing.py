@@ -26,9 +26,14 @@ def account_days(spark: SparkSession, folder: str, with_late: bool = False) -> D
     return account_day_totals(current_events(spark, folder, with_late), "cost_usd")
 
 
+def store_facts(lake: Lake, folder: str) -> None:
+    """Run the first two stages."""
+    stages.normalize(lake, raw_events(lake.spark, folder))
+    stages.aggregate(lake)
+
+
 def lake_with_facts(spark: SparkSession, folder: str) -> Lake:
     """A new lake after the first two stages."""
     lake = Lake.temporary(spark)
-    stages.normalize(lake, raw_events(spark, folder))
-    stages.aggregate(lake)
+    store_facts(lake, folder)
     return lake

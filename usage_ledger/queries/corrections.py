@@ -42,7 +42,7 @@ def merge_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """The normalized events after the merge, each marked 'inserted', 'updated' or 'unchanged'."""
     lake = Lake.temporary(spark)
     stages.normalize(lake, billing.raw_events(spark, folder))
-    changes = corrections.merge_events(lake, read_input(spark, folder, "late_events"), "late").changes
+    changes = corrections.merge_events(lake, read_input(spark, folder, "late_events"), "late")
     actions = changes.select("event_id", F.when(F.isnull("old"), "inserted").otherwise("updated").alias("action"))
     return lake.normalized.read().join(actions, "event_id", "left").fillna({"action": "unchanged"})
 
@@ -55,7 +55,7 @@ def find_affected_days(spark: SparkSession, folder: str) -> DataFrame:
 def overwrite_affected_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored facts after only the touched days were rebuilt, and whether each one's day was."""
     lake = billing.lake_with_facts(spark, folder)
-    days = corrections.merge_events(lake, read_input(spark, folder, "late_events"), "late").days
+    days = corrections.touched_days(corrections.merge_events(lake, read_input(spark, folder, "late_events"), "late"))
     stages.aggregate(lake, days)
     return as_doubles(lake.facts.read().withColumn("rewritten", on_days(days).eqNullSafe(True)))
 

@@ -87,7 +87,7 @@ _LIVE_TOTAL = record(message_count=LONG, total_cost_usd=MONEY)
 PREVIEW = record(record(account_id=STRING, service_name=STRING, usage_date=DATE), _LIVE_TOTAL, data_complete=BOOLEAN)
 CLOSED_DAY = record(record(account_id=STRING, usage_date=DATE), _LIVE_TOTAL, late_count=LONG, late_cost_usd=MONEY)
 DAY_TALLY = record(CLOSED_DAY, last_received_on=DATE)
-HOURLY_SPEND = record(record(usage_date=DATE, hour_start=UTC_TIME, org=STRING, service_category=STRING), _LIVE_TOTAL)
+HOURLY_SPEND = record(record(hour_start=UTC_TIME, org=STRING, service_category=STRING), _LIVE_TOTAL)
 SPEND_ALERT = record(account_id=STRING, usage_date=DATE, live_cost_usd=MONEY, mean_cost_usd=DOUBLE)
 
 # Archived notes keep every field as text, dates and amounts included.
@@ -100,7 +100,6 @@ NOTE = record(
     text=STRING,
 )
 EMBEDDED_NOTE = record(NOTE, embedding=EMBEDDING)
-INDEX_SETTINGS = record(embedder=STRING, dimension=INT)
 QUESTION = record(question_id=LONG, asked_at=UTC_TIME, query=STRING, embedding=EMBEDDING)
 REQUEST_RECORD = record(
     timestamp=UTC_TIME,

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -13,6 +14,8 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next operator could have reused its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Noting the Python call site of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -20,7 +23,12 @@ DEFAULTS = {
 
 def local_settings(cores: int) -> dict[str, str]:
     """Settings for running on one machine."""
-    return {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        # No checksum file beside each local file: without its native library, Hadoop starts a process per file.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    }
 
 
 def build_session(app_name: str = "usage-ledger", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,6 +36,16 @@ def build_session(app_name: str = "usage-ledger", settings: Mapping[str, str] |
     return SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session that differs from ``spark`` by ``settings``, so that other jobs on ``spark`` don't see them."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        # A setting that can't be changed at run time belongs to the application, which both share.
+        with contextlib.suppress(AnalysisException):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 @contextlib.contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the tuning ``defaults`` for which the session has no value of its own."""

@@ -8,6 +8,11 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` lies on a local or mounted disk."""
+    return _open(spark, path)[0].getUri().getScheme() == "file"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _open(spark, path)

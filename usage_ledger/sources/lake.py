@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from usage_ledger import schemas
 from usage_ledger.schemas import STRING, record
+from usage_ledger.sources.events import EventTable
 from usage_ledger.sources.tables import DayTable, DeliveryLog, Table, local_rows, new_run_id
 from usage_ledger.workspace import new_folder
 
@@ -26,18 +27,18 @@ class Lake:
         self.base_path = base_path.rstrip("/")
 
         self.raw = DeliveryLog(spark, self.path("raw"), schemas.RAW_EVENT)
-        self.normalized = DayTable(spark, self.path("normalized"), schemas.EVENT)
+        self.event_changes = DeliveryLog(spark, self.path("event_changes"), schemas.EVENT_CHANGE)
+        self.normalized = EventTable(spark, self.path("normalized"), self.event_changes)
         self.facts = DayTable(spark, self.path("facts/account_service_day_cost"), schemas.FACT)
         self.published = DayTable(spark, self.path("published/daily_account_cost"), schemas.PUBLISHED)
-        self.accounts = Table(
-            spark, self.path("dimensions/account"), record(schemas.ACCOUNT_UPDATE, action=STRING)
-        )
+        self.accounts = Table(spark, self.path("dimensions/account"), record(schemas.ACCOUNT_UPDATE, action=STRING))
+        self.services = Table(spark, self.path("dimensions/service"), schemas.SERVICE)
+        self.regions = Table(spark, self.path("dimensions/region"), schemas.REGION)
 
         self.quality_report = Table(spark, self.path("audit/quality_report"))
         self.grain_balance = Table(spark, self.path("audit/grain_balance"))
         self.verdicts = DeliveryLog(spark, self.path("audit/day_verdicts"), schemas.DAY_VERDICT)
         self.digests = DeliveryLog(spark, self.path("audit/day_digests"), schemas.DAY_DIGEST)
-        self.event_changes = DeliveryLog(spark, self.path("audit/event_changes"), schemas.EVENT_CHANGE)
         self.run_log = DeliveryLog(spark, self.path("logs/runs"), schemas.STAGE_RECORD)
         self.request_log = DeliveryLog(spark, self.path("logs/requests"), record(line=STRING), "text")
         self.request_records = DeliveryLog(spark, self.path("logs/request_records"), schemas.PARSED_REQUEST)
@@ -67,7 +68,7 @@ class Lake:
         self.preview = DayTable(spark, self.path("live/daily_preview"), schemas.PREVIEW)
         self.day_tallies = DayTable(spark, self.path("live/day_tallies"), schemas.DAY_TALLY)
         self.closed_days = DayTable(spark, self.path("live/closed_days"), schemas.CLOSED_DAY)
-        self.hourly_spend = DayTable(spark, self.path("live/hourly_spend"), schemas.HOURLY_SPEND)
+        self.hourly_spend = DeliveryLog(spark, self.path("live/hourly_spend"), schemas.HOURLY_SPEND)
         self.alerts = DayTable(spark, self.path("live/spend_alerts"), schemas.SPEND_ALERT)
         self.replies = DeliveryLog(spark, self.path("live/replies"), schemas.REPLY)
 
@@ -76,7 +77,6 @@ class Lake:
         self.answers = Table(spark, self.path("retrieval/answers"))
         self.failed_answers = Table(spark, self.path("retrieval/failed_answers"))
         self.index = Table(spark, self.path("retrieval/index"))
-        self.index_settings = Table(spark, self.path("retrieval/index_settings"), schemas.INDEX_SETTINGS)
         self.cluster_centers = Table(spark, self.path("models/cluster_centers"))
         self.cost_model = Table(spark, self.path("models/expected_cost"))
 

@@ -17,7 +17,7 @@ from usage_ledger.functions.dates import Day, on_days
 from usage_ledger.schemas import STRING, conform, record
 from usage_ledger.session import default_settings
 from usage_ledger.sources.filesystem import exists, matching_paths
-from usage_ledger.workspace import materialize_measured
+from usage_ledger.workspace import cached
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -36,9 +36,16 @@ def new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def _days_present() -> Column:
-    # The struct keeps the null day, which collect_set would drop.
-    return F.collect_set(F.struct("usage_date")).alias("days")
+def swap_in_partitions(rows: DataFrame, path: str, column: str, measures: Sequence[Column]) -> dict:
+    """Write ``rows`` in place of the partitions that they fall into, and return ``measures`` over them.
+
+    New files are staged, and swapped in partition by partition once all tasks have finished. A failed job
+    therefore leaves the folder as it was, and ``rows`` may come from the very partitions they replace.
+    """
+    observation = Observation()
+    writer = rows.observe(observation, *measures).write.partitionBy(column)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    return observation.get
 
 
 @dataclass(frozen=True)
@@ -63,13 +70,16 @@ class Table:
         rows.write.mode("overwrite").parquet(self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
+    def clear(self) -> None:
+        """Replace the content by no rows."""
+        self.replace(local_rows(self.spark, [], self.schema))
+
 
 @dataclass(frozen=True)
 class DayTable:
     """A folder with one partition per ``usage_date``, in which days are replaced one by one.
 
-    New files are staged, and swapped in day by day once all tasks have finished. A failed job therefore
-    leaves every day as it was. Sets of days are handled outside Spark, as the calendar bounds them.
+    A failed job leaves every day as it was. Sets of days are handled outside Spark, as the calendar bounds them.
     """
 
     spark: SparkSession
@@ -96,14 +106,13 @@ class DayTable:
 
     def put(self, rows: DataFrame, measures: Sequence[Column] = ()) -> tuple[set[Day], dict]:
         """Replace or add the days that occur in ``rows``. Returns those days, and ``measures`` over the rows."""
-        observation = Observation()
         # Rebalancing splits a large day over many tasks and keeps a small one in a single file.
         by_day = conform(rows, self.schema).hint("rebalance", "usage_date")
-        writer = by_day.observe(observation, _days_present(), *measures).write.partitionBy("usage_date")
+        # The struct keeps the null day, which collect_set would drop.
+        days = F.expr("collect_set(struct(usage_date)) AS days")
         # A file takes time to create however few rows it gets, so even a small write should use all cores.
         with default_settings(by_day.sparkSession, {_SMALLEST_TASK: "1k"}):
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        measured = observation.get
+            measured = swap_in_partitions(by_day, self.path, "usage_date", [days, *measures])
         return {row.usage_date for row in measured.pop("days")}, measured
 
     def replace(self, rows: DataFrame, days: Collection[Day] | None = None, measures: Sequence[Column] = ()) -> dict:
@@ -123,12 +132,12 @@ class DayTable:
 
         The key includes ``usage_date``. A row for which ``keep`` isn't true only removes its stored match.
         """
-        marked = rows.withColumn("_keep", F.lit(True) if keep is None else keep)
-        changes, measured = materialize_measured(marked, "upsert", _days_present())
-        days = {row.usage_date for row in measured["days"]}
-        stored = self.read(days)
-        others = stored.join(changes, [stored[name].eqNullSafe(changes[name]) for name in key], "left_anti")
-        self.replace(others.unionByName(changes.where("_keep").select(self.schema.names)), days)
+        changes = rows.withColumn("_keep", F.lit(True) if keep is None else keep)
+        with cached(changes):
+            days = {row.usage_date for row in changes.select("usage_date").distinct().collect()}
+            stored = self.read(days)
+            others = stored.join(changes, [stored[name].eqNullSafe(changes[name]) for name in key], "left_anti")
+            self.replace(others.unionByName(changes.where("_keep").select(self.schema.names)), days)
         return days
 
 

@@ -10,7 +10,8 @@ from usage_ledger.plans.corrections import merge_events
 from usage_ledger.schemas import COST_PAYLOAD, EVENT
 from usage_ledger.session import concurrently
 from usage_ledger.sources.lake import Lake, without_position
-from usage_ledger.streaming.runner import StreamJob, append_to, cached, first_deliveries, with_watermark
+from usage_ledger.streaming.runner import StreamJob, append_to, first_deliveries, with_watermark
+from usage_ledger.workspace import cached
 
 LANDED_EVENTS = "landed-events"
 

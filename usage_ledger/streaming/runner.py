@@ -1,7 +1,7 @@
 """Starting streaming jobs, and what they share: checkpoints, state settings and repeat-safe sinks."""
 
 import contextlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from usage_ledger.functions.dates import epoch_seconds
 from usage_ledger.session import concurrently, default_settings
+from usage_ledger.sources.filesystem import is_local
 from usage_ledger.sources.lake import Lake
 from usage_ledger.sources.tables import DeliveryLog
+from usage_ledger.workspace import cached
 
 # State lives in RocksDB, off the heap, and only its changes are uploaded with each batch.
 STATE_DEFAULTS = {
@@ -20,6 +22,12 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A local rename is atomic as it is. Spark's default way starts several processes for each checkpoint file.
+LOCAL_CHECKPOINT_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 POSITION = ["partition_no", "offset_no"]
 
@@ -46,10 +54,12 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what is there and stop, or keep going with a batch ``every`` so often ("1 minute")."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        with default_settings(self.stream.sparkSession, STATE_DEFAULTS):
+        spark, checkpoint = self.stream.sparkSession, self.lake.path(f"checkpoints/{self.name}")
+        defaults = STATE_DEFAULTS | (LOCAL_CHECKPOINT_DEFAULTS if is_local(spark, checkpoint) else {})
+        with default_settings(spark, defaults):
             return (
                 self.stream.writeStream.outputMode(self.output_mode)
-                .option("checkpointLocation", self.lake.path(f"checkpoints/{self.name}"))
+                .option("checkpointLocation", checkpoint)
                 .foreachBatch(self._write_batch)
                 .trigger(**trigger)
                 .start()
@@ -82,16 +92,6 @@ def append_to(*routes: tuple[DeliveryLog, Callable[[DataFrame], DataFrame]]) ->
     return write
 
 
-@contextlib.contextmanager
-def cached(batch: DataFrame) -> Iterator[None]:
-    """Keep a micro-batch in memory while several sinks read it."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
-
-
 def first_deliveries(messages: DataFrame, lateness: str | None = None) -> DataFrame:
     """Each message once, however often the broker delivers it.
 

@@ -1,8 +1,10 @@
 """Intermediate results on shared storage, where they outlive the loss of an executor."""
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -46,3 +48,13 @@ def materialize_measured(rows: DataFrame, label: str, *measures: Column) -> tupl
     """Like ``materialize``, and also return the named aggregates, taken during the same write."""
     observation = Observation()
     return materialize(rows.observe(observation, *measures), label), observation.get
+
+
+@contextlib.contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` on the executors while several jobs read them. This leaves no files, which suits a stream."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
