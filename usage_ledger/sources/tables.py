@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -132,12 +132,16 @@ class DayTable:
 
         The key includes ``usage_date``. A row for which ``keep`` isn't true only removes its stored match.
         """
-        changes = rows.withColumn("_keep", F.lit(True) if keep is None else keep)
+        kept = F.lit(True) if keep is None else keep.eqNullSafe(True)
+        changes = rows.select(*self.schema.names, kept.alias("_keep"))
         with cached(changes):
             days = {row.usage_date for row in changes.select("usage_date").distinct().collect()}
-            stored = self.read(days)
-            others = stored.join(changes, [stored[name].eqNullSafe(changes[name]) for name in key], "left_anti")
-            self.replace(others.unionByName(changes.where("_keep").select(self.schema.names)), days)
+            # The changes occur once in this plan. A second occurrence of a micro-batch would miss the cache
+            # and run the stream's stateful operators again.
+            both = self.read(days).unionByName(changes, allowMissingColumns=True)
+            changed_first = Window.partitionBy(*key).orderBy(F.asc_nulls_last("_keep"))
+            merged = both.withColumn("_place", F.row_number().over(changed_first))
+            self.replace(merged.where("_place = 1 AND _keep IS NOT FALSE"), days)
         return days
 
 
