@@ -71,9 +71,9 @@ def test_a_hosted_embedder_is_chosen_by_settings(spark):
     with default_settings(spark, {prefix: "hosted", f"{prefix}.model": "tiny", f"{prefix}.dimension": "2"}):
         with pytest.raises(ConfigurationError, match="url"):
             configured_embedder(spark)
-        with default_settings(spark, {f"{prefix}.url": "http://model.invalid"}):
+        with default_settings(spark, {f"{prefix}.url": "http://model.invalid", f"{prefix}.tasks": "99"}):
             embedder = configured_embedder(spark)
-    assert (embedder.name, embedder.dimension) == ("tiny", 2)
+    assert (embedder.name, embedder.dimension, embedder.policy.tasks) == ("tiny", 2, 99)
 
 
 @pytest.mark.parametrize(("statuses", "succeeds"), [([429, 503], True), ([500, 500, 500], False), ([401], False)])
@@ -89,6 +89,18 @@ def test_only_transient_errors_are_retried(statuses, succeeds):
     assert (result, error is None) == ("done" if succeeds else None, succeeds)
 
 
+def test_an_outage_suspends_retries_until_a_call_succeeds():
+    calls = []
+
+    def call(request):
+        calls.append(request)
+        if request.islower():
+            raise refusal(503)
+
+    CallPolicy(threads=1, attempts=3, first_pause_seconds=0, outage_after=2).call_each(call, "abcdUe")
+    assert "".join(calls) == "aaabbbcdUeee"
+
+
 def test_the_token_is_read_from_the_environment_at_call_time(monkeypatch):
     def echo_header(url, body, headers, timeout):
         return {"choices": [{"message": {"content": headers["Authorization"]}}]}
@@ -108,6 +120,13 @@ def test_a_client_embeds_each_text_once_and_isolates_a_refused_one(spark, lake,
     assert sent_texts(tmp_path) == ["one", "sixsix", "three", "xx"]
 
 
+def test_a_repeated_prompt_is_sent_once_and_an_answer_must_be_text(spark):
+    provider = ClientProvider("tiny", lambda prompt: uuid.uuid4().hex if prompt else None, IMPATIENT)
+    answers = provider.answer(frame(spark, record(prompt=STRING), [("why",), ("",), ("why",)]))
+    assert sorted(rows_of(answers).values()) == [1, 2]
+    assert "not a text" in answers.where("prompt = ''").first().answer_error
+
+
 def test_a_refresh_embeds_only_added_and_changed_chunks(spark, lake, tmp_path):
     embedder = ClientEmbedder("tiny", 2, made_up_endpoint(tmp_path).embed, policy=IMPATIENT)
     indexing.index_texts(lake, chunks(spark, {1: "kept", 2: "before", 3: "gone"}), embedder)

@@ -3,6 +3,7 @@
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 import numpy as np
@@ -12,11 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usage_ledger.errors import ConfigurationError
-from usage_ledger.explain.remote import CallPolicy, Endpoint
+from usage_ledger.explain.remote import CallPolicy, Endpoint, with_model_output
 from usage_ledger.functions.embeddings import DIMENSION
 from usage_ledger.schemas import EMBEDDING, STRING, record
 from usage_ledger.vectors.matrices import as_lists
-from usage_ledger.workspace import materialize
 
 EMBEDDER_SETTING = "spark.usage_ledger.embedder"
 
@@ -62,12 +62,16 @@ class TokenHashEmbedder:
         return rows.withColumns({"embedding": embedding(spaced), "embedding_error": F.lit(None).cast("string")})
 
 
+def _checked_vectors(embed_texts: Callable, dimension: int, texts: list[str]) -> list[np.ndarray]:
+    vectors = np.asarray(embed_texts(texts), np.float32)
+    if vectors.shape != (len(texts), dimension):
+        raise ValueError(f"expected {len(texts)} vectors of {dimension} numbers, got {vectors.shape}")
+    return list(vectors)
+
+
 @dataclass(frozen=True)
 class ClientEmbedder:
-    """Embeds through any function from a list of texts to their vectors, such as ``Endpoint.embed``.
-
-    Calls cost money, so each distinct text is sent once and the vectors are stored before they are used.
-    """
+    """Embeds through any function from a list of texts to their vectors, such as ``Endpoint.embed``."""
 
     name: str
     dimension: int
@@ -75,36 +79,10 @@ class ClientEmbedder:
     texts_per_call: int = 64
     policy: CallPolicy = CallPolicy()
 
-    def _checked(self, texts: list[str]) -> list[np.ndarray]:
-        vectors = np.asarray(self.embed_texts(texts), np.float32)
-        if vectors.shape != (len(texts), self.dimension):
-            raise ValueError(f"expected {len(texts)} vectors of {self.dimension} numbers, got {vectors.shape}")
-        return list(vectors)
-
-    def _outcomes(self, texts: list[str], per_call: int) -> list[tuple]:
-        calls = [texts[start : start + per_call] for start in range(0, len(texts), per_call)]
-        outcomes = []
-        for sent, (vectors, error) in zip(calls, self.policy.call_each(self._checked, calls)):
-            if error and len(sent) > 1:
-                # One text that the model refuses must not fail the others of its call.
-                outcomes += self._outcomes(sent, per_call=1)
-            else:
-                outcomes += [(None, error)] if error else [(vector, None) for vector in vectors]
-        return outcomes
-
     def embed(self, rows: DataFrame, text_column: str) -> DataFrame:
+        model = partial(_checked_vectors, self.embed_texts, self.dimension)
         outcome = record(embedding=EMBEDDING, embedding_error=STRING)
-
-        def call_model(texts):
-            vectors, errors = zip(*self._outcomes(texts.to_pylist(), self.texts_per_call))
-            columns = [pa.array(vectors, pa.list_(pa.float32())), pa.array(errors, pa.string())]
-            return pa.StructArray.from_arrays(columns, outcome.names)
-
-        called = F.arrow_udf(call_model, outcome).asNondeterministic()(text_column)
-        texts = rows.select(text_column).dropna().distinct().repartition(self.policy.tasks, F.xxhash64(text_column))
-        vectors = materialize(texts.withColumn("_called", called).select(text_column, "_called.*"), "embeddings")
-        others = rows.drop(*outcome.names)
-        return others.join(vectors, text_column, "left").select(*others.columns, *outcome.names)
+        return with_model_output(rows, text_column, model, outcome, self.policy, self.texts_per_call)
 
 
 def configured_embedder(spark: SparkSession) -> Embedder:
@@ -115,5 +93,6 @@ def configured_embedder(spark: SparkSession) -> Embedder:
         return TokenHashEmbedder(dimension)
     if kind == "hosted":
         endpoint = Endpoint.from_settings(spark, EMBEDDER_SETTING)
-        return ClientEmbedder(endpoint.model, dimension, endpoint.embed)
+        policy = CallPolicy.from_settings(spark, EMBEDDER_SETTING)
+        return ClientEmbedder(endpoint.model, dimension, endpoint.embed, policy=policy)
     raise ConfigurationError(f"unknown embedder {kind!r}; choose 'token-hash' or 'hosted'")

@@ -2,14 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usage_ledger.errors import ConfigurationError
-from usage_ledger.explain.remote import CallPolicy, Endpoint
+from usage_ledger.explain.remote import CallPolicy, Endpoint, with_model_output
 from usage_ledger.schemas import STRING, record
 
 PROVIDER_SETTING = "spark.usage_ledger.provider"
@@ -50,6 +50,13 @@ class RuleProvider:
         return prompts.withColumns({"answer": answer, "answer_error": F.lit(None).cast("string")})
 
 
+def _checked_answers(generate: Callable[[str], str], prompts: list[str]) -> list[str]:
+    answers = [generate(prompt) for prompt in prompts]
+    if not all(isinstance(answer, str) for answer in answers):
+        raise ValueError("the model's answer is not a text")
+    return answers
+
+
 @dataclass(frozen=True)
 class ClientProvider:
     """Answers through any function from a prompt to a text, such as ``Endpoint.generate``."""
@@ -58,22 +65,9 @@ class ClientProvider:
     generate: Callable[[str], str]
     policy: CallPolicy = CallPolicy()
 
-    def _checked(self, prompt: str) -> str:
-        answer = self.generate(prompt)
-        if not isinstance(answer, str):
-            raise ValueError(f"expected a text, got {type(answer).__name__}")
-        return answer
-
     def answer(self, prompts: DataFrame) -> DataFrame:
-        outcome = record(answer=STRING, answer_error=STRING)
-
-        def call_model(texts):
-            columns = zip(*self.policy.call_each(self._checked, texts.to_pylist()))
-            return pa.StructArray.from_arrays([pa.array(column, pa.string()) for column in columns], outcome.names)
-
-        called = F.arrow_udf(call_model, outcome).asNondeterministic()("prompt")
-        spread = prompts.repartition(self.policy.tasks)
-        return spread.withColumn("_called", called).select(*prompts.columns, "_called.*")
+        model = partial(_checked_answers, self.generate)
+        return with_model_output(prompts, "prompt", model, record(answer=STRING, answer_error=STRING), self.policy)
 
 
 def configured_provider(spark: SparkSession) -> Provider:
@@ -83,5 +77,5 @@ def configured_provider(spark: SparkSession) -> Provider:
         return RuleProvider()
     if kind == "hosted":
         endpoint = Endpoint.from_settings(spark, PROVIDER_SETTING)
-        return ClientProvider(endpoint.model, endpoint.generate)
+        return ClientProvider(endpoint.model, endpoint.generate, CallPolicy.from_settings(spark, PROVIDER_SETTING))
     raise ConfigurationError(f"unknown answer provider {kind!r}; choose 'rules' or 'hosted'")

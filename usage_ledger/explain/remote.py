@@ -1,5 +1,6 @@
 """Calling a hosted model from Spark tasks: bounded concurrency, retries, and failures kept as data."""
 
+import itertools
 import json
 import os
 import time
@@ -9,9 +10,17 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from usage_ledger.errors import ConfigurationError
+from usage_ledger.workspace import materialize
+
+# A result and None, or None and the error that prevented it.
+Outcome = tuple[object, str | None]
 
 # Client errors that are worth another try: request timeout and too many requests.
 _TRANSIENT_STATUSES = (408, 429)
@@ -21,29 +30,92 @@ def _is_permanent(error: Exception) -> bool:
     return isinstance(error, urllib.error.HTTPError) and error.code < 500 and error.code not in _TRANSIENT_STATUSES
 
 
+def _failure(error: Exception) -> Outcome:
+    return None, f"{type(error).__name__}: {error}"
+
+
 @dataclass(frozen=True)
 class CallPolicy:
-    """At most ``tasks`` times ``threads`` calls are in flight, however large the cluster is."""
+    """At most ``tasks`` times ``threads`` calls are in flight, however large the cluster is.
+
+    Once ``outage_after`` requests in a row have used up their ``attempts``, the model is taken to be down.
+    Further requests then get a single attempt until one succeeds, so an outage doesn't turn into days of pauses.
+    """
 
     tasks: int = 8
     threads: int = 4
     attempts: int = 4
     first_pause_seconds: float = 0.5
+    outage_after: int = 16
+
+    def __post_init__(self):
+        if min(self.tasks, self.threads, self.attempts) < 1:
+            raise ConfigurationError("tasks, threads and attempts must be at least 1")
+
+    @classmethod
+    def from_settings(cls, spark: SparkSession, prefix: str) -> "CallPolicy":
+        """The policy named by the session settings ``<prefix>.tasks``, ``.threads`` and ``.attempts``."""
+        given = {key: spark.conf.get(f"{prefix}.{key}", None) for key in ("tasks", "threads", "attempts")}
+        return cls(**{key: int(value) for key, value in given.items() if value})
+
+    def call_each(self, function: Callable, requests: Sequence) -> list[Outcome]:
+        """The outcome of ``function`` for each request."""
+        exhausted = []
+
+        def call(request) -> Outcome:
+            for attempt in itertools.count(1):
+                try:
+                    result = function(request)
+                except Exception as error:
+                    if _is_permanent(error):
+                        return _failure(error)
+                    if attempt == self.attempts or len(exhausted) >= self.outage_after:
+                        exhausted.append(request)
+                        return _failure(error)
+                    time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
+                else:
+                    exhausted.clear()
+                    return result, None
 
-    def _call(self, function: Callable, request) -> tuple[object, str | None]:
-        for attempt in range(1, self.attempts + 1):
-            try:
-                return function(request), None
-            except Exception as error:
-                if attempt == self.attempts or _is_permanent(error):
-                    return None, f"{type(error).__name__}: {error}"
-                time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
-        raise ConfigurationError("attempts must be at least 1")
-
-    def call_each(self, function: Callable, requests: Sequence) -> list[tuple[object, str | None]]:
-        """For each request its result and None, or None and the error of its last attempt."""
         with ThreadPoolExecutor(self.threads) as pool:
-            return list(pool.map(lambda request: self._call(function, request), requests))
+            return list(pool.map(call, requests))
+
+    def call_in_bundles(self, function: Callable[[list], list], texts: list[str], size: int) -> list[Outcome]:
+        """The outcome for each text, from a ``function`` that takes up to ``size`` texts at a time."""
+        bundles = [texts[start : start + size] for start in range(0, len(texts), size)]
+        outcomes = []
+        for bundle, (results, error) in zip(bundles, self.call_each(function, bundles)):
+            outcomes += [(None, error)] * len(bundle) if error else [(result, None) for result in results]
+        if size > 1:
+            # One text that the model refuses must not fail the others of its bundle.
+            failed = [place for place, (_, error) in enumerate(outcomes) if error]
+            for place, outcome in zip(failed, self.call_in_bundles(function, [texts[place] for place in failed], 1)):
+                outcomes[place] = outcome
+        return outcomes
+
+
+def with_model_output(
+    rows: DataFrame,
+    text_column: str,
+    model: Callable[[list[str]], list],
+    outcome: StructType,
+    policy: CallPolicy,
+    texts_per_call: int = 1,
+) -> DataFrame:
+    """Add the two ``outcome`` columns: what ``model`` makes of each row's text, and the error if it failed.
+
+    Calls cost money, so each distinct text is sent once, and the results are stored before they are used.
+    """
+    arrow_type = to_arrow_type(outcome)
+
+    def call_model(texts):
+        return pa.array(policy.call_in_bundles(model, texts.to_pylist(), texts_per_call), arrow_type)
+
+    called = F.arrow_udf(call_model, outcome).asNondeterministic()(text_column)
+    texts = rows.select(text_column).dropna().distinct().repartition(policy.tasks, F.xxhash64(text_column))
+    results = materialize(texts.withColumn("_called", called).select(text_column, "_called.*"), "model-output")
+    others = rows.drop(*outcome.names)
+    return others.join(results, text_column, "left").select(*others.columns, *outcome.names)
 
 
 def post_json(url: str, body: dict, headers: dict, timeout: float) -> dict:
