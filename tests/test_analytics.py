@@ -130,6 +130,8 @@ def test_a_dimension_that_repeats_a_key_is_refused(spark, lake):
     accounts = frame(spark, ACCOUNT, [("a", "Ops", None, None), ("a", "Sales", None, None)])
     with pytest.raises(ValidationFailed):
         dimensions.enrich(series(spark, 1), accounts, frame(spark, SERVICE, []), frame(spark, REGION, []))
+    with pytest.raises(ValidationFailed):
+        dimensions.load_lookup(lake.regions, frame(spark, REGION, [("north", "Arctic"), ("north", None)]))
     dimensions.load_accounts(lake, accounts)
     with pytest.raises(ValidationFailed):
         dimensions.update_accounts(lake, frame(spark, ACCOUNT_UPDATE, []))

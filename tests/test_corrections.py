@@ -1,8 +1,13 @@
+import dataclasses
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import bag, day, events, files_below, rows_of
+from usage_ledger.operators.versions import latest_versions
 from usage_ledger.plans import corrections, stages
 from usage_ledger.plans.close import close_raw_store
+from usage_ledger.sources.inputs import read_input
 
 BASE = [(f"e{number}", number, "a", "s", float(number), number + 1) for number in range(1, 7)]
 LATE = [
@@ -76,3 +81,26 @@ def test_reprocessing_leaves_days_outside_its_window_alone(closed):
     corrections.reprocess_window(closed, day(8), window_days=5)
     assert daily_costs(closed.facts) == {1: 1, 2: 2, 4: 7, 5: -5, 6: 6, 8: 8}
     assert files_of(closed.facts, 1, 2) == outside
+
+
+def test_an_incremental_close_fails_the_same_days_as_a_full_one(closed):
+    emptied, spoiled, never_delivered = day(3), day(5), day(7)
+    assert corrections.close_incrementally(closed, day(9)).failed_days == [emptied, spoiled, never_delivered]
+    assert close_raw_store(closed, day(9)).failed_days == [emptied, spoiled, never_delivered]
+
+
+@pytest.mark.parametrize("compact_after", [2, 50])
+def test_merging_deliveries_one_by_one_equals_normalizing_them_together(spark, lake, awkward_tables, compact_after):
+    lake.normalized = dataclasses.replace(lake.normalized, compact_after=compact_after)
+    raw = read_input(spark, awkward_tables, "billing_events")
+    for part in (2, 0, 0, 1):
+        corrections.merge_events(lake, raw.where(F.pmod(F.hash(*raw.columns), F.lit(3)) == part), f"part-{part}")
+    assert rows_of(lake.normalized.read()) == rows_of(latest_versions(raw))
+    assert bool(files_below(lake.normalized.path)) == (compact_after == 2)
+
+
+def test_a_rebuild_takes_the_place_of_earlier_merges_but_keeps_their_record(spark, closed):
+    merged = rows_of(corrections.merge_events(closed, closed.raw.read(["late"]), "late"))
+    stages.normalize(closed, events(spark, *BASE))
+    assert rows_of(closed.normalized.read()) == rows_of(events(spark, *BASE))
+    assert rows_of(closed.event_changes.read()) == merged

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, day, events, files_below, frame, rows_of
 from usage_ledger.errors import ConfigurationError, SchemaMismatch
 from usage_ledger.schemas import FACT, FACT_KEY, NOTE
-from usage_ledger.session import default_settings
+from usage_ledger.session import concurrently, default_settings
 from usage_ledger.sources.catalog import discover_partitions, register_external_table
+from usage_ledger.sources.filesystem import exists
 from usage_ledger.sources.json_files import read_json_arrays, write_json_arrays
+from usage_ledger.sources.lake import Lake
+from usage_ledger.sources.tables import Snapshot
 from usage_ledger.sources.text_files import read_numbered_lines
 from usage_ledger.sources.topics import from_kafka_records
-from usage_ledger.workspace import materialize, shared_folder
+from usage_ledger.workspace import materialize, scratch_scope, shared_folder
 
 
 def facts(spark, *rows):
@@ -31,6 +34,17 @@ def test_a_failed_write_leaves_every_day_as_it_was(spark, lake):
     assert files_below(lake.facts.path) == before
 
 
+def test_a_snapshot_survives_a_failed_write_and_can_be_rewritten_from_itself(spark, tmp_path):
+    snapshot = Snapshot(spark, str(tmp_path / "numbers"))
+    snapshot.replace(spark.range(3))
+    with pytest.raises(Exception, match="is not true"):
+        snapshot.replace(spark.range(9), [F.count(F.assert_true(F.col("id") < 6)).alias("checked")])
+    snapshot.replace(snapshot.read().where("id > 0"))
+    assert rows_of(snapshot.read()) == bag([(1,), (2,)])
+    snapshot.replace(snapshot.read().where("id > 2"))
+    assert snapshot.read().isEmpty()
+
+
 def test_an_upsert_matches_null_keys_and_can_remove_rows(spark, lake):
     lake.facts.replace(facts(spark, (None, 1, 1), ("a", 1, 2), ("a", None, 3), ("a", 2, 4)))
     changes = facts(spark, (None, 1, 10), ("b", 1, 20), ("a", None, 0))
@@ -107,6 +121,16 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_scratch_scope_removes_its_own_intermediate_tables_only(spark):
+    earlier = materialize(spark.range(1), "earlier")
+    with scratch_scope(spark):
+        (inner,) = concurrently(spark, lambda: materialize(earlier, "inner"))
+        lake = Lake.temporary(spark)
+        lake.answers.replace(inner)
+    assert not any(exists(spark, file) for file in inner.inputFiles())
+    assert earlier.count() == lake.answers.read().count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

@@ -139,6 +139,13 @@ def test_a_day_is_emitted_at_its_cutoff_and_late_messages_are_kept(lake, topic):
     assert rows_of(lake.late_messages.read(), "offset_no", "cost_usd") == bag([(5, 8.0)])
 
 
+def test_a_day_first_heard_of_after_its_cutoff_is_closed_at_once(lake, topic):
+    job = live_costs.closed_days(lake, topic.stream())
+    topic.feed(job, charge(2, 2.0, sent=9))
+    topic.feed(job, charge(1, 1.0))
+    assert rows_of(lake.closed_days.read()) == bag([("a", day(1), 1, 1.0, 0, 0.0)])
+
+
 def test_a_refund_withdraws_an_alert(spark, lake, topic):
     job = live_costs.spend_alerts(lake, topic.stream(), frame(spark, ACCOUNT_DAY, [("a", day(1), Decimal(10))]))
     topic.feed(job, charge(1, 15.01, sent=5))

@@ -56,6 +56,12 @@ def days_back(last: date, count: int) -> set[date]:
     return {last - timedelta(days=offset) for offset in range(count + 1)}
 
 
+def span_of(days: Collection[Day]) -> set[date]:
+    """Every calendar day from the first of ``days`` through the last."""
+    dated = set(days) - {None}
+    return days_back(max(dated), (max(dated) - min(dated)).days) if dated else set()
+
+
 def in_order(days: Collection[Day]) -> list[Day]:
     """The days in calendar order, the undated one first."""
     return sorted(days, key=lambda day: (day is not None, day))

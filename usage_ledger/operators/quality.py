@@ -12,6 +12,15 @@ from usage_ledger.operators.versions import keyless_events, latest_versions, wit
 from usage_ledger.schemas import ACCOUNT_DAY_KEY, EVENT
 from usage_ledger.workspace import materialize
 
+EMPTY_DAY_VERDICT = {
+    "row_count": 0,
+    "null_accounts": 0,
+    "negative_totals": 0,
+    "null_totals": 0,
+    "passed": False,
+    "data_complete": False,
+}
+
 
 def table_checks(totals: DataFrame) -> DataFrame:
     """One row per rule on a table of account totals, all counted in a single scan."""
@@ -52,7 +61,7 @@ def with_empty_days(verdicts: DataFrame) -> DataFrame:
     """Add a failing verdict for each day without data between the first and the last day."""
     span = verdicts.agg(F.sequence(F.min("usage_date"), F.max("usage_date")).alias("days"))
     calendar = span.select(F.explode("days").alias("usage_date"))
-    return verdicts.join(calendar, "usage_date", "full").fillna(0).fillna(False)
+    return verdicts.join(calendar, "usage_date", "full").fillna(EMPTY_DAY_VERDICT)
 
 
 def on_complete_days(facts: DataFrame, run_date: date) -> DataFrame:

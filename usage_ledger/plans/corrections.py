@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from usage_ledger.functions.dates import Day, days_back, in_order
+from usage_ledger.functions.dates import Day, days_back, in_order, span_of
 from usage_ledger.operators.rollups import account_day_totals
 from usage_ledger.operators.versions import keyless_events, superseding_versions
 from usage_ledger.plans import stages
@@ -60,12 +60,15 @@ def refresh_facts(lake: Lake) -> set[Day]:
 def close_incrementally(lake: Lake, run_date: date) -> Publication:
     """Publish the totals that a full close over the raw store would, but redo only the days that need it.
 
-    Those are the days that merges have touched since the last such run, and the days still withheld.
+    Those are the days that merges have touched since the last such run, and the days still withheld or missing.
     """
     refresh_facts(lake)
     with lake.unseen(lake.event_changes, "published-changes") as entries:
-        days = touched_days(lake.event_changes.read(entries)) | (lake.facts.days() - lake.published.days())
-        return publish_passing_days(Run.start(lake, run_date), account_day_totals(lake.facts.read(days)), days)
+        known = lake.facts.days()
+        calendar = span_of(known)
+        days = touched_days(lake.event_changes.read(entries)) | ((known | calendar) - lake.published.days())
+        totals = account_day_totals(lake.facts.read(days))
+        return publish_passing_days(Run.start(lake, run_date), totals, days, expected=days & calendar)
 
 
 def reprocess_window(lake: Lake, run_date: date, window_days: int = 90) -> set[date]:

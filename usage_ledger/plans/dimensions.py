@@ -8,23 +8,23 @@ from usage_ledger.operators.dimensions import apply_account_updates, with_attrib
 from usage_ledger.operators.rollups import control_totals
 from usage_ledger.schemas import ACCOUNT, ACCOUNT_UPDATE, conform
 from usage_ledger.sources.lake import Lake
-from usage_ledger.sources.tables import Table
+from usage_ledger.sources.tables import Snapshot
 from usage_ledger.workspace import materialize_measured
 
 
-def load_lookup(dimension: Table, rows: DataFrame) -> DataFrame:
+def load_lookup(dimension: Snapshot, rows: DataFrame) -> None:
     """Replace the service or the region dimension. A null or repeated key stops the job before it writes."""
     key = dimension.schema.names[0]
     row_count, key_count = conform(rows, dimension.schema).agg(F.count("*"), F.count_distinct(key)).first()
     if row_count != key_count:
         raise ValidationFailed(f"each row needs a {key} of its own", [{"rows": row_count, "keys": key_count}])
-    return dimension.replace(rows)
+    dimension.replace(rows)
 
 
-def load_accounts(lake: Lake, accounts: DataFrame) -> DataFrame:
+def load_accounts(lake: Lake, accounts: DataFrame) -> None:
     """Store a snapshot as the account dimension, to which no update has been applied yet."""
     unknown = dict.fromkeys(["changed_at", "update_id", "action"], F.lit(None))
-    return lake.accounts.replace(conform(accounts, ACCOUNT).withColumns(unknown))
+    lake.accounts.replace(conform(accounts, ACCOUNT).withColumns(unknown))
 
 
 def update_accounts(lake: Lake, updates: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def update_accounts(lake: Lake, updates: DataFrame) -> DataFrame:
     )
     if measured["repeated_accounts"]:
         raise ValidationFailed("the account dimension must hold each account once", [measured])
-    return lake.accounts.replace(merged)
+    lake.accounts.replace(merged)
+    return lake.accounts.read()
 
 
 def enrich(facts: DataFrame, accounts: DataFrame, services: DataFrame, regions: DataFrame) -> DataFrame:

@@ -65,12 +65,12 @@ def _store_index(lake: Lake, entries: DataFrame, embedded: DataFrame, embedder_n
     # As column metadata, the embedder's name is written together with the vectors and can't go stale.
     labeled = entries.withMetadata("unit_vector", {"embedder": embedder_name, "dimension": dimension})
     left_out = embedding_report(embedded.where(~is_usable(F.col("embedding"), dimension)), dimension)
-    index, _ = concurrently(
+    concurrently(
         lake.spark,
         lambda: lake.index.replace(labeled),
         lambda: lake.unindexed_chunks.replace(left_out.drop("norm")),
     )
-    return index
+    return lake.index.read()
 
 
 def build_index(
@@ -105,9 +105,8 @@ def refresh_index(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFram
         .when(F.col("indexed_text") != F.col("text"), "changed")
         .otherwise("kept")
     )
-    compared = materialize(
-        chunks.join(indexed, "chunk_id", "left").withColumn("status", status).drop("indexed_text"), "index-changes"
-    )
+    # This join runs twice, the first time without the vectors. That costs less than storing them in between.
+    compared = chunks.join(indexed, "chunk_id", "left").withColumn("status", status).drop("indexed_text")
     kept = F.col("status") == "kept"
     embedded = materialize(embedder.embed(compared.where(~kept).drop("unit_vector"), "text"), "new-embeddings")
     entries = compared.where(kept).unionByName(_index_entries(embedded, embedder.dimension))

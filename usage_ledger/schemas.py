@@ -86,7 +86,8 @@ LIVE_CHARGE = record(MESSAGE_POSITION, account_id=STRING, service_name=STRING, u
 _LIVE_TOTAL = record(message_count=LONG, total_cost_usd=MONEY)
 PREVIEW = record(record(account_id=STRING, service_name=STRING, usage_date=DATE), _LIVE_TOTAL, data_complete=BOOLEAN)
 CLOSED_DAY = record(record(account_id=STRING, usage_date=DATE), _LIVE_TOTAL, late_count=LONG, late_cost_usd=MONEY)
-DAY_TALLY = record(CLOSED_DAY, last_received_on=DATE)
+BROKER_CLOCK = record(last_received_on=DATE)
+DAY_TALLY = record(CLOSED_DAY, BROKER_CLOCK)
 HOURLY_SPEND = record(record(hour_start=UTC_TIME, org=STRING, service_category=STRING), _LIVE_TOTAL)
 SPEND_ALERT = record(account_id=STRING, usage_date=DATE, live_cost_usd=MONEY, mean_cost_usd=DOUBLE)
 

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usage_ledger.functions.dates import Day, on_days
-from usage_ledger.schemas import EVENT, conform
-from usage_ledger.sources.tables import DeliveryLog, Table, local_rows, swap_in_partitions
+from usage_ledger.schemas import EVENT
+from usage_ledger.sources.tables import DeliveryLog, Snapshot, local_rows
 
 _GENERATION_DIGITS = 6
 
@@ -38,8 +38,8 @@ class EventTable:
         return self.changes.deliveries(f"merge-{self._generation()}-*")
 
     @property
-    def _snapshot(self) -> Table:
-        return Table(self.spark, f"{self.path}/layer=snapshot", EVENT)
+    def _snapshot(self) -> Snapshot:
+        return Snapshot(self.spark, self.path, EVENT)
 
     def _snapshot_or_nothing(self) -> DataFrame:
         return self._snapshot.read() if self._snapshot.exists() else local_rows(self.spark, [], EVENT)
@@ -64,12 +64,9 @@ class EventTable:
 
     def replace(self, events: DataFrame, measures: Sequence[Column] = ()) -> dict:
         """Make ``events`` the whole content, and return ``measures`` over them. A failed write changes nothing."""
-        # Spark stages new files only when it replaces a partition, so the snapshot is one. The events stay
-        # in the tasks that made them; sorting each by day lets a reader of a few days skip the others' pages.
-        rows = conform(events, EVENT).withColumn("layer", F.lit("snapshot")).sortWithinPartitions("layer", "usage_date")
-        measured = swap_in_partitions(rows, self.path, "layer", [F.count("*").alias("written"), *measures])
-        if not measured.pop("written"):
-            self._snapshot.clear()
+        # Partitioning by day would shuffle all events a second time. They stay in the tasks that made them,
+        # and sorting each file by day lets a reader of a few days skip the pages of the others.
+        measured = self._snapshot.replace(events, measures, sort_by=["usage_date"])
         if self._pending():
             self.changes.append(f"snapshot-{self._generation()}", local_rows(self.spark, [], self.changes.schema))
         return measured

@@ -3,23 +3,24 @@
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's ``FileSystem`` and ``Path`` objects for a path or URI."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def is_local(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` lies on a local or mounted disk."""
-    return _open(spark, path)[0].getUri().getScheme() == "file"
+    return resolve(spark, path)[0].getUri().getScheme() == "file"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _open(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, location = _open(spark, pattern)
+    system, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]

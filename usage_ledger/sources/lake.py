@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from usage_ledger import schemas
 from usage_ledger.schemas import STRING, record
 from usage_ledger.sources.events import EventTable
-from usage_ledger.sources.tables import DayTable, DeliveryLog, Table, local_rows, new_run_id
+from usage_ledger.sources.tables import DayTable, DeliveryLog, Snapshot, Table, local_rows, new_run_id
 from usage_ledger.workspace import new_folder
 
 
@@ -31,9 +31,9 @@ class Lake:
         self.normalized = EventTable(spark, self.path("normalized"), self.event_changes)
         self.facts = DayTable(spark, self.path("facts/account_service_day_cost"), schemas.FACT)
         self.published = DayTable(spark, self.path("published/daily_account_cost"), schemas.PUBLISHED)
-        self.accounts = Table(spark, self.path("dimensions/account"), record(schemas.ACCOUNT_UPDATE, action=STRING))
-        self.services = Table(spark, self.path("dimensions/service"), schemas.SERVICE)
-        self.regions = Table(spark, self.path("dimensions/region"), schemas.REGION)
+        self.accounts = Snapshot(spark, self.path("dimensions/account"), record(schemas.ACCOUNT_UPDATE, action=STRING))
+        self.services = Snapshot(spark, self.path("dimensions/service"), schemas.SERVICE)
+        self.regions = Snapshot(spark, self.path("dimensions/region"), schemas.REGION)
 
         self.quality_report = Table(spark, self.path("audit/quality_report"))
         self.grain_balance = Table(spark, self.path("audit/grain_balance"))
@@ -52,12 +52,8 @@ class Lake:
         self.delivered_rejects = DeliveryLog(
             spark, self.path("quarantine/delivered/rejected_lines"), schemas.REJECTED_LINE
         )
-        self.delivered_keyless = DeliveryLog(
-            spark, self.path("quarantine/delivered/keyless_events"), schemas.EVENT
-        )
-        self.invalid_log_lines = DeliveryLog(
-            spark, self.path("quarantine/delivered/log_lines"), schemas.TEXT_LINE
-        )
+        self.delivered_keyless = DeliveryLog(spark, self.path("quarantine/delivered/keyless_events"), schemas.EVENT)
+        self.invalid_log_lines = DeliveryLog(spark, self.path("quarantine/delivered/log_lines"), schemas.TEXT_LINE)
         self.malformed_messages = DeliveryLog(
             spark, self.path("quarantine/delivered/malformed_messages"), schemas.MESSAGE
         )
@@ -67,6 +63,7 @@ class Lake:
         self.distinct_events = DeliveryLog(spark, self.path("live/distinct_events"), schemas.EVENT)
         self.preview = DayTable(spark, self.path("live/daily_preview"), schemas.PREVIEW)
         self.day_tallies = DayTable(spark, self.path("live/day_tallies"), schemas.DAY_TALLY)
+        self.broker_clock = Snapshot(spark, self.path("live/broker_clock"), schemas.BROKER_CLOCK)
         self.closed_days = DayTable(spark, self.path("live/closed_days"), schemas.CLOSED_DAY)
         self.hourly_spend = DeliveryLog(spark, self.path("live/hourly_spend"), schemas.HOURLY_SPEND)
         self.alerts = DayTable(spark, self.path("live/spend_alerts"), schemas.SPEND_ALERT)
@@ -76,7 +73,7 @@ class Lake:
         self.question_embeddings = Table(spark, self.path("retrieval/question_embeddings"))
         self.answers = Table(spark, self.path("retrieval/answers"))
         self.failed_answers = Table(spark, self.path("retrieval/failed_answers"))
-        self.index = Table(spark, self.path("retrieval/index"))
+        self.index = Snapshot(spark, self.path("retrieval/index"))
         self.cluster_centers = Table(spark, self.path("models/cluster_centers"))
         self.cost_model = Table(spark, self.path("models/expected_cost"))
 

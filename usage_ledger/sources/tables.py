@@ -1,4 +1,4 @@
-"""The three ways a folder of Parquet files is kept: replaced whole, replaced by day, or appended to."""
+"""The ways a folder of Parquet files is kept: overwritten, swapped whole, swapped by day, or appended to."""
 
 import re
 import uuid
@@ -36,7 +36,7 @@ def new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def swap_in_partitions(rows: DataFrame, path: str, column: str, measures: Sequence[Column]) -> dict:
+def _swap_in_partitions(rows: DataFrame, path: str, column: str, measures: Sequence[Column]) -> dict:
     """Write ``rows`` in place of the partitions that they fall into, and return ``measures`` over them.
 
     New files are staged, and swapped in partition by partition once all tasks have finished. A failed job
@@ -50,15 +50,15 @@ def swap_in_partitions(rows: DataFrame, path: str, column: str, measures: Sequen
 
 @dataclass(frozen=True)
 class Table:
-    """A folder that each write replaces. Without a schema it takes the columns it is given."""
+    """A folder that each write overwrites, for results that a rerun brings back.
+
+    Without a schema it takes the columns it is given.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | None = None
 
-    def exists(self) -> bool:
-        return exists(self.spark, self.path)
-
     def read(self) -> DataFrame:
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(self.path)
@@ -70,9 +70,40 @@ class Table:
         rows.write.mode("overwrite").parquet(self.path)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
-    def clear(self) -> None:
-        """Replace the content by no rows."""
-        self.replace(local_rows(self.spark, [], self.schema))
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A table that others depend on: it stays readable while its next content is written, and if that fails.
+
+    Spark stages new files only when it replaces a partition, so the content is the folder's only partition.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType | None = None
+
+    @property
+    def _content(self) -> Table:
+        return Table(self.spark, f"{self.path}/layer=snapshot", self.schema)
+
+    def exists(self) -> bool:
+        return exists(self.spark, self._content.path)
+
+    def read(self) -> DataFrame:
+        return self._content.read()
+
+    def replace(self, rows: DataFrame, measures: Sequence[Column] = (), sort_by: Sequence[str] = ()) -> dict:
+        """Make ``rows``, which may come from this very table, its content. Returns ``measures`` over them.
+
+        ``sort_by`` orders the rows of each file, without a shuffle.
+        """
+        if self.schema is not None:
+            rows = conform(rows, self.schema)
+        layered = rows.withColumn("layer", F.lit("snapshot")).sortWithinPartitions("layer", *sort_by)
+        measured = _swap_in_partitions(layered, self.path, "layer", [F.count("*").alias("written"), *measures])
+        if not measured.pop("written"):
+            self._content.replace(local_rows(self.spark, [], rows.schema))
+        return measured
 
 
 @dataclass(frozen=True)
@@ -112,7 +143,7 @@ class DayTable:
         days = F.expr("collect_set(struct(usage_date)) AS days")
         # A file takes time to create however few rows it gets, so even a small write should use all cores.
         with default_settings(by_day.sparkSession, {_SMALLEST_TASK: "1k"}):
-            measured = swap_in_partitions(by_day, self.path, "usage_date", [days, *measures])
+            measured = _swap_in_partitions(by_day, self.path, "usage_date", [days, *measures])
         return {row.usage_date for row in measured.pop("days")}, measured
 
     def replace(self, rows: DataFrame, days: Collection[Day] | None = None, measures: Sequence[Column] = ()) -> dict:

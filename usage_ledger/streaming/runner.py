@@ -13,7 +13,7 @@ from usage_ledger.session import concurrently, default_settings
 from usage_ledger.sources.filesystem import is_local
 from usage_ledger.sources.lake import Lake
 from usage_ledger.sources.tables import DeliveryLog
-from usage_ledger.workspace import cached
+from usage_ledger.workspace import cached, scratch_scope
 
 # State lives in RocksDB, off the heap, and only its changes are uploaded with each batch.
 STATE_DEFAULTS = {
@@ -49,7 +49,8 @@ class StreamJob:
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A new checkpoint counts from zero again; its query id keeps those batches from looking like repeats.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.write(batch, f"{self.name}-{query_id[:8]}-{batch_id:08d}")
+        with scratch_scope(batch.sparkSession):
+            self.write(batch, f"{self.name}-{query_id[:8]}-{batch_id:08d}")
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what is there and stop, or keep going with a batch ``every`` so often ("1 minute")."""

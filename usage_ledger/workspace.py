@@ -5,13 +5,17 @@ import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from usage_ledger.errors import ConfigurationError
+from usage_ledger.sources.filesystem import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_written_in_scope: ContextVar[list[str]] = ContextVar("written_in_scope")
+
 
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -41,6 +45,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, label)
     rows.write.parquet(path)
+    _written_in_scope.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -50,6 +55,23 @@ def materialize_measured(rows: DataFrame, label: str, *measures: Column) -> tupl
     return materialize(rows.observe(observation, *measures), label), observation.get
 
 
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that ``materialize`` created within it, and nothing else.
+
+    A result that still reads from such a table must be stored or shown inside the block.
+    """
+    written = []
+    outer = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(outer)
+        for path in written:
+            system, location = resolve(spark, path)
+            system.delete(location, True)
+
+
 @contextlib.contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep ``rows`` on the executors while several jobs read them. This leaves no files, which suits a stream."""
