@@ -69,6 +69,11 @@ def test_open_retrievals_are_matched_across_blocks(spark, awkward_tables, block_
     assert rows_of(found) == bag(database(awkward_tables).sql(explanations_sql.FIND_UNANSWERED_REQUESTS).fetchall())
 
 
+def test_replies_are_found_across_blocks(spark, awkward_tables):
+    found = request_log.phase_times(read_input(spark, awkward_tables, "request_log"), block_lines=7)
+    assert rows_of(found) == bag(database(awkward_tables).sql(explanations_sql.MEASURE_REQUEST_PHASES).fetchall())
+
+
 def assert_quantiles_hold(estimates, grouped_values):
     groups = defaultdict(list)
     for group, value in grouped_values:

@@ -13,7 +13,7 @@ from usage_ledger.queries.corpora import stored_vectors
 from usage_ledger.schemas import EMBEDDING, LONG, record
 from usage_ledger.session import default_settings
 from usage_ledger.sources.inputs import read_input
-from usage_ledger.vectors.analogs import earlier_analogs
+from usage_ledger.vectors.analogs import archived_analogs, earlier_analogs
 from usage_ledger.vectors.approximate import CellIndex, nearest_others
 from usage_ledger.vectors.clustering import cluster
 from usage_ledger.vectors.exact import Ranking, nearest, usable_vectors
@@ -80,6 +80,11 @@ def test_analogs_of_crowded_accounts_are_still_exact(spark, tables):
     assert rows_of(found) == bag(database(tables).sql(retrieval_sql.FIND_HISTORICAL_ANALOGS).fetchall())
 
 
+def test_archived_analogs_do_not_depend_on_the_size_of_tiles(spark, awkward_tables):
+    chunks = stored_vectors(spark, awkward_tables, "account_id")
+    assert rows_of(archived_analogs(chunks, chunks, k=3, block_rows=16)) == rows_of(archived_analogs(chunks, chunks, 3))
+
+
 def test_incidents_of_crowded_accounts_are_still_exact(spark, tables):
     found = group_incidents(stored_vectors(spark, tables, "account_id"), block_rows=8)
     assert rows_of(found) == bag(database(tables).sql(retrieval_sql.GROUP_RECURRING_ANOMALIES).fetchall())

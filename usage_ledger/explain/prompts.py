@@ -1,11 +1,16 @@
 """Finding each question's context and putting both into a prompt."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from usage_ledger.functions.embeddings import DIMENSION
 from usage_ledger.vectors.exact import Ranking, nearest, usable_vectors
 
+# Chunks to search exactly, or a function that searches them its own way, such as ``CellIndex.search``.
+Corpus = DataFrame | Callable[[DataFrame, Ranking], DataFrame]
+
 # The prompt templates; each takes the question and then its context.
 ANALYST_PROMPT = """You are a cloud cost analyst.
 
@@ -31,14 +36,14 @@ Relevant anomaly:
 Explain clearly why the cost increased and what might have caused it."""
 
 
-def question_hits(questions: DataFrame, corpus: DataFrame, ranking: Ranking, dimension: int = DIMENSION) -> DataFrame:
+def question_hits(questions: DataFrame, corpus: Corpus, ranking: Ranking, dimension: int = DIMENSION) -> DataFrame:
     """A row per hit of each ``question_id`` that has a usable ``embedding``."""
     queries = usable_vectors(questions, F.col("question_id").alias("query_id"), dimension=dimension)
-    hits = nearest(queries, corpus, ranking, dimension)
+    hits = nearest(queries, corpus, ranking, dimension) if isinstance(corpus, DataFrame) else corpus(queries, ranking)
     return hits.withColumnsRenamed({"query_id": "question_id", "score": "similarity_score"})
 
 
-def with_contexts(questions: DataFrame, corpus: DataFrame, ranking: Ranking, dimension: int = DIMENSION) -> DataFrame:
+def with_contexts(questions: DataFrame, corpus: Corpus, ranking: Ranking, dimension: int = DIMENSION) -> DataFrame:
     """Replace each question's ``embedding`` by its ``contexts``: at most k hits, best first, possibly none."""
     hits = question_hits(questions, corpus, ranking, dimension)
     hit = F.struct("hit_rank", *[name for name in hits.columns if name not in ("question_id", "hit_rank")])

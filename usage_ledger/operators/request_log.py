@@ -12,6 +12,8 @@ from usage_ledger.workspace import materialize
 
 RETRIEVAL = "retrieval"
 GENERATION = "generation"
+# No window sees more lines of one file than this.
+BLOCK_LINES = 10_000
 
 
 def log_line(logged_at: datetime, event_type: str, *data: Column | str) -> Column:
@@ -74,46 +76,67 @@ def latency_quantiles(lines: DataFrame) -> DataFrame:
     return quantiles_by(generations, _log_date(), F.col("latency_seconds"), unit="seconds")
 
 
-def unanswered_retrievals(lines: DataFrame, block_lines: int = 10_000) -> DataFrame:
-    """The retrievals that no generation followed.
+def paired_requests(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Each retrieval, with ``answered_at`` and ``latency_seconds`` of the generation that answered it, if any.
 
-    Within a file and query, a generation answers the latest open retrieval, like a closing bracket. Count
-    +1 for a retrieval and -1 for a generation: a retrieval stays open if the running balance never drops
-    below the level it reached there. A very common query would make that one long window, so it runs per
-    block of lines, and a summary per block tells how far the balance sinks after it.
+    The log has no request id. Within a file and query, a generation answers the latest open retrieval like a
+    closing bracket, so a retrieval's answer is the next line at the same depth. A very common query would make
+    that one long window. Lines are therefore paired per block first, and only those left over meet across
+    blocks: at most two per block and depth.
     """
     thread = ["file_name", "query"]
     block = [*thread, "block_no"]
-    forward = Window.partitionBy(block).orderBy("line_no")
-    backward = Window.partitionBy(block).orderBy(F.desc("line_no"))
-    balanced = materialize(
+    opens = F.col("event_type") == RETRIEVAL
+    step = F.when(opens, 1).otherwise(-1)
+    as_reply = F.struct(F.col("logged_at").alias("answered_at"), "latency_seconds")
+
+    in_block = Window.partitionBy(block).orderBy("line_no")
+    same_depth = Window.partitionBy(*block, "depth").orderBy("line_no")
+    paired = materialize(
         _distinct_records(lines)
         .where(F.col("event_type").isin(RETRIEVAL, GENERATION) & F.col("query").isNotNull())
-        .select(
-            *thread,
-            "line_no",
-            "logged_at",
-            "similarity_score",
-            F.floor(F.col("line_no") / block_lines).alias("block_no"),
-            F.when(F.col("event_type") == RETRIEVAL, 1).otherwise(-1).alias("step"),
-        )
-        .withColumn("balance", F.sum("step").over(forward))
-        .withColumn("lowest_from_here", F.min("balance").over(backward)),
-        "request-balances",
+        .drop("line", "is_valid")
+        .withColumn("block_no", F.floor(F.col("line_no") / block_lines))
+        .withColumn("depth", F.sum(step).over(in_block) - opens.cast("int"))
+        .withColumn("reply", F.when(opens, F.lead(as_reply).over(same_depth)))
+        .withColumn("place", F.row_number().over(same_depth))
+        .where(opens | (F.col("place") == 1)),
+        "paired-requests",
     )
 
-    blocks_so_far = Window.partitionBy(thread).orderBy("block_no")
-    later_blocks = Window.partitionBy(thread).orderBy(F.desc("block_no")).rowsBetween(Window.unboundedPreceding, -1)
-    opening = F.col("opening")
-    outlook = (
-        balanced.groupBy(block)
-        .agg(F.sum("step").alias("net"), F.min("balance").alias("lowest"))
-        .withColumn("opening", F.sum("net").over(blocks_so_far) - F.col("net"))
-        .select(*block, (F.min(opening + F.col("lowest")).over(later_blocks) - opening).alias("lowest_later"))
+    left_over = paired.where(F.col("reply").isNull())
+    depth_before = F.sum("net").over(Window.partitionBy(thread).orderBy("block_no")) - F.col("net")
+    block_depths = left_over.groupBy(block).agg(F.sum(step).alias("net")).select(*block, depth_before.alias("base"))
+    across_blocks = Window.partitionBy(*thread, F.col("base") + F.col("depth")).orderBy("line_no")
+    return (
+        left_over.join(block_depths, block)
+        .withColumn("reply", F.lead(as_reply).over(across_blocks))
+        .where(opens)
+        .drop("base")
+        .unionByName(paired.where(F.col("reply").isNotNull()))
+        .select("file_name", "line_no", "logged_at", "query", "similarity_score", "reply.*")
     )
+
+
+def unanswered_retrievals(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """The retrievals that no generation followed."""
+    return paired_requests(lines, block_lines).where(F.isnull("answered_at")).drop("answered_at", "latency_seconds")
+
+
+def phase_times(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Per day: the requests, and how their latency divides between retrieval and generation.
+
+    Generation took the time between a request's two lines; retrieval took the rest of its latency.
+    """
+    generating = (F.col("answered_at") - F.col("logged_at")).cast("decimal(18, 6)")
     return (
-        balanced.where((F.col("step") == 1) & (F.col("lowest_from_here") >= F.col("balance")))
-        .join(outlook, block)
-        .where(F.col("lowest_later").isNull() | (F.col("lowest_later") >= F.col("balance")))
-        .select("file_name", "line_no", "logged_at", "query", "similarity_score")
+        paired_requests(lines, block_lines)
+        .groupBy(_log_date())
+        .agg(
+            F.count("*").alias("requests"),
+            F.count("answered_at").alias("answered"),
+            F.avg(F.col("latency_seconds") - generating).alias("mean_retrieval_seconds"),
+            F.try_divide(F.sum(generating).cast("double"), F.count("answered_at")).alias("mean_generation_seconds"),
+            F.max(generating).cast("double").alias("max_generation_seconds"),
+        )
     )

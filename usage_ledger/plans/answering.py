@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usage_ledger.explain.embedders import Embedder
-from usage_ledger.explain.prompts import ANALYST_PROMPT, best_context, with_contexts, with_prompts
+from usage_ledger.explain.prompts import ANALYST_PROMPT, Corpus, best_context, with_contexts, with_prompts
 from usage_ledger.explain.providers import Provider
 from usage_ledger.functions.embeddings import DIMENSION
 from usage_ledger.operators.request_log import GENERATION, RETRIEVAL, log_line, parse_log
@@ -16,7 +16,8 @@ from usage_ledger.schemas import TEXT_LINE, conform
 from usage_ledger.session import concurrently
 from usage_ledger.sources.lake import Lake
 from usage_ledger.sources.tables import new_run_id
-from usage_ledger.vectors.exact import Ranking
+from usage_ledger.vectors.analogs import archived_analogs
+from usage_ledger.vectors.exact import Ranking, usable_vectors
 from usage_ledger.workspace import materialize
 
 # Among equally similar anomalies, the most recent one is the most useful context.
@@ -26,7 +27,7 @@ NEWEST_FIRST = (("usage_date", "descending"), ("account_id", "ascending"), ("ser
 def answer_from_corpus(
     lake: Lake,
     questions: DataFrame,
-    corpus: DataFrame,
+    corpus: Corpus,
     provider: Provider,
     ranking: Ranking = Ranking(),
     embedder: Embedder | None = None,
@@ -71,9 +72,11 @@ def answer_from_index(
     provider: Provider,
     ranking: Ranking = Ranking(),
     template: str = ANALYST_PROMPT,
+    probes: int | None = None,
 ) -> DataFrame:
-    """Answer each ``query`` from the lake's index, which ``embedder`` must have built."""
-    return answer_from_corpus(lake, questions, open_corpus(lake, embedder), provider, ranking, embedder, template)
+    """Answer each ``query`` from the lake's index, which ``embedder`` must have built; see ``open_corpus``."""
+    corpus = open_corpus(lake, embedder, probes)
+    return answer_from_corpus(lake, questions, corpus, provider, ranking, embedder, template)
 
 
 def store_answers(lake: Lake, answers: DataFrame) -> DataFrame:
@@ -87,6 +90,29 @@ def store_answers(lake: Lake, answers: DataFrame) -> DataFrame:
     return explained.unionByName(failures)
 
 
+def store_precedents(lake: Lake, chunks: DataFrame, notes: DataFrame, embedder: Embedder, k: int = 1) -> DataFrame:
+    """Store each anomaly chunk with the ``k`` most similar archived ``notes`` of its account, and return that.
+
+    Notes say what an earlier anomaly was traced to, so this gives an investigation its first lead before
+    anyone has asked. An anomaly of an account without notes has one row, with no precedent.
+    """
+
+    def vectors(rows, *columns):
+        embedded = embedder.embed(rows.select("chunk_id", "account_id", "text"), "text")
+        usable = usable_vectors(embedded, "chunk_id", "account_id", *columns, dimension=embedder.dimension)
+        return materialize(usable, "vectors")
+
+    anomalies, archive = concurrently(lake.spark, lambda: vectors(chunks), lambda: vectors(notes, "text"))
+    hits = archived_analogs(anomalies, archive, k).select(
+        F.col("query_id").alias("chunk_id"),
+        "hit_rank",
+        F.col("chunk_id").alias("precedent_id"),
+        F.col("text").alias("precedent_text"),
+        F.col("score").alias("similarity_score"),
+    )
+    return lake.precedents.replace(chunks.join(hits, "chunk_id", "left"))
+
+
 def load_request_log(lake: Lake, lines: DataFrame, delivery: str) -> DataFrame:
     """Append the valid log lines to the typed log table, quarantine the others, and return all, parsed."""
     decoded = parse_log(conform(lines, TEXT_LINE))

@@ -2,12 +2,15 @@
 
 import uuid
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from usage_ledger.errors import ConfigurationError
 from usage_ledger.explain.embedders import Embedder
+from usage_ledger.explain.prompts import Corpus
 from usage_ledger.functions.embeddings import DIMENSION, divided_by, is_usable, norm
 from usage_ledger.operators import chunks as chunking
 from usage_ledger.operators.anomalies import THRESHOLD_PCT, percent_anomalies
@@ -15,6 +18,7 @@ from usage_ledger.operators.quality import on_complete_days
 from usage_ledger.session import concurrently
 from usage_ledger.sources.json_files import write_json_lines
 from usage_ledger.sources.lake import Lake
+from usage_ledger.vectors.approximate import CellIndex
 from usage_ledger.vectors.validation import embedding_report
 from usage_ledger.workspace import materialize
 
@@ -88,12 +92,16 @@ def index_texts(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
     return build_index(lake, embed_chunks(lake, chunks, embedder), embedder.name, embedder.dimension)
 
 
+def _require_embedder(vectors: StructField, embedder: Embedder) -> None:
+    """Raise if another embedder made a column of vectors, as those of different models can't be compared."""
+    wanted = {"embedder": embedder.name, "dimension": embedder.dimension}
+    if vectors.metadata != wanted:
+        raise ConfigurationError(f"the index was built with {vectors.metadata}, not {wanted}")
+
+
 def _index_built_by(lake: Lake, embedder: Embedder) -> DataFrame:
-    """The stored index. Raises if another embedder built it, as vectors of different models can't be compared."""
-    index, wanted = lake.index.read(), {"embedder": embedder.name, "dimension": embedder.dimension}
-    built_with = index.schema["unit_vector"].metadata
-    if built_with != wanted:
-        raise ConfigurationError(f"the index was built with {built_with}, not {wanted}")
+    index = lake.index.read()
+    _require_embedder(index.schema["unit_vector"], embedder)
     return index
 
 
@@ -118,6 +126,18 @@ def as_corpus(index: DataFrame) -> DataFrame:
     return index.drop("status").withColumnRenamed("unit_vector", "vector")
 
 
-def open_corpus(lake: Lake, embedder: Embedder) -> DataFrame:
-    """The lake's index, ready for questions that ``embedder`` embeds."""
-    return as_corpus(_index_built_by(lake, embedder))
+def build_cell_index(lake: Lake, embedder: Embedder) -> CellIndex:
+    """Store a copy of the index sorted into cells, for when it has grown too large to scan for each batch."""
+    return CellIndex.build(as_corpus(_index_built_by(lake, embedder)), lake.cell_index_path, embedder.dimension)
+
+
+def open_corpus(lake: Lake, embedder: Embedder, probes: int | None = None) -> Corpus:
+    """The lake's index, ready for questions that ``embedder`` embeds.
+
+    With ``probes``, a question reads only so many cells of the copy that ``build_cell_index`` made last.
+    """
+    if probes is None:
+        return as_corpus(_index_built_by(lake, embedder))
+    index = CellIndex.open(lake.spark, lake.cell_index_path)
+    _require_embedder(index.entries.schema["vector"], embedder)
+    return partial(index.search, probes=probes)

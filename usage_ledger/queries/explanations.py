@@ -86,6 +86,14 @@ def answer_with_language_model(spark: SparkSession, folder: str, k: int = 3) ->
     )
 
 
+def find_anomaly_precedents(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each anomaly of the validated days with the most similar archived note of its account, if it has any."""
+    lake, embedder = Lake.temporary(spark), configured_embedder(spark)
+    notes = read_input(spark, folder, "anomaly_chunks")
+    precedents = answering.store_precedents(lake, generated_chunks(lake, folder, run_date), notes, embedder)
+    return precedents.drop("chunk_id", "hit_rank")
+
+
 def parse_request_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every log line, decoded if it is valid; valid lines are stored and the others quarantined."""
     return answering.load_request_log(Lake.temporary(spark), read_input(spark, folder, "request_log"), "archive")
@@ -104,3 +112,8 @@ def estimate_latency_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def find_unanswered_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The logged retrievals that never got an answer."""
     return request_log.unanswered_retrievals(read_input(spark, folder, "request_log"))
+
+
+def measure_request_phases(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each day's requests spent their time on retrieval or on generation."""
+    return request_log.phase_times(read_input(spark, folder, "request_log"))

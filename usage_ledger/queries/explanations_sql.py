@@ -3,7 +3,7 @@
 from usage_ledger.explain.prompts import ANALYST_PROMPT
 from usage_ledger.explain.providers import GENERAL_ANSWER, KEYWORD_ANSWERS
 from usage_ledger.queries.billing_sql import json_number, json_object, json_text
-from usage_ledger.queries.retrieval_sql import EMBED_CHUNKS, embedded, hits, sentences
+from usage_ledger.queries.retrieval_sql import EMBED_CHUNKS, embedded, hits, sentences, usable
 
 _EMBEDDED_QUESTIONS = embedded("(SELECT question_id, query FROM cost_questions)", "query")
 _KEYWORD_CASES = " ".join(
@@ -33,6 +33,16 @@ SELECT question_id, account_id, service_name, usage_date, text AS retrieved_cont
 FROM {hits(1, _EMBEDDED_QUESTIONS, embedded(sentences(), "text"), "usage_date DESC, account_id, service_name")}
 """
 
+FIND_ANOMALY_PRECEDENTS = f"""
+SELECT account_id, service_name, usage_date, found.text, note.chunk_id AS precedent_id, note.text AS precedent_text,
+    round(list_dot_product(found.unit, note.unit), 6) + 0 AS similarity_score
+FROM {usable(embedded(sentences(), "text"))} AS found
+LEFT JOIN {usable(embedded("(SELECT chunk_id, account_id, text FROM anomaly_chunks)", "text"))} AS note
+USING (account_id)
+QUALIFY row_number() OVER (
+    PARTITION BY account_id, service_name, usage_date ORDER BY similarity_score DESC, precedent_id) = 1
+"""
+
 PARSE_REQUEST_LOG = rf"""
 WITH decoded AS (
     SELECT *, {json_text("timestamp")} AS stamp,
@@ -64,7 +74,8 @@ SELECT logged_at::DATE AS log_date,
 FROM {_DISTINCT_RECORDS} GROUP BY ALL
 """
 
-FIND_UNANSWERED_REQUESTS = f"""
+# The stack of the retrievals that are waiting before each step of a file and query.
+_WAITING_RETRIEVALS = f"""
 WITH RECURSIVE steps AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY file_name, query ORDER BY line_no) AS step
     FROM {_DISTINCT_RECORDS} WHERE event_type IN ('retrieval', 'generation') AND query IS NOT NULL
@@ -73,8 +84,23 @@ WITH RECURSIVE steps AS MATERIALIZED (
     UNION ALL
     SELECT file_name, query, step + 1, if(event_type = 'retrieval', [line_no] || waiting, waiting[2:])
     FROM stacks JOIN steps USING (file_name, query, step)
-)
+)"""
+
+FIND_UNANSWERED_REQUESTS = f"""{_WAITING_RETRIEVALS}
 SELECT file_name, line_no, logged_at, query, similarity_score
 FROM (SELECT file_name, unnest(arg_max(waiting, step)) AS line_no FROM stacks GROUP BY file_name, query)
 JOIN steps USING (file_name, line_no)
 """
+
+MEASURE_REQUEST_PHASES = f"""{_WAITING_RETRIEVALS}, replies AS (
+    SELECT file_name, waiting[1] AS line_no, logged_at AS answered_at, latency_seconds AS latency
+    FROM stacks JOIN steps USING (file_name, query, step) WHERE event_type = 'generation'
+), requests AS (
+    SELECT logged_at, latency, epoch_us(answered_at) - epoch_us(logged_at) AS micros
+    FROM steps LEFT JOIN replies USING (file_name, line_no) WHERE event_type = 'retrieval'
+)
+SELECT logged_at::DATE AS log_date, count(*) AS requests, count(micros) AS answered,
+    avg(latency - micros / 1e6) AS mean_retrieval_seconds,
+    sum(micros) / 1e6 / count(micros) AS mean_generation_seconds, max(micros) / 1e6 AS max_generation_seconds
+FROM requests GROUP BY ALL
+"""

@@ -73,7 +73,9 @@ class Lake:
         self.question_embeddings = Table(spark, self.path("retrieval/question_embeddings"))
         self.answers = Table(spark, self.path("retrieval/answers"))
         self.failed_answers = Table(spark, self.path("retrieval/failed_answers"))
+        self.precedents = Table(spark, self.path("retrieval/precedents"))
         self.index = Snapshot(spark, self.path("retrieval/index"))
+        self.cell_index_path = self.path("retrieval/cell_index")
         self.cluster_centers = Table(spark, self.path("models/cluster_centers"))
         self.cost_model = Table(spark, self.path("models/expected_cost"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usage_ledger.explain.embedders import Embedder
+from usage_ledger.explain.prompts import Corpus
 from usage_ledger.explain.providers import Provider
 from usage_ledger.plans.answering import answer_from_corpus
 from usage_ledger.sources.lake import Lake
@@ -16,14 +17,14 @@ from usage_ledger.vectors.exact import Ranking
 def reply_to_questions(
     lake: Lake,
     questions: DataFrame,
-    open_corpus: Callable[[], DataFrame],
+    open_corpus: Callable[[], Corpus],
     provider: Provider,
     k: int = 3,
     embedder: Embedder | None = None,
 ) -> StreamJob:
     """Append one reply per question, explained from its ``k`` best chunks.
 
-    Each batch opens the corpus anew and scans it once, so a refreshed index takes effect without a restart.
+    Each batch opens the corpus anew, so a refreshed index takes effect without a restart.
     """
 
     def write(batch: DataFrame, batch_name: str) -> None:

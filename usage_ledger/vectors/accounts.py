@@ -26,6 +26,11 @@ class AccountSplit:
     crowded: DataFrame | None
 
 
+def pack_of(account_column: str, chunk_count: int) -> Column:
+    """The pack of an account, when there are ``chunk_count`` chunks in all."""
+    return F.pmod(F.xxhash64(account_column), F.lit(chunk_count // _PACK_ROWS + 1))
+
+
 def split_by_size(chunks: DataFrame, crowded_above: int) -> AccountSplit:
     """Set apart the accounts with more chunks than one task should compare pairwise."""
     sizes = chunks.groupBy("account_id").count()
@@ -34,9 +39,7 @@ def split_by_size(chunks: DataFrame, crowded_above: int) -> AccountSplit:
     if row_count and largest > crowded_above:
         large = materialize(sizes.where(F.col("count") > crowded_above).select("account_id"), "crowded-accounts")
         ordinary, crowded = (chunks.join(large, "account_id", how).select(chunks.columns) for how in ("anti", "semi"))
-    pack_count = (row_count or 0) // _PACK_ROWS + 1
-    packs = ordinary.withColumn("pack", F.pmod(F.xxhash64("account_id"), F.lit(pack_count))).groupBy("pack")
-    return AccountSplit(packs, crowded)
+    return AccountSplit(ordinary.withColumn("pack", pack_of("account_id", row_count or 0)).groupBy("pack"), crowded)
 
 
 def sort_into_cells(crowded: DataFrame, dimension: int) -> tuple[Cells, DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usage_ledger.functions.embeddings import DIMENSION
-from usage_ledger.vectors.accounts import same_account, sort_into_cells, split_by_size, visits
+from usage_ledger.vectors.accounts import pack_of, same_account, sort_into_cells, split_by_size, visits
 from usage_ledger.vectors.exact import Ranking, first_copies, hit_schema, search_groups
 from usage_ledger.vectors.matrices import MILLION
 from usage_ledger.vectors.tiles import BLOCK_ROWS
@@ -15,9 +15,13 @@ from usage_ledger.workspace import materialize
 _AS_QUERY = {"chunk_id": "query_id", "account_id": "query_account", "day_no": "query_day_no"}
 
 
+def _is_own(queries: pa.Table, corpus: pa.Table) -> np.ndarray:
+    return same_account(queries["query_account"], corpus["account_id"])
+
+
 def _is_precedent(queries: pa.Table, corpus: pa.Table) -> np.ndarray:
     earlier = queries["query_day_no"].to_numpy()[:, None] > corpus["day_no"].to_numpy()
-    return earlier & same_account(queries["query_account"], corpus["account_id"])
+    return earlier & _is_own(queries, corpus)
 
 
 def _search_crowded(chunks: DataFrame, ranking: Ranking, dimension: int, block_rows: int) -> DataFrame:
@@ -60,3 +64,15 @@ def earlier_analogs(
         F.col("score").alias("similarity_score"),
         (F.col("query_day_no") - F.col("day_no")).alias("days_earlier"),
     )
+
+
+def archived_analogs(anomalies: DataFrame, archive: DataFrame, k: int = 1, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """The hits of each new anomaly among its account's rows of the ``archive``.
+
+    Both sides have a ``chunk_id``, ``account_id`` and ``vector``. An account has at most one anomaly per service
+    and day, so even if it dominates the archive, its work grows only in step with its archived rows.
+    """
+    archive = archive.dropna(subset="account_id")
+    group = {"group": pack_of("account_id", archive.count())}
+    queries = anomalies.withColumns(group).withColumnsRenamed(_AS_QUERY)
+    return search_groups(queries, archive.withColumns(group), Ranking(k, admits=_is_own), block_rows)
