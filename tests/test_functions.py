@@ -34,6 +34,11 @@ def test_sums_lose_no_cent_next_to_a_huge_amount(spark):
     assert evaluate(spark, money.total, DOUBLE, [1e20, 0.01, 0.1, 0.2, -1e20]) == [Decimal("0.31")]
 
 
+def test_sums_are_exact_for_costs_of_every_size(spark):
+    costs = [float(f"{sign}{'7' * digits}.{digits * 5:02}") for sign in "+-+" for digits in range(1, 16)]
+    assert evaluate(spark, money.total, DOUBLE, costs) == [sum(Decimal(repr(cost)) for cost in costs)]
+
+
 def test_a_quotient_is_rounded_once(spark):
     def whole(amount):
         return money.rounded_quotient(amount, F.lit(10_000_000), places=0)

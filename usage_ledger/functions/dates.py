@@ -56,10 +56,10 @@ def days_back(last: date, count: int) -> set[date]:
     return {last - timedelta(days=offset) for offset in range(count + 1)}
 
 
-def span_of(days: Collection[Day]) -> set[date]:
-    """Every calendar day from the first of ``days`` through the last."""
-    dated = set(days) - {None}
-    return days_back(max(dated), (max(dated) - min(dated)).days) if dated else set()
+def span_of(days: Collection[Day], before: date) -> set[date]:
+    """Every calendar day from the first of ``days`` through the last, as far as it lies ``before`` a date."""
+    dated = {min(day, before) for day in days if day is not None}
+    return days_back(max(dated), (max(dated) - min(dated)).days) - {before} if dated else set()
 
 
 def in_order(days: Collection[Day]) -> list[Day]:

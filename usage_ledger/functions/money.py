@@ -13,6 +13,13 @@ from pyspark.sql.types import DecimalType
 
 from usage_ledger.schemas import MONEY
 
+# Below this many dollars, a double times 100 is off by far less than half a cent.
+_SAFE_IN_CENTS = 1e13
+
+
+def _column(amount: Column | str) -> Column:
+    return F.col(amount) if isinstance(amount, str) else amount
+
 
 def round_to_cents(amount: Column) -> Column:
     """Round as the number reads in decimal (1.005 gives 1.01); NaN and infinities become null."""
@@ -24,7 +31,7 @@ def round_to_cents(amount: Column) -> Column:
 
 def exact(amount: Column | str) -> Column:
     """An amount in whole cents as a decimal."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(MONEY)
+    return _column(amount).cast(MONEY)
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -33,8 +40,11 @@ def or_zero(amount: Column | str) -> Column:
 
 
 def total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum, null if there are no values."""
-    return F.sum(exact(amount))
+    """Aggregate: the exact sum of amounts in whole cents, null if there are no values."""
+    amount = _column(amount)
+    # Spark makes a decimal of a double by printing and parsing it. Counting its cents takes half the time.
+    countable = (F.typeof(amount) == "double") & (F.abs(amount) < _SAFE_IN_CENTS)
+    return F.sum(F.when(countable, times(F.rint(amount * 100).cast("long"), 0.01)).otherwise(exact(amount)))
 
 
 def total_or_zero(amount: Column | str) -> Column:

@@ -65,10 +65,10 @@ def close_incrementally(lake: Lake, run_date: date) -> Publication:
     refresh_facts(lake)
     with lake.unseen(lake.event_changes, "published-changes") as entries:
         known = lake.facts.days()
-        calendar = span_of(known)
-        days = touched_days(lake.event_changes.read(entries)) | ((known | calendar) - lake.published.days())
+        settled = lake.published.days() - touched_days(lake.event_changes.read(entries))
+        days, expected = known - settled, span_of(known, before=run_date) - settled
         totals = account_day_totals(lake.facts.read(days))
-        return publish_passing_days(Run.start(lake, run_date), totals, days, expected=days & calendar)
+        return publish_passing_days(Run.start(lake, run_date), totals, days, expected)
 
 
 def reprocess_window(lake: Lake, run_date: date, window_days: int = 90) -> set[date]:

@@ -4,7 +4,7 @@ import uuid
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -15,8 +15,9 @@ from usage_ledger.functions.embeddings import DIMENSION, divided_by, is_usable,
 from usage_ledger.operators import chunks as chunking
 from usage_ledger.operators.anomalies import THRESHOLD_PCT, percent_anomalies
 from usage_ledger.operators.quality import on_complete_days
+from usage_ledger.schemas import CHUNK_DOCUMENT
 from usage_ledger.session import concurrently
-from usage_ledger.sources.json_files import write_json_lines
+from usage_ledger.sources.json_files import read_json_arrays, write_json_arrays, write_json_lines
 from usage_ledger.sources.lake import Lake
 from usage_ledger.vectors.approximate import CellIndex
 from usage_ledger.vectors.validation import embedding_report
@@ -48,6 +49,21 @@ def store_anomaly_chunks(
     return write_json_lines(chunking.change_chunks(anomalies), lake.path("retrieval/anomaly_chunks"))
 
 
+def import_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """The distinct chunks of JSON array files, from which any field but ``text`` may be missing.
+
+    Such files need not have ids, and may hold several notes on one fact, so a chunk's id comes from its content.
+    """
+    chunks = read_json_arrays(spark, path, CHUNK_DOCUMENT).dropna(subset="text").distinct()
+    return chunks.withColumn("chunk_id", F.md5(F.to_json(F.struct(CHUNK_DOCUMENT.names))))
+
+
+def export_chunks(lake: Lake, path: str) -> None:
+    """Write the indexed chunks as JSON array files, with every field as text."""
+    documents = lake.index.read().select([F.col(name).cast("string") for name in ["chunk_id", *CHUNK_DOCUMENT.names]])
+    write_json_arrays(documents, path, key="chunk_id")
+
+
 def embed_chunks(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
     """Store each chunk's fields with the embedding of its text, so that indexing can be repeated for free."""
     return lake.chunk_embeddings.replace(embedder.embed(chunks, "text"))

@@ -91,15 +91,9 @@ DAY_TALLY = record(CLOSED_DAY, BROKER_CLOCK)
 HOURLY_SPEND = record(record(hour_start=UTC_TIME, org=STRING, service_category=STRING), _LIVE_TOTAL)
 SPEND_ALERT = record(account_id=STRING, usage_date=DATE, live_cost_usd=MONEY, mean_cost_usd=DOUBLE)
 
-# Archived notes keep every field as text, dates and amounts included.
-NOTE = record(
-    chunk_id=LONG,
-    account_id=STRING,
-    service_name=STRING,
-    usage_date=STRING,
-    total_cost_usd=STRING,
-    text=STRING,
-)
+# Exchanged chunks and archived notes keep every field as text, dates and amounts included.
+CHUNK_DOCUMENT = record(account_id=STRING, service_name=STRING, usage_date=STRING, total_cost_usd=STRING, text=STRING)
+NOTE = record(record(chunk_id=LONG), CHUNK_DOCUMENT)
 EMBEDDED_NOTE = record(NOTE, embedding=EMBEDDING)
 QUESTION = record(question_id=LONG, asked_at=UTC_TIME, query=STRING, embedding=EMBEDDING)
 REQUEST_RECORD = record(

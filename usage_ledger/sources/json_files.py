@@ -16,7 +16,7 @@ def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_json_arrays(rows: DataFrame, path: str, key: str, rows_per_file: int = 20_000) -> None:
-    """Write files that each hold one JSON array of objects.
+    """Write a new folder of files that each hold one JSON array of objects.
 
     An array can't be split by its reader, so rows are spread by their unique ``key`` over as many files
     as it takes to keep each near ``rows_per_file``.
@@ -26,8 +26,7 @@ def write_json_arrays(rows: DataFrame, path: str, key: str, rows_per_file: int =
         rows.groupBy(F.pmod(F.xxhash64(key), F.lit(files)))
         .agg(encode_json(F.collect_list(F.struct(rows.columns))).alias("array"))
         .select("array")
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", 1)
+        .write.option("maxRecordsPerFile", 1)
         .text(path)
     )
 

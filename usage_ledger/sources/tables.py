@@ -21,6 +21,7 @@ from usage_ledger.workspace import cached
 
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LAYER = "snapshot"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _DELIVERY_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
@@ -36,16 +37,13 @@ def new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def _swap_in_partitions(rows: DataFrame, path: str, column: str, measures: Sequence[Column]) -> dict:
-    """Write ``rows`` in place of the partitions that they fall into, and return ``measures`` over them.
+def _swap_in_partitions(rows: DataFrame, path: str, column: str) -> None:
+    """Write ``rows`` in place of the partitions that they fall into.
 
     New files are staged, and swapped in partition by partition once all tasks have finished. A failed job
     therefore leaves the folder as it was, and ``rows`` may come from the very partitions they replace.
     """
-    observation = Observation()
-    writer = rows.observe(observation, *measures).write.partitionBy(column)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return observation.get
+    rows.write.partitionBy(column).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 @dataclass(frozen=True)
@@ -84,7 +82,7 @@ class Snapshot:
 
     @property
     def _content(self) -> Table:
-        return Table(self.spark, f"{self.path}/layer=snapshot", self.schema)
+        return Table(self.spark, f"{self.path}/layer={_LAYER}", self.schema)
 
     def exists(self) -> bool:
         return exists(self.spark, self._content.path)
@@ -99,8 +97,11 @@ class Snapshot:
         """
         if self.schema is not None:
             rows = conform(rows, self.schema)
-        layered = rows.withColumn("layer", F.lit("snapshot")).sortWithinPartitions("layer", *sort_by)
-        measured = _swap_in_partitions(layered, self.path, "layer", [F.count("*").alias("written"), *measures])
+        observation = Observation()
+        # Observing last would hide the order from the writer, which would then sort all rows once more.
+        layered = rows.observe(observation, F.count("*").alias("written"), *measures).withColumn("layer", F.lit(_LAYER))
+        _swap_in_partitions(layered.sortWithinPartitions("layer", *sort_by), self.path, "layer")
+        measured = observation.get
         if not measured.pop("written"):
             self._content.replace(local_rows(self.spark, [], rows.schema))
         return measured
@@ -140,10 +141,11 @@ class DayTable:
         # Rebalancing splits a large day over many tasks and keeps a small one in a single file.
         by_day = conform(rows, self.schema).hint("rebalance", "usage_date")
         # The struct keeps the null day, which collect_set would drop.
-        days = F.expr("collect_set(struct(usage_date)) AS days")
+        days, observation = F.expr("collect_set(struct(usage_date)) AS days"), Observation()
         # A file takes time to create however few rows it gets, so even a small write should use all cores.
         with default_settings(by_day.sparkSession, {_SMALLEST_TASK: "1k"}):
-            measured = _swap_in_partitions(by_day, self.path, "usage_date", [days, *measures])
+            _swap_in_partitions(by_day.observe(observation, days, *measures), self.path, "usage_date")
+        measured = observation.get
         return {row.usage_date for row in measured.pop("days")}, measured
 
     def replace(self, rows: DataFrame, days: Collection[Day] | None = None, measures: Sequence[Column] = ()) -> dict:
