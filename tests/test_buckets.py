@@ -1,0 +1,64 @@
+"""Normalized events that are kept in buckets. Broadcasts are off, as for a delivery too large for one."""
+
+import dataclasses
+import re
+
+import pytest
+
+from tests.helpers import events, files_below, rows_of
+from usage_ledger.operators.versions import latest_versions, superseding_versions
+from usage_ledger.plans import corrections, stages
+from usage_ledger.queries.billing import raw_events
+from usage_ledger.session import sibling_session
+from usage_ledger.sources.events import BUCKETS_SETTING, configured_buckets
+from usage_ledger.sources.inputs import read_input
+from usage_ledger.sources.lake import Lake
+
+
+def lake_with(spark, path, buckets):
+    settings = {BUCKETS_SETTING: str(buckets), "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    return Lake(sibling_session(spark, settings), str(path / "a lake"))
+
+
+@pytest.mark.parametrize(("partitions", "buckets"), [("200", 0), ("4000", 4000)])
+def test_only_a_large_session_uses_buckets_by_default(spark, partitions, buckets):
+    assert configured_buckets(sibling_session(spark, {"spark.sql.shuffle.partitions": partitions})) == buckets
+
+
+@pytest.mark.parametrize(("written_with", "merged_with"), [(8, 8), (5, 3), (0, 8), (8, 0)])
+def test_merges_stay_right_when_the_setting_changes(spark, tmp_path, awkward_tables, written_with, merged_with):
+    first = lake_with(spark, tmp_path, written_with)
+    counts = stages.normalize(first, raw_events(first.spark, awkward_tables))
+    assert counts["normalized"]["row_count"] == first.normalized.read().count()
+
+    lake = lake_with(spark, tmp_path, merged_with)
+    lake.normalized = dataclasses.replace(lake.normalized, compact_after=2)
+    expected = rows_of(latest_versions(raw_events(spark, awkward_tables, with_late=True)))
+    for delivery, changes_nothing in [("late", False), ("again", True)]:
+        changes = corrections.merge_events(lake, read_input(lake.spark, awkward_tables, "late_events"), delivery)
+        assert changes.isEmpty() == changes_nothing
+        assert rows_of(lake.normalized.read()) == expected
+    assert not spark.catalog.listTables(pattern="usage_ledger_*")
+
+
+def test_the_history_is_joined_where_it_lies(spark, tmp_path, awkward_tables, capsys):
+    lake = lake_with(spark, tmp_path, 8)
+    late = read_input(lake.spark, awkward_tables, "late_events")
+    stages.normalize(lake, raw_events(lake.spark, awkward_tables))
+    corrections.merge_events(lake, late, "late")
+    assert len(files_below(lake.normalized.path)) == 8
+    for joined in (lake.normalized.read(), superseding_versions(lake.normalized.stored_versions(), late)):
+        joined.explain()
+        above_scan = re.search(r"(?s).*SortMergeJoin(.*)Bucketed: true", capsys.readouterr().out)[1]
+        assert "Exchange" not in above_scan
+
+
+def test_a_failed_write_keeps_the_buckets_and_an_empty_one_clears_them(spark, tmp_path, awkward_tables):
+    lake = lake_with(spark, tmp_path, 3)
+    stages.normalize(lake, raw_events(lake.spark, awkward_tables))
+    stored = files_below(lake.normalized.path)
+    with pytest.raises(Exception, match="is not true"):
+        lake.normalized.replace(lake.normalized.read().where("assert_true(cost_usd < 10) IS NULL"))
+    assert files_below(lake.normalized.path) == stored
+    lake.normalized.replace(events(lake.spark))
+    assert lake.normalized.read().isEmpty()

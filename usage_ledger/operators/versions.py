@@ -54,8 +54,8 @@ def before_and_after(events: DataFrame, delivery: DataFrame) -> DataFrame:
 def superseding_versions(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """The ``old`` and ``new`` version of each event that a delivery adds or supersedes.
 
-    The stored side is first narrowed to the delivered ids, which spares it the shuffle whenever Spark finds
-    those few enough to be broadcast.
+    The stored side is first narrowed to the delivered ids, which spares it the shuffle if it is bucketed by id,
+    or if Spark finds those ids few enough to be broadcast.
     """
     matched = stored.join(delivery.select("event_id").distinct(), "event_id", "left_semi")
     return before_and_after(matched, delivery).where("old IS DISTINCT FROM new")

@@ -10,12 +10,14 @@ from usage_ledger.operators.versions import latest_versions
 from usage_ledger.plans.stages import require
 from usage_ledger.sources.lake import Lake
 from usage_ledger.sources.tables import new_run_id
+from usage_ledger.workspace import materialize
 
 
 def store_verdicts(lake: Lake, totals: DataFrame, run_date: date) -> DataFrame:
     """Validate each calendar day of the account totals without publishing, and return the stored verdicts."""
     run_id = new_run_id()
-    lake.verdicts.append(run_id, quality.with_empty_days(quality.day_verdicts(totals, run_date)))
+    verdicts = materialize(quality.day_verdicts(totals, run_date), "verdicts")
+    lake.verdicts.append(run_id, quality.with_empty_days(verdicts))
     return lake.verdicts.read([run_id]).drop("delivery")
 
 

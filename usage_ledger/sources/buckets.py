@@ -1,0 +1,61 @@
+"""Snapshots in hash buckets, which a join on their key reads without a shuffle."""
+
+import contextlib
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from usage_ledger.schemas import INT, STRING, record
+from usage_ledger.sources.filesystem import qualified
+from usage_ledger.sources.tables import SNAPSHOT_LAYER, Snapshot, Table
+
+_BUCKET_COUNT = record(bucket_count=INT)
+
+
+@dataclass(frozen=True, kw_only=True)
+class BucketedSnapshot(Snapshot):
+    """A snapshot that is written in so many ``buckets`` of its ``key``. It can also be read as a plain one.
+
+    Spark handles buckets only for catalog tables, so the folder is registered for the length of a write, or for
+    the moment it takes to plan a read. Reading with a wrong number of buckets would lose matches. That number is
+    therefore stored in the rows themselves, and a read never goes by the setting.
+    """
+
+    key: str
+    buckets: int
+
+    @contextlib.contextmanager
+    def _registered(self, location: str, schema: StructType, layout: str) -> Iterator[str]:
+        name = f"usage_ledger_{uuid.uuid4().hex}"
+        self.spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {layout} LOCATION :location",
+            args={"location": qualified(self.spark, location)},
+        )
+        try:
+            yield name
+        finally:
+            # The table is external, so its files stay.
+            self.spark.sql(f"DROP TABLE {name}")
+
+    def read(self) -> DataFrame:
+        stored = Table(self.spark, self._content.path, _BUCKET_COUNT).read().first()
+        if stored is None or stored.bucket_count is None:
+            return super().read()
+        layout = f"CLUSTERED BY ({self.key}) INTO {stored.bucket_count} BUCKETS"
+        with self._registered(self._content.path, self.schema, layout) as name:
+            return self.spark.table(name)
+
+    def replace(self, rows: DataFrame, measures: Sequence[Column] = (), sort_by: Sequence[str] = ()) -> dict:
+        # One file per bucket. Spark skips this shuffle for rows that were just grouped by the key in as many tasks.
+        return super().replace(rows.repartition(self.buckets, self.key), measures, sort_by)
+
+    def _swap_in(self, rows: DataFrame, sort_by: Sequence[str]) -> None:
+        layout = f"""OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (layer)
+            CLUSTERED BY ({self.key}) SORTED BY ({", ".join(sort_by) or self.key}) INTO {self.buckets} BUCKETS"""
+        with self._registered(self.path, record(self.schema, _BUCKET_COUNT, layer=STRING), layout) as name:
+            labeled = rows.withColumns({"bucket_count": F.lit(self.buckets), "layer": F.lit(SNAPSHOT_LAYER)})
+            labeled.write.insertInto(name, overwrite=True)

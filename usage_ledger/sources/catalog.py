@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from usage_ledger.sources.filesystem import qualified
 from usage_ledger.sources.tables import DayTable
 
 
@@ -10,7 +11,7 @@ def register_external_table(table: DayTable, name: str) -> DataFrame:
     table.spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({table.schema.toDDL()}) "
         "USING parquet PARTITIONED BY (usage_date) LOCATION :location",
-        args={"name": name, "location": table.path},
+        args={"name": name, "location": qualified(table.spark, table.path)},
     )
     return discover_partitions(table, name)
 

@@ -2,6 +2,7 @@
 
 Corrections reach back months, so nearly every delivery touches nearly every day. Rewriting those days would
 cost as much as a rebuild. A merge therefore only appends the versions it swapped, and readers apply them.
+A large snapshot is kept in buckets of ``event_id``, so that neither of them has to shuffle the history.
 """
 
 from collections.abc import Collection, Sequence
@@ -12,11 +13,23 @@ from pyspark.sql import functions as F
 
 from usage_ledger.functions.dates import Day, on_days
 from usage_ledger.schemas import EVENT
+from usage_ledger.sources.buckets import BucketedSnapshot
 from usage_ledger.sources.tables import DeliveryLog, Snapshot, local_rows
 
+BUCKETS_SETTING = "spark.usage_ledger.eventBuckets"
+# A session with fewer shuffle partitions is sized for data that costs little to shuffle.
+_LARGE_SESSION_PARTITIONS = 1000
 _GENERATION_DIGITS = 6
 
 
+def configured_buckets(spark: SparkSession) -> int:
+    """In how many buckets the events are kept, 0 for none. A large session defaults to its shuffle partitions."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    default = min(partitions, most) if partitions >= _LARGE_SESSION_PARTITIONS else 0
+    return int(spark.conf.get(BUCKETS_SETTING, str(default)))
+
+
 @dataclass(frozen=True)
 class EventTable:
     """The current version of each event. After ``compact_after`` merges they are folded into a new snapshot.
@@ -39,6 +52,8 @@ class EventTable:
 
     @property
     def _snapshot(self) -> Snapshot:
+        if buckets := configured_buckets(self.spark):
+            return BucketedSnapshot(self.spark, self.path, EVENT, key="event_id", buckets=buckets)
         return Snapshot(self.spark, self.path, EVENT)
 
     def _snapshot_or_nothing(self) -> DataFrame:

@@ -24,3 +24,9 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = resolve(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or []]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The full URI of ``path``. A catalog would look for a relative path in its own folder."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()

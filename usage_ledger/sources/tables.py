@@ -19,9 +19,10 @@ from usage_ledger.session import default_settings
 from usage_ledger.sources.filesystem import exists, matching_paths
 from usage_ledger.workspace import cached
 
+SNAPSHOT_LAYER = "snapshot"
+
 # The folder name that Spark gives to a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LAYER = "snapshot"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _DELIVERY_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
@@ -82,7 +83,7 @@ class Snapshot:
 
     @property
     def _content(self) -> Table:
-        return Table(self.spark, f"{self.path}/layer={_LAYER}", self.schema)
+        return Table(self.spark, f"{self.path}/layer={SNAPSHOT_LAYER}", self.schema)
 
     def exists(self) -> bool:
         return exists(self.spark, self._content.path)
@@ -98,14 +99,17 @@ class Snapshot:
         if self.schema is not None:
             rows = conform(rows, self.schema)
         observation = Observation()
-        # Observing last would hide the order from the writer, which would then sort all rows once more.
-        layered = rows.observe(observation, F.count("*").alias("written"), *measures).withColumn("layer", F.lit(_LAYER))
-        _swap_in_partitions(layered.sortWithinPartitions("layer", *sort_by), self.path, "layer")
+        # Observing after the sort would hide the order from the writer, which would then sort once more.
+        self._swap_in(rows.observe(observation, F.count("*").alias("written"), *measures), sort_by)
         measured = observation.get
         if not measured.pop("written"):
             self._content.replace(local_rows(self.spark, [], rows.schema))
         return measured
 
+    def _swap_in(self, rows: DataFrame, sort_by: Sequence[str]) -> None:
+        layered = rows.withColumn("layer", F.lit(SNAPSHOT_LAYER)).sortWithinPartitions("layer", *sort_by)
+        _swap_in_partitions(layered, self.path, "layer")
+
 
 @dataclass(frozen=True)
 class DayTable:
