@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from usage_ledger.schemas import STRING, record
+from usage_ledger.session import default_settings
 from usage_ledger.sources.filesystem import matching_paths
 from usage_ledger.workspace import materialize
 
+_IGNORE_SINK_LOG = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
+
 
 @dataclass(frozen=True)
 class TextFiles:
@@ -25,7 +28,9 @@ class TextFiles:
         return reader.text(self.path).selectExpr("_metadata.file_name AS file_name", "value AS line")
 
     def read(self) -> DataFrame:
-        return self._lines(self.spark.read)
+        # Spark would take a glob for the name of a stream's output folder, and log a stack trace for not finding it.
+        with default_settings(self.spark, {_IGNORE_SINK_LOG: "true"} if "*" in self.path else {}):
+            return self._lines(self.spark.read)
 
     def stream(self) -> DataFrame:
         """The lines of each file, once, as the files arrive."""
