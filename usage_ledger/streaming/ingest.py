@@ -11,7 +11,7 @@ from usage_ledger.schemas import COST_PAYLOAD, EVENT
 from usage_ledger.session import concurrently
 from usage_ledger.sources.lake import Lake, without_position
 from usage_ledger.streaming.runner import StreamJob, append_to, first_deliveries, with_watermark
-from usage_ledger.workspace import cached
+from usage_ledger.workspace import materialize
 
 LANDED_EVENTS = "landed-events"
 
@@ -56,12 +56,13 @@ def upsert_events(lake: Lake, messages: DataFrame) -> StreamJob:
     """Merge each micro-batch into the normalized events. The table is the only state, so nothing is too late."""
 
     def write(batch: DataFrame, batch_name: str) -> None:
-        with cached(batch):
-            concurrently(
-                lake.spark,
-                lambda: merge_events(lake, _well_formed(batch), batch_name),
-                lambda: lake.malformed_messages.append(batch_name, _malformed(batch)),
-            )
+        # Not knowing the size of a batch, Spark would shuffle the stored events to meet even the smallest.
+        delivery = materialize(batch, "delivery")
+        concurrently(
+            lake.spark,
+            lambda: merge_events(lake, _well_formed(delivery), batch_name),
+            lambda: lake.malformed_messages.append(batch_name, _malformed(delivery)),
+        )
 
     return StreamJob(lake, "upserted-events", _decoded(messages, EVENT), write)
 

@@ -10,25 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usage_ledger.functions.embeddings import DIMENSION, is_zero
-from usage_ledger.schemas import INT, VECTOR, record
+from usage_ledger.schemas import INT, LONG, VECTOR, record
 from usage_ledger.sources.tables import Table, local_rows
 from usage_ledger.vectors.cells import Cells, fetch_sample, learn_cells
 from usage_ledger.vectors.exact import Ranking, first_copies, scan, search_groups
 from usage_ledger.vectors.matrices import as_matrix, unit_matrix
 from usage_ledger.workspace import materialize
 
-MIN_PROBES = 8
+# A margin for the queries near a border that the trials of ``probes_for`` didn't happen to include.
+MIN_PROBES = 3
 
-_CENTER = record(cell=INT, center=VECTOR)
+_CENTER = record(cell=INT, size=LONG, center=VECTOR)
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Stored corpus rows, each with its ``cell``. ``cell_ids`` lists the non-empty ``cells`` in order."""
+    """Stored corpus rows, each with its ``cell``. ``cell_ids`` and ``sizes`` describe the non-empty ``cells``."""
 
     entries: DataFrame
     cells: Cells
     cell_ids: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def build(cls, corpus: DataFrame, path: str, dimension: int = DIMENSION) -> "CellIndex":
@@ -40,17 +42,20 @@ class CellIndex:
             cells = Cells(np.zeros((1, dimension)))
         by_cell = corpus.withColumn("cell", cells.home(F.col("vector"))).hint("rebalance", "cell")
         entries = Table(spark, f"{path}/entries").replace(by_cell.sortWithinPartitions("cell"))
-        cell_ids = np.array(sorted(row.cell for row in entries.select("cell").distinct().collect()) or [0])
-        centers = [{"cell": int(cell), "center": cells.centers[cell]} for cell in cell_ids]
-        Table(spark, f"{path}/centers").replace(local_rows(spark, centers, _CENTER))
-        return cls(entries, Cells(cells.centers[cell_ids]), cell_ids)
+        # At most one row per center.
+        sizes = dict(entries.groupBy("cell").count().collect()) or {0: 0}
+        centers = [{"cell": cell, "size": size, "center": cells.centers[cell]} for cell, size in sizes.items()]
+        return cls._of(entries, Table(spark, f"{path}/centers").replace(local_rows(spark, centers, _CENTER)))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "CellIndex":
         """An index that was built earlier."""
-        centers = Table(spark, f"{path}/centers", _CENTER).read().toArrow().sort_by("cell")
-        entries = Table(spark, f"{path}/entries").read()
-        return cls(entries, Cells(as_matrix(centers["center"])), centers["cell"].to_numpy())
+        return cls._of(Table(spark, f"{path}/entries").read(), Table(spark, f"{path}/centers", _CENTER).read())
+
+    @classmethod
+    def _of(cls, entries: DataFrame, stored_centers: DataFrame) -> "CellIndex":
+        centers = stored_centers.toArrow().sort_by("cell")
+        return cls(entries, Cells(as_matrix(centers["center"])), centers["cell"].to_numpy(), centers["size"].to_numpy())
 
     def probes_for(self, queries: DataFrame, ranking: Ranking, recall: float = 0.98, trials: int = 64) -> int:
         """How many cells a query must read to find the share ``recall`` of its true hits.
@@ -71,8 +76,9 @@ class CellIndex:
 
     def search(self, queries: DataFrame, ranking: Ranking, probes: int) -> DataFrame:
         """Each query's best rows within its ``probes`` nearest cells. The scores are the true ones."""
-        # No cell is empty, so this many hold k hits even if a query may not match itself.
-        probed = self.cells.closest(F.col("vector"), max(probes, ranking.k + 1), labels=self.cell_ids)
+        # Even the smallest cells then hold k hits for a query that may not match itself.
+        enough = int(np.searchsorted(np.sort(self.sizes).cumsum(), ranking.k + 1)) + 1
+        probed = self.cells.closest(F.col("vector"), max(probes, enough), labels=self.cell_ids)
         routed = materialize(queries.withColumn("cells", probed), "probes")
         visits = routed.withColumn("group", F.explode("cells")).drop("cells")
         # At most one row per center. As a literal filter, it lets the scan skip the other cells.
