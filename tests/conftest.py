@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_tables import write_awkward_tables
-from usage_ledger.session import build_session
+from usage_ledger.session import build_session, local_settings
 from usage_ledger.sources.lake import Lake
 
 pytest.register_assert_rewrite("tests.helpers")
@@ -16,9 +16,9 @@ def spark(tmp_path_factory):
     session = build_session(
         "usage-ledger-tests",
         {
+            **local_settings(8),
             "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             # Far from UTC, and with a clock change in the billing period: no result may depend on the zone.
