@@ -27,6 +27,13 @@ def corpus_of(spark, vectors):
     return frame(spark, record(chunk_id=LONG, vector=EMBEDDING), enumerate(np.array(vectors, np.float32)))
 
 
+def near_copies(count):
+    """Vectors of eight numbers around two themes: a dense core, a fringe close to some of it, and loose ones."""
+    rng = np.random.default_rng(0)
+    themes = np.eye(8)[rng.choice(2, count, p=[0.8, 0.2])]
+    return (themes + rng.choice([0.01, 0.01, 0.08, 0.2], (count, 1)) * rng.normal(size=(count, 8))).astype(np.float32)
+
+
 def question_vectors(spark, folder):
     return usable_vectors(read_input(spark, folder, "cost_questions"), F.col("question_id").alias("query_id"))
 
@@ -99,6 +106,25 @@ def test_an_incident_follows_a_chain_across_cell_borders(spark, block_rows):
     assert rows_of(found) == bag([*[(chunk, 0, 28) for chunk in range(28)], (28, 28, 1)])
 
 
+@pytest.mark.parametrize("block_rows", [1000, 5000], ids=["crowded", "ordinary"])
+def test_incidents_around_a_mass_of_near_copies_are_exact(spark, block_rows):
+    vectors = near_copies(2400)
+    linked, roots = cosines(vectors, vectors) >= 0.98, np.arange(2400)
+    while (roots != (lowest := np.where(linked, roots, 2400).min(axis=1))).any():
+        roots = lowest
+    chunks = corpus_of(spark, vectors).withColumn("account_id", F.lit("a"))
+    found = group_incidents(chunks, dimension=8, block_rows=block_rows)
+    assert rows_of(found) == bag(zip(range(2400), roots, np.bincount(roots)[roots]))
+
+
+def test_analogs_among_a_mass_of_near_copies_are_exact(spark):
+    vectors, days = near_copies(2400), np.arange(2400) % 30
+    scores = np.where(days[:, None] > days, cosines(vectors, vectors), -2)
+    dated = {"account_id": F.lit("a"), "usage_date": F.date_from_unix_date((F.col("chunk_id") % 30).cast("int"))}
+    found = earlier_analogs(corpus_of(spark, vectors).withColumns(dated), k=1, dimension=8, block_rows=1000)
+    assert rows_of(found, "chunk_id", "analog_id") == bag(zip(np.flatnonzero(days), scores.argmax(axis=1)[days > 0]))
+
+
 def test_components_of_a_long_path_and_a_hub(spark):
     path = np.random.default_rng(0).permutation(200).tolist()
     links = [*zip(path, path[1:]), *[(999, spoke) for spoke in range(500, 600)]]

@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from usage_ledger.vectors.cells import Cells, learn_cells
-from usage_ledger.workspace import materialize
+from usage_ledger.workspace import materialize, materialize_measured
 
 # Small accounts share a kernel call in packs of about this many chunks.
 _PACK_ROWS = 256
 # Below this many chunks per cell, sending a query to a cell costs more than scoring it there.
 _CELL_ROWS = 128
+_FEWEST_CELLS = 4
+# Stands for all cells of an account together.
+_WHOLE_ACCOUNT = -1
 
 
 @dataclass(frozen=True)
@@ -46,17 +49,30 @@ def sort_into_cells(crowded: DataFrame, dimension: int) -> tuple[Cells, DataFram
     """Cells that suit the largest account, and the stored chunks with the ``group`` of their account and cell."""
     sizes = crowded.groupBy("account_id").count()
     row_count, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    cell_count = max(4, min(largest // _CELL_ROWS, 2 * math.isqrt(largest)))
+    cell_count = max(_FEWEST_CELLS, min(largest // _CELL_ROWS, 2 * math.isqrt(largest)))
     cells = learn_cells(crowded, row_count, cell_count, dimension)
     grouped = crowded.withColumn("group", F.xxhash64("account_id", cells.home(F.col("vector"))))
     return cells, materialize(grouped, "account-cells")
 
 
-def visits(queries: DataFrame, cell_lists: Column) -> DataFrame:
-    """A copy of each query for each listed cell, in the ``group`` of that cell and its ``query_account``."""
-    routed = materialize(queries.withColumn("cells", cell_lists), "visits")
+def visits(queries: DataFrame, corpus: DataFrame, cells: Cells, reach: Column) -> tuple[DataFrame, DataFrame]:
+    """Both sides, such that a query shares one ``group`` with each row of its ``query_account`` within ``reach``.
+
+    A query is copied to every cell that it can reach. Among near copies that is nearly every cell, so a query
+    that reaches more than a quarter of them meets the whole account instead, in far fewer and larger tiles.
+    """
+    roams = F.size("cells") > max(_FEWEST_CELLS, len(cells) // 4)
+    routed, measured = materialize_measured(
+        queries.withColumn("cells", cells.within(F.col("vector"), reach)).withColumn(
+            "cells", F.when(roams, F.lit([_WHOLE_ACCOUNT])).otherwise(F.col("cells"))
+        ),
+        "visits",
+        F.count_if(F.array_contains("cells", _WHOLE_ACCOUNT)).alias("roaming"),
+    )
+    if measured["roaming"]:
+        corpus = corpus.unionByName(corpus.withColumn("group", F.xxhash64("account_id", F.lit(_WHOLE_ACCOUNT))))
     spread = routed.withColumn("cell", F.explode("cells"))
-    return spread.withColumn("group", F.xxhash64("query_account", "cell")).drop("cells", "cell")
+    return spread.withColumn("group", F.xxhash64("query_account", "cell")).drop("cells", "cell"), corpus
 
 
 def same_account(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:

@@ -26,15 +26,14 @@ def _is_precedent(queries: pa.Table, corpus: pa.Table) -> np.ndarray:
 
 def _search_crowded(chunks: DataFrame, ranking: Ranking, dimension: int, block_rows: int) -> DataFrame:
     """Search each chunk's own cell first. Its k-th hit there bounds which other cells can hold a better one."""
-    cells, grouped = sort_into_cells(chunks, dimension)
+    cells, grouped = sort_into_cells(materialize(chunks, "crowded-chunks"), dimension)
     corpus = materialize(first_copies(grouped, ranking.k, "account_id", "day_no"), "first-copies")
     queries = grouped.withColumnsRenamed(_AS_QUERY)
     at_home = search_groups(queries, corpus, ranking, block_rows)
     to_beat = at_home.where(F.col("hit_rank") == ranking.k).select("query_id", "score")
     lowest_cosine = F.coalesce("score", F.lit(-1.0)) - 1 / MILLION
-    reachable = cells.within(F.col("vector"), F.sqrt(2 - 2 * lowest_cosine))
-    abroad = visits(queries.join(to_beat, "query_id", "left"), reachable).drop("score")
-    return search_groups(abroad, corpus, ranking, block_rows)
+    abroad, hosts = visits(queries.join(to_beat, "query_id", "left"), corpus, cells, F.sqrt(2 - 2 * lowest_cosine))
+    return search_groups(abroad.drop("score"), hosts, ranking, block_rows)
 
 
 def earlier_analogs(

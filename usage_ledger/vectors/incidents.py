@@ -19,6 +19,8 @@ from usage_ledger.workspace import materialize
 INCIDENT = record(chunk_id=LONG, incident_id=LONG, incident_size=LONG)
 
 _AS_QUERY = {"chunk_id": "query_id", "account_id": "query_account"}
+_SEED_ROWS = 8
+_SEEDING_PAYS_ABOVE_PAIRS = 200_000
 
 
 def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -32,17 +34,37 @@ def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
 
 
 def _tile_components(queries: pa.Table, corpus: pa.Table, min_score: float) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in a tile, and for each the smallest id that links within the tile connect it to."""
-    ids, positions = np.unique(
-        np.concatenate([queries["query_id"].to_numpy(), corpus["chunk_id"].to_numpy()]), return_inverse=True
-    )
-    left, right = positions[: len(queries)], positions[len(queries) :]
+    """The ids in a tile, and for each the smallest id that links within the tile connect it to.
+
+    Near copies are all linked with each other, and finding every such link would be wasted work. A few rows of
+    either side are therefore linked first, and pairs within the largest set that this gives are never scored.
+    """
+    ids = np.union1d(queries["query_id"].to_numpy(), corpus["chunk_id"].to_numpy())
     roots = np.arange(len(ids))
-    if len(left) and len(right):
-        for rows, scores in score_slices(unit_matrix(queries["vector"]), unit_matrix(corpus["vector"])):
+
+    def positions(rows: pa.Table, id_column: str) -> np.ndarray:
+        return np.searchsorted(ids, rows[id_column].to_numpy())
+
+    def link(some_queries: pa.Table, some_corpus: pa.Table) -> None:
+        nonlocal roots
+        if not len(some_queries) or not len(some_corpus):
+            return
+        left, right = positions(some_queries, "query_id"), positions(some_corpus, "chunk_id")
+        for rows, scores in score_slices(unit_matrix(some_queries["vector"]), unit_matrix(some_corpus["vector"])):
             linked = (scores >= round(min_score * MILLION)) & (roots[left[rows], None] != roots[right])
-            near, far = np.nonzero(linked & same_account(queries["query_account"][rows], corpus["account_id"]))
+            linked &= same_account(some_queries["query_account"][rows], some_corpus["account_id"])
+            near, far = np.nonzero(linked)
             roots = _unite(roots, left[rows][near], right[far])
+
+    if len(queries) * len(corpus) <= _SEEDING_PAYS_ABOVE_PAIRS:
+        link(queries, corpus)
+    else:
+        link(queries, corpus[:: len(corpus) // _SEED_ROWS + 1])
+        link(queries[:: len(queries) // _SEED_ROWS + 1], corpus)
+        in_largest = roots == np.bincount(roots).argmax()
+        united = in_largest[positions(queries, "query_id")]
+        link(queries.filter(united), corpus.filter(~in_largest[positions(corpus, "chunk_id")]))
+        link(queries.filter(~united), corpus)
     return ids, ids[roots]
 
 
@@ -55,13 +77,13 @@ def _group_crowded(chunks: DataFrame, min_score: float, dimension: int, block_ro
     cells, residents = sort_into_cells(distinct.drop("copies"), dimension)
     # Of two linked vectors in different cells, one is within half their distance of the border.
     reach = math.sqrt(2 - 2 * (min_score - 1 / MILLION)) / 2
-    visitors = visits(residents.withColumnsRenamed(_AS_QUERY), cells.within(F.col("vector"), F.lit(reach)))
+    visitors, hosts = visits(residents.withColumnsRenamed(_AS_QUERY), residents, cells, F.lit(reach))
 
     def span_tile(queries: pa.Table, corpus: pa.Table) -> pa.Table:
         ids, roots = _tile_components(queries, corpus, min_score)
         return pa.table({"high": ids, "low": roots}).filter(ids != roots)
 
-    forest = map_tiles(visitors, residents, span_tile, record(high=LONG, low=LONG), block_rows)
+    forest = map_tiles(visitors, hosts, span_tile, record(high=LONG, low=LONG), block_rows)
     roots = connected_components(forest).withColumnRenamed("node", "chunk_id")
     labeled = distinct.join(roots, "chunk_id", "left").withColumn("incident_id", F.coalesce("root", "chunk_id"))
     sizes = labeled.groupBy("incident_id").agg(F.sum("copies").alias("incident_size"))
