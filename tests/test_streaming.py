@@ -9,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.helpers import bag, day, files_below, frame, rows_of
-from usage_ledger.schemas import ACCOUNT_DAY, MESSAGE
+from usage_ledger.plans import dimensions
+from usage_ledger.schemas import ACCOUNT, ACCOUNT_DAY, MESSAGE, SERVICE
 from usage_ledger.sources.text_files import TextFiles
 from usage_ledger.sources.topics import FolderBroker
 from usage_ledger.streaming import ingest, live_costs
@@ -154,6 +155,15 @@ def test_a_refund_withdraws_an_alert(spark, lake, topic):
     assert lake.alerts.read().isEmpty()
 
 
+def test_hourly_spend_follows_an_account_to_its_new_owner(spark, lake, topic):
+    dimensions.load_lookup(lake.services, frame(spark, SERVICE, []))
+    job = live_costs.hourly_spend(lake, topic.stream(), lake.accounts.read, lake.services.read)
+    for offset, org in enumerate(["Ops", "Sales"], 1):
+        dimensions.load_accounts(lake, frame(spark, ACCOUNT, [("a", org, None, None)]))
+        topic.feed(job, charge(offset, offset))
+    assert rows_of(lake.hourly_spend.read(), "org", "total_cost_usd") == bag([("Ops", 1), ("Sales", 2)])
+
+
 def test_each_file_is_ingested_once(spark, lake, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
