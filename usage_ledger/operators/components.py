@@ -7,7 +7,7 @@ This is the alternating star contraction of Kiveris et al., "Connected Component
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from usage_ledger.workspace import materialize
+from usage_ledger.workspace import materialize, scratch_scope
 
 
 def _lowest_links(edges: DataFrame) -> DataFrame:
@@ -38,7 +38,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The root is the component's smallest node and has no row of its own.
     """
-    edges = materialize(links.select("high", "low").distinct(), "edges")
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)).distinct(), "edges")
+    with scratch_scope(links.sparkSession) as scope:
+        edges = materialize(links.select("high", "low").distinct(), "edges")
+        while not _are_stars(edges):
+            edges = materialize(_small_star(_large_star(edges)).distinct(), "edges")
+        scope.keep_latest()
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextvars import ContextVar
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -55,19 +56,31 @@ def materialize_measured(rows: DataFrame, label: str, *measures: Column) -> tupl
     return materialize(rows.observe(observation, *measures), label), observation.get
 
 
+@dataclass(frozen=True)
+class Scope:
+    """The intermediate tables of a ``scratch_scope``, and those of the scope around it."""
+
+    written: list[str]
+    outer: list[str]
+
+    def keep_latest(self) -> None:
+        """Let the table that was materialized last outlive this scope."""
+        self.outer.append(self.written.pop())
+
+
 @contextlib.contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
     """When the block ends, remove the tables that ``materialize`` created within it, and nothing else.
 
-    A result that still reads from such a table must be stored or shown inside the block.
+    A result that still reads from such a table must be stored, shown or kept inside the block.
     """
-    written = []
-    outer = _written_in_scope.set(written)
+    scope = Scope([], _written_in_scope.get([]))
+    token = _written_in_scope.set(scope.written)
     try:
-        yield
+        yield scope
     finally:
-        _written_in_scope.reset(outer)
-        for path in written:
+        _written_in_scope.reset(token)
+        for path in scope.written:
             system, location = resolve(spark, path)
             system.delete(location, True)
 
