@@ -136,8 +136,9 @@ def _log_lines(rng):
             "query": rng.choice(["why", "why", "Why", "", 7]),
             "similarity_score": rng.choice([-1, 0.25, 1.0, 12.5, "0.5", None]),
             "latency_seconds": rng.choice([0, 0.125, rng.random(), True]),
+            "detail": rng.choice(["timeout", "timeout ", "", 503]),
         }
-        kind = rng.choice(["retrieval", "retrieval", "generation", "generation", "Retrieval", ""])
+        kind = rng.choice(["retrieval", "retrieval", "generation", "generation", "Retrieval", "", "error"])
         return _json_text(rng, {"timestamp": stamp, "event_type": kind, "data": data})
 
     lines = [line() for _ in range(300)]
@@ -169,8 +170,13 @@ def write_awkward_tables(folder, seed, most_rows=None):
         "cost_questions": _questions(rng, themes),
         "request_log": _log_lines(rng),
     }
-    for name, rows in tables.items():
-        schema = to_arrow_schema(INPUT_SCHEMAS[name])
-        records = [dict(zip(schema.names, row)) for row in rows[:most_rows]]
+    return write_tables(folder, **{name: rows[:most_rows] for name, rows in tables.items()})
+
+
+def write_tables(folder, **tables):
+    """Write input tables from tuples of their leading columns, and the others empty. Returns the folder's path."""
+    for name, declared in INPUT_SCHEMAS.items():
+        schema = to_arrow_schema(declared)
+        records = [dict(zip(schema.names, row)) for row in tables.get(name, ())]
         pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
     return str(folder)

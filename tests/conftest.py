@@ -3,12 +3,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import write_awkward_tables, write_tables
+from tests.helpers import rows_of
 from usage_ledger.session import build_session, local_settings
 from usage_ledger.sources.lake import Lake
 
-pytest.register_assert_rewrite("tests.helpers")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -37,6 +36,8 @@ def lake(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1", False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -53,3 +54,9 @@ def empty_tables(tmp_path_factory):
 @pytest.fixture(params=["sample_tables", "awkward_tables"])
 def tables(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def run_query(spark, tmp_path_factory):
+    """Runs a ready-made query on the given rows of input tables, and returns its rows as a multiset."""
+    return lambda query, **tables: rows_of(query(spark, write_tables(tmp_path_factory.mktemp("inputs"), **tables)))

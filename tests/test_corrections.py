@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, day, events, files_below, rows_of
+from usage_ledger.cli import main
 from usage_ledger.operators.versions import latest_versions
 from usage_ledger.plans import corrections, stages
 from usage_ledger.plans.close import close_raw_store
@@ -38,7 +39,7 @@ def files_of(table, *numbers):
 
 
 def test_a_backfill_rewrites_only_touched_days_inside_its_window(closed):
-    untouched = files_of(closed.published, 1, 2, 5, 6), files_of(closed.normalized, 2, 6), files_below(closed.raw.path)
+    untouched = files_of(closed.published, 1, 2, 5, 6), files_of(closed.facts, 2, 6), files_below(closed.raw.path)
     for _ in range(2):
         outcome = corrections.backfill(closed, "late", day(8), window_days=6)
         assert daily_costs(closed.published) == {1: 1, 2: 2, 4: 7, 5: 5, 6: 6}
@@ -46,7 +47,7 @@ def test_a_backfill_rewrites_only_touched_days_inside_its_window(closed):
         assert outcome.publication.failed_days == [day(5)]
     assert untouched == (
         files_of(closed.published, 1, 2, 5, 6),
-        files_of(closed.normalized, 2, 6),
+        files_of(closed.facts, 2, 6),
         files_below(closed.raw.path),
     )
     assert rows_of(closed.delivered_keyless.read(), "cost_usd") == bag([(600.0,)])
@@ -83,10 +84,34 @@ def test_reprocessing_leaves_days_outside_its_window_alone(closed):
     assert files_of(closed.facts, 1, 2) == outside
 
 
-def test_an_incremental_close_fails_the_same_days_as_a_full_one(closed):
+def test_every_incremental_close_fails_the_same_days_as_a_full_one(closed):
     emptied, spoiled, never_delivered = day(3), day(5), day(7)
-    assert corrections.close_incrementally(closed, day(9)).failed_days == [emptied, spoiled, never_delivered]
-    assert close_raw_store(closed, day(9)).failed_days == [emptied, spoiled, never_delivered]
+    for close in (corrections.close_incrementally, corrections.close_incrementally, close_raw_store):
+        publication = close(closed, day(9))
+        assert publication.failed_days == [spoiled]
+        assert publication.missing_days == [(emptied, emptied), (never_delivered, never_delivered)]
+    assert main(["close-incrementally", "--base-path", closed.base_path, "--run-date", str(day(9))], closed.spark) == 1
+
+
+def test_an_emptied_day_is_not_listed_until_it_is_filled_again(spark, closed):
+    corrections.backfill(closed, "late", day(9))
+    assert day(3) not in closed.facts.days() | closed.published.days()
+    closed.append_events("later", events(spark, ("e9", 3, "a", "s", 1.0, 9)))
+    corrections.backfill(closed, "later", day(9))
+    assert day(3) in closed.facts.days() & closed.published.days()
+
+
+def test_no_delivery_is_merged_again_after_a_backfill_or_a_resumed_close(spark, closed):
+    corrections.backfill(closed, "late", day(9))
+    corrections.refresh_facts(closed)
+    assert closed.delivered_keyless.read().count() == 1
+
+    closed.append_events("before", events(spark, (None, 1, "a", "s", 1.0, 9)))
+    close_raw_store(closed, day(9), stop_after="normalized")
+    closed.append_events("meanwhile", events(spark, ("e9", 2, "a", "s", 1.0, 9)))
+    close_raw_store(closed, day(9), resume=True)
+    assert corrections.refresh_facts(closed) == {day(2)}
+    assert closed.delivered_keyless.read().count() == 1
 
 
 @pytest.mark.parametrize("compact_after", [2, 50])
@@ -95,6 +120,7 @@ def test_merging_deliveries_one_by_one_equals_normalizing_them_together(spark, l
     raw = read_input(spark, awkward_tables, "billing_events")
     for part in (2, 0, 0, 1):
         corrections.merge_events(lake, raw.where(F.pmod(F.hash(*raw.columns), F.lit(3)) == part), f"part-{part}")
+        lake.normalized.compact_if_due()
     assert rows_of(lake.normalized.read()) == rows_of(latest_versions(raw))
     assert bool(files_below(lake.normalized.path)) == (compact_after == 2)
 

@@ -5,6 +5,11 @@ import re
 import pytest
 
 from usage_ledger import queries
+from usage_ledger.operators import quality
+from usage_ledger.plans import stages
+from usage_ledger.queries import billing
+from usage_ledger.sources.tables import Table
+from usage_ledger.workspace import materialize
 
 SHUFFLE_BUDGETS = {
     "find_affected_days": 2,
@@ -57,3 +62,16 @@ def test_a_search_reads_only_the_columns_it_needs(plan_of):
 
 def test_a_filter_on_decoded_fields_does_not_parse_twice(plan_of):
     assert plan_of("estimate_latency_quantiles").count("from_json") == 1
+
+
+def test_rows_without_an_id_are_picked_out_by_the_scan(spark, lake, awkward_tables, monkeypatch, capsys):
+    replace = Table.replace
+    monkeypatch.setattr(Table, "replace", lambda table, rows: rows.explain("formatted") or replace(table, rows))
+    stages.normalize(lake, billing.raw_events(spark, awkward_tables))
+    assert "PushedFilters: [IsNull(event_id)]" in capsys.readouterr().out
+
+
+def test_blocking_events_are_found_with_one_shuffle_of_the_events(spark, awkward_tables, monkeypatch, capsys):
+    monkeypatch.setattr(quality, "materialize", lambda rows, label: rows.explain() or materialize(rows, label))
+    quality.blocking_events(billing.raw_events(spark, awkward_tables)).explain()
+    assert capsys.readouterr().out.count("hashpartitioning(event_id") == 1

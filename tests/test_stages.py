@@ -11,7 +11,7 @@ from usage_ledger.plans import controls, indexing, stages
 from usage_ledger.schemas import ACCOUNT_DAY
 from usage_ledger.sources.text_files import TextFiles
 
-# A made-up export: e1 is corrected from 10 to 12, and the last two lines are damaged on purpose.
+# The golden sample, in which e1 is corrected from 10 to 12, and then two made-up lines that are damaged on purpose.
 EXPORT = """event_id,usage_date,account_id,service_name,cost_usd,ingestion_date
 e1,2025-01-01,A1,EC2,10.0,2025-01-02
 e2,2025-01-01,A1,S3,5.0,2025-01-02

@@ -19,3 +19,11 @@ class ValidationFailed(LedgerError):
     def __init__(self, message: str, findings: list | None = None):
         self.findings = findings or []
         super().__init__(f"{message}: {self.findings}" if self.findings else message)
+
+
+class NotSettled(LedgerError):
+    """An iteration used up its passes before its result stopped changing."""
+
+
+class ModelUnavailable(LedgerError):
+    """A model is down, refuses access, or didn't give the vectors that a job can't do without."""

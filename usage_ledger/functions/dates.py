@@ -2,6 +2,8 @@
 
 from collections.abc import Collection
 from datetime import date, timedelta
+from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +15,16 @@ _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ISO_TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 
 
+class DayRange(NamedTuple):
+    """Consecutive days, both ends included."""
+
+    first: date
+    last: date
+
+    def __str__(self) -> str:
+        return str(self.first) if self.first == self.last else f"{self.first} to {self.last}"
+
+
 def parse_date(text: Column) -> Column:
     """A real day written ``yyyy-MM-dd``, else null."""
     return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))
@@ -44,11 +56,11 @@ def usage_month() -> Column:
     return F.trunc("usage_date", "month").alias("usage_month")
 
 
-def on_days(days: Collection[Day]) -> Column:
-    """True for rows whose ``usage_date`` is one of ``days``."""
+def on_days(days: Collection[Day], column: str = "usage_date") -> Column:
+    """True for rows whose date in ``column`` is one of ``days``."""
     dated = ", ".join(f"DATE'{day.isoformat()}'" for day in days if day is not None)
-    listed = F.expr(f"usage_date IN ({dated})") if dated else F.lit(False)
-    return listed | F.col("usage_date").isNull() if None in days else listed
+    listed = F.expr(f"{column} IN ({dated})") if dated else F.lit(False)
+    return listed | F.col(column).isNull() if None in days else listed
 
 
 def days_back(last: date, count: int) -> set[date]:
@@ -56,10 +68,10 @@ def days_back(last: date, count: int) -> set[date]:
     return {last - timedelta(days=offset) for offset in range(count + 1)}
 
 
-def span_of(days: Collection[Day], before: date) -> set[date]:
-    """Every calendar day from the first of ``days`` through the last, as far as it lies ``before`` a date."""
-    dated = {min(day, before) for day in days if day is not None}
-    return days_back(max(dated), (max(dated) - min(dated)).days) - {before} if dated else set()
+def gaps_between(days: Collection[Day], before: date) -> list[DayRange]:
+    """The stretches of the calendar that lie between ``days`` and ``before`` a date, however long they are."""
+    dated, one_day = sorted({min(day, before) for day in days if day is not None}), timedelta(days=1)
+    return [DayRange(left + one_day, right - one_day) for left, right in pairwise(dated) if right - left > one_day]
 
 
 def in_order(days: Collection[Day]) -> list[Day]:

@@ -73,13 +73,14 @@ def on_complete_days(facts: DataFrame, run_date: date) -> DataFrame:
 
 def blocking_events(events: DataFrame) -> DataFrame:
     """The raw rows without an id and the current events that keep a day from passing, with the ``reason``."""
-    current = latest_versions(events)
+    current = materialize(latest_versions(events), "current-events")
+    undated, unowned, credit = F.isnull("usage_date"), F.isnull("account_id"), F.col("cost_usd") < 0
+    credited = current.where(credit).select(ACCOUNT_DAY_KEY).distinct()
     overdrawn = (
-        account_day_totals(current, "cost_usd")
+        account_day_totals(current.join(materialize(credited, "credited-days"), ACCOUNT_DAY_KEY, "semi"), "cost_usd")
         .where(F.col("total_cost_usd") < 0)
         .select(*ACCOUNT_DAY_KEY, F.lit(True).alias("overdrawn"))
     )
-    undated, unowned, credit = F.isnull("usage_date"), F.isnull("account_id"), F.col("cost_usd") < 0
     reason = (
         F.when(undated, "no_usage_date").when(unowned, "no_account_id").when(F.col("overdrawn"), "negative_total")
     )

@@ -4,46 +4,43 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from usage_ledger.functions.json_fields import decode_objects, encode_json
 from usage_ledger.operators.quantiles import quantiles_by
-from usage_ledger.schemas import REQUEST_RECORD
+from usage_ledger.schemas import FAILURE_DATA, RANKING_DATA, REQUEST_DATA, STRING, UTC_TIME, record
 from usage_ledger.workspace import materialize
 
 RETRIEVAL = "retrieval"
 GENERATION = "generation"
+ERROR = "error"
 # No window sees more lines of one file than this.
 BLOCK_LINES = 10_000
 
 
-def log_line(logged_at: datetime, event_type: str, *data: Column | str) -> Column:
-    """A log line with the given columns as its ``data`` object."""
-    timestamp = logged_at.astimezone(UTC).replace(tzinfo=None).isoformat(timespec="microseconds")
-    fields = [F.lit(timestamp), F.lit(event_type), F.struct(*data)]
-    return encode_json(F.struct([value.alias(name) for name, value in zip(REQUEST_RECORD.names, fields)]))
+def log_line(logged_at: datetime | Column, event_type: str, *data: Column | str) -> Column:
+    """A log line with the given columns as its ``data`` object. A column of times is zoneless and means UTC."""
+    if isinstance(logged_at, datetime):
+        logged_at = F.lit(logged_at.astimezone(UTC).replace(tzinfo=None).isoformat(timespec="microseconds"))
+    timestamp = F.translate(logged_at.cast("string"), " ", "T").alias("timestamp")
+    return encode_json(F.struct(timestamp, F.lit(event_type).alias("event_type"), F.struct(*data).alias("data")))
 
 
-def parse_log(lines: DataFrame) -> DataFrame:
-    """Add ``is_valid`` to each ``line`` and the decoded columns, which are null where it isn't."""
+def parse_log(lines: DataFrame, data: StructType = REQUEST_DATA) -> DataFrame:
+    """Add ``is_valid`` to each ``line``, and its time, its type and its ``data``, which are null where it isn't."""
     valid = F.col("timestamp").isNotNull() & F.col("event_type").isNotNull()
-    decoded = {
-        "logged_at": "timestamp",
-        "event_type": "event_type",
-        "query": "data.query",
-        "similarity_score": "data.similarity_score",
-        "latency_seconds": "data.latency_seconds",
-    }
-    return decode_objects(lines, "line", REQUEST_RECORD).select(
+    decoded = {"logged_at": "timestamp", "event_type": "event_type", **{name: f"data.{name}" for name in data.names}}
+    return decode_objects(lines, "line", record(timestamp=UTC_TIME, event_type=STRING, data=data)).select(
         *lines.columns,
         valid.alias("is_valid"),
         *[F.when(valid, F.col(field)).alias(name) for name, field in decoded.items()],
     )
 
 
-def _distinct_records(lines: DataFrame) -> DataFrame:
+def _distinct_records(lines: DataFrame, data: StructType = REQUEST_DATA) -> DataFrame:
     """The valid records, with a line that a file repeats counted once, at its first position."""
     first_copies = lines.groupBy("file_name", "line").agg(F.min("line_no").alias("line_no"))
-    return parse_log(first_copies).where("is_valid")
+    return parse_log(first_copies, data).where("is_valid")
 
 
 def _log_date() -> Column:
@@ -70,6 +67,56 @@ def daily_health(lines: DataFrame) -> DataFrame:
     )
 
 
+def daily_failures(lines: DataFrame) -> DataFrame:
+    """Per day and error ``detail``: how often, on how many instances and when, and the share of the day's attempts."""
+    failed = F.col("event_type") == ERROR
+    per_instance = (
+        _distinct_records(lines, FAILURE_DATA)
+        .where(F.col("event_type").isin(ERROR, GENERATION))
+        .groupBy(_log_date(), failed.alias("failed"), F.when(failed, F.col("detail")).alias("detail"), "file_name")
+        .agg(F.count("*").alias("lines"), F.min("logged_at").alias("first"), F.max("logged_at").alias("last"))
+    )
+    per_instance = materialize(per_instance, "attempts")
+    attempts = per_instance.groupBy("log_date").agg(F.sum("lines").alias("attempts"))
+    return (
+        per_instance.where("failed")
+        .groupBy("log_date", "detail")
+        .agg(
+            F.sum("lines").alias("failures"),
+            F.count("*").alias("instances"),
+            F.min("first").alias("first_failed_at"),
+            F.max("last").alias("last_failed_at"),
+        )
+        # At most one row per calendar day.
+        .join(F.broadcast(attempts), "log_date")
+        .withColumn("failure_rate", F.col("failures") / F.col("attempts"))
+        .drop("attempts")
+    )
+
+
+def similarity_by_rank(lines: DataFrame, k: int = 3) -> DataFrame:
+    """Per day and ``hit_rank`` up to ``k``: the questions, those with a hit there, and the scores of these hits.
+
+    A request that was logged again with the same time, as by a rerun, counts once.
+    """
+    score = F.get("top_scores", F.col("hit_rank") - 1)
+    return (
+        parse_log(lines, RANKING_DATA)
+        .where(F.col("event_type") == RETRIEVAL)
+        .groupBy("logged_at", F.coalesce("request", "line"))
+        .agg(F.max("top_scores").alias("top_scores"))
+        .withColumn("hit_rank", F.explode(F.sequence(F.lit(1), F.lit(k))))
+        .groupBy(_log_date().alias("asked_date"), "hit_rank")
+        .agg(
+            F.count("*").alias("questions"),
+            F.count(score).alias("hits"),
+            F.avg(score).alias("mean_similarity"),
+            F.min(score).alias("min_similarity"),
+            F.max(score).alias("max_similarity"),
+        )
+    )
+
+
 def latency_quantiles(lines: DataFrame) -> DataFrame:
     """Median and tail latency of each day's generations."""
     generations = parse_log(lines).where(F.col("event_type") == GENERATION)

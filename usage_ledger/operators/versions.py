@@ -34,10 +34,11 @@ def versions(events: DataFrame) -> DataFrame:
     return with_rounded_costs(identified).select("event_id", version().alias("version"))
 
 
-def latest_versions(events: DataFrame) -> DataFrame:
-    """One row per ``event_id``: its current version."""
-    latest = versions(events).groupBy("event_id").agg(F.max("version").alias("version"))
-    return latest.select("event_id", "version.*").select(EVENT.names)
+def latest_versions(events: DataFrame, **tallies: Column) -> DataFrame:
+    """One row per ``event_id``: its current version, and any named aggregates over each ``version`` of it."""
+    aggregates = [aggregate.alias(name) for name, aggregate in {"version": F.max("version"), **tallies}.items()]
+    latest = versions(events).groupBy("event_id").agg(*aggregates)
+    return latest.select("*", "version.*").select(*EVENT.names, *tallies)
 
 
 def before_and_after(events: DataFrame, delivery: DataFrame) -> DataFrame:
@@ -54,8 +55,8 @@ def before_and_after(events: DataFrame, delivery: DataFrame) -> DataFrame:
 def superseding_versions(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """The ``old`` and ``new`` version of each event that a delivery adds or supersedes.
 
-    The stored side is first narrowed to the delivered ids, which spares it the shuffle if it is bucketed by id,
-    or if Spark finds those ids few enough to be broadcast.
+    The stored side is first narrowed to the delivered ids, which spares it the shuffle if Spark finds those ids
+    few enough to be broadcast.
     """
     matched = stored.join(delivery.select("event_id").distinct(), "event_id", "left_semi")
     return before_and_after(matched, delivery).where("old IS DISTINCT FROM new")

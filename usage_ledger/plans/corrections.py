@@ -4,13 +4,15 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from usage_ledger.functions.dates import Day, days_back, in_order, span_of
+from usage_ledger.functions.dates import Day, days_back, gaps_between, in_order
 from usage_ledger.operators.rollups import account_day_totals
 from usage_ledger.operators.versions import keyless_events, superseding_versions
 from usage_ledger.plans import stages
 from usage_ledger.plans.close import MERGED_DELIVERIES, Publication, Run, publish_passing_days
 from usage_ledger.session import concurrently
+from usage_ledger.sources.events import touched_days
 from usage_ledger.sources.lake import Lake
 from usage_ledger.sources.tables import new_run_id
 
@@ -23,12 +25,6 @@ class Backfill:
     deferred_days: list[Day]
 
 
-def touched_days(changes: DataFrame) -> set[Day]:
-    """The days that changed events left or joined."""
-    both_days = changes.selectExpr("explode(array(coalesce(old, new).usage_date, new.usage_date))")
-    return {day for (day,) in both_days.distinct().collect()}
-
-
 def merge_events(lake: Lake, events: DataFrame, delivery: str) -> DataFrame:
     """Upsert raw ``events`` into the normalized table, and return the ``old`` and ``new`` versions it swapped.
 
@@ -37,7 +33,7 @@ def merge_events(lake: Lake, events: DataFrame, delivery: str) -> DataFrame:
     """
     changes, _ = concurrently(
         lake.spark,
-        lambda: lake.normalized.apply(delivery, superseding_versions(lake.normalized.stored_versions(), events)),
+        lambda: lake.normalized.apply(delivery, superseding_versions(lake.normalized.versions_for(events), events)),
         lambda: lake.delivered_keyless.append(delivery, keyless_events(events)),
     )
     return changes
@@ -54,9 +50,16 @@ def refresh_facts(lake: Lake) -> set[Day]:
     with lake.unseen(lake.event_changes, "aggregated-changes") as entries:
         days = touched_days(lake.event_changes.read(entries))
         stages.aggregate(lake, days)
+    lake.normalized.compact_if_due()
     return days
 
 
+def _settled_days(lake: Lake) -> set[Day]:
+    """The published days whose latest verdict found them complete. Any other may hold rows that are outdated."""
+    latest = lake.verdicts.read().groupBy("usage_date").agg(F.max_by("data_complete", "delivery").alias("complete"))
+    return {row.usage_date for row in latest.where("complete").collect()} & lake.published.days()
+
+
 def close_incrementally(lake: Lake, run_date: date) -> Publication:
     """Publish the totals that a full close over the raw store would, but redo only the days that need it.
 
@@ -64,11 +67,11 @@ def close_incrementally(lake: Lake, run_date: date) -> Publication:
     """
     refresh_facts(lake)
     with lake.unseen(lake.event_changes, "published-changes") as entries:
-        known = lake.facts.days()
-        settled = lake.published.days() - touched_days(lake.event_changes.read(entries))
-        days, expected = known - settled, span_of(known, before=run_date) - settled
+        billed = lake.facts.days()
+        settled = _settled_days(lake) - touched_days(lake.event_changes.read(entries))
+        days = (billed | lake.published.days()) - settled
         totals = account_day_totals(lake.facts.read(days))
-        return publish_passing_days(Run.start(lake, run_date), totals, days, expected)
+        return publish_passing_days(Run.start(lake, run_date), totals, days, gaps_between(billed, before=run_date))
 
 
 def reprocess_window(lake: Lake, run_date: date, window_days: int = 90) -> set[date]:
@@ -85,8 +88,10 @@ def backfill(lake: Lake, delivery: str, run_date: date, window_days: int = 30) -
     until a close or a wider reprocessing reaches them.
     """
     touched = touched_days(merge_events(lake, lake.raw.read([delivery]), delivery))
+    lake.acknowledge(MERGED_DELIVERIES, [delivery])
     days = touched & (days_back(run_date, window_days) - {run_date})
     run = Run.start(lake, run_date)
     run.record(stages.aggregate(lake, days))
     publication = publish_passing_days(run, account_day_totals(lake.facts.read(days)), days)
+    lake.normalized.compact_if_due()
     return Backfill(publication, in_order(touched - days))

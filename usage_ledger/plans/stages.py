@@ -5,23 +5,26 @@ Each stage reads what the one before it stored, so it can be run, repeated and s
 
 from collections.abc import Collection
 from datetime import UTC, datetime
+from decimal import Context
 
 from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from usage_ledger.errors import ValidationFailed
 from usage_ledger.functions.dates import Day
-from usage_ledger.functions.money import round_to_cents, total
+from usage_ledger.functions.money import round_to_cents, total, total_or_zero
 from usage_ledger.operators import billing_lines
 from usage_ledger.operators.quality import table_checks
 from usage_ledger.operators.rollups import account_day_totals, control_totals, service_day_facts, stamp_publication
 from usage_ledger.operators.versions import keyless_events, latest_versions
-from usage_ledger.schemas import EVENT, conform
+from usage_ledger.schemas import EVENT, MONEY, conform
 from usage_ledger.session import concurrently
 from usage_ledger.sources.lake import Lake
 from usage_ledger.sources.tables import DayTable
 from usage_ledger.workspace import materialize
 
+_ALL_DIGITS = Context(prec=MONEY.precision)
+
 
 def ingest_lines(lake: Lake, lines: DataFrame, delivery: str) -> bool:
     """Append the events on CSV lines to the raw store; return False if it holds the delivery already."""
@@ -37,18 +40,23 @@ def normalize(lake: Lake, events: DataFrame) -> dict[str, dict]:
     """Store the current version of each raw event and quarantine the rows without an id.
 
     Returns the control totals of the 'raw', 'quarantined' and 'normalized' rows. They are observed in the
-    tasks that write, where a task that is run again still counts once.
+    tasks that write, where a task that is run again still counts once, so each event carries those of its copies.
     """
     events = conform(events, EVENT)
-    raw, quarantined = Observation(), Observation()
-    measures = control_totals(round_to_cents(F.col("cost_usd")))
-    keyless = keyless_events(events.observe(raw, *measures)).observe(quarantined, *measures)
+    current = latest_versions(events, copies=F.count("*"), copies_cost_usd=total("version.cost_usd"))
+    measures, quarantine = control_totals(round_to_cents(F.col("cost_usd"))), Observation()
+    of_copies = [F.sum("copies").alias("copies"), total_or_zero("copies_cost_usd").alias("copies_cost_usd")]
     normalized, _ = concurrently(
         lake.spark,
-        lambda: lake.normalized.replace(latest_versions(events), measures=measures),
-        lambda: lake.keyless_events.replace(keyless),
+        lambda: lake.normalized.replace(current, [*measures, *of_copies], versions=events),
+        lambda: lake.keyless_events.replace(keyless_events(events).observe(quarantine, *measures)),
     )
-    return {"raw": raw.get, "quarantined": quarantined.get, "normalized": normalized}
+    quarantined = quarantine.get
+    raw = {
+        "row_count": (normalized.pop("copies") or 0) + quarantined["row_count"],
+        "total_cost_usd": _ALL_DIGITS.add(normalized.pop("copies_cost_usd"), quarantined["total_cost_usd"]),
+    }
+    return {"raw": raw, "quarantined": quarantined, "normalized": normalized}
 
 
 def normalize_lines(lake: Lake, lines: DataFrame) -> dict[str, dict]:

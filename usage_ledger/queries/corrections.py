@@ -15,6 +15,7 @@ from usage_ledger.plans.close import close_raw_store
 from usage_ledger.queries import billing
 from usage_ledger.queries.period import LATE_RUN_DATE, RUN_DATE
 from usage_ledger.schemas import ACCOUNT_DAY
+from usage_ledger.sources.events import touched_days
 from usage_ledger.sources.inputs import read_input
 from usage_ledger.sources.lake import Lake
 
@@ -55,7 +56,7 @@ def find_affected_days(spark: SparkSession, folder: str) -> DataFrame:
 def overwrite_affected_partitions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored facts after only the touched days were rebuilt, and whether each one's day was."""
     lake = billing.lake_with_facts(spark, folder)
-    days = corrections.touched_days(corrections.merge_events(lake, read_input(spark, folder, "late_events"), "late"))
+    days = touched_days(corrections.merge_events(lake, read_input(spark, folder, "late_events"), "late"))
     stages.aggregate(lake, days)
     return as_doubles(lake.facts.read().withColumn("rewritten", on_days(days).eqNullSafe(True)))
 

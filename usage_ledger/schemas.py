@@ -50,6 +50,7 @@ DAY_VERDICT = record(
     passed=BOOLEAN,
     data_complete=BOOLEAN,
 )
+DAY_RANGE = record(first=DATE, last=DATE)
 DAY_DIGEST = record(usage_date=DATE, row_count=LONG, digest=STRING)
 STAGE_RECORD = record(
     logged_at=INSTANT,
@@ -63,7 +64,8 @@ STAGE_RECORD = record(
 
 OWNERSHIP = record(org=STRING, billing_owner=STRING, region_code=STRING)
 ACCOUNT = record(record(account_id=STRING), OWNERSHIP)
-ACCOUNT_UPDATE = record(ACCOUNT, changed_at=UTC_TIME, update_id=LONG)
+UPDATE_STAMP = record(changed_at=UTC_TIME, update_id=LONG)
+ACCOUNT_UPDATE = record(ACCOUNT, UPDATE_STAMP)
 SERVICE = record(service_name=STRING, service_category=STRING, pricing_model=STRING)
 REGION = record(region_code=STRING, geography=STRING)
 
@@ -77,6 +79,7 @@ MESSAGE = record(
     topic=STRING, partition_no=LONG, offset_no=LONG, sent_at=UTC_TIME, received_at=UTC_TIME, payload=STRING
 )
 MESSAGE_POSITION = record(partition_no=LONG, offset_no=LONG, received_at=UTC_TIME)
+REFUSED_MESSAGE = record(MESSAGE_POSITION, payload=STRING, reason=STRING)
 COST_PAYLOAD = record(account_id=STRING, service=STRING, cost=DOUBLE)
 # The position is null for events that arrived in files.
 RAW_EVENT = record(MESSAGE_POSITION, EVENT)
@@ -96,14 +99,11 @@ CHUNK_DOCUMENT = record(account_id=STRING, service_name=STRING, usage_date=STRIN
 NOTE = record(record(chunk_id=LONG), CHUNK_DOCUMENT)
 EMBEDDED_NOTE = record(NOTE, embedding=EMBEDDING)
 QUESTION = record(question_id=LONG, asked_at=UTC_TIME, query=STRING, embedding=EMBEDDING)
-REQUEST_RECORD = record(
-    timestamp=UTC_TIME,
-    event_type=STRING,
-    data=record(query=STRING, similarity_score=DOUBLE, latency_seconds=DOUBLE),
-)
-PARSED_REQUEST = record(
-    record(file_name=STRING, line_no=LONG, logged_at=UTC_TIME, event_type=STRING), REQUEST_RECORD["data"].dataType
-)
+# What a log line's data object says about a request, about the ranks of its hits, and about a failure.
+REQUEST_DATA = record(query=STRING, similarity_score=DOUBLE, latency_seconds=DOUBLE)
+RANKING_DATA = record(request=STRING, top_scores=VECTOR)
+FAILURE_DATA = record(detail=STRING)
+PARSED_REQUEST = record(record(file_name=STRING, line_no=LONG, logged_at=UTC_TIME, event_type=STRING), REQUEST_DATA)
 REPLY = record(
     question_id=LONG,
     explanation=STRING,
@@ -126,8 +126,8 @@ def _compatible(found: T.DataType, declared: T.DataType) -> bool:
     return declared == UTC_TIME and found == INSTANT
 
 
-def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
-    """Return exactly the declared columns, or raise if one is missing or of another kind.
+def conform(rows: DataFrame, schema: T.StructType, keep_others: bool = False) -> DataFrame:
+    """Return the declared columns, and the others only if asked. Raises if one is missing or of another kind.
 
     Numbers may come in another width. Text is never coerced, as that would turn bad values into nulls.
     """
@@ -142,4 +142,5 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     ]
     if problems:
         raise SchemaMismatch("; ".join(problems))
-    return rows.select([F.col(name).cast(kind).alias(name) for name, kind in declared.items()])
+    converted = {name: F.col(name).cast(kind).alias(name) for name, kind in declared.items()}
+    return rows.withColumns(converted) if keep_others else rows.select(*converted.values())

@@ -1,8 +1,7 @@
-"""The normalized events: a snapshot, and a log of the changes that were merged since it was taken.
+"""The normalized events: their days as last written, and a log of the changes that were merged since.
 
-Corrections reach back months, so nearly every delivery touches nearly every day. Rewriting those days would
-cost as much as a rebuild. A merge therefore only appends the versions it swapped, and readers apply them.
-A large snapshot is kept in buckets of ``event_id``, so that neither of them has to shuffle the history.
+A merge only appends the versions it swapped, and readers apply them. To find the old versions it asks a narrow
+table on which days the delivered ids have been seen, and reads the events of those days alone.
 """
 
 from collections.abc import Collection, Sequence
@@ -12,31 +11,36 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usage_ledger.functions.dates import Day, on_days
-from usage_ledger.schemas import EVENT
-from usage_ledger.sources.buckets import BucketedSnapshot
-from usage_ledger.sources.tables import DeliveryLog, Snapshot, local_rows
-
-BUCKETS_SETTING = "spark.usage_ledger.eventBuckets"
-# A session with fewer shuffle partitions is sized for data that costs little to shuffle.
-_LARGE_SESSION_PARTITIONS = 1000
+from usage_ledger.schemas import DATE, EVENT, INT, LONG, record
+from usage_ledger.session import concurrently
+from usage_ledger.sources.filesystem import exists
+from usage_ledger.sources.tables import DayTable, DeliveryLog, Snapshot, local_rows
+from usage_ledger.workspace import materialize
+
+_SIGHTING = record(id_block=INT, id_hash=LONG, usage_date=DATE)
+_ID_BLOCKS = 4096
 _GENERATION_DIGITS = 6
 
 
-def configured_buckets(spark: SparkSession) -> int:
-    """In how many buckets the events are kept, 0 for none. A large session defaults to its shuffle partitions."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-    default = min(partitions, most) if partitions >= _LARGE_SESSION_PARTITIONS else 0
-    return int(spark.conf.get(BUCKETS_SETTING, str(default)))
+def touched_days(changes: DataFrame) -> set[Day]:
+    """The days that changed events left or joined."""
+    both_days = changes.selectExpr("explode(array(coalesce(old, new).usage_date, new.usage_date))")
+    return {day for (day,) in both_days.distinct().collect()}
+
+
+def _sightings(versions: DataFrame) -> DataFrame:
+    id_hash = F.xxhash64("event_id")
+    id_block = F.pmod(id_hash, F.lit(_ID_BLOCKS)).cast("int")
+    return versions.dropna(subset="event_id").select(id_block.alias("id_block"), id_hash.alias("id_hash"), "usage_date")
 
 
 @dataclass(frozen=True)
 class EventTable:
-    """The current version of each event. After ``compact_after`` merges they are folded into a new snapshot.
+    """The current version of each event.
 
-    ``changes`` is never cleared, as it is also the audit trail and tells later stages which days are stale.
-    Its entries are named ``merge-<generation>-<delivery>``. An empty entry ``snapshot-<generation>`` says
-    that the snapshot has taken the place of that generation's merges.
+    ``changes`` is never cleared, as it is also the audit trail and tells later stages which days are stale. Its
+    entries are named ``merge-<generation>-<delivery>``. Empty entries ``rebuild-<generation>`` and
+    ``snapshot-<generation>`` say that a rewrite has begun, and that the days have taken the place of those merges.
     """
 
     spark: SparkSession
@@ -44,46 +48,71 @@ class EventTable:
     changes: DeliveryLog
     compact_after: int = 50
 
+    @property
+    def by_day(self) -> DayTable:
+        """The events without the merges that are still pending."""
+        return DayTable(self.spark, f"{self.path}/events", EVENT)
+
+    @property
+    def _id_days(self) -> Snapshot:
+        """Holds at least the day of each event of ``by_day``. A further row only makes a merge read another day."""
+        return Snapshot(self.spark, f"{self.path}/id_days", _SIGHTING)
+
     def _generation(self) -> str:
         return str(len(self.changes.deliveries("snapshot-*"))).zfill(_GENERATION_DIGITS)
 
     def _pending(self) -> list[str]:
         return self.changes.deliveries(f"merge-{self._generation()}-*")
 
-    @property
-    def _snapshot(self) -> Snapshot:
-        if buckets := configured_buckets(self.spark):
-            return BucketedSnapshot(self.spark, self.path, EVENT, key="event_id", buckets=buckets)
-        return Snapshot(self.spark, self.path, EVENT)
+    def _mark(self, kind: str) -> None:
+        self.changes.append(f"{kind}-{self._generation()}", local_rows(self.spark, [], self.changes.schema))
 
-    def _snapshot_or_nothing(self) -> DataFrame:
-        return self._snapshot.read() if self._snapshot.exists() else local_rows(self.spark, [], EVENT)
+    def _knows_all_days(self) -> bool:
+        return self._id_days.exists() and not self.changes.holds(f"rebuild-{self._generation()}")
+
+    def _days_of(self, delivery: DataFrame) -> set[Day]:
+        if not self._knows_all_days():
+            return self.by_day.days()
+        wanted = _sightings(delivery)
+        # The files are sorted by block, so as a literal filter this lets a small delivery skip nearly all pages.
+        blocks = ", ".join(str(block) for (block,) in wanted.select("id_block").distinct().collect())
+        seen = self._id_days.read().where(f"id_block IN ({blocks or 'NULL'})")
+        found = seen.join(wanted.select("id_hash").distinct(), "id_hash", "left_semi")
+        return {day for (day,) in found.select("usage_date").distinct().collect()}
 
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The current events of ``days``, or all. A snapshot or a merge must have been stored."""
-        pending = self._pending()
+        """The current events of ``days``, or all. Events must have been stored or merged before."""
+        pending, is_written = self._pending(), exists(self.spark, self.by_day.path)
         if not pending:
-            events = self._snapshot.read()
-        else:
-            changed = self.changes.read(pending)
-            if len(pending) > 1:
-                changed = changed.groupBy("event_id").agg(F.max("new").alias("new"))
-            unchanged = self._snapshot_or_nothing().join(changed.select("event_id"), "event_id", "left_anti")
-            events = unchanged.unionByName(changed.select("event_id", "new.*"))
-        return events if days is None else events.where(on_days(days))
-
-    def stored_versions(self) -> DataFrame:
-        """The current events mixed with versions that merges have superseded. Unlike ``read``, this needs no join."""
+            return self.by_day.read(days if is_written else None)
+        changed = self.changes.read(pending)
+        if len(pending) > 1:
+            changed = changed.groupBy("event_id").agg(F.max("new").alias("new"))
+        unchanged = self.by_day.read(days if is_written else []).join(changed.select("event_id"), "event_id", "anti")
+        merged = changed.select("event_id", "new.*")
+        return unchanged.unionByName(merged if days is None else merged.where(on_days(days)))
+
+    def versions_for(self, delivery: DataFrame) -> DataFrame:
+        """Stored versions, among which is the current one of each event of ``delivery``. Unlike ``read``, no join."""
         merged = self.changes.read(self._pending()).select("event_id", "new.*")
-        return self._snapshot_or_nothing().unionByName(merged)
-
-    def replace(self, events: DataFrame, measures: Sequence[Column] = ()) -> dict:
-        """Make ``events`` the whole content, and return ``measures`` over them. A failed write changes nothing."""
-        # Partitioning by day would shuffle all events a second time. They stay in the tasks that made them,
-        # and sorting each file by day lets a reader of a few days skip the pages of the others.
-        measured = self._snapshot.replace(events, measures, sort_by=["usage_date"])
-        if self._pending():
-            self.changes.append(f"snapshot-{self._generation()}", local_rows(self.spark, [], self.changes.schema))
+        return self.by_day.read(self._days_of(delivery)).unionByName(merged)
+
+    def replace(self, events: DataFrame, measures: Sequence[Column] = (), versions: DataFrame | None = None) -> dict:
+        """Make ``events``, which don't come from this table, its content, and return ``measures`` over them.
+
+        ``versions`` may name rows that include the events and are cheaper to compute. A failed write changes no event.
+        """
+        sightings = _sightings(events if versions is None else versions).hint("rebalance", "id_block")
+        had_content = exists(self.spark, self.path) or self._pending()
+        if had_content:
+            self._mark("rebuild")
+        measured, _ = concurrently(
+            self.spark,
+            lambda: self.by_day.replace(events, measures=measures),
+            lambda: self._id_days.replace(sightings, sort_by=["id_block"]),
+        )
+        if had_content:
+            self._mark("snapshot")
         return measured
 
     def apply(self, delivery: str, changes: DataFrame) -> DataFrame:
@@ -92,6 +121,19 @@ class EventTable:
         Returns the stored changes of that delivery, so a retry gets the same answer as the first attempt.
         """
         self.changes.append(f"merge-{self._generation()}-{delivery}", changes)
-        if len(self._pending()) >= self.compact_after:
-            self.replace(self.read())
         return self.changes.read(self.changes.deliveries(f"merge-{'?' * _GENERATION_DIGITS}-{delivery}"))
+
+    def compact_if_due(self) -> None:
+        """Once ``compact_after`` merges are pending, write them into the days that they touch."""
+        pending = self._pending()
+        if len(pending) < self.compact_after:
+            return
+        if not self._knows_all_days():
+            self.replace(materialize(self.read(), "events"))
+            return
+        changes = self.changes.read(pending)
+        moved = changes.where("old IS NULL OR old.usage_date IS DISTINCT FROM new.usage_date")
+        self._id_days.extend(_sightings(moved.select("event_id", "new.usage_date")).sortWithinPartitions("id_block"))
+        days = touched_days(changes)
+        self.by_day.replace(self.read(days), days)
+        self._mark("snapshot")

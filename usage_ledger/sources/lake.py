@@ -1,7 +1,7 @@
 """Where each table lives below a base path."""
 
 import contextlib
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from usage_ledger import schemas
 from usage_ledger.schemas import STRING, record
 from usage_ledger.sources.events import EventTable
-from usage_ledger.sources.tables import DayTable, DeliveryLog, Snapshot, Table, local_rows, new_run_id
+from usage_ledger.sources.tables import DayTable, DeliveryLog, Snapshot, Table, local_rows
 from usage_ledger.workspace import new_folder
 
+_RECEIPT = record(handled=STRING)
+
 
 def without_position(events: DataFrame) -> DataFrame:
     """Events that didn't come from a topic, in the columns of the raw store."""
@@ -31,13 +33,15 @@ class Lake:
         self.normalized = EventTable(spark, self.path("normalized"), self.event_changes)
         self.facts = DayTable(spark, self.path("facts/account_service_day_cost"), schemas.FACT)
         self.published = DayTable(spark, self.path("published/daily_account_cost"), schemas.PUBLISHED)
-        self.accounts = Snapshot(spark, self.path("dimensions/account"), record(schemas.ACCOUNT_UPDATE, action=STRING))
-        self.services = Snapshot(spark, self.path("dimensions/service"), schemas.SERVICE)
-        self.regions = Snapshot(spark, self.path("dimensions/region"), schemas.REGION)
+        self.accounts = Snapshot(spark, self.path("dimensions/account"))
+        self.services = Snapshot(spark, self.path("dimensions/service"))
+        self.regions = Snapshot(spark, self.path("dimensions/region"))
+        self.ownership = Snapshot(spark, self.path("dimensions/ownership_history"))
 
         self.quality_report = Table(spark, self.path("audit/quality_report"))
         self.grain_balance = Table(spark, self.path("audit/grain_balance"))
         self.verdicts = DeliveryLog(spark, self.path("audit/day_verdicts"), schemas.DAY_VERDICT)
+        self.missing_days = DeliveryLog(spark, self.path("audit/missing_days"), schemas.DAY_RANGE)
         self.digests = DeliveryLog(spark, self.path("audit/day_digests"), schemas.DAY_DIGEST)
         self.run_log = DeliveryLog(spark, self.path("logs/runs"), schemas.STAGE_RECORD)
         self.request_log = DeliveryLog(spark, self.path("logs/requests"), record(line=STRING), "text")
@@ -48,6 +52,7 @@ class Lake:
         self.keyless_events = Table(spark, self.path("quarantine/keyless_events"), schemas.EVENT)
         self.blocking_events = Table(spark, self.path("quarantine/blocking_events"))
         self.unindexed_chunks = Table(spark, self.path("quarantine/unindexed_chunks"))
+        self.unusable_questions = Table(spark, self.path("quarantine/unusable_questions"))
         # The tables above show the last full run; these grow with every delivery.
         self.delivered_rejects = DeliveryLog(
             spark, self.path("quarantine/delivered/rejected_lines"), schemas.REJECTED_LINE
@@ -57,6 +62,9 @@ class Lake:
         self.malformed_messages = DeliveryLog(
             spark, self.path("quarantine/delivered/malformed_messages"), schemas.MESSAGE
         )
+        self.refused_messages = DeliveryLog(
+            spark, self.path("quarantine/delivered/refused_messages"), schemas.REFUSED_MESSAGE
+        )
 
         self.cost_messages = DeliveryLog(spark, self.path("live/cost_messages"), schemas.DECODED_COST)
         self.late_messages = DeliveryLog(spark, self.path("live/late_messages"), schemas.LIVE_CHARGE)
@@ -67,6 +75,7 @@ class Lake:
         self.closed_days = DayTable(spark, self.path("live/closed_days"), schemas.CLOSED_DAY)
         self.hourly_spend = DeliveryLog(spark, self.path("live/hourly_spend"), schemas.HOURLY_SPEND)
         self.alerts = DayTable(spark, self.path("live/spend_alerts"), schemas.SPEND_ALERT)
+        self.alert_means = Snapshot(spark, self.path("live/alert_means"))
         self.replies = DeliveryLog(spark, self.path("live/replies"), schemas.REPLY)
 
         self.chunk_embeddings = Table(spark, self.path("retrieval/chunk_embeddings"))
@@ -74,6 +83,7 @@ class Lake:
         self.answers = Table(spark, self.path("retrieval/answers"))
         self.failed_answers = Table(spark, self.path("retrieval/failed_answers"))
         self.precedents = Table(spark, self.path("retrieval/precedents"))
+        self.explanations = Snapshot(spark, self.path("retrieval/explanations"))
         self.index = Snapshot(spark, self.path("retrieval/index"))
         self.cell_index_path = self.path("retrieval/cell_index")
         self.cluster_centers = Table(spark, self.path("models/cluster_centers"))
@@ -91,14 +101,27 @@ class Lake:
         """Add a batch of events to the raw store; return False if it holds the delivery already."""
         return self.raw.append(delivery, without_position(events))
 
+    def for_embedder(self, name: str) -> "Lake":
+        """A lake within this one, for an index that is kept beside the main one."""
+        return Lake(self.spark, self.path(f"embedders/named-{name.encode().hex()}"))
+
+    def _receipts(self, consumer: str) -> Snapshot:
+        return Snapshot(self.spark, self.path(f"checkpoints/{consumer}"), _RECEIPT)
+
+    def _as_receipts(self, deliveries: Collection[str]) -> DataFrame:
+        return local_rows(self.spark, [{"handled": name} for name in deliveries], _RECEIPT)
+
+    def acknowledge(self, consumer: str, deliveries: Collection[str]) -> None:
+        """Note that ``consumer`` has handled some deliveries."""
+        receipts, names = self._receipts(consumer), self._as_receipts(deliveries)
+        receipts.replace(names.union(receipts.read()).distinct() if receipts.exists() else names)
+
     @contextlib.contextmanager
     def unseen(self, log: DeliveryLog, consumer: str) -> Iterator[list[str]]:
         """The deliveries of ``log`` that ``consumer`` hasn't handled. They count as handled if the block succeeds."""
-        receipts = DeliveryLog(self.spark, self.path(f"checkpoints/{consumer}"), record(handled=STRING))
-        # One name per folder of the log, so no more than listing it returns.
-        handled = {row.handled for row in receipts.read().collect()}
-        pending = [name for name in log.deliveries() if name not in handled]
+        receipts, pending = self._receipts(consumer), log.deliveries()
+        if receipts.exists():
+            pending = sorted(name for (name,) in self._as_receipts(pending).subtract(receipts.read()).collect())
         yield pending
         if pending:
-            names = local_rows(self.spark, [{"handled": name} for name in pending], receipts.schema)
-            receipts.append(new_run_id(), names)
+            self.acknowledge(consumer, pending)

@@ -1,5 +1,6 @@
 """The ways a folder of Parquet files is kept: overwritten, swapped whole, swapped by day, or appended to."""
 
+import hashlib
 import re
 import uuid
 from collections.abc import Collection, Sequence
@@ -25,6 +26,8 @@ SNAPSHOT_LAYER = "snapshot"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_JOB_MARKER = "_SUCCESS"
+_MARK_JOB = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _DELIVERY_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
 
 
@@ -100,15 +103,17 @@ class Snapshot:
             rows = conform(rows, self.schema)
         observation = Observation()
         # Observing after the sort would hide the order from the writer, which would then sort once more.
-        self._swap_in(rows.observe(observation, F.count("*").alias("written"), *measures), sort_by)
+        observed = rows.observe(observation, F.count("*").alias("written"), *measures)
+        layered = observed.withColumn("layer", F.lit(SNAPSHOT_LAYER)).sortWithinPartitions("layer", *sort_by)
+        _swap_in_partitions(layered, self.path, "layer")
         measured = observation.get
         if not measured.pop("written"):
             self._content.replace(local_rows(self.spark, [], rows.schema))
         return measured
 
-    def _swap_in(self, rows: DataFrame, sort_by: Sequence[str]) -> None:
-        layered = rows.withColumn("layer", F.lit(SNAPSHOT_LAYER)).sortWithinPartitions("layer", *sort_by)
-        _swap_in_partitions(layered, self.path, "layer")
+    def extend(self, rows: DataFrame) -> None:
+        """Add ``rows``, which have the columns of the content."""
+        rows.write.mode("append").parquet(self._content.path)
 
 
 @dataclass(frozen=True)
@@ -125,11 +130,23 @@ class DayTable:
     def _partition(self, day: Day) -> str:
         return f"{self.path}/usage_date={_NULL_PARTITION if day is None else day.isoformat()}"
 
-    def days(self) -> set[Day]:
-        """The days that have a partition, emptied ones included."""
-        names = [path.rpartition("=")[2] for path in matching_paths(self.spark, f"{self.path}/usage_date=*")]
+    def _days_with(self, suffix: str) -> set[Day]:
+        paths = matching_paths(self.spark, f"{self.path}/usage_date=*{suffix}")
+        names = [path.removesuffix(suffix).rpartition("=")[2] for path in paths]
         return {None if name == _NULL_PARTITION else date.fromisoformat(name) for name in names}
 
+    def days(self) -> set[Day]:
+        """The days that have rows. Only an emptied day is written by itself, and so holds a job's marker."""
+        return self._days_with("") - self._days_with(f"/{_JOB_MARKER}")
+
+    def versions(self) -> dict[Day, str]:
+        """For each day that has rows, a digest that changes whenever the day is written again."""
+        newest = {}
+        for path in sorted(self.read().inputFiles()):
+            name, _, file = path.rpartition("/usage_date=")[2].partition("/")
+            newest[name] = hashlib.md5(file.encode(), usedforsecurity=False).hexdigest()
+        return {day: newest[self._partition(day).rpartition("=")[2]] for day in self.days()}
+
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The whole table, which must exist, or only ``days``, without listing the files of the others."""
         paths = [self.path] if days is None else [self._partition(day) for day in self.days() & set(days)]
@@ -143,25 +160,27 @@ class DayTable:
     def put(self, rows: DataFrame, measures: Sequence[Column] = ()) -> tuple[set[Day], dict]:
         """Replace or add the days that occur in ``rows``. Returns those days, and ``measures`` over the rows."""
         # Rebalancing splits a large day over many tasks and keeps a small one in a single file.
-        by_day = conform(rows, self.schema).hint("rebalance", "usage_date")
+        by_day = rows.hint("rebalance", "usage_date")
         # The struct keeps the null day, which collect_set would drop.
         days, observation = F.expr("collect_set(struct(usage_date)) AS days"), Observation()
         # A file takes time to create however few rows it gets, so even a small write should use all cores.
         with default_settings(by_day.sparkSession, {_SMALLEST_TASK: "1k"}):
-            _swap_in_partitions(by_day.observe(observation, days, *measures), self.path, "usage_date")
+            observed = by_day.observe(observation, days, *measures)
+            _swap_in_partitions(conform(observed, self.schema), self.path, "usage_date")
         measured = observation.get
         return {row.usage_date for row in measured.pop("days")}, measured
 
     def replace(self, rows: DataFrame, days: Collection[Day] | None = None, measures: Sequence[Column] = ()) -> dict:
         """Make ``rows`` the content of ``days``, or of the whole table, and leave other days untouched.
 
-        A day that gets no rows is overwritten with none. Returns ``measures`` over the written rows.
+        A day that gets no rows is overwritten with none: its folder stays, but is no longer one of ``days()``.
+        Returns ``measures`` over the written rows.
         """
         outdated = self.days() if days is None else self.days() & set(days)
         written, measured = self.put(rows if days is None else rows.where(on_days(days)), measures)
         for day in outdated - written:
             nothing = local_rows(self.spark, [], self.schema).drop("usage_date")
-            nothing.write.mode("overwrite").parquet(self._partition(day))
+            nothing.write.mode("overwrite").options(**_MARK_JOB).parquet(self._partition(day))
         return measured
 
     def upsert(self, rows: DataFrame, key: Sequence[str], keep: Column | None = None) -> set[Day]:
@@ -202,19 +221,18 @@ class DeliveryLog:
 
     def deliveries(self, pattern: str = "*") -> list[str]:
         """The names of the complete deliveries that match a glob pattern, in order."""
-        markers = matching_paths(self.spark, f"{self.path}/delivery={pattern}/_SUCCESS")
-        return sorted(marker.removesuffix("/_SUCCESS").rpartition("=")[2] for marker in markers)
+        markers = matching_paths(self.spark, f"{self.path}/delivery={pattern}/{_JOB_MARKER}")
+        return sorted(marker.removesuffix(f"/{_JOB_MARKER}").rpartition("=")[2] for marker in markers)
 
     def holds(self, delivery: str) -> bool:
-        return exists(self.spark, f"{self._partition(delivery)}/_SUCCESS")
+        return exists(self.spark, f"{self._partition(delivery)}/{_JOB_MARKER}")
 
     def append(self, delivery: str, rows: DataFrame) -> bool:
         """Store ``rows`` under the name ``delivery``; return False if it was there already."""
         rows = conform(rows, self.schema)
         if self.holds(delivery):
             return False
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.format(self.file_format).save(self._partition(delivery))
+        rows.write.mode("overwrite").options(**_MARK_JOB).format(self.file_format).save(self._partition(delivery))
         return True
 
     def read(self, deliveries: Collection[str] | None = None) -> DataFrame:
