@@ -11,9 +11,11 @@ from pyspark.errors import StreamingQueryException
 from tests.helpers import bag, day, files_below, frame, rows_of
 from usage_ledger.plans import dimensions
 from usage_ledger.schemas import ACCOUNT, ACCOUNT_DAY, MESSAGE, SERVICE
+from usage_ledger.sources.tables import Snapshot
 from usage_ledger.sources.text_files import TextFiles
 from usage_ledger.sources.topics import FolderBroker
 from usage_ledger.streaming import ingest, live_costs
+from usage_ledger.streaming.deliveries import BLOCK_OFFSETS
 from usage_ledger.streaming.runner import run
 
 
@@ -148,15 +150,43 @@ def test_a_day_first_heard_of_after_its_cutoff_is_closed_at_once(lake, topic):
 
 
 def test_a_refund_withdraws_an_alert(spark, lake, topic):
-    job = live_costs.spend_alerts(lake, topic.stream(), frame(spark, ACCOUNT_DAY, [("a", day(1), Decimal(10))]))
+    job = live_costs.spend_alerts(lake, topic.stream(), lambda: frame(spark, ACCOUNT_DAY, [("a", day(1), Decimal(10))]))
     topic.feed(job, charge(1, 15.01, sent=5))
     assert rows_of(lake.alerts.read()) == bag([("a", day(5), 15.01, 10.0)])
     topic.feed(job, charge(2, -0.01, sent=5))
     assert lake.alerts.read().isEmpty()
 
 
+def test_the_means_behind_alerts_follow_new_history(spark, lake, topic, tmp_path):
+    history = Snapshot(spark, str(tmp_path / "history"))
+    job = live_costs.spend_alerts(lake, topic.stream(), history.read)
+    for offset, mean in [(5, 100), (6, 10)]:
+        history.replace(frame(spark, ACCOUNT_DAY, [("a", day(1), Decimal(mean))]))
+        topic.feed(job, charge(offset, 20.0, sent=offset))
+    assert rows_of(lake.alerts.read()) == bag([("a", day(6), 20.0, 10.0)])
+
+
+def test_state_grows_by_blocks_of_offsets_and_knows_a_very_late_repeat(lake, topic):
+    job = ingest.land_events(lake, topic.stream())
+    topic.feed(job, *[message(offset, "{}") for offset in range(-1, 2 * BLOCK_OFFSETS) if offset != 9000])
+    topic.deliver(*[message(offset, "{}") for offset in (-1, 0, BLOCK_OFFSETS - 1, 9000, 9000, 9001)])
+    query = job.start()
+    query.awaitTermination()
+    assert [operator.numRowsTotal for operator in query.lastProgress.stateOperators] == [3]
+    assert rows_of(lake.raw.read(), "offset_no") == bag(zip(range(-1, 2 * BLOCK_OFFSETS)))
+
+
+def test_a_cost_too_large_to_sum_is_quarantined_once_and_reported(lake, topic, caplog):
+    job, huge = live_costs.daily_preview(lake, topic.stream()), charge(1, 1e40)
+    topic.feed(job, huge, huge)
+    topic.feed(job, huge, charge(2, 1.0))
+    assert rows_of(lake.refused_messages.read(), "payload", "reason") == bag([(huge[-1], "cost_out_of_range")])
+    assert rows_of(lake.preview.read(), "message_count", "total_cost_usd") == bag([(1, 1.0)])
+    assert "1 messages refused" in caplog.text
+
+
 def test_hourly_spend_follows_an_account_to_its_new_owner(spark, lake, topic):
-    dimensions.load_lookup(lake.services, frame(spark, SERVICE, []))
+    dimensions.load_lookup(lake.services, frame(spark, SERVICE, []), SERVICE)
     job = live_costs.hourly_spend(lake, topic.stream(), lake.accounts.read, lake.services.read)
     for offset, org in enumerate(["Ops", "Sales"], 1):
         dimensions.load_accounts(lake, frame(spark, ACCOUNT, [("a", org, None, None)]))

@@ -13,6 +13,9 @@ from pyspark.sql.types import DecimalType
 
 from usage_ledger.schemas import MONEY
 
+# Ten billion costs below this still have an exact sum.
+LARGEST_COST = 1e26
+
 # Below this many dollars, a double times 100 is off by far less than half a cent.
 _SAFE_IN_CENTS = 1e13
 

@@ -6,7 +6,6 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -37,14 +36,9 @@ def build_session(app_name: str = "usage-ledger", settings: Mapping[str, str] |
     return SparkSession.builder.appName(app_name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """A session that differs from ``spark`` by ``settings``, so that other jobs on ``spark`` don't see them."""
-    sibling = spark.newSession()
-    for key, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
-        # A setting that can't be changed at run time belongs to the application, which both share.
-        with contextlib.suppress(AnalysisException):
-            sibling.conf.set(key, value)
-    return sibling
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run in the process of the session itself."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextlib.contextmanager

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from usage_ledger.functions.dates import on_days
 from usage_ledger.functions.json_fields import decode_objects
 from usage_ledger.operators import billing_lines
 from usage_ledger.plans.corrections import merge_events
 from usage_ledger.schemas import COST_PAYLOAD, EVENT
 from usage_ledger.session import concurrently
 from usage_ledger.sources.lake import Lake, without_position
-from usage_ledger.streaming.runner import StreamJob, append_to, first_deliveries, with_watermark
-from usage_ledger.workspace import materialize
+from usage_ledger.streaming.deliveries import first_deliveries, with_watermark
+from usage_ledger.streaming.runner import StreamJob, append_to
+from usage_ledger.workspace import materialize, materialize_measured
 
 LANDED_EVENTS = "landed-events"
 
@@ -39,17 +41,28 @@ def consume_costs(lake: Lake, messages: DataFrame) -> StreamJob:
 def land_events(lake: Lake, messages: DataFrame, lateness: str | None = None) -> StreamJob:
     """Append each billing message to the raw store once. Choosing among versions is left to the batch jobs."""
     write = append_to((lake.raw, _well_formed), (lake.malformed_messages, _malformed))
-    return StreamJob(lake, LANDED_EVENTS, first_deliveries(_decoded(messages, EVENT), lateness), write)
+    return StreamJob(lake, LANDED_EVENTS, _decoded(first_deliveries(messages, lateness), EVENT), write)
+
+
+def _new_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct versions of a batch that aren't stored. Only stored ones of the same ingestion days are read."""
+    days = F.collect_set(F.struct("ingestion_date")).alias("days")
+    versions, measured = materialize_measured(batch.select(EVENT.names).distinct(), "versions", days)
+    same_days = stored.where(on_days({day for (day,) in measured["days"]}, "ingestion_date"))
+    return versions.subtract(same_days.join(versions.select("event_id"), "event_id", "semi").select(EVENT.names))
 
 
 def drop_repeats(lake: Lake, messages: DataFrame, lateness: str | None = None) -> StreamJob:
-    """Store each distinct version of an event once. With a ``lateness``, versions are remembered that long."""
-    events = _decoded(messages, EVENT).where(F.col("event_id").isNotNull())
+    """Store each distinct version of an event once.
+
+    The stored versions are all the memory this needs. With a ``lateness`` they aren't consulted, and the stream
+    remembers each version for that long.
+    """
+    events, log = _decoded(messages, EVENT).where(F.col("event_id").isNotNull()), lake.distinct_events
     if lateness is None:
-        distinct = events.select(EVENT.names).dropDuplicates()
-    else:
-        distinct = with_watermark(events, lateness).dropDuplicatesWithinWatermark(EVENT.names)
-    return StreamJob(lake, "distinct-events", distinct, append_to((lake.distinct_events, lambda batch: batch)))
+        return StreamJob(lake, "new-versions", events, append_to((log, lambda batch: _new_versions(batch, log.read()))))
+    distinct = with_watermark(events, lateness).dropDuplicatesWithinWatermark(EVENT.names)
+    return StreamJob(lake, "distinct-events", distinct, append_to((log, lambda batch: batch)))
 
 
 def upsert_events(lake: Lake, messages: DataFrame) -> StreamJob:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from usage_ledger.errors import ConfigurationError
+from usage_ledger.session import is_single_process
 from usage_ledger.sources.filesystem import resolve
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_single_process(spark):
         raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _process_folder().name
 
