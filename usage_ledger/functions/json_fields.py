@@ -4,6 +4,8 @@ Plain ``from_json`` is too forgiving for billing data: it reads the number 7 as
 whatever follows the first object. Here fields are parsed as variants, which remember their JSON type.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,11 +17,19 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _FROM_TEXT = {STRING: lambda text: text, DATE: parse_date, UTC_TIME: parse_time}
 
 
+def _untyped(kind: T.DataType) -> T.DataType:
+    """The same shape with a variant for each value. Fields that aren't declared are then skipped unread."""
+    if isinstance(kind, T.StructType):
+        return record(**{field.name: _untyped(field.dataType) for field in kind})
+    return T.VariantType()
+
+
 def _typed(value: Column, kind: T.DataType) -> Column:
-    """A variant as ``kind``; null if it holds another JSON type."""
+    """An untyped value as ``kind``; null if it holds another JSON type."""
     if isinstance(kind, T.StructType):
-        members = {field: F.try_variant_get(value, f"$.{field.name}", "variant") for field in kind}
-        return F.struct([_typed(found, field.dataType).alias(field.name) for field, found in members.items()])
+        return F.struct([_typed(value[field.name], field.dataType).alias(field.name) for field in kind])
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value.try_cast("array<variant>"), lambda element: _typed(element, kind.elementType))
     json_type = F.schema_of_variant(value)
     if kind == DOUBLE:
         return F.when(~json_type.isin("STRING", "BOOLEAN"), value.try_cast("double") + 0.0)
@@ -31,11 +41,12 @@ def decode_objects(rows: DataFrame, text_column: str, schema: T.StructType) -> D
 
     A field that is missing or of another type is null, as are all fields of malformed text.
     """
-    # As the first of two array elements, the text only parses if nothing trails the object.
-    wrapped = F.concat(F.lit("["), F.col(text_column), F.lit(",null]"))
-    untyped = record(**dict.fromkeys(schema.names, T.VariantType()))
-    parsed = F.from_json(wrapped, T.ArrayType(untyped), _STANDARD_JSON)
-    body = F.expr("CASE WHEN size(_parsed) = 2 AND _parsed[1] IS NULL THEN _parsed[0] END")
+    # The text goes into an array, before an object with a marker that it can't know. Only if nothing trails the
+    # text's own object does that marker come out second.
+    marker = uuid.uuid4().hex
+    wrapped = F.concat(F.lit("["), F.col(text_column), F.lit(f',{{"_end":"{marker}"}}]'))
+    parsed = F.from_json(wrapped, T.ArrayType(record(_untyped(schema), _end=STRING)), _STANDARD_JSON)
+    body = F.expr(f"CASE WHEN size(_parsed) = 2 AND _parsed[1]._end = '{marker}' THEN _parsed[0] END")
     fields = {field.name: _typed(F.col("_body")[field.name], field.dataType) for field in schema}
     return (
         # Filters can't be pushed through a generator, so they can't make Spark parse a row twice.

@@ -14,7 +14,8 @@ REJECTED = ["bad_fields", "bad_date", "bad_cost"]
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD}){{{len(EVENT) - 1}}}\z"
 _PLAIN_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-_EVENT_AS_TEXT = record(**dict.fromkeys(EVENT.names, STRING))
+# An empty field goes before each line, or the parser would drop a byte-order mark at its start.
+_EVENT_AS_TEXT = record(**dict.fromkeys(["guard", *EVENT.names], STRING)).simpleString()
 _CSV_OPTIONS = {"escape": '"', "lineSep": "\n"}
 
 
@@ -25,7 +26,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     themselves, of which there may be more than a double holds. Only rejected lines keep their text.
     """
     line = F.col("line")
-    fields = F.when(line.rlike(_RECORD), F.from_csv(line, _EVENT_AS_TEXT.simpleString(), _CSV_OPTIONS))
+    fields = F.when(line.rlike(_RECORD), F.from_csv(F.concat(F.lit(","), line), _EVENT_AS_TEXT, _CSV_OPTIONS))
     text = {name: F.col("_text")[name] for name in EVENT.names}
     typed = text | {
         "usage_date": parse_date(text["usage_date"]),

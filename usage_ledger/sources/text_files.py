@@ -9,9 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from usage_ledger.schemas import STRING, record
 from usage_ledger.session import default_settings
-from usage_ledger.sources.filesystem import matching_paths
 from usage_ledger.workspace import materialize
 
 _IGNORE_SINK_LOG = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
@@ -40,20 +38,20 @@ class TextFiles:
 class RestoredFiles(TextFiles):
     """Files restored from a table of lines.
 
-    Each file is a folder of parts, so that many tasks can write a large one. Line order isn't kept.
+    Each file is a folder of parts, so that many tasks can write a large one. Line order isn't kept. A folder is
+    named by a digest, as a file's own name may be too long for one. That name goes before each line instead, which
+    also keeps a reader from dropping a byte-order mark at the start of a part.
     """
 
     def add(self, lines: DataFrame) -> None:
-        # The prefix keeps an empty name, which Spark would turn into null, and the encoding any other one.
-        folder = F.concat(F.lit("_"), F.url_encode("file_name")).alias("file")
-        parts = lines.select(folder, "line").hint("rebalance", "file")
+        named = F.concat(F.url_encode("file_name"), F.lit(" "), "line")
+        parts = lines.select(F.md5("file_name").alias("file"), named.alias("named")).hint("rebalance", "file")
         parts.write.mode("append").partitionBy("file").text(self.path, lineSep="\n")
 
     def _lines(self, reader) -> DataFrame:
-        if not matching_paths(self.spark, f"{self.path}/file=*"):
-            return super()._lines(reader)
-        parts = reader.schema(record(line=STRING, file=STRING)).text(self.path, lineSep="\n")
-        return parts.select(F.url_decode(F.substr("file", F.lit(2))).alias("file_name"), "line")
+        parts = reader.text(self.path, lineSep="\n", recursiveFileLookup=True)
+        name = F.substring_index("value", " ", 1)
+        return parts.select(F.url_decode(name).alias("file_name"), F.substr("value", F.length(name) + 2).alias("line"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
