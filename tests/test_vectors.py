@@ -1,3 +1,4 @@
+import dataclasses
 from collections import defaultdict
 
 import numpy as np
@@ -6,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, cosines, database, frame, rows_of
+from usage_ledger.errors import ConfigurationError, NotSettled
 from usage_ledger.operators.chunks import with_typed_fields
 from usage_ledger.operators.components import connected_components
 from usage_ledger.queries import retrieval, retrieval_sql
@@ -13,10 +15,12 @@ from usage_ledger.queries.corpora import stored_vectors
 from usage_ledger.schemas import EMBEDDING, LONG, record
 from usage_ledger.session import default_settings
 from usage_ledger.sources.inputs import read_input
+from usage_ledger.vectors import approximate
 from usage_ledger.vectors.analogs import archived_analogs, earlier_analogs
 from usage_ledger.vectors.approximate import CellIndex, nearest_others
+from usage_ledger.vectors.cells import learn_cells
 from usage_ledger.vectors.clustering import cluster
-from usage_ledger.vectors.exact import Ranking, nearest, usable_vectors
+from usage_ledger.vectors.exact import Ranking, nearest, search_groups, usable_vectors
 from usage_ledger.vectors.incidents import group_incidents
 from usage_ledger.vectors.tiles import map_tiles
 
@@ -150,15 +154,43 @@ def test_recall_holds_for_unclustered_vectors_of_which_a_third_are_copies(spark,
     assert recall(nearest_others(corpus, 5, str(tmp_path)).select(HIT), corpus, corpus, k=5, others_only=True) >= 0.9
 
 
-def test_a_stored_index_can_be_opened_and_reads_few_of_its_cells(spark, sample_tables, tmp_path):
+def test_a_stored_index_can_be_opened_and_reads_few_of_its_cells(spark, sample_tables, tmp_path, monkeypatch):
     corpus, queries = stored_vectors(spark, sample_tables), question_vectors(spark, sample_tables)
     built = CellIndex.build(corpus.repartition(5), str(tmp_path))
-    opened = CellIndex.open(spark, str(tmp_path))
-    probes = opened.probes_for(queries, Ranking(10))
-    assert built.entries.count() == corpus.count() and probes < len(opened.cells) / 2
-    assert rows_of(opened.search(queries, Ranking(10), probes), *HIT) == rows_of(
-        retrieval.retrieve_top_k_approximate(spark, sample_tables)
-    )
+    opened, expected = CellIndex.open(spark, str(tmp_path)), retrieval.retrieve_top_k_approximate(spark, sample_tables)
+    visit_counts = []
+
+    def counting(visits, entries, ranking):
+        visit_counts.append(visits.count())
+        return search_groups(visits, entries, ranking)
+
+    monkeypatch.setattr(approximate, "search_groups", counting)
+    assert rows_of(opened.search(queries, Ranking(10)), *HIT) == rows_of(expected)
+    assert built.entries.count() == corpus.count() and sum(visit_counts) / queries.count() < len(opened.cells) / 2
+
+
+def test_a_question_gets_the_same_approximate_hits_alone_as_in_a_batch(spark, tmp_path):
+    vectors = np.random.default_rng(1).normal(size=(900, 64))
+    index = dataclasses.replace(CellIndex.build(corpus_of(spark, vectors[100:]), str(tmp_path)), caution=0.5)
+    queries = corpus_of(spark, vectors[:100]).withColumnRenamed("chunk_id", "query_id")
+    together = index.search(queries, Ranking(10)).where("query_id = 42")
+    assert rows_of(index.search(queries.where("query_id = 42"), Ranking(10))) == rows_of(together)
+
+
+def test_more_cells_than_a_task_can_be_sent_and_unsettled_clusters_are_refused(spark):
+    corpus = corpus_of(spark, np.random.default_rng(1).normal(size=(2000, 64)))
+    with pytest.raises(ConfigurationError, match="too many"):
+        learn_cells(corpus, 100_000, 64)
+    with pytest.raises(NotSettled):
+        cluster(corpus, max_passes=1)
+
+
+def test_tiles_carry_texts_only_if_they_break_ties(spark, awkward_tables, capsys):
+    queries, corpus = question_vectors(spark, awkward_tables), stored_vectors(spark, awkward_tables, "text")
+    for ties, carried in [("chunk_id", False), ("text", True)]:
+        nearest(queries, corpus, Ranking(ties=((ties, "ascending"),)), broadcast_numbers=64).explain()
+        [tiles] = [line for line in capsys.readouterr().out.splitlines() if "CoGroups" in line]
+        assert ("text#" in tiles) == carried
 
 
 def test_clusters_are_full_and_settled_and_ignore_the_partitioning(spark, tables):

@@ -47,10 +47,9 @@ def split_by_size(chunks: DataFrame, crowded_above: int) -> AccountSplit:
 
 def sort_into_cells(crowded: DataFrame, dimension: int) -> tuple[Cells, DataFrame]:
     """Cells that suit the largest account, and the stored chunks with the ``group`` of their account and cell."""
-    sizes = crowded.groupBy("account_id").count()
-    row_count, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    largest = crowded.groupBy("account_id").count().agg(F.max("count")).first()[0]
     cell_count = max(_FEWEST_CELLS, min(largest // _CELL_ROWS, 2 * math.isqrt(largest)))
-    cells = learn_cells(crowded, row_count, cell_count, dimension)
+    cells = learn_cells(crowded, cell_count, dimension)
     grouped = crowded.withColumn("group", F.xxhash64("account_id", cells.home(F.col("vector"))))
     return cells, materialize(grouped, "account-cells")
 

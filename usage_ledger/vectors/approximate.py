@@ -1,45 +1,46 @@
-"""Approximate search: vectors are stored by cell, and a query reads only the cells nearest to it."""
+"""Approximate search: vectors are stored by cell, and a query reads only the cells that are likely to matter to it."""
 
 import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usage_ledger.functions.embeddings import DIMENSION, is_zero
 from usage_ledger.schemas import INT, LONG, VECTOR, record
 from usage_ledger.sources.tables import Table, local_rows
-from usage_ledger.vectors.cells import Cells, fetch_sample, learn_cells
-from usage_ledger.vectors.exact import Ranking, first_copies, scan, search_groups
-from usage_ledger.vectors.matrices import as_matrix, unit_matrix
+from usage_ledger.vectors.cells import Cells, learn_cells
+from usage_ledger.vectors.exact import Ranking, first_copies, search_groups
+from usage_ledger.vectors.matrices import as_matrix
 from usage_ledger.workspace import materialize
 
-# A margin for the queries near a border that the trials of ``probes_for`` didn't happen to include.
-MIN_PROBES = 3
-
 _CENTER = record(cell=INT, size=LONG, center=VECTOR)
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Stored corpus rows, each with its ``cell``. ``cell_ids`` and ``sizes`` describe the non-empty ``cells``."""
+    """Stored corpus rows, each with its ``cell``. ``cell_ids`` and ``sizes`` describe the non-empty ``cells``.
+
+    A query first reads its ``probes`` nearest cells. Any better hit lies within the distance of its k-th hit so far,
+    and in d dimensions a step of that length typically goes only 1/√d of it towards a given border. The query
+    therefore goes on to the cells whose border is at most ``caution`` times that far away. A ``caution`` of √d
+    misses nothing. All this depends on the query alone, never on the others of its batch.
+    """
 
     entries: DataFrame
     cells: Cells
     cell_ids: np.ndarray
     sizes: np.ndarray
+    probes: int = 2
+    caution: float = 2.0
 
     @classmethod
     def build(cls, corpus: DataFrame, path: str, dimension: int = DIMENSION) -> "CellIndex":
         """Store the n corpus rows below ``path``, sorted into about the square root of n cells."""
         spark, row_count = corpus.sparkSession, corpus.count()
-        if row_count:
-            cells = learn_cells(corpus, row_count, math.isqrt(row_count), dimension)
-        else:
-            cells = Cells(np.zeros((1, dimension)))
+        cells = learn_cells(corpus, math.isqrt(row_count), dimension) if row_count else Cells(np.zeros((1, dimension)))
         by_cell = corpus.withColumn("cell", cells.home(F.col("vector"))).hint("rebalance", "cell")
         entries = Table(spark, f"{path}/entries").replace(by_cell.sortWithinPartitions("cell"))
         # At most one row per center.
@@ -57,35 +58,29 @@ class CellIndex:
         centers = stored_centers.toArrow().sort_by("cell")
         return cls(entries, Cells(as_matrix(centers["center"])), centers["cell"].to_numpy(), centers["size"].to_numpy())
 
-    def probes_for(self, queries: DataFrame, ranking: Ranking, recall: float = 0.98, trials: int = 64) -> int:
-        """How many cells a query must read to find the share ``recall`` of its true hits.
-
-        That depends on how clustered the vectors are, so it is measured: a few of the queries are answered
-        exactly, and the cells that hold their hits are ranked.
-        """
-        directed = queries.where(~is_zero(F.col("vector")))
-        sample = fetch_sample(directed, "query_id", directed.count(), trials)
-        truth = scan(sample, queries.schema, self.entries, ranking).select("query_id", "cell").toArrow()
-        if not len(truth):
-            return MIN_PROBES
-        nearest_first = np.argsort(-self.cells.affinities(unit_matrix(sample["vector"])), axis=1, kind="stable")
-        asked = pc.index_in(truth["query_id"], sample["query_id"]).to_numpy()
-        holding = np.searchsorted(self.cell_ids, truth["cell"].to_numpy())
-        needed = np.argsort(nearest_first, axis=1)[asked, holding] + 1
-        return max(MIN_PROBES, int(np.quantile(needed, recall, method="higher")))
-
-    def search(self, queries: DataFrame, ranking: Ranking, probes: int) -> DataFrame:
-        """Each query's best rows within its ``probes`` nearest cells. The scores are the true ones."""
-        # Even the smallest cells then hold k hits for a query that may not match itself.
-        enough = int(np.searchsorted(np.sort(self.sizes).cumsum(), ranking.k + 1)) + 1
-        probed = self.cells.closest(F.col("vector"), max(probes, enough), labels=self.cell_ids)
-        routed = materialize(queries.withColumn("cells", probed), "probes")
+    def _search_cells(self, routed: DataFrame, ranking: Ranking) -> DataFrame:
         visits = routed.withColumn("group", F.explode("cells")).drop("cells")
         # At most one row per center. As a literal filter, it lets the scan skip the other cells.
         wanted = ", ".join(str(row.group) for row in visits.select("group").distinct().collect())
         entries = self.entries.where(f"cell IN ({wanted or 'NULL'})").withColumnRenamed("cell", "group")
         return search_groups(visits, entries, ranking)
 
+    def search(self, queries: DataFrame, ranking: Ranking) -> DataFrame:
+        """Each query's best rows within the cells that it reads. The scores are the true ones."""
+        vector = F.col("vector")
+        # Even the smallest cells then hold k hits for a query that may not match itself.
+        enough = int(np.searchsorted(np.sort(self.sizes).cumsum(), ranking.k + 1)) + 1
+        nearest = self.cells.closest(vector, max(self.probes, enough), self.cell_ids)
+        routed = materialize(queries.withColumn("cells", nearest), "probes")
+        first_hits = materialize(self._search_cells(routed, ranking), "first-hits")
+
+        to_beat = first_hits.where(F.col("hit_rank") == ranking.k).select("query_id", "score")
+        share = min(1.0, self.caution / math.sqrt(max(self.cells.centers.shape[1], 1)))
+        reachable = self.cells.within(vector, share * F.sqrt(2 - 2 * F.least("score", F.lit(1.0))), self.cell_ids)
+        onward = routed.where(~is_zero(vector)).join(to_beat, "query_id")
+        onward = materialize(onward.withColumn("cells", F.array_except(reachable, "cells")).drop("score"), "probes")
+        return ranking.merge(first_hits.unionByName(self._search_cells(onward, ranking)))
+
 
 def _is_another(queries: pa.Table, corpus: pa.Table) -> np.ndarray:
     return queries["query_id"].to_numpy()[:, None] != corpus["chunk_id"].to_numpy()
@@ -93,8 +88,6 @@ def _is_another(queries: pa.Table, corpus: pa.Table) -> np.ndarray:
 
 def nearest_others(corpus: DataFrame, k: int, index_path: str, dimension: int = DIMENSION) -> DataFrame:
     """For every row, as ``query_id``, ``k`` similar other rows, without comparing all pairs."""
-    ranking = Ranking(k, admits=_is_another)
     # Thinning out copies keeps a vector that occurs endlessly from meeting all its twins.
     index = CellIndex.build(materialize(first_copies(corpus, k + 1), "first-copies"), index_path, dimension)
-    queries = corpus.select(F.col("chunk_id").alias("query_id"), "vector")
-    return index.search(queries, ranking, index.probes_for(queries, ranking, recall=0.95, trials=256))
+    return index.search(corpus.select(F.col("chunk_id").alias("query_id"), "vector"), Ranking(k, admits=_is_another))

@@ -27,15 +27,16 @@ def _snap(matrix: np.ndarray) -> np.ndarray:
     return np.rint(matrix * _GRID) / _GRID
 
 
-def hashed_sample(rows: DataFrame, id_column: str, fraction: float) -> DataFrame:
-    """About ``fraction`` of the rows, chosen by their ids, so that every run and retry chooses the same."""
-    return rows if fraction >= 1 else rows.where(F.xxhash64(id_column, F.lit("sample")) / 2.0**64 + 0.5 < fraction)
+def _require_room(cell_count: int, dimension: int) -> None:
+    if cell_count * dimension > MAX_CENTER_NUMBERS:
+        raise ConfigurationError(f"{cell_count} centers of {dimension} numbers are too many to send to every task")
 
 
-def fetch_sample(rows: DataFrame, id_column: str, row_count: int, size: int) -> pa.Table:
-    """At most ``size`` of the ``row_count`` rows, in an order that looks random but is always the same."""
-    candidates = hashed_sample(rows, id_column, (2 * size + 64) / max(row_count, 1))
-    return candidates.orderBy(F.xxhash64(id_column), id_column).limit(size).toArrow()
+def draw(rows: DataFrame, count: int, weight: Column | float = 1.0, seed: int = 0) -> np.ndarray:
+    """The unit vectors of ``count`` of all rows, drawn with chances by ``weight``. The ids stand in for chance."""
+    chance = (F.shiftrightunsigned(F.xxhash64("chunk_id", F.lit(seed)), 11) + 1) / 2.0**53
+    drawn = rows.select("chunk_id", "vector", F.try_divide(-F.log(chance), F.lit(weight)).alias("wait"))
+    return unit_matrix(drawn.orderBy(F.asc_nulls_last("wait"), "chunk_id").limit(count).toArrow()["vector"])
 
 
 @dataclass(frozen=True)
@@ -51,8 +52,7 @@ class Cells:
     """A set of centers. Vectors are scaled to unit length before they are compared with them."""
 
     def __init__(self, centers: np.ndarray):
-        if centers.size > MAX_CENTER_NUMBERS:
-            raise ConfigurationError(f"{len(centers)} centers are too many to send to every task")
+        _require_room(*centers.shape)
         self.centers = _snap(centers)
         self._half_squares = (self.centers**2).sum(axis=1) / 2
 
@@ -94,8 +94,8 @@ class Cells:
 
         return self._chosen(choose, labels, vector)
 
-    def within(self, vector: Column, reach: Column) -> Column:
-        """Every cell that could hold a point at most ``reach`` away from the vector.
+    def within(self, vector: Column, reach: Column, labels: np.ndarray | None = None) -> Column:
+        """The number, or the label, of every cell that could hold a point at most ``reach`` away from the vector.
 
         A point of another cell lies beyond the plane halfway between the two centers, so a cell whose
         plane is out of reach is ruled out for certain.
@@ -107,7 +107,7 @@ class Cells:
             margins = affinities.max(axis=1, keepdims=True) - affinities
             return margins <= (reaches[:, None] + _GRID_SLACK) * np.sqrt(2 * half_square_gaps)
 
-        return self._chosen(choose, np.arange(len(self)), vector, reach)
+        return self._chosen(choose, np.arange(len(self)) if labels is None else labels, vector, reach)
 
     def census(self, rows: DataFrame, previous: "Cells | None" = None) -> Census:
         """One pass over the ``vector`` column; each task hands on only its sums per cell."""
@@ -139,17 +139,16 @@ class Cells:
         return Census(sizes.ravel().astype(np.int64), means, int(sums[:, -1].sum()))
 
 
-def learn_cells(rows: DataFrame, row_count: int, cell_count: int, dimension: int, passes: int = 2) -> Cells:
+def learn_cells(rows: DataFrame, cell_count: int, dimension: int, tolerance: float = 0.15) -> Cells:
     """Cells of roughly even size for the non-empty ``rows``, which have a ``chunk_id`` and a ``vector``.
 
-    Centers start as sampled vectors and are moved to the means of a few dozen vectors each. They only
-    steer where a search looks, so learning from more would buy nothing.
+    Centers start as drawn vectors. Passes over all rows then move them to the means of their cells, until that
+    changes the cell of at most ``tolerance`` of the rows. More centers than a task can be sent are refused.
     """
-    cell_count = max(1, min(cell_count, MAX_CENTER_NUMBERS // dimension))
-    seeds = fetch_sample(rows.select("chunk_id", "vector"), "chunk_id", row_count, cell_count)
-    cells = Cells(np.unique(unit_matrix(seeds["vector"]), axis=0))
-    training = hashed_sample(rows, "chunk_id", 64 * (cell_count + 1) / row_count)
-    for _ in range(passes):
-        census = cells.census(training)
-        cells = Cells(census.means[census.sizes > 0])
-    return cells
+    _require_room(cell_count, dimension)
+    previous, cells = None, Cells(np.unique(draw(rows, cell_count), axis=0))
+    while True:
+        census = cells.census(rows, previous)
+        if previous is not None and census.moved <= tolerance * census.sizes.sum():
+            return Cells(census.means[census.sizes > 0])
+        previous, cells = cells, Cells(census.means)

@@ -4,7 +4,6 @@ That guarantee, and clusters that are never empty, are why this doesn't use ``py
 and its floating-point sums both follow the partitioning.
 """
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,16 +11,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from usage_ledger.errors import NotSettled
 from usage_ledger.schemas import INT, LONG, VECTOR, record
 from usage_ledger.sources.tables import local_rows
-from usage_ledger.vectors.cells import Cells, fetch_sample
+from usage_ledger.vectors.cells import Cells, draw
 from usage_ledger.vectors.matrices import unit_matrix
 
-logger = logging.getLogger(__name__)
-
 CENTER = record(cluster_id=INT, size=LONG, center=VECTOR)
 
-_SEEDING_ROWS_PER_CLUSTER = 64
+_SEEDING_ROUNDS = 2
+_CANDIDATES_PER_CLUSTER = 8
 _SEEDING_STEPS = 10
 # Unit vectors closer than this differ only by the rounding of their single-precision source.
 _SAME_DIRECTION = 1e-6
@@ -35,18 +34,32 @@ class Clustering:
     members: DataFrame
 
 
-def _seed(sample: np.ndarray, count: int) -> Cells:
-    """Starting centers from a small sample: spread out as in k-means++, then settled on the sample."""
+def _seed(rows: DataFrame, count: int) -> Cells:
+    """Starting centers by scalable k-means++ (Bahmani et al., 2012).
+
+    Each round draws candidates from all rows, preferring those far from the earlier ones. All rows are then summed
+    up around their nearest candidate, and those weighted means are clustered.
+    """
+    candidates = draw(rows, _CANDIDATES_PER_CLUSTER * count)
+    for round_no in range(1, _SEEDING_ROUNDS + 1):
+        located = _assign(rows, Cells(candidates), candidates)
+        further = draw(located, _CANDIDATES_PER_CLUSTER * count, F.col("distance") ** 2, round_no)
+        candidates = np.unique(np.vstack([candidates, further]), axis=0)
+    census = Cells(candidates).census(rows)
+    return _cluster_points(census.means[census.sizes > 0], census.sizes[census.sizes > 0], count)
+
+
+def _cluster_points(points: np.ndarray, weights: np.ndarray, count: int) -> Cells:
     random = np.random.default_rng(0)
-    seeds = [sample[0]]
-    gaps = np.linalg.norm(sample - seeds[0], axis=1)
+    seeds = [points[weights.argmax()]]
+    gaps = np.linalg.norm(points - seeds[0], axis=1)
     while len(seeds) < count and gaps.max() > _SAME_DIRECTION:
-        seeds.append(random.choice(sample, p=gaps**2 / (gaps**2).sum()))
-        gaps = np.minimum(gaps, np.linalg.norm(sample - seeds[-1], axis=1))
+        seeds.append(random.choice(points, p=weights * gaps**2 / (weights @ gaps**2)))
+        gaps = np.minimum(gaps, np.linalg.norm(points - seeds[-1], axis=1))
     cells = Cells(np.array(seeds))
     for _ in range(_SEEDING_STEPS):
-        homes = cells.homes(sample)
-        cells = Cells(np.array([sample[homes == cell].mean(axis=0) for cell in np.unique(homes)]))
+        homes = cells.homes(points)
+        cells = Cells(np.array([np.average(points, 0, weights * (homes == cell)) for cell in np.unique(homes)]))
     return cells
 
 
@@ -65,15 +78,14 @@ def cluster(rows: DataFrame, count: int = 16, tolerance: float = 0.01, max_passe
     """Cluster rows with a ``chunk_id`` and a non-zero ``vector``; fewer distinct vectors give fewer clusters.
 
     Each pass reads all rows once. Learning ends when moving the centers to the means of their clusters
-    changes the cluster of at most ``tolerance`` of the rows.
+    changes the cluster of at most ``tolerance`` of the rows. After ``max_passes``, ``NotSettled`` is raised.
     """
     spark, row_count = rows.sparkSession, rows.count()
     if not row_count:
         members = rows.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
         return Clustering(local_rows(spark, [], CENTER), members)
 
-    sample = fetch_sample(rows, "chunk_id", row_count, _SEEDING_ROWS_PER_CLUSTER * count)
-    cells = _seed(unit_matrix(sample["vector"]), count)
+    cells = _seed(rows, count)
     census = cells.census(rows)
     for _ in range(max_passes):
         occupied = census.means[census.sizes > 0]
@@ -91,7 +103,7 @@ def cluster(rows: DataFrame, count: int = 16, tolerance: float = 0.01, max_passe
             break
         cells, census = recentered, recount
     else:
-        logger.warning("clusters were still moving after %d passes", max_passes)
+        raise NotSettled(f"the clusters were still moving after {max_passes} passes")
 
     centers = [
         {"cluster_id": int(cell), "size": int(census.sizes[cell]), "center": census.means[cell]}

@@ -24,9 +24,9 @@ BROADCAST_NUMBERS = 1 << 18
 
 
 def usable_vectors(rows: DataFrame, *columns, dimension: int = DIMENSION) -> DataFrame:
-    """``columns`` and, as ``vector``, the embedding of the rows that have a usable one."""
-    embedding = F.col("embedding")
-    return rows.where(is_usable(embedding, dimension)).select(*columns, embedding.alias("vector"))
+    """``columns`` and, as ``vector``, the embedding of the rows that have a usable one. Its metadata notes the size."""
+    embedding, noted = F.col("embedding"), {"dimension": dimension}
+    return rows.where(is_usable(embedding, dimension)).select(*columns, embedding.alias("vector", metadata=noted))
 
 
 def first_copies(corpus: DataFrame, count: int, *alike: str) -> DataFrame:
@@ -139,11 +139,18 @@ def nearest(
     """Each query's best corpus rows, with ``score`` and ``hit_rank``.
 
     Few queries are sent to the corpus, which is then read once and not shuffled. If there are more than
-    ``broadcast_numbers`` allows, both sides are cut into tiles.
+    ``broadcast_numbers`` allows, both sides are cut into tiles. Those carry only the corpus columns that the
+    ranking needs; the others are joined to the winners by their unique ``chunk_id``.
     """
-    most = broadcast_numbers // dimension
+    most = broadcast_numbers // max(dimension, 1)
     probe = queries.limit(most + 1).toArrow()
     if len(probe) <= most:
         return scan(probe, queries.schema, corpus, ranking)
     one_group = {"group": F.lit(0)}
-    return search_groups(queries.withColumns(one_group), corpus.withColumns(one_group), ranking, block_rows)
+    needed = corpus.columns if ranking.admits else ["chunk_id", "vector", *dict(ranking.ties)]
+    left_behind = [name for name in corpus.columns if name not in needed]
+    narrow = corpus.drop(*left_behind).withColumns(one_group)
+    hits = search_groups(queries.withColumns(one_group), narrow, ranking, block_rows)
+    if left_behind:
+        hits = hits.join(corpus.select("chunk_id", *left_behind), "chunk_id")
+    return hits.select(hit_schema(queries.schema, corpus.schema).names)

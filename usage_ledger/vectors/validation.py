@@ -12,8 +12,8 @@ def usual_dimension(chunks: DataFrame) -> int | None:
     return lengths.agg(F.max_by("dimension", F.struct("count", "dimension"))).first()[0]
 
 
-def embedding_report(chunks: DataFrame, dimension: int | None) -> DataFrame:
-    """Each chunk's ``dimension``, its ``status`` against the expected one, and its ``norm`` if it is usable."""
+def embedding_report(chunks: DataFrame, dimension: int | None, key: str = "chunk_id") -> DataFrame:
+    """Each row's ``dimension``, its ``status`` against the expected one, and its ``norm`` if it is usable."""
     embedding, length = F.col("embedding"), F.array_size("embedding")
     status = (
         F.when(length.isNull() | (length == 0), "missing")
@@ -23,7 +23,7 @@ def embedding_report(chunks: DataFrame, dimension: int | None) -> DataFrame:
         .otherwise("ok")
     )
     return chunks.withColumn("status", status).select(
-        "chunk_id",
+        key,
         length.alias("dimension"),
         "status",
         F.when(F.col("status").isin("ok", "zero"), norm(embedding)).alias("norm"),
