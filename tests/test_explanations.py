@@ -1,21 +1,26 @@
 import sys
 import urllib.error
 import uuid
+from datetime import datetime
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
+from tests.awkward_tables import write_tables
 from tests.helpers import bag, database, files_below, frame, rows_of
-from usage_ledger.errors import ConfigurationError
+from usage_ledger.errors import ConfigurationError, ModelUnavailable
 from usage_ledger.explain.embedders import ClientEmbedder, TokenHashEmbedder, configured_embedder
 from usage_ledger.explain.providers import GENERAL_ANSWER, KEYWORD_ANSWERS, ClientProvider, RuleProvider
 from usage_ledger.explain.remote import CallPolicy, Endpoint
 from usage_ledger.operators import request_log
-from usage_ledger.plans import answering, indexing
+from usage_ledger.plans import answering, evaluation, indexing
 from usage_ledger.queries import explanations, retrieval, retrieval_sql, streams_sql
-from usage_ledger.schemas import EMBEDDING, LONG, STRING, TEXT_LINE, record
+from usage_ledger.schemas import EMBEDDING, LONG, QUESTION, STRING, TEXT_LINE, record
 from usage_ledger.session import default_settings
 from usage_ledger.sources.text_files import read_numbered_lines
+from usage_ledger.vectors.exact import Ranking
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -76,7 +81,7 @@ def test_a_hosted_embedder_is_chosen_by_settings(spark):
     assert (embedder.name, embedder.dimension, embedder.policy.tasks) == ("tiny", 2, 99)
 
 
-@pytest.mark.parametrize(("statuses", "succeeds"), [([429, 503], True), ([500, 500, 500], False), ([401], False)])
+@pytest.mark.parametrize(("statuses", "succeeds"), [([429, 503], True), ([500, 500, 500], False), ([400], False)])
 def test_only_transient_errors_are_retried(statuses, succeeds):
     remaining = list(statuses)
 
@@ -89,16 +94,100 @@ def test_only_transient_errors_are_retried(statuses, succeeds):
     assert (result, error is None) == ("done" if succeeds else None, succeeds)
 
 
-def test_an_outage_suspends_retries_until_a_call_succeeds():
-    calls = []
+def test_every_request_gets_all_its_attempts_and_an_outage_fails_the_job():
+    calls, policy = [], CallPolicy(threads=1, attempts=3, first_pause_seconds=0, outage_after=2)
 
     def call(request):
         calls.append(request)
         if request.islower():
             raise refusal(503)
 
-    CallPolicy(threads=1, attempts=3, first_pause_seconds=0, outage_after=2).call_each(call, "abcdUe")
-    assert "".join(calls) == "aaabbbcdUeee"
+    policy.call_each(call, "aUbUc")
+    assert "".join(calls) == "aaaUbbbUccc"
+    with pytest.raises(ModelUnavailable, match="2 requests in a row"):
+        policy.call_each(call, "ab")
+
+
+def test_a_refused_login_fails_the_job_without_sending_each_text_again():
+    calls = []
+
+    def call(texts):
+        calls.append(texts)
+        raise refusal(401)
+
+    with pytest.raises(ModelUnavailable, match="401"):
+        IMPATIENT.call_in_bundles(call, ["one", "two"], 64)
+    assert calls == [["one", "two"]]
+
+
+def test_vectors_of_another_than_the_declared_dimension_fail_the_job(spark, lake, tmp_path):
+    embedder = ClientEmbedder("tiny", 64, made_up_endpoint(tmp_path).embed, policy=CallPolicy(first_pause_seconds=600))
+    with pytest.raises(PythonException, match="vectors of 64 numbers"):
+        indexing.index_texts(lake, chunks(spark, {1: "one"}), embedder)
+
+
+def test_a_failed_call_or_a_changed_model_leaves_the_index_as_it_was(spark, lake, tmp_path):
+    def unreachable(texts):
+        raise ConnectionError("down on purpose")
+
+    own, changed = lake.for_embedder("tiny"), chunks(spark, {1: "new"}).withColumn("service_name", F.lit("s"))
+    working = ClientEmbedder("tiny", None, made_up_endpoint(tmp_path).embed)
+    grown = ClientEmbedder("tiny", None, lambda texts: [[1, 2, 3]] * len(texts))
+    index = indexing.index_texts(own, chunks(spark, {1: "one"}), working)
+    assert index.schema["unit_vector"].metadata == {"embedder": "tiny", "dimension": 2}
+    stored, down = files_below(own.index.path), ClientEmbedder("tiny", None, unreachable, policy=IMPATIENT)
+    for job in (
+        lambda: indexing.index_texts(own, changed, down),
+        lambda: indexing.refresh_index(own, changed, down),
+        lambda: indexing.refresh_index(own, changed, grown),
+        lambda: evaluation.compare_embedders(lake, questions(spark, "why"), changed, [down]),
+    ):
+        with pytest.raises(ModelUnavailable):
+            job()
+        assert files_below(own.index.path) == stored
+
+
+def test_the_hosted_queries_call_their_endpoint_and_keep_its_refusals(spark, tmp_path):
+    asked = [(key, datetime(2025, 1, 1), text, [1.0, 0.0, 0.0]) for key, text in [(1, "why"), (2, "forbidden")]]
+    notes = [(key, None, None, None, None, text, [1.0, key, 0.0]) for key, text in [(1, "close"), (5, "far away")]]
+    folder, endpoint = write_tables(tmp_path, cost_questions=asked, anomaly_chunks=notes), made_up_endpoint(tmp_path)
+    refused = "HTTPError: HTTP Error 400: refused"
+
+    embedded = retrieval.embed_with_hosted_model(spark, folder, ClientEmbedder("tiny", None, endpoint.embed))
+    assert rows_of(embedded) == bag(
+        [
+            ("chunk", 1, "tiny", [5, 1], None),
+            ("chunk", 5, "tiny", [8, 1], None),
+            ("question", 1, "tiny", [3, 1], None),
+            ("question", 2, "tiny", None, refused),
+        ]
+    )
+    answers = explanations.answer_with_language_model(spark, folder, provider=ClientProvider("tiny", endpoint.generate))
+    explained, failed = sorted(answers.collect())
+    assert explained.answer.startswith("tiny read") and "close\nfar away" in explained.answer
+    assert failed == (2, "tiny", [1, 5], None, refused)
+
+
+def test_a_question_that_could_not_be_embedded_is_reported_as_a_failure(spark, lake, tmp_path):
+    embedder = ClientEmbedder("tiny", None, made_up_endpoint(tmp_path).embed, policy=IMPATIENT)
+    indexing.index_texts(lake, chunks(spark, {1: "EC2 rose"}), embedder)
+    answers = answering.answer_from_index(lake, questions(spark, "why", "forbidden"), embedder, RuleProvider())
+    assert rows_of(answers, "query", "answer") == bag([("why", KEYWORD_ANSWERS["EC2"]), ("forbidden", None)])
+    failures = request_log.daily_failures(read_numbered_lines(spark, lake.request_log.path))
+    assert rows_of(failures, "detail", "failure_rate") == bag([("HTTPError: HTTP Error 400: refused", 0.5)])
+
+
+def test_a_rerun_adds_log_lines_but_no_explanation_and_no_question(spark, lake):
+    notes = chunks(spark, {1: "EC2 rose"}).withColumn("account_id", F.lit("a"))
+    corpus = indexing.as_corpus(indexing.index_texts(lake, notes, TokenHashEmbedder(2)))
+    asked = frame(spark, QUESTION, [(1, datetime(2020, 1, 1), "why", [1.0, 1.0])])
+    for _ in range(2):
+        explained = answering.explain_anomalies(lake, notes, notes, TokenHashEmbedder(), RuleProvider())
+        answering.log_rankings(lake, asked, corpus, Ranking(2))
+    assert rows_of(explained, "chunk_id", "explanation") == bag([(1, KEYWORD_ANSWERS["EC2"])])
+    assert lake.request_log.read().count() == 6
+    report = request_log.similarity_by_rank(lake.request_log.read(), 2).where("year(asked_date) = 2020")
+    assert rows_of(report, "hit_rank", "questions", "hits") == bag([(1, 1, 1), (2, 1, 0)])
 
 
 def test_the_token_is_read_from_the_environment_at_call_time(monkeypatch):

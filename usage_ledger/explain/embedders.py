@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usage_ledger.errors import ConfigurationError
+from usage_ledger.errors import ConfigurationError, ModelUnavailable
 from usage_ledger.explain.remote import CallPolicy, Endpoint, with_model_output
 from usage_ledger.functions.embeddings import DIMENSION
 from usage_ledger.schemas import EMBEDDING, STRING, record
@@ -22,10 +22,13 @@ EMBEDDER_SETTING = "spark.usage_ledger.embedder"
 
 
 class Embedder(Protocol):
-    """Vectors are comparable only if they come from embedders of the same ``name``."""
+    """Vectors are comparable only if they come from embedders of the same ``name``.
+
+    Without a declared ``dimension``, an index takes that of the vectors it is given.
+    """
 
     name: str
-    dimension: int
+    dimension: int | None
 
     def embed(self, rows: DataFrame, text_column: str) -> DataFrame:
         """Add ``embedding``, and ``embedding_error`` to say why it is null."""
@@ -62,10 +65,21 @@ class TokenHashEmbedder:
         return rows.withColumns({"embedding": embedding(text_column), "embedding_error": F.lit(None).cast("string")})
 
 
-def _checked_vectors(embed_texts: Callable, dimension: int, texts: list[str]) -> list[np.ndarray]:
+@dataclass(frozen=True)
+class StoredEmbedder:
+    """Stands for the outside model whose vectors the rows already carry as their ``embedding``."""
+
+    name: str = "stored"
+    dimension: int | None = None
+
+    def embed(self, rows: DataFrame, text_column: str) -> DataFrame:
+        return rows.withColumn("embedding_error", F.lit(None).cast("string"))
+
+
+def _checked_vectors(embed_texts: Callable, dimension: int | None, texts: list[str]) -> list[np.ndarray]:
     vectors = np.asarray(embed_texts(texts), np.float32)
-    if vectors.shape != (len(texts), dimension):
-        raise ValueError(f"expected {len(texts)} vectors of {dimension} numbers, got {vectors.shape}")
+    if vectors.ndim != 2 or vectors.shape != (len(texts), dimension or vectors.shape[1]):
+        raise ModelUnavailable(f"expected {len(texts)} vectors of {dimension or 'any'} numbers, got {vectors.shape}")
     return list(vectors)
 
 
@@ -74,7 +88,7 @@ class ClientEmbedder:
     """Embeds through any function from a list of texts to their vectors, such as ``Endpoint.embed``."""
 
     name: str
-    dimension: int
+    dimension: int | None
     embed_texts: Callable[[list[str]], list[list[float]]]
     texts_per_call: int = 64
     policy: CallPolicy = CallPolicy()
@@ -88,9 +102,9 @@ class ClientEmbedder:
 def configured_embedder(spark: SparkSession) -> Embedder:
     """The embedder that the setting ``spark.usage_ledger.embedder`` names: 'token-hash' (default) or 'hosted'."""
     kind = spark.conf.get(EMBEDDER_SETTING, "token-hash")
-    dimension = int(spark.conf.get(f"{EMBEDDER_SETTING}.dimension", str(DIMENSION)))
+    dimension = int(spark.conf.get(f"{EMBEDDER_SETTING}.dimension", "0")) or None
     if kind == "token-hash":
-        return TokenHashEmbedder(dimension)
+        return TokenHashEmbedder(dimension or DIMENSION)
     if kind == "hosted":
         endpoint = Endpoint.from_settings(spark, EMBEDDER_SETTING)
         policy = CallPolicy.from_settings(spark, EMBEDDER_SETTING)

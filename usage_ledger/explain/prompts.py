@@ -1,17 +1,15 @@
 """Finding each question's context and putting both into a prompt."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usage_ledger.functions.embeddings import DIMENSION
+from usage_ledger.vectors.approximate import CellIndex
 from usage_ledger.vectors.exact import Ranking, nearest, usable_vectors
 
-# Chunks to search exactly, or a function that searches them its own way, such as ``CellIndex.search``.
-Corpus = DataFrame | Callable[[DataFrame, Ranking], DataFrame]
+# Chunks to search exactly, from an index or from ``usable_vectors``, or cells to search approximately.
+Corpus = DataFrame | CellIndex
 
-# The prompt templates; each takes the question and then its context.
+# The prompt template; it takes the question and then its context.
 ANALYST_PROMPT = """You are a cloud cost analyst.
 
 User question:
@@ -25,31 +23,31 @@ Based on this context, clearly explain:
 2) What technical drivers may have caused it
 3) What a finance team should investigate"""
 
-BRIEF_PROMPT = """You are a cloud cost analyst.
-
-User question:
-%s
-
-Relevant anomaly:
-%s
 
-Explain clearly why the cost increased and what might have caused it."""
+def dimension_of(corpus: Corpus) -> int:
+    """The length of the vectors of a corpus, as noted in the metadata of their column."""
+    return (corpus if isinstance(corpus, DataFrame) else corpus.entries).schema["vector"].metadata["dimension"]
 
 
-def question_hits(questions: DataFrame, corpus: Corpus, ranking: Ranking, dimension: int = DIMENSION) -> DataFrame:
-    """A row per hit of each ``question_id`` that has a usable ``embedding``."""
+def question_hits(questions: DataFrame, corpus: Corpus, ranking: Ranking) -> DataFrame:
+    """A row per hit of each ``question_id`` whose ``embedding`` is usable with the corpus."""
+    dimension = dimension_of(corpus)
     queries = usable_vectors(questions, F.col("question_id").alias("query_id"), dimension=dimension)
-    hits = nearest(queries, corpus, ranking, dimension) if isinstance(corpus, DataFrame) else corpus(queries, ranking)
+    is_exact = isinstance(corpus, DataFrame)
+    hits = nearest(queries, corpus, ranking, dimension) if is_exact else corpus.search(queries, ranking)
     return hits.withColumnsRenamed({"query_id": "question_id", "score": "similarity_score"})
 
 
-def with_contexts(questions: DataFrame, corpus: Corpus, ranking: Ranking, dimension: int = DIMENSION) -> DataFrame:
-    """Replace each question's ``embedding`` by its ``contexts``: at most k hits, best first, possibly none."""
-    hits = question_hits(questions, corpus, ranking, dimension)
+def with_hits(questions: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add the ``contexts`` of each ``question_id``: its hits, best first, possibly none."""
     hit = F.struct("hit_rank", *[name for name in hits.columns if name not in ("question_id", "hit_rank")])
     found = hits.groupBy("question_id").agg(F.sort_array(F.collect_list(hit)).alias("contexts"))
-    joined = questions.drop("embedding").join(found, "question_id", "left")
-    return joined.withColumn("contexts", F.coalesce("contexts", F.array()))
+    return questions.join(found, "question_id", "left").withColumn("contexts", F.coalesce("contexts", F.array()))
+
+
+def with_contexts(questions: DataFrame, corpus: Corpus, ranking: Ranking) -> DataFrame:
+    """Replace each question's ``embedding`` by its at most k ``contexts``."""
+    return with_hits(questions.drop("embedding"), question_hits(questions, corpus, ranking))
 
 
 def best_context(field: str) -> Column:

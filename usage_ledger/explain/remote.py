@@ -1,4 +1,7 @@
-"""Calling a hosted model from Spark tasks: bounded concurrency, retries, and failures kept as data."""
+"""Calling a hosted model from Spark tasks: bounded concurrency and retries.
+
+The failure of one request is kept as data beside it. A model that can't be used at all fails the job.
+"""
 
 import itertools
 import json
@@ -16,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from usage_ledger.errors import ConfigurationError
+from usage_ledger.errors import ConfigurationError, ModelUnavailable
 from usage_ledger.workspace import materialize
 
 # A result and None, or None and the error that prevented it.
@@ -24,12 +27,19 @@ Outcome = tuple[object, str | None]
 
 # Client errors that are worth another try: request timeout and too many requests.
 _TRANSIENT_STATUSES = (408, 429)
+# Client errors that every other request would get too: no valid login, no permission, no such address.
+_FATAL_STATUSES = (401, 403, 404)
 
 
 def _is_permanent(error: Exception) -> bool:
     return isinstance(error, urllib.error.HTTPError) and error.code < 500 and error.code not in _TRANSIENT_STATUSES
 
 
+def _is_fatal(error: Exception) -> bool:
+    is_refused = isinstance(error, urllib.error.HTTPError) and error.code in _FATAL_STATUSES
+    return is_refused or isinstance(error, ModelUnavailable)
+
+
 def _failure(error: Exception) -> Outcome:
     return None, f"{type(error).__name__}: {error}"
 
@@ -38,8 +48,8 @@ def _failure(error: Exception) -> Outcome:
 class CallPolicy:
     """At most ``tasks`` times ``threads`` calls are in flight, however large the cluster is.
 
-    Once ``outage_after`` requests in a row have used up their ``attempts``, the model is taken to be down.
-    Further requests then get a single attempt until one succeeds, so an outage doesn't turn into days of pauses.
+    Once ``outage_after`` requests in a row have used up their ``attempts``, the model is taken to be down, and
+    ``ModelUnavailable`` is raised.
     """
 
     tasks: int = 8
@@ -67,10 +77,14 @@ class CallPolicy:
                 try:
                     result = function(request)
                 except Exception as error:
+                    if _is_fatal(error):
+                        raise ModelUnavailable(f"the model can't be used: {error}") from error
                     if _is_permanent(error):
                         return _failure(error)
-                    if attempt == self.attempts or len(exhausted) >= self.outage_after:
+                    if attempt == self.attempts:
                         exhausted.append(request)
+                        if len(exhausted) >= self.outage_after:
+                            raise ModelUnavailable(f"{len(exhausted)} requests in a row failed: {error}") from error
                         return _failure(error)
                     time.sleep(self.first_pause_seconds * 2 ** (attempt - 1))
                 else:

@@ -3,27 +3,67 @@
 import time
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from usage_ledger.explain.embedders import Embedder
-from usage_ledger.explain.prompts import ANALYST_PROMPT, Corpus, best_context, with_contexts, with_prompts
+from usage_ledger.explain.embedders import Embedder, StoredEmbedder
+from usage_ledger.explain.prompts import ANALYST_PROMPT, Corpus, best_context, with_contexts, with_hits, with_prompts
 from usage_ledger.explain.providers import Provider
-from usage_ledger.functions.embeddings import DIMENSION
-from usage_ledger.operators.request_log import GENERATION, RETRIEVAL, log_line, parse_log
-from usage_ledger.plans.indexing import open_corpus
+from usage_ledger.operators.request_log import ERROR, GENERATION, RETRIEVAL, log_line, parse_log
+from usage_ledger.plans.indexing import embed_all, open_corpus
 from usage_ledger.schemas import TEXT_LINE, conform
 from usage_ledger.session import concurrently
 from usage_ledger.sources.lake import Lake
 from usage_ledger.sources.tables import new_run_id
 from usage_ledger.vectors.analogs import archived_analogs
 from usage_ledger.vectors.exact import Ranking, usable_vectors
+from usage_ledger.vectors.validation import usual_dimension
 from usage_ledger.workspace import materialize
 
 # Among equally similar anomalies, the most recent one is the most useful context.
 NEWEST_FIRST = (("usage_date", "descending"), ("account_id", "ascending"), ("service_name", "ascending"))
 
 
+def _retrieval_line(logged_at: datetime | Column, *more: str) -> Column:
+    request, top_scores = F.col("question_id").cast("string"), F.col("contexts.similarity_score")
+    ranks = [request.alias("request"), top_scores.alias("top_scores")]
+    return log_line(logged_at, RETRIEVAL, "query", best_context("similarity_score"), *ranks, *more)
+
+
+def _answer_and_log(
+    lake: Lake, found: DataFrame, provider: Provider, template: str, started: float, batch_name: str
+) -> DataFrame:
+    """Answer each ``query`` from its ``contexts``, unless an ``embedding_error`` kept it from getting any."""
+    retrieved = materialize(found, "contexts")
+    retrieved_at, retrieval_seconds = datetime.now(UTC), round(time.perf_counter() - started, 4)
+
+    embedded = F.isnull("embedding_error")
+    prompts = with_prompts(retrieved, template).withColumn("prompt", F.when(embedded, F.col("prompt")))
+    answered = provider.answer(prompts).withColumns(
+        {"answer": F.when(embedded, F.col("answer")), "answer_error": F.coalesce("embedding_error", "answer_error")}
+    )
+    answered = materialize(answered.drop("prompt", "embedding_error"), "answers")
+    answered_at, latency_seconds = datetime.now(UTC), round(time.perf_counter() - started, 4)
+    answers = answered.withColumns(
+        {"retrieval_seconds": F.lit(retrieval_seconds), "latency_seconds": F.lit(latency_seconds)}
+    )
+
+    lines = F.array(
+        _retrieval_line(retrieved_at, "retrieval_seconds"),
+        F.when(F.isnull("answer_error"), log_line(answered_at, GENERATION, "query", "latency_seconds")).otherwise(
+            log_line(answered_at, ERROR, "query", F.col("answer_error").alias("detail"))
+        ),
+    )
+    lake.request_log.append(batch_name, answers.select(F.explode(lines).alias("line")))
+    return answers
+
+
+def log_rankings(lake: Lake, questions: DataFrame, corpus: Corpus, ranking: Ranking) -> None:
+    """Log a retrieval, with the scores of all its hits, for each question at the time it was ``asked_at``."""
+    lines = with_contexts(questions, corpus, ranking).select(_retrieval_line(F.col("asked_at")).alias("line"))
+    lake.request_log.append(new_run_id(), lines)
+
+
 def answer_from_corpus(
     lake: Lake,
     questions: DataFrame,
@@ -37,32 +77,13 @@ def answer_from_corpus(
     """Retrieve ``contexts`` for each question, give it an ``answer``, and log both steps.
 
     Without an ``embedder`` the questions must bring their own ``embedding``. Questions are answered
-    together, so ``latency_seconds`` is the time that the whole batch took. A question whose generation
-    failed is logged as an error, which leaves its retrieval unanswered for the monitoring to find.
+    together, so ``latency_seconds`` is the time that the whole batch took. A question whose embedding or
+    generation failed is logged as an error, which leaves its retrieval unanswered for the monitoring to find.
     """
     started = time.perf_counter()
-    if embedder is not None:
-        questions = embedder.embed(questions, "query")
-    dimension = DIMENSION if embedder is None else embedder.dimension
-    found = with_contexts(questions.select("question_id", "query", "embedding"), corpus, ranking, dimension)
-    retrieved = materialize(found, "contexts")
-    retrieved_at, retrieval_seconds = datetime.now(UTC), round(time.perf_counter() - started, 4)
-
-    answered = materialize(provider.answer(with_prompts(retrieved, template)).drop("prompt"), "answers")
-    answered_at, latency_seconds = datetime.now(UTC), round(time.perf_counter() - started, 4)
-    answers = answered.withColumns(
-        {"retrieval_seconds": F.lit(retrieval_seconds), "latency_seconds": F.lit(latency_seconds)}
-    )
-
-    top_scores = F.col("contexts.similarity_score").alias("top_scores")
-    lines = F.array(
-        log_line(retrieved_at, RETRIEVAL, "query", best_context("similarity_score"), top_scores, "retrieval_seconds"),
-        F.when(F.isnull("answer_error"), log_line(answered_at, GENERATION, "query", "latency_seconds")).otherwise(
-            log_line(answered_at, "error", "query", F.col("answer_error").alias("detail"))
-        ),
-    )
-    lake.request_log.append(batch_name or new_run_id(), answers.select(F.explode(lines).alias("line")))
-    return answers
+    embedded = (embedder or StoredEmbedder()).embed(questions, "query")
+    found = with_contexts(embedded.select("question_id", "query", "embedding", "embedding_error"), corpus, ranking)
+    return _answer_and_log(lake, found, provider, template, started, batch_name or new_run_id())
 
 
 def answer_from_index(
@@ -90,29 +111,51 @@ def store_answers(lake: Lake, answers: DataFrame) -> DataFrame:
     return explained.unionByName(failures)
 
 
+def _precedent_hits(chunks: DataFrame, notes: DataFrame, embedder: Embedder, k: int) -> DataFrame:
+    """The ``k`` most similar archived ``notes`` of its account for each anomaly chunk, whose id is the question's."""
+
+    def embedded(rows: DataFrame) -> DataFrame:
+        return embed_all(rows.select("chunk_id", "account_id", "text"), "text", embedder)
+
+    anomalies, archive = concurrently(chunks.sparkSession, lambda: embedded(chunks), lambda: embedded(notes))
+    dimension = embedder.dimension or usual_dimension(archive) or 0
+    hits = archived_analogs(
+        usable_vectors(anomalies, "chunk_id", "account_id", dimension=dimension),
+        usable_vectors(archive, "chunk_id", "account_id", "text", dimension=dimension),
+        k,
+    )
+    renamed = hits.withColumnsRenamed({"query_id": "question_id", "score": "similarity_score"})
+    return renamed.select("question_id", "hit_rank", "chunk_id", "text", "similarity_score")
+
+
 def store_precedents(lake: Lake, chunks: DataFrame, notes: DataFrame, embedder: Embedder, k: int = 1) -> DataFrame:
     """Store each anomaly chunk with the ``k`` most similar archived ``notes`` of its account, and return that.
 
     Notes say what an earlier anomaly was traced to, so this gives an investigation its first lead before
     anyone has asked. An anomaly of an account without notes has one row, with no precedent.
     """
-
-    def vectors(rows, *columns):
-        embedded = embedder.embed(rows.select("chunk_id", "account_id", "text"), "text")
-        usable = usable_vectors(embedded, "chunk_id", "account_id", *columns, dimension=embedder.dimension)
-        return materialize(usable, "vectors")
-
-    anomalies, archive = concurrently(lake.spark, lambda: vectors(chunks), lambda: vectors(notes, "text"))
-    hits = archived_analogs(anomalies, archive, k).select(
-        F.col("query_id").alias("chunk_id"),
-        "hit_rank",
-        F.col("chunk_id").alias("precedent_id"),
-        F.col("text").alias("precedent_text"),
-        F.col("score").alias("similarity_score"),
-    )
+    names = ["chunk_id", "hit_rank", "precedent_id", "precedent_text", "similarity_score"]
+    hits = _precedent_hits(chunks, notes, embedder, k).toDF(*names)
     return lake.precedents.replace(chunks.join(hits, "chunk_id", "left"))
 
 
+def explain_anomalies(
+    lake: Lake, chunks: DataFrame, notes: DataFrame, embedder: Embedder, provider: Provider, k: int = 3
+) -> DataFrame:
+    """Explain each anomaly chunk from its ``k`` precedents, as if its sentence had been asked as a question.
+
+    Each step is logged. The explanations, with their prompts and precedents, replace those stored before.
+    """
+    started = time.perf_counter()
+    asked = chunks.withColumnsRenamed({"chunk_id": "question_id", "text": "query"})
+    found = with_hits(asked, _precedent_hits(chunks, notes, embedder, k))
+    found = found.withColumn("embedding_error", F.lit(None).cast("string"))
+    answers = with_prompts(_answer_and_log(lake, found, provider, ANALYST_PROMPT, started, new_run_id()))
+    names = {"question_id": "chunk_id", "query": "text", "contexts": "precedents", "answer": "explanation"}
+    lake.explanations.replace(answers.withColumnsRenamed(names))
+    return lake.explanations.read()
+
+
 def load_request_log(lake: Lake, lines: DataFrame, delivery: str) -> DataFrame:
     """Append the valid log lines to the typed log table, quarantine the others, and return all, parsed."""
     decoded = parse_log(conform(lines, TEXT_LINE))

@@ -1,17 +1,17 @@
 """From validated facts to chunks, and from chunks to a searchable index."""
 
 import uuid
+from dataclasses import replace
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from usage_ledger.errors import ConfigurationError
+from usage_ledger.errors import ConfigurationError, ModelUnavailable
 from usage_ledger.explain.embedders import Embedder
-from usage_ledger.explain.prompts import Corpus
-from usage_ledger.functions.embeddings import DIMENSION, divided_by, is_usable, norm
+from usage_ledger.explain.prompts import Corpus, dimension_of
+from usage_ledger.functions.embeddings import divided_by, is_usable, norm
 from usage_ledger.operators import chunks as chunking
 from usage_ledger.operators.anomalies import THRESHOLD_PCT, percent_anomalies
 from usage_ledger.operators.quality import on_complete_days
@@ -20,8 +20,8 @@ from usage_ledger.session import concurrently
 from usage_ledger.sources.json_files import read_json_arrays, write_json_arrays, write_json_lines
 from usage_ledger.sources.lake import Lake
 from usage_ledger.vectors.approximate import CellIndex
-from usage_ledger.vectors.validation import embedding_report
-from usage_ledger.workspace import materialize
+from usage_ledger.vectors.validation import embedding_report, usual_dimension
+from usage_ledger.workspace import materialize_measured
 
 # The embedder name of an index over vectors that came with their chunks.
 PRECOMPUTED = "precomputed"
@@ -69,6 +69,22 @@ def embed_chunks(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame
     return lake.chunk_embeddings.replace(embedder.embed(chunks, "text"))
 
 
+def _failed_calls() -> list[Column]:
+    return [F.count("embedding_error").alias("failures"), F.min("embedding_error").alias("example")]
+
+
+def _require_no_failures(measured: dict) -> None:
+    if measured["failures"]:
+        raise ModelUnavailable(f"{measured['failures']} texts got no embedding, for instance: {measured['example']}")
+
+
+def embed_all(rows: DataFrame, text_column: str, embedder: Embedder) -> DataFrame:
+    """The rows with the embeddings of their texts, computed once. Raises ``ModelUnavailable`` if a call failed."""
+    embedded, measured = materialize_measured(embedder.embed(rows, text_column), "embeddings", *_failed_calls())
+    _require_no_failures(measured)
+    return embedded
+
+
 def _index_entries(embedded: DataFrame, dimension: int) -> DataFrame:
     # Unit vectors are stored as doubles: single precision would shift scores in their sixth decimal.
     embedding = F.col("embedding")
@@ -94,23 +110,27 @@ def _store_index(lake: Lake, entries: DataFrame, embedded: DataFrame, embedder_n
 
 
 def build_index(
-    lake: Lake, embedded: DataFrame, embedder_name: str = PRECOMPUTED, dimension: int = DIMENSION
+    lake: Lake, embedded: DataFrame, embedder_name: str = PRECOMPUTED, dimension: int | None = None
 ) -> DataFrame:
     """Replace the index by the chunks whose ``embedding`` has ``dimension`` finite numbers, and return it.
 
-    All other chunks are reported in the quarantine.
+    By default that is the most frequent length. All other chunks are reported in the quarantine.
     """
+    dimension = dimension or usual_dimension(embedded) or 0
     return _store_index(lake, _index_entries(embedded, dimension), embedded, embedder_name, dimension)
 
 
 def index_texts(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
-    """Embed all chunks and build the index from them."""
-    return build_index(lake, embed_chunks(lake, chunks, embedder), embedder.name, embedder.dimension)
+    """Embed all chunks and build the index from them. If a call fails, so does the job, and the index stays."""
+    calls = Observation()
+    embedded = lake.chunk_embeddings.replace(embedder.embed(chunks, "text").observe(calls, *_failed_calls()))
+    _require_no_failures(calls.get)
+    return build_index(lake, embedded, embedder.name, embedder.dimension)
 
 
 def _require_embedder(vectors: StructField, embedder: Embedder) -> None:
     """Raise if another embedder made a column of vectors, as those of different models can't be compared."""
-    wanted = {"embedder": embedder.name, "dimension": embedder.dimension}
+    wanted = {"embedder": embedder.name, "dimension": embedder.dimension or vectors.metadata.get("dimension")}
     if vectors.metadata != wanted:
         raise ConfigurationError(f"the index was built with {vectors.metadata}, not {wanted}")
 
@@ -122,8 +142,12 @@ def _index_built_by(lake: Lake, embedder: Embedder) -> DataFrame:
 
 
 def refresh_index(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
-    """Make the index hold exactly ``chunks``, embedding only those whose ``status`` is 'added' or 'changed'."""
-    indexed = _index_built_by(lake, embedder).select("chunk_id", F.col("text").alias("indexed_text"), "unit_vector")
+    """Make the index hold exactly ``chunks``, embedding only those whose ``status`` is 'added' or 'changed'.
+
+    If a call fails, or the new vectors don't fit the old ones, the job fails and the index stays.
+    """
+    index = _index_built_by(lake, embedder)
+    indexed = index.select("chunk_id", F.col("text").alias("indexed_text"), "unit_vector")
     status = (
         F.when(F.isnull("indexed_text"), "added")
         .when(F.col("indexed_text") != F.col("text"), "changed")
@@ -132,9 +156,13 @@ def refresh_index(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFram
     # This join runs twice, the first time without the vectors. That costs less than storing them in between.
     compared = chunks.join(indexed, "chunk_id", "left").withColumn("status", status).drop("indexed_text")
     kept = F.col("status") == "kept"
-    embedded = materialize(embedder.embed(compared.where(~kept).drop("unit_vector"), "text"), "new-embeddings")
-    entries = compared.where(kept).unionByName(_index_entries(embedded, embedder.dimension))
-    return _store_index(lake, entries, embedded, embedder.name, embedder.dimension)
+    embedded = embed_all(compared.where(~kept).drop("unit_vector"), "text", embedder)
+    earlier = dimension_of(as_corpus(index))
+    dimension = embedder.dimension or usual_dimension(embedded) or earlier
+    if earlier not in (0, dimension):
+        raise ModelUnavailable(f"the index holds vectors of {earlier} numbers, but the model now gives {dimension}")
+    entries = compared.where(kept).unionByName(_index_entries(embedded, dimension))
+    return _store_index(lake, entries, embedded, embedder.name, dimension)
 
 
 def as_corpus(index: DataFrame) -> DataFrame:
@@ -144,16 +172,17 @@ def as_corpus(index: DataFrame) -> DataFrame:
 
 def build_cell_index(lake: Lake, embedder: Embedder) -> CellIndex:
     """Store a copy of the index sorted into cells, for when it has grown too large to scan for each batch."""
-    return CellIndex.build(as_corpus(_index_built_by(lake, embedder)), lake.cell_index_path, embedder.dimension)
+    corpus = as_corpus(_index_built_by(lake, embedder))
+    return CellIndex.build(corpus, lake.cell_index_path, dimension_of(corpus))
 
 
 def open_corpus(lake: Lake, embedder: Embedder, probes: int | None = None) -> Corpus:
     """The lake's index, ready for questions that ``embedder`` embeds.
 
-    With ``probes``, a question reads only so many cells of the copy that ``build_cell_index`` made last.
+    With ``probes``, a question starts with so many cells of the copy that ``build_cell_index`` made last.
     """
     if probes is None:
         return as_corpus(_index_built_by(lake, embedder))
     index = CellIndex.open(lake.spark, lake.cell_index_path)
     _require_embedder(index.entries.schema["vector"], embedder)
-    return partial(index.search, probes=probes)
+    return replace(index, probes=probes)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usage_ledger.explain.embedders import configured_embedder
-from usage_ledger.explain.prompts import BRIEF_PROMPT, best_context, has_context, with_contexts, with_prompts
-from usage_ledger.explain.providers import configured_provider
+from usage_ledger.explain.prompts import best_context, has_context, with_contexts, with_prompts
+from usage_ledger.explain.providers import Provider, configured_provider
 from usage_ledger.operators import request_log
 from usage_ledger.plans import answering, indexing
 from usage_ledger.queries.corpora import generated_chunks, stored_vectors
@@ -15,7 +15,8 @@ from usage_ledger.queries.period import RUN_DATE
 from usage_ledger.schemas import FACT_KEY
 from usage_ledger.sources.inputs import read_input
 from usage_ledger.sources.lake import Lake
-from usage_ledger.vectors.exact import Ranking
+from usage_ledger.vectors.exact import Ranking, usable_vectors
+from usage_ledger.vectors.validation import usual_dimension
 
 
 def _questions_with_contexts(spark: SparkSession, folder: str, ranking: Ranking) -> DataFrame:
@@ -33,7 +34,7 @@ def explain_from_stored_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Each question's answer from the archived embeddings alone, with no index. Ties go to the greatest text."""
     provider = configured_provider(spark)
     found = _questions_with_contexts(spark, folder, Ranking(ties=(("text", "descending"),)))
-    answers = provider.answer(with_prompts(found, BRIEF_PROMPT))
+    answers = provider.answer(with_prompts(found))
     return answers.select("question_id", best_context("text").alias("retrieved_context"), "answer")
 
 
@@ -42,7 +43,7 @@ def answer_questions(spark: SparkSession, folder: str) -> DataFrame:
     provider, embedder = configured_provider(spark), configured_embedder(spark)
     lake, questions = Lake.temporary(spark), read_input(spark, folder, "cost_questions")
     indexing.index_texts(lake, read_input(spark, folder, "anomaly_chunks").select("chunk_id", "text"), embedder)
-    answers = answering.answer_from_index(lake, questions, embedder, provider, template=BRIEF_PROMPT)
+    answers = answering.answer_from_index(lake, questions, embedder, provider)
     return answers.where(has_context()).select(
         "question_id",
         "query",
@@ -68,15 +69,18 @@ def explain_from_raw_events(spark: SparkSession, folder: str, run_date: date = R
     )
 
 
-def answer_with_language_model(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+def answer_with_language_model(
+    spark: SparkSession, folder: str, k: int = 3, provider: Provider | None = None
+) -> DataFrame:
     """The stored explanation of each question, or the error that prevented it.
 
-    The session settings name the language model. Without them the rule-based provider stands in for it;
-    ``provider`` says which one was used.
+    The language model is the given one or that of the session settings. Without either, the rule-based provider
+    stands in for it; a column says which one was used. The stored embeddings may have any dimension.
     """
-    provider = configured_provider(spark)
+    provider, chunks = provider or configured_provider(spark), read_input(spark, folder, "anomaly_chunks")
+    corpus = usable_vectors(chunks, "chunk_id", "text", dimension=usual_dimension(chunks) or 0)
     lake, questions = Lake.temporary(spark), read_input(spark, folder, "cost_questions")
-    answers = answering.answer_from_corpus(lake, questions, stored_vectors(spark, folder, "text"), provider, Ranking(k))
+    answers = answering.answer_from_corpus(lake, questions, corpus, provider, Ranking(k))
     return answering.store_answers(lake, answers).select(
         "question_id",
         F.lit(provider.name).alias("provider"),
@@ -94,6 +98,29 @@ def find_anomaly_precedents(spark: SparkSession, folder: str, run_date: date = R
     return precedents.drop("chunk_id", "hit_rank")
 
 
+def explain_detected_anomalies(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, k: int = 3, provider: Provider | None = None
+) -> DataFrame:
+    """The stored explanation of each anomaly of the validated days, from its ``k`` most similar archived notes."""
+    provider, embedder = provider or configured_provider(spark), configured_embedder(spark)
+    lake, notes = Lake.temporary(spark), read_input(spark, folder, "anomaly_chunks")
+    chunks = generated_chunks(lake, folder, run_date)
+    explained = answering.explain_anomalies(lake, chunks, notes, embedder, provider, k)
+    return explained.select(*FACT_KEY, F.col("precedents.chunk_id").alias("precedent_ids"), "prompt", "explanation")
+
+
+def track_top_k_similarity(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """How similar the retrieved chunks were per day and rank, from the log that retrieving them wrote."""
+    lake, questions = Lake.temporary(spark), read_input(spark, folder, "cost_questions")
+    answering.log_rankings(lake, questions, stored_vectors(spark, folder), Ranking(k))
+    return request_log.similarity_by_rank(lake.request_log.read(), k)
+
+
+def report_model_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Which errors the service logged each day: how often, when, and on how many instances."""
+    return request_log.daily_failures(read_input(spark, folder, "request_log"))
+
+
 def parse_request_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every log line, decoded if it is valid; valid lines are stored and the others quarantined."""
     return answering.load_request_log(Lake.temporary(spark), read_input(spark, folder, "request_log"), "archive")

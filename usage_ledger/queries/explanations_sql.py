@@ -33,14 +33,34 @@ SELECT question_id, account_id, service_name, usage_date, text AS retrieved_cont
 FROM {hits(1, _EMBEDDED_QUESTIONS, embedded(sentences(), "text"), "usage_date DESC, account_id, service_name")}
 """
 
-FIND_ANOMALY_PRECEDENTS = f"""
+_RANKED_PRECEDENTS = f"""(
 SELECT account_id, service_name, usage_date, found.text, note.chunk_id AS precedent_id, note.text AS precedent_text,
-    round(list_dot_product(found.unit, note.unit), 6) + 0 AS similarity_score
+    round(list_dot_product(found.unit, note.unit), 6) + 0 AS similarity_score,
+    row_number() OVER (
+        PARTITION BY account_id, service_name, usage_date ORDER BY similarity_score DESC, precedent_id) AS hit_rank
 FROM {usable(embedded(sentences(), "text"))} AS found
 LEFT JOIN {usable(embedded("(SELECT chunk_id, account_id, text FROM anomaly_chunks)", "text"))} AS note
-USING (account_id)
-QUALIFY row_number() OVER (
-    PARTITION BY account_id, service_name, usage_date ORDER BY similarity_score DESC, precedent_id) = 1
+USING (account_id))"""
+
+FIND_ANOMALY_PRECEDENTS = f"SELECT * EXCLUDE (hit_rank) FROM {_RANKED_PRECEDENTS} WHERE hit_rank = 1"
+
+EXPLAIN_DETECTED_ANOMALIES = f"""
+WITH asked(account_id, service_name, usage_date, query, precedent_ids, text) AS (
+    SELECT account_id, service_name, usage_date, text,
+        coalesce(list(precedent_id ORDER BY hit_rank) FILTER (precedent_id IS NOT NULL), []),
+        coalesce(string_agg(precedent_text, chr(10) ORDER BY hit_rank), '')
+    FROM {_RANKED_PRECEDENTS} WHERE hit_rank <= 3 GROUP BY ALL
+)
+SELECT * EXCLUDE (query, text), printf('{ANALYST_PROMPT}', query, text) AS prompt, {RULE_ANSWER} AS explanation
+FROM asked
+"""
+
+TRACK_TOP_K_SIMILARITY = f"""
+SELECT asked_at::DATE AS asked_date, hit_rank::INT AS hit_rank, count(*) AS questions, count(similarity_score) AS hits,
+    avg(similarity_score) AS mean_similarity, min(similarity_score) AS min_similarity,
+    max(similarity_score) AS max_similarity
+FROM (SELECT question_id, asked_at, unnest([1, 2, 3]) AS hit_rank FROM cost_questions)
+LEFT JOIN {hits(3)} USING (question_id, hit_rank) GROUP BY ALL
 """
 
 PARSE_REQUEST_LOG = rf"""
@@ -74,6 +94,18 @@ SELECT logged_at::DATE AS log_date,
 FROM {_DISTINCT_RECORDS} GROUP BY ALL
 """
 
+REPORT_MODEL_FAILURES = f"""
+WITH attempts AS (
+    SELECT *, logged_at::DATE AS log_date, count(*) OVER (PARTITION BY logged_at::DATE) AS attempted
+    FROM {_DISTINCT_RECORDS}
+    JOIN (SELECT file_name, line_no, {json_object("line")} AS body FROM request_log) USING (file_name, line_no)
+    WHERE event_type IN ('error', 'generation')
+)
+SELECT log_date, {json_text("data.detail")} AS detail, count(*) AS failures, count(DISTINCT file_name) AS instances,
+    min(logged_at) AS first_failed_at, max(logged_at) AS last_failed_at, count(*) / max(attempted) AS failure_rate
+FROM attempts WHERE event_type = 'error' GROUP BY ALL
+"""
+
 # The stack of the retrievals that are waiting before each step of a file and query.
 _WAITING_RETRIEVALS = f"""
 WITH RECURSIVE steps AS MATERIALIZED (

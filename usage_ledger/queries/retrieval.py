@@ -1,15 +1,16 @@
 """Chunks, their embeddings, and searches over them."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usage_ledger.explain.embedders import configured_embedder
+from usage_ledger.explain.embedders import Embedder, StoredEmbedder, TokenHashEmbedder, configured_embedder
 from usage_ledger.explain.prompts import question_hits
-from usage_ledger.functions.embeddings import is_zero, norm
+from usage_ledger.functions.embeddings import DIMENSION, is_zero, norm
 from usage_ledger.operators.chunks import with_typed_fields
-from usage_ledger.plans import indexing
+from usage_ledger.plans import evaluation, indexing
 from usage_ledger.queries import billing
 from usage_ledger.queries.corpora import generated_chunks, stored_vectors
 from usage_ledger.queries.period import LATE_RUN_DATE, RUN_DATE
@@ -29,7 +30,7 @@ from usage_ledger.workspace import new_folder
 
 def _stored_index(spark: SparkSession, folder: str) -> DataFrame:
     chunks = read_input(spark, folder, "anomaly_chunks").select("chunk_id", "text", "embedding")
-    return indexing.build_index(Lake.temporary(spark), chunks)
+    return indexing.build_index(Lake.temporary(spark), chunks, dimension=DIMENSION)
 
 
 def chunk_latest_facts(spark: SparkSession, folder: str, count: int = 20) -> DataFrame:
@@ -56,13 +57,13 @@ def embed_chunks(spark: SparkSession, folder: str) -> DataFrame:
     return embedded.select("chunk_id", "text", "embedding")
 
 
-def embed_with_hosted_model(spark: SparkSession, folder: str) -> DataFrame:
+def embed_with_hosted_model(spark: SparkSession, folder: str, embedder: Embedder | None = None) -> DataFrame:
     """The stored embedding of every chunk and question, or the error that prevented it.
 
-    The session settings name the hosted model. Without them the built-in embedder stands in for it;
-    ``model`` says which one was used.
+    The hosted model is the given one or that of the session settings. Without either, the built-in embedder
+    stands in for it; ``model`` says which one was used.
     """
-    lake, embedder = Lake.temporary(spark), configured_embedder(spark)
+    lake, embedder = Lake.temporary(spark), embedder or configured_embedder(spark)
     chunks = indexing.embed_chunks(lake, read_input(spark, folder, "anomaly_chunks"), embedder)
     questions = lake.question_embeddings.replace(embedder.embed(read_input(spark, folder, "cost_questions"), "query"))
 
@@ -131,11 +132,25 @@ def retrieve_top_k_approximate(spark: SparkSession, folder: str, k: int = 10) ->
     """``k`` similar chunks of each question, from only the nearest cells of a stored index."""
     index = CellIndex.build(stored_vectors(spark, folder), new_folder(spark, "cell-index"))
     queries = usable_vectors(read_input(spark, folder, "cost_questions"), F.col("question_id").alias("query_id"))
-    return index.search(queries, Ranking(k), index.probes_for(queries, Ranking(k))).select(
+    return index.search(queries, Ranking(k)).select(
         F.col("query_id").alias("question_id"), "hit_rank", "chunk_id", F.col("score").alias("similarity_score")
     )
 
 
+def compare_embedders(
+    spark: SparkSession,
+    folder: str,
+    embedders: Sequence[Embedder] = (StoredEmbedder(), TokenHashEmbedder(256, "tokens")),
+    k: int = 3,
+) -> DataFrame:
+    """How well each embedder's ``k`` hits for each question match the service that the question names."""
+    chunks = read_input(spark, folder, "anomaly_chunks").select("chunk_id", "service_name", "text", "embedding")
+    questions = read_input(spark, folder, "cost_questions")
+    return evaluation.compare_embedders(Lake.temporary(spark), questions, chunks, embedders, k).select(
+        "embedder", "question_id", "dimension", "hit_ids", "relevant_chunks", "precision_at_k", "reciprocal_rank"
+    )
+
+
 def find_historical_analogs(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """The ``k`` most similar earlier anomalies of each archived anomaly's account."""
     chunks = with_typed_fields(read_input(spark, folder, "anomaly_chunks"))

@@ -4,17 +4,19 @@ from usage_ledger.queries.billing_sql import ALL_EVENTS, anomalies, facts, passi
 
 _NORM = "sqrt(list_sum([x::DOUBLE * x::DOUBLE FOR x IN embedding]))"
 _FINITE = "len([x FOR x IN embedding IF isfinite(x)])"
+_USUAL_SIZE = """(SELECT len(embedding) AS size FROM anomaly_chunks WHERE size > 0
+    GROUP BY ALL ORDER BY count(*) DESC, size DESC LIMIT 1)"""
 
 
-def usable(rows: str) -> str:
+def usable(rows: str, size: int | str = 64) -> str:
     """The rows with a usable embedding, with its ``norm`` and its ``unit`` vector."""
     return f"""(SELECT *, [x / if(norm = 0, 1, norm) FOR x IN embedding::DOUBLE[]] AS unit
-        FROM (SELECT *, {_NORM} AS norm FROM {rows} WHERE len(embedding) = 64 AND {_FINITE} = 64))"""
+        FROM (SELECT *, {_NORM} AS norm FROM {rows} WHERE len(embedding) = {size} AND {_FINITE} = {size}))"""
 
 
-def embedded(rows: str, text: str) -> str:
+def embedded(rows: str, text: str, size: int = 64) -> str:
     """Rows that have no ``embedding``, with the token-hash embedding of a column."""
-    return f"""(SELECT * EXCLUDE (slots), [len([s FOR s IN slots IF s = i])::FLOAT FOR i IN range(64)] AS embedding
+    return f"""(SELECT * EXCLUDE (slots), [len([s FOR s IN slots IF s = i])::FLOAT FOR i IN range({size})] AS embedding
         FROM (SELECT *, [('0x' || md5(lower(token))[:8])::BIGINT % 64
                          FOR token IN regexp_extract_all({text}, '[A-Za-z0-9]+')] AS slots FROM {rows}))"""
 
@@ -25,9 +27,10 @@ def hits(
     chunks: str = "anomaly_chunks",
     ties: str = "chunk_id",
     question_vector: str = "unit",
+    size: int | str = 64,
 ) -> str:
     """The ``k`` best chunks of each question."""
-    return f"""(WITH asked AS MATERIALIZED {usable(questions)}, stored AS MATERIALIZED {usable(chunks)}
+    return f"""(WITH asked AS MATERIALIZED {usable(questions, size)}, stored AS MATERIALIZED {usable(chunks, size)}
         SELECT question_id, query, asked.norm AS question_norm, best.*
         FROM asked, LATERAL (
             SELECT stored.* EXCLUDE (embedding, unit, norm),
@@ -68,12 +71,9 @@ FROM anomaly_chunks
 EMBED_CHUNKS = f"FROM {embedded('(SELECT chunk_id, text FROM anomaly_chunks)', 'text')}"
 
 VALIDATE_EMBEDDINGS = f"""
-WITH usual AS (
-    SELECT len(embedding) AS size FROM anomaly_chunks WHERE size > 0
-    GROUP BY ALL ORDER BY count(*) DESC, size DESC LIMIT 1
-), checked AS (
+WITH checked AS (
     SELECT *, CASE WHEN coalesce(len(embedding), 0) = 0 THEN 'missing'
-                   WHEN len(embedding) <> (FROM usual) THEN 'wrong_dimension'
+                   WHEN len(embedding) <> {_USUAL_SIZE} THEN 'wrong_dimension'
                    WHEN {_FINITE} < len(embedding) THEN 'not_finite'
                    WHEN {_NORM} = 0 THEN 'zero' ELSE 'ok' END AS status
     FROM anomaly_chunks
@@ -124,3 +124,29 @@ WITH RECURSIVE stored AS {usable("anomaly_chunks")}, links AS MATERIALIZED (
 )
 SELECT chunk_id, min(member) AS incident_id, count(*) AS incident_size FROM reached GROUP BY ALL
 """
+
+_FOLDING = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+_RELEVANT = f"service_name <> '' AND contains(translate(query, {_FOLDING}), translate(service_name, {_FOLDING}))"
+
+
+def _retrieval_quality(embedder: str, size: int | str, questions: str, chunks: str) -> str:
+    return f"""
+SELECT '{embedder}' AS embedder, question_id, {size}::INT AS dimension, coalesce(hit_ids, []) AS hit_ids,
+    (SELECT count(*) FROM anomaly_chunks WHERE {_RELEVANT}) AS relevant_chunks, good, first_good
+FROM cost_questions LEFT JOIN (
+    SELECT question_id, list(chunk_id ORDER BY hit_rank) AS hit_ids, count(*) FILTER ({_RELEVANT}) AS good,
+        min(hit_rank) FILTER ({_RELEVANT}) AS first_good
+    FROM {hits(3, questions, chunks, size=size)} GROUP BY ALL
+) USING (question_id)
+"""
+
+
+_TOKEN_QUESTIONS = embedded("(SELECT question_id, query FROM cost_questions)", "query", 256)
+_TOKEN_CHUNKS = embedded("(SELECT chunk_id, service_name, text FROM anomaly_chunks)", "text", 256)
+
+COMPARE_EMBEDDERS = f"""
+SELECT * EXCLUDE (good, first_good), if(relevant_chunks > 0, coalesce(good, 0) / 3, NULL) AS precision_at_k,
+    if(relevant_chunks > 0, coalesce(1 / first_good, 0), NULL) AS reciprocal_rank
+FROM ({_retrieval_quality("stored", _USUAL_SIZE, "cost_questions", "anomaly_chunks")}
+    UNION ALL {_retrieval_quality("tokens", 256, _TOKEN_QUESTIONS, _TOKEN_CHUNKS)})
+"""
