@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, database, day, events, frame, rows_of
-from usage_ledger.errors import ValidationFailed
+from tests.helpers import bag, database, day, events, files_below, frame, rows_of
+from usage_ledger.errors import SchemaMismatch, ValidationFailed
 from usage_ledger.operators import anomalies, audit, baselines, forecast, request_log
+from usage_ledger.operators.dimensions import with_accounts
 from usage_ledger.operators.quantiles import PERCENTILES, quantiles_by
 from usage_ledger.plans import dimensions
 from usage_ledger.queries import anomalies as anomaly_queries
@@ -136,7 +137,25 @@ def test_a_dimension_that_repeats_a_key_is_refused(spark, lake):
     with pytest.raises(ValidationFailed):
         dimensions.enrich(series(spark, 1), accounts, frame(spark, SERVICE, []), frame(spark, REGION, []))
     with pytest.raises(ValidationFailed):
-        dimensions.load_lookup(lake.regions, frame(spark, REGION, [("north", "Arctic"), ("north", None)]))
+        dimensions.load_lookup(lake.regions, frame(spark, REGION, [("north", "Arctic"), ("north", None)]), REGION)
     dimensions.load_accounts(lake, accounts)
     with pytest.raises(ValidationFailed):
         dimensions.update_accounts(lake, frame(spark, ACCOUNT_UPDATE, []))
+
+
+def test_the_account_dimension_gains_any_attribute_and_refuses_a_changed_type(spark, lake):
+    def delivery(*columns):
+        stamp = "TIMESTAMP_NTZ'2025-01-01' AS changed_at, 1 AS update_id"
+        return spark.sql(f"SELECT {', '.join(columns)}, {stamp}")
+
+    dimensions.load_accounts(lake, frame(spark, ACCOUNT, [("a", "Ops", "kim", "north"), ("b", "Ops", None, None)]))
+    for _ in range(2):
+        accounts = dimensions.update_accounts(lake, delivery("'a' AS account_id", "'Sales' AS org", "7 AS cost_center"))
+        costs = with_accounts(spark.sql("SELECT explode(array('a', 'b')) AS account_id"), accounts)
+        assert rows_of(costs) == bag([("a", "Sales", "kim", "north", 7), ("b", "Ops", None, None, None)])
+
+    stored = files_below(lake.accounts.path)
+    for columns in ("'Ops' AS org", "'a' AS account_id, 'x' AS cost_center", "'a' AS account_id, 1 AS cost_usd"):
+        with pytest.raises(SchemaMismatch):
+            dimensions.update_accounts(lake, delivery(columns))
+    assert files_below(lake.accounts.path) == stored

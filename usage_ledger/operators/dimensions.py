@@ -8,23 +8,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usage_ledger.functions.money import total_or_zero
-from usage_ledger.schemas import ACCOUNT, OWNERSHIP, REGION, SERVICE
+from usage_ledger.schemas import UPDATE_STAMP
+
+# The columns of the account dimension that say how a row got there. All others but the key are attributes.
+BOOKKEEPING = [*UPDATE_STAMP.names, "action"]
 
 
 def with_accounts(costs: DataFrame, accounts: DataFrame) -> DataFrame:
-    return costs.join(accounts.select(ACCOUNT.names), "account_id", "left")
+    """Add whatever attributes the account dimension has."""
+    return costs.join(accounts.drop(*BOOKKEEPING), "account_id", "left")
 
 
 def with_services(costs: DataFrame, services: DataFrame) -> DataFrame:
-    return costs.join(services.select(SERVICE.names), "service_name", "left")
+    """Add whatever attributes the service dimension has."""
+    return costs.join(services, "service_name", "left")
 
 
 def with_attributes(costs: DataFrame, accounts: DataFrame, services: DataFrame, regions: DataFrame) -> DataFrame:
     """Add the attributes of all dimensions. Unknown and null keys get null attributes."""
-    located = accounts.select(ACCOUNT.names).join(regions.select(REGION.names), "region_code", "left")
-    return with_services(costs.join(located, "account_id", "left"), services).select(
-        *costs.columns, *OWNERSHIP.names, "geography", "service_category", "pricing_model"
-    )
+    attributes = [*_attributes(accounts), *regions.drop("region_code").columns, *services.drop("service_name").columns]
+    located = accounts.join(regions, "region_code", "left")
+    return with_services(with_accounts(costs, located), services).select(*costs.columns, *attributes)
+
+
+def _attributes(accounts: DataFrame) -> list[str]:
+    return accounts.drop("account_id", *BOOKKEEPING).columns
 
 
 def key_problems(events: DataFrame, accounts: DataFrame, services: DataFrame) -> DataFrame:
@@ -56,30 +64,25 @@ def key_problems(events: DataFrame, accounts: DataFrame, services: DataFrame) ->
 def apply_account_updates(accounts: DataFrame, updates: DataFrame) -> DataFrame:
     """One row per account, taken whole from its latest update, with the ``action`` that this amounts to.
 
+    An attribute that only the updates have is null for the other accounts, and one that they lack keeps its value.
     Stored rows remember the update they came from, so an older one that arrives later changes nothing.
     ``stored_rows`` counts the account's rows in ``accounts``.
     """
-    state = F.struct("changed_at", "update_id", F.struct(OWNERSHIP.names).alias("ownership"))
+    both = accounts.withColumn("_stored", F.lit(True)).unionByName(updates, allowMissingColumns=True)
+    attributes, delivered = _attributes(both.drop("_stored")), _attributes(updates)
+    state = F.struct("changed_at", "update_id", F.isnull("_stored"), F.struct("account_id", *attributes).alias("row"))
+    current = [F.col(f"{'_new' if name in delivered else '_old'}.row.{name}") for name in attributes]
     action = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("old.ownership") != F.col("new.ownership"), "updated")
+        F.when(F.col("_old").isNull(), "inserted")
+        .when(F.col("_old.row") != F.struct("account_id", *current), "updated")
         .otherwise("unchanged")
     )
     return (
-        accounts.withColumn("stored", F.lit(True))
-        .unionByName(updates, allowMissingColumns=True)
-        .groupBy("account_id")
+        both.groupBy("account_id")
         .agg(
-            F.max(F.when(F.col("stored"), state)).alias("old"),
-            F.max(state).alias("new"),
-            F.count("stored").alias("stored_rows"),
-        )
-        .select(
-            "account_id",
-            "new.ownership.*",
-            "new.changed_at",
-            "new.update_id",
-            action.alias("action"),
-            "stored_rows",
+            F.max(F.when(F.col("_stored"), state)).alias("_old"),
+            F.max(state).alias("_new"),
+            F.count("_stored").alias("stored_rows"),
         )
+        .select("account_id", *current, "_new.changed_at", "_new.update_id", action.alias("action"), "stored_rows")
     )

@@ -1,42 +1,68 @@
 """Keeping the dimensions current, and joining them without changing the facts."""
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from usage_ledger.errors import ValidationFailed
+from usage_ledger.errors import SchemaMismatch, ValidationFailed
+from usage_ledger.functions.money import total_or_zero
 from usage_ledger.operators.dimensions import apply_account_updates, with_attributes
+from usage_ledger.operators.ownership import ownership_periods, period_costs
 from usage_ledger.operators.rollups import control_totals
-from usage_ledger.schemas import ACCOUNT, ACCOUNT_UPDATE, conform
+from usage_ledger.schemas import ACCOUNT_DAY_KEY, EVENT, PUBLISHED, STRING, UPDATE_STAMP, conform, record
 from usage_ledger.sources.lake import Lake
 from usage_ledger.sources.tables import Snapshot
 from usage_ledger.workspace import materialize_measured
 
+_ACCOUNT_KEY = record(account_id=STRING)
+_ATTRIBUTE_NAME = re.compile("[a-z][a-z0-9_]*")
+_RESERVED_NAMES = {*EVENT.names, *PUBLISHED.names, "action", "stored_rows"} - {"account_id"}
+
+
+def load_lookup(dimension: Snapshot, rows: DataFrame, schema: StructType) -> None:
+    """Replace the service or the region dimension by rows that have at least the columns of ``schema``.
 
-def load_lookup(dimension: Snapshot, rows: DataFrame) -> None:
-    """Replace the service or the region dimension. A null or repeated key stops the job before it writes."""
-    key = dimension.schema.names[0]
-    row_count, key_count = conform(rows, dimension.schema).agg(F.count("*"), F.count_distinct(key)).first()
+    Its first column is the key. A null or repeated key stops the job before it writes.
+    """
+    rows, key = conform(rows, schema, keep_others=True), schema.names[0]
+    row_count, key_count = rows.agg(F.count("*"), F.count_distinct(key)).first()
     if row_count != key_count:
         raise ValidationFailed(f"each row needs a {key} of its own", [{"rows": row_count, "keys": key_count}])
     dimension.replace(rows)
 
 
+def _with_any_attributes(rows: DataFrame, required: StructType) -> DataFrame:
+    if unfit := [name for name in rows.columns if name in _RESERVED_NAMES or not _ATTRIBUTE_NAME.fullmatch(name)]:
+        raise SchemaMismatch(f"an attribute needs a lower-case name that no cost table uses, unlike {unfit}")
+    return conform(rows, required, keep_others=True)
+
+
 def load_accounts(lake: Lake, accounts: DataFrame) -> None:
-    """Store a snapshot as the account dimension, to which no update has been applied yet."""
-    unknown = dict.fromkeys(["changed_at", "update_id", "action"], F.lit(None))
-    lake.accounts.replace(conform(accounts, ACCOUNT).withColumns(unknown))
+    """Store a snapshot, with whatever attributes it has, as the account dimension before any update."""
+    unknown = {field.name: F.lit(None).cast(field.dataType) for field in record(UPDATE_STAMP, action=STRING)}
+    lake.accounts.replace(_with_any_attributes(accounts, _ACCOUNT_KEY).withColumns(unknown))
 
 
 def update_accounts(lake: Lake, updates: DataFrame) -> DataFrame:
-    """Upsert ownership changes into the stored dimension and return it. A repeated account stops the job."""
+    """Upsert changes into the stored dimension, which gains any attribute that is new, and return it.
+
+    A delivery that lacks the key or changes the type of a stored column is refused, and a repeated account stops
+    the job. The dimension then stays as it was.
+    """
+    stored, updates = lake.accounts.read(), _with_any_attributes(updates, record(_ACCOUNT_KEY, UPDATE_STAMP))
+    types = dict(stored.dtypes)
+    if changed := [f"{name} is {kind}, not {types[name]}" for name, kind in updates.dtypes if types.get(name, kind) != kind]:
+        raise SchemaMismatch("; ".join(changed))
     merged, measured = materialize_measured(
-        apply_account_updates(lake.accounts.read(), conform(updates, ACCOUNT_UPDATE)),
+        apply_account_updates(stored, updates),
         "accounts",
         F.count_if(F.col("stored_rows") > 1).alias("repeated_accounts"),
     )
     if measured["repeated_accounts"]:
         raise ValidationFailed("the account dimension must hold each account once", [measured])
-    lake.accounts.replace(merged)
+    lake.accounts.replace(merged.drop("stored_rows"))
     return lake.accounts.read()
 
 
@@ -48,3 +74,21 @@ def enrich(facts: DataFrame, accounts: DataFrame, services: DataFrame, regions:
     if after != before:
         raise ValidationFailed("a dimension repeats a key", [before, after])
     return enriched
+
+
+def charge_owners(lake: Lake, totals: DataFrame, accounts: DataFrame, updates: DataFrame) -> DataFrame:
+    """Store the history of ownership, and return each of its periods with the daily ``totals`` that fall into it.
+
+    Totals without an account or a day belong to no period. Raises if any other was lost or counted twice.
+    """
+    dated, before = materialize_measured(totals.dropna(subset=ACCOUNT_DAY_KEY), "account-days", *control_totals())
+    lake.ownership.replace(ownership_periods(accounts, updates, dated))
+    charged, after = materialize_measured(
+        period_costs(lake.ownership.read(), dated),
+        "period-costs",
+        F.coalesce(F.sum("billed_days"), F.lit(0)).alias("row_count"),
+        total_or_zero("total_cost_usd").alias("total_cost_usd"),
+    )
+    if after != before:
+        raise ValidationFailed("the ownership periods don't cover each cost once", [before, after])
+    return charged.drop("billed_days")

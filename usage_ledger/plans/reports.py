@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from usage_ledger.operators import anomalies, attribution, audit, baselines, quality
-from usage_ledger.operators.dimensions import key_problems
+from usage_ledger.operators.dimensions import key_problems, with_accounts
 from usage_ledger.operators.messages import hourly_totals, preview_differences
 from usage_ledger.sources.lake import Lake
 
@@ -16,6 +16,7 @@ def _daily_costs(lake: Lake) -> DataFrame:
 
 
 REPORTS: dict[str, Callable[[Lake], DataFrame]] = {
+    "attributed-costs": lambda lake: with_accounts(lake.published.read(), lake.accounts.read()),
     "chargeback": lambda lake: attribution.chargeback(_daily_costs(lake), lake.accounts.read()),
     "regional-mix": lambda lake: attribution.regional_mix(
         _daily_costs(lake), lake.accounts.read(), lake.services.read(), lake.regions.read()

@@ -1,12 +1,17 @@
 """Costs by owner, region and service, and the upkeep of those dimensions."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from usage_ledger.functions.money import as_doubles
 from usage_ledger.operators import attribution
-from usage_ledger.operators.dimensions import key_problems
+from usage_ledger.operators.dimensions import key_problems, with_accounts
 from usage_ledger.plans import dimensions
+from usage_ledger.plans.close import Run, publish_passing_days
 from usage_ledger.queries import billing
+from usage_ledger.queries.period import RUN_DATE
+from usage_ledger.schemas import ACCOUNT_DAY
 from usage_ledger.sources.inputs import read_input
 from usage_ledger.sources.lake import Lake
 
@@ -22,6 +27,22 @@ def merge_account_updates(spark: SparkSession, folder: str) -> DataFrame:
     return dimensions.update_accounts(lake, read_input(spark, folder, "account_updates")).drop("update_id")
 
 
+def evolve_account_dimension(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The published costs, unchanged, with their account's attributes after a delivery added the region."""
+    lake = Lake.temporary(spark)
+    dimensions.load_accounts(lake, read_input(spark, folder, "dim_account").drop("region_code"))
+    publish_passing_days(Run.start(lake, run_date), billing.account_days(spark, folder))
+    accounts = dimensions.update_accounts(lake, read_input(spark, folder, "account_updates", keep_others=True))
+    return with_accounts(as_doubles(lake.published.read().select(ACCOUNT_DAY.names)), accounts)
+
+
+def cost_by_ownership_period(spark: SparkSession, folder: str) -> DataFrame:
+    """What each account cost under each of its owners, so that a change of owner moves no earlier cost."""
+    totals = billing.account_days(spark, folder, with_late=True)
+    owners = _dimensions(spark, folder, "dim_account", "account_updates")
+    return as_doubles(dimensions.charge_owners(Lake.temporary(spark), totals, *owners))
+
+
 def check_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Billed accounts and services that their dimension lacks, and listed ones that are never billed."""
     listed = _dimensions(spark, folder, "dim_account", "dim_service")

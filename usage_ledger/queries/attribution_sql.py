@@ -1,6 +1,6 @@
 """The results of the attribution queries in DuckDB SQL."""
 
-from usage_ledger.queries.billing_sql import current, facts, without_nulls
+from usage_ledger.queries.billing_sql import ALL_EVENTS, current, facts, published, without_nulls
 
 _DIMENSIONS = """LEFT JOIN dim_account USING (account_id) LEFT JOIN dim_region USING (region_code)
     LEFT JOIN dim_service USING (service_name)"""
@@ -68,3 +68,32 @@ SELECT usage_month, service_name, (row_number() OVER (market ORDER BY cents DESC
 FROM {without_nulls("spend")} WINDOW market AS (PARTITION BY usage_month, service_name)
 QUALIFY spend_rank <= 10
 """
+
+EVOLVE_ACCOUNT_DIMENSION = f"""
+SELECT account_id, usage_date, cents / 100 AS total_cost_usd, org, billing_owner,
+    if(changed_at IS NULL, NULL, region_code) AS region_code
+FROM {published()} LEFT JOIN ({MERGE_ACCOUNT_UPDATES}) USING (account_id)
+"""
+
+COST_BY_OWNERSHIP_PERIOD = f"""
+WITH costs AS (FROM {current(ALL_EVENTS)} WHERE account_id IS NOT NULL AND usage_date IS NOT NULL), states AS (
+    SELECT account_id, NULL::DATE AS valid_from, org, billing_owner
+    FROM (SELECT account_id FROM costs UNION SELECT account_id FROM account_updates)
+    FULL JOIN dim_account USING (account_id)
+    UNION ALL
+    SELECT account_id, changed_at::DATE AS day, org, billing_owner FROM account_updates
+    QUALIFY row_number() OVER (PARTITION BY account_id, day ORDER BY changed_at DESC, update_id DESC) = 1
+), changes AS (
+    FROM states WINDOW in_time AS (PARTITION BY account_id ORDER BY valid_from NULLS FIRST)
+    QUALIFY valid_from IS NULL OR org IS DISTINCT FROM lag(org) OVER in_time
+        OR billing_owner IS DISTINCT FROM lag(billing_owner) OVER in_time
+), periods AS (
+    SELECT account_id, (row_number() OVER in_time)::INT AS period_no, org, billing_owner, valid_from,
+        lead(valid_from) OVER in_time - 1 AS valid_to
+    FROM changes WINDOW in_time AS (PARTITION BY account_id ORDER BY valid_from NULLS FIRST)
+)
+SELECT periods.*, coalesce(sum(cents), 0) / 100 AS total_cost_usd
+FROM periods LEFT JOIN costs ON costs.account_id = periods.account_id
+    AND usage_date BETWEEN coalesce(valid_from, DATE '-infinity') AND coalesce(valid_to, DATE 'infinity')
+GROUP BY ALL
+"""

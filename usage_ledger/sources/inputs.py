@@ -19,6 +19,6 @@ INPUT_SCHEMAS = {
 }
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table, checked against its declared schema."""
-    return schemas.conform(spark.read.parquet(f"{folder}/{name}.parquet"), INPUT_SCHEMAS[name])
+def read_input(spark: SparkSession, folder: str, name: str, keep_others: bool = False) -> DataFrame:
+    """One input table, checked against its declared schema, and with its other columns only if asked."""
+    return schemas.conform(spark.read.parquet(f"{folder}/{name}.parquet"), INPUT_SCHEMAS[name], keep_others)
