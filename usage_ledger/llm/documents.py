@@ -62,10 +62,10 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
-    """``text`` and boolean ``label`` of at most ``most`` labelled ids, which are chosen by their hash.
+    """``doc_id``, ``text`` and boolean ``label`` of at most ``most`` labelled ids, chosen by their hash.
 
-    Null labels and null ids are ignored, and the greater of two labels of one id counts. The chosen ids are
-    broadcast, which ``most`` makes safe, so no text is shuffled.
+    Null labels and null ids are ignored, and of the labels and texts of one id the greatest count. The chosen ids
+    are broadcast, which ``most`` makes safe, so no other text is shuffled.
     """
     chosen = (
         labels.select("doc_id", F.col(label).cast("boolean").alias("label"))
@@ -75,4 +75,5 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, most: i
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(most)
     )
-    return documents.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select("text", "label")
+    texts = documents.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))

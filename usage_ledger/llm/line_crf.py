@@ -55,8 +55,8 @@ PROSE = LineModel(
         "repeated_words": -6.0,
         "repeated_line": -3.0,
         "notice": -5.0,
-        "first": -0.3,
-        "last": -0.3,
+        "header": -0.3,
+        "footer": -0.3,
     },
     switch_penalty=1.0,
 )
@@ -65,7 +65,7 @@ FEATURES = tuple(PROSE.weights)
 
 def line_features(lines: Sequence[str]) -> list[tuple[float, ...]]:
     """The ``FEATURES``, each from 0 to 1, of the lines of a text that aren't blank."""
-    rows, seen = [], set()
+    rows, seen, has_body = [], set(), len(lines) > 2
     for number, line in enumerate(map(str.strip, lines)):
         words, data = line.split(), line.encode()
         count = len(words)
@@ -82,8 +82,8 @@ def line_features(lines: Sequence[str]) -> list[tuple[float, ...]]:
                 (1 - len(set(words)) / count) ** 2,
                 line in seen,
                 count <= LONGEST_NOTICE_WORDS and _NOTICE.search(line.lower()) is not None,
-                number == 0,
-                number == len(lines) - 1,
+                has_body and number == 0,
+                has_body and number == len(lines) - 1,
             )
         )
         seen.add(line)

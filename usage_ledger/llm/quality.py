@@ -105,8 +105,8 @@ def learn_line_model(documents: DataFrame, labels: DataFrame, max_examples: int
     passages = per_text(_passages, pa.list_(pa.list_(pa.float32())))("text")
     examples = (
         labelled_sample(documents, labels, "quality", max_examples)
-        .select("label", F.xxhash64("text").alias("source"), F.posexplode(passages).alias("position", "features"))
-        .orderBy(F.xxhash64("source", "position", "label"))
+        .select("doc_id", "label", F.posexplode(passages).alias("position", "features"))
+        .orderBy(F.xxhash64("doc_id", "position"))
         .limit(max_examples)
         .toArrow()
     )

@@ -16,12 +16,13 @@ from usage_ledger.llm.batches import per_text, slices
 from usage_ledger.llm.documents import labelled_sample, with_fields
 from usage_ledger.llm.fitting import minimize, sigmoid
 from usage_ledger.llm.folding import Folder
+from usage_ledger.workspace import materialize_measured, scratch_scope
 
 PIVOT_WORDS = 100
-STEM_LENGTHS = range(3, 9)
+STEM_LENGTHS = range(3, 11)
 LEAST_TOXIC_DOCUMENTS = 3
 LEAST_RATE_RATIO = 4
-SPARSITY, PULL_TO_START = 0.15, 0.01
+SPARSITY, PULL_TO_START = 0.8, 0.01
 
 _MATCHES = pa.struct([("entries", pa.list_(pa.int32())), ("amounts", pa.list_(pa.float64()))])
 _SCORE = pa.struct([("score", pa.float64()), ("toxic_terms", pa.list_(pa.string()))])
@@ -113,7 +114,8 @@ def _telling_terms(sample: DataFrame, fold: Folder, toxic_share: float, most: in
     clean = seen - toxic
     surprise = toxic * F.log(toxic / seen / toxic_share) + clean * F.log((clean + 1e-9) / seen / (1 - toxic_share))
     telling = (
-        sample.mapInArrow(count_documents, "term string, seen long, toxic long")
+        sample.select("text", "label")
+        .mapInArrow(count_documents, "term string, seen long, toxic long")
         .groupBy("term")
         .agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
         .where(toxic >= LEAST_TOXIC_DOCUMENTS)
@@ -151,18 +153,16 @@ def learn_lexicon(
 
     At most ``max_examples`` labelled documents are used. Without examples of both kinds, ``start`` is returned.
     """
-    sample = labelled_sample(documents, labels, "toxic", max_examples)
-    toxic_share = sample.agg(F.avg(F.col("label").cast("int"))).first()[0]
-    if toxic_share in (None, 0, 1):
-        return start
-    fold = Folder()
-    new_terms = [term for term in _telling_terms(sample, fold, toxic_share, max_terms) if term not in start.weights]
-    extended = replace(start, weights={**start.weights, **dict.fromkeys(new_terms, 0.0)})
-    examples = (
-        with_fields(sample, per_text(_Matcher(extended, fold), _MATCHES)("text"))
-        .select(F.xxhash64("text", "label").alias("example"), "label", "entries", "amounts")
-        .dropDuplicates(["example"])
-        .orderBy("example")
-        .limit(max_examples)
-    )
-    return _reweighted(extended, examples.toArrow())
+    with scratch_scope(documents.sparkSession):
+        sample, measured = materialize_measured(
+            labelled_sample(documents, labels, "toxic", max_examples),
+            "labelled-texts",
+            F.avg(F.col("label").cast("int")).alias("toxic_share"),
+        )
+        if measured["toxic_share"] in (None, 0, 1):
+            return start
+        fold = Folder()
+        terms = _telling_terms(sample, fold, measured["toxic_share"], max_terms)
+        extended = replace(start, weights={**start.weights, **{term: start.weights.get(term, 0.0) for term in terms}})
+        examples = with_fields(sample, per_text(_Matcher(extended, fold), _MATCHES)("text")).drop("text")
+        return _reweighted(extended, examples.toArrow().sort_by("doc_id"))
