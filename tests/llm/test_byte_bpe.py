@@ -12,7 +12,8 @@ from usage_ledger.llm import byte_bpe
 from usage_ledger.llm.byte_bpe import FOLDER_VARIABLE, RANK_FILE, decode_tokens, encode_texts, load_tokenizer
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", "\x85", "　", "\x1c", "'", "'s", "'LL", "the", "é", "漢", "😀", "12", "½", "=="]
+FRAGMENTS = [" ", " ", "  ", "\n", "\t", "\xa0", "\x85", "\u3000", "\x1c", "'", "'s", "'LL", "the", "é"]
+FRAGMENTS += ["漢", "😀", "12", "½", "\n", "==", ".", "\u2003", "…", "\u1680", "\x7f"]
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,7 @@ def test_split_characters_and_unknown_ids_decode_without_failing(stored, tokeniz
     lists = [ids, ids[:-1], [ids[0], -1, None, 10**6], [], None]
     rows = stored(pa.schema({"doc_id": "int64", "token_ids": pa.list_(pa.int32())}), enumerate(lists), files=1)
     decoded = decode_tokens(rows, tokenizer)
-    assert by_id(decoded, "decoded_text") == ["a漢", "a�", "a���", "", ""]
+    assert by_id(decoded, "decoded_text") == ["a漢", "a\ufffd", "a\ufffd\ufffd\ufffd", "", ""]
     assert by_id(decoded, "decoded_bytes")[1] == "a漢".encode()[:-1]
 
 

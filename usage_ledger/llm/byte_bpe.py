@@ -4,14 +4,15 @@ The library works on printable stand-ins for the 256 bytes, and first splits a t
 
     's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
 
-Under that pattern, a space next to a visible character always begins a piece. Texts are cut into chunks there, and
-a task has the library encode each distinct chunk only once.
+Most ends of pieces can be told from the bytes around them. Texts are cut into chunks there, and a task has the
+library encode each distinct chunk only once.
 """
 
 import base64
 import itertools
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from usage_ledger.errors import ConfigurationError
@@ -28,11 +30,14 @@ from usage_ledger.llm.documents import unused_name, with_fields
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 RANK_FILE = "byte_bpe_50k.tiktoken"
-TEXT_BYTES_AT_ONCE = 2 << 20
 CHUNK_BYTES_AT_ONCE = 16 << 10
 TOKENS_AT_ONCE = 1 << 20
 REMEMBERED_BYTES = 64 << 20
 
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_IS_PUNCTUATION = np.array([chr(byte) in string.punctuation for byte in range(256)])
+# Beyond ASCII, white space begins with one of four bytes in UTF-8.
+_BEGINS_VISIBLE = np.array([byte > ord(" ") and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 _TOKEN = pa.struct([("id", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
 _ENCODED = ["token_ids", "token_starts", "token_ends"]
 
@@ -65,6 +70,22 @@ def load_tokenizer(rank_file: str | None = None) -> Tokenizer:
     return tokenizer
 
 
+def _certain_borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Positions in texts at which a piece ends, and at which cutting the text changes no other piece."""
+    space, line_feed = data == ord(" "), data == ord("\n")
+    alphanumeric, punctuation = _IS_ALPHANUMERIC.take(data), _IS_PUNCTUATION.take(data)
+    after_visible = np.roll(alphanumeric | punctuation, 1)
+    before_visible = np.roll(_BEGINS_VISIBLE.take(data), -1)
+    before_visible[text_offsets[text_offsets > 0] - 1] = False
+
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[:-1] = (space & before_visible) | ((space | line_feed) & after_visible)
+    is_border[1:-1] |= alphanumeric[:-1] & punctuation[1:]
+    is_border[1:] |= line_feed & after_visible & before_visible
+    is_border[text_offsets] = True
+    return np.flatnonzero(is_border)
+
+
 class _Encoder:
     """Encodes slices of texts, and remembers a bounded amount of chunks with their tokens."""
 
@@ -95,11 +116,7 @@ class _Encoder:
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         """For texts without nulls: lists of the ids of their tokens, of their starts and of their ends."""
         data, text_offsets = concatenated(texts)
-        visible = (data > ord(" ")) & (data <= ord("~"))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-2] = (data[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _certain_borders(data, text_offsets)
         chunks = pieces(data, cuts).view(pa.large_string())
         first_chunks = np.searchsorted(cuts, text_offsets)
 
@@ -113,56 +130,61 @@ class _Encoder:
         return [pa.ListArray.from_arrays(first_tokens, values) for values in (ids, starts + shift, ends + shift)]
 
 
-def encode_texts(documents: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+class Decoder:
+    """Turns lists of ids into bytes. An unknown or null id gives those of U+FFFD, and a null list none."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        original = {ord(character): byte for byte, character in enumerate(byte_characters())}
+        known = {number: token.translate(original).encode("latin-1") for token, number in tokenizer.get_vocab().items()}
+        self._unknown = max(known) + 1
+        replacement = "\N{REPLACEMENT CHARACTER}".encode()
+        self._bytes = pa.array([known.get(number, replacement) for number in range(self._unknown + 1)], pa.binary())
+
+    def _decode(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        data, offsets = concatenated(self._bytes.take(np.where((ids < 0) | (ids > self._unknown), self._unknown, ids)))
+        return pieces(data, offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
+
+    def __call__(self, lists: pa.Array) -> pa.Array:
+        parts = slices(pc.list_value_length(lists), TOKENS_AT_ONCE)
+        return pa.concat_arrays([self._decode(lists[part]) for part in parts]).cast(pa.binary())
+
+
+def encode_texts(documents: DataFrame, tokenizer: Tokenizer, **of_ids: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """Add the ``token_ids`` of each text, with their ``token_starts`` and ``token_ends`` in code points. No shuffle.
 
     The tokenizer comes from ``load_tokenizer``. Tokens that hold parts of one character each span the whole of it.
+    ``of_ids`` names further columns, each made from the ids while the task has them at hand, as by a ``Decoder``.
+
     A null or empty text has no tokens, and the strings of special tokens are ordinary text. Only the text is read,
-    so repeated rows get equal results; columns of the three names are replaced.
+    so repeated rows get equal results. The added columns replace any of their names.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
-    passed = documents.drop(*_ENCODED)
+    no_ids = pa.array([], pa.list_(pa.int32()))
+    added = dict.fromkeys(_ENCODED, no_ids.type) | {name: derive(no_ids).type for name, derive in of_ids.items()}
+    passed = documents.drop(*added)
     names = [unused_name() for _ in passed.columns]
     text = names[[name.lower() for name in passed.columns].index("text")]
     renamed = passed.toDF(*names)
-    added = [StructField(name, ArrayType(IntegerType())) for name in _ENCODED]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(shared.value)
-        for batch in batches:
-            for rows in slices(pc.binary_length(batch[text]), TEXT_BYTES_AT_ONCE):
-                part = batch[rows]
-                yield pa.record_batch([*part.columns, *encoder(part[text].fill_null(""))], [*names, *_ENCODED])
-
-    return renamed.mapInArrow(encode, StructType([*renamed.schema, *added])).toDF(*passed.columns, *_ENCODED)
+        for part in (batch[rows] for batch in batches for rows in slices(pc.binary_length(batch[text]))):
+            ids, starts, ends = encoder(part[text].fill_null(""))
+            derived = [derive(ids) for derive in of_ids.values()]
+            yield pa.record_batch([*part.columns, ids, starts, ends, *derived], [*names, *added])
 
-
-def _token_bytes(tokenizer: Tokenizer) -> pa.Array:
-    """The bytes of each id, through the reverse of the byte table, and lastly those of an unknown id."""
-    original = {ord(character): byte for byte, character in enumerate(byte_characters())}
-    known = {number: token.translate(original).encode("latin-1") for token, number in tokenizer.get_vocab().items()}
-    unknown = "\N{REPLACEMENT CHARACTER}".encode()
-    return pa.array([known.get(number, unknown) for number in range(max(known) + 2)], pa.large_binary())
+    schema = StructType([*renamed.schema, *from_arrow_schema(pa.schema(added))])
+    return renamed.mapInArrow(encode, schema).toDF(*passed.columns, *added)
 
 
 def decode_tokens(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the ``decoded_bytes`` and the ``decoded_text`` of the column ``token_ids``, in place of any such columns.
 
     Bytes are joined before they are read as UTF-8, so a character that is split over tokens comes back whole. What
-    is left of a character at the end of a cut sequence, and an unknown or null id, become U+FFFD. A null list is empty.
+    is left of a character at the end of a cut sequence becomes U+FFFD.
     """
-    table = _token_bytes(tokenizer)
-    unknown = len(table) - 1
-
-    def decode_slice(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        data, offsets = concatenated(table.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        return pieces(data, offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
-
-    @F.arrow_udf("binary")
-    def decode(lists: pa.Array) -> pa.Array:
-        parts = slices(pc.list_value_length(lists), TOKENS_AT_ONCE)
-        return pa.concat_arrays([decode_slice(lists[part]) for part in parts]).cast(pa.binary())
-
-    decoded = with_fields(rows.drop("decoded_text"), F.struct(decode("token_ids").alias("decoded_bytes")))
+    decoder = Decoder(tokenizer)
+    data = F.arrow_udf(lambda lists: decoder(lists), "binary")("token_ids")
+    decoded = with_fields(rows.drop("decoded_text"), F.struct(data.alias("decoded_bytes")))
     return decoded.withColumn("decoded_text", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usage_ledger.llm.byte_bpe import decode_tokens, encode_texts, load_tokenizer
+from usage_ledger.llm.byte_bpe import Decoder, encode_texts, load_tokenizer
 from usage_ledger.llm.decontamination import decontaminate
 from usage_ledger.llm.documents import in_fold
 from usage_ledger.llm.language import identify_languages, learn_languages
@@ -116,9 +116,6 @@ def _ids_digests(lists: pa.Array) -> pa.Array:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """The number of tokens of each document, and digests of their ids and of what those decode to."""
     tokenizer = load_tokenizer()
-    return decode_tokens(encode_texts(_texts(spark, folder), tokenizer), tokenizer).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-    )
+    encoded = encode_texts(_texts(spark, folder), tokenizer, ids_sha256=_ids_digests, decoded=Decoder(tokenizer))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
