@@ -8,7 +8,7 @@ An empty table stays empty, and nulls outside ``text`` are carried along.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usage_ledger.llm.byte_bpe import decode_tokens, encode_texts, load_tokenizer
+from usage_ledger.llm.byte_bpe import Decoder, encode_texts, load_tokenizer
 from usage_ledger.llm.decontamination import decontaminate
 from usage_ledger.llm.line_dedup import remove_repeated_lines
 from usage_ledger.llm.pigeonring import Ring
@@ -63,7 +63,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: ``doc_id``, ``token_ids``, ``n_tokens``, and whether they decode to the text. Null has none."""
     tokenizer = load_tokenizer()
-    return decode_tokens(encode_texts(docs.select("doc_id", "text"), tokenizer), tokenizer).select(
+    return encode_texts(docs.select("doc_id", "text"), tokenizer, decoded_bytes=Decoder(tokenizer)).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
