@@ -11,7 +11,7 @@ from usage_ledger.errors import ConfigurationError
 from usage_ledger.llm import sorted_runs, suffix_dedup
 from usage_ledger.llm.sorted_runs import common_prefix, front_code, merge_runs, read_run
 from usage_ledger.llm.suffix_blocks import Sampling, block_text
-from usage_ledger.llm.suffix_dedup import remove_repeated_substrings
+from usage_ledger.llm.suffix_dedup import TaskLimits, remove_repeated_substrings
 
 KEYS = st.lists(st.sampled_from([b"a", b"b", b"\0", b"a" * 15, b"b" * 16]), max_size=6).map(b"".join)
 
@@ -30,7 +30,7 @@ def brute_force(texts, window):
 
 
 def assert_exact(stored, texts, window, **limits):
-    result = remove_repeated_substrings(stored.documents(texts), window, **limits)
+    result = remove_repeated_substrings(stored.documents(texts), window, TaskLimits(**limits))
     assert by_id(result, "n_bytes", "n_removed", "removed_spans", "kept_bytes") == list(brute_force(texts, window))
 
 
@@ -75,17 +75,17 @@ def test_every_window_lies_in_exactly_one_block(generator, reach):
 
 def test_repeats_at_the_threshold_within_and_across_documents(stored, generator):
     passages = [prose(generator, 8)[:length] for length in (199, 200, 201, 260, 390)]
-    texts = [f"{sentence(generator, n)}{n}{passage}{n}{sentence(generator, n)}" for passage in passages for n in (1, 7, 30)]
+    texts = [f"{sentence(generator, n)}{n}{part}{n}{sentence(generator, n)}" for part in passages for n in (1, 7, 30)]
     twice, whole, halved = prose(generator, 3), prose(generator, 6), prose(generator, 8)[:300]
     texts += [f"{twice} and {twice}", whole, whole, whole.replace("th", "TH", 1), halved, halved[:150], halved[150:]]
     assert_exact(stored, [*texts, "a" * 200, "b" * 201, "é" * 150, "xy" * 5000, *ODD_TEXTS], 200)
 
 
-@pytest.mark.parametrize("window", [8, 40, 90])
-def test_small_limits_change_nothing(stored, generator, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(8, 3), (40, 2), (90, 8192)])
+def test_small_limits_change_nothing(stored, generator, window, fan_out):
     phrases = [sentence(generator, generator.randint(1, 12)) for _ in range(12)]
     texts = ["".join(generator.choices(phrases, k=generator.randint(0, 12))) for _ in range(80)]
-    assert_exact(stored, texts, window, range_bytes=1000, run_bytes=4000, most_blocks=3)
+    assert_exact(stored, texts, window, range_bytes=1000, run_bytes=4000, most_blocks=3, fan_out=fan_out)
 
 
 def test_a_footer_in_every_document_is_spread_over_ranges(stored, generator, monkeypatch):
@@ -124,5 +124,5 @@ def test_repeated_rows_are_copies_and_cut_characters_leave_the_text(stored, gene
 def test_impossible_limits_are_refused(stored):
     with pytest.raises(ConfigurationError, match="window"):
         remove_repeated_substrings(stored.documents([]), window=7)
-    with pytest.raises(ConfigurationError, match="range_bytes of at least 2"):
-        remove_repeated_substrings(stored.documents(["x" * 2_000_000]), range_bytes=1)
+    with pytest.raises(ConfigurationError, match="fan_out"):
+        TaskLimits(fan_out=1)

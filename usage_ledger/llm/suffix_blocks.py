@@ -51,7 +51,8 @@ class Sampling:
         bounds = np.concatenate(([0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]))
         starts, ends = bounds[:-1], bounds[1:] + (self.window - 1)
         cuts = zip(starts.tolist(), (least[starts] & _POSITION_BITS).tolist(), ends.tolist())
-        return [data[anchor:end] + data[start:anchor] + _ONE_BYTE[anchor - start] for start, anchor, end in cuts], starts
+        keys = [data[anchor:end] + data[start:anchor] + _ONE_BYTE[anchor - start] for start, anchor, end in cuts]
+        return keys, starts
 
     def shared_windows(self, keys: Sequence[bytes]) -> Iterator[list[Span]]:
         """For each of some blocks, what is covered by windows that occur more than once among them."""

@@ -5,6 +5,7 @@
    already, and only one travels on, so a passage or document with any number of copies crowds no range.
 3. The runs are cut at the splitters, front-coded and shuffled, and a loser tree merges the runs of each range
    (``sorted_runs``). That yields its part of the sparse suffix array along with the common prefixes of neighbors.
+   Where that would cut a run into too many pieces, runs are first exchanged and merged by groups of ranges.
 4. Neighbors that share a whole core are the only blocks that can share a window, and are compared exactly.
 
 A core that very many different blocks share, such as a common footer's, is not settled in one task. Its blocks are
@@ -12,11 +13,11 @@ sorted again with denser anchors and so longer cores. At the latest when a core
 """
 
 import itertools
-import math
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
@@ -46,6 +47,25 @@ _FINDING = pa.schema([*_PLACE, ("end", pa.int64()), ("data", pa.binary())])
 _CUT = pa.struct([("spans", SPANS), ("removed", pa.int64()), ("data", pa.binary()), ("text", pa.string())])
 
 
+@dataclass(frozen=True)
+class TaskLimits:
+    """What one task takes on. None of it changes the result.
+
+    A task sorts ``run_bytes`` of suffixes at a time and cuts them into at most ``fan_out`` pieces. It merges the
+    suffixes of about ``range_bytes`` of text, and compares up to ``most_blocks`` blocks with one core. Splitters are
+    broadcast, so beyond ``MOST_RANGES`` the ranges grow instead of their number.
+    """
+
+    run_bytes: int = 48 << 20
+    fan_out: int = 8192
+    range_bytes: int = 8 << 20
+    most_blocks: int = 1024
+
+    def __post_init__(self):
+        if self.fan_out < 2 or self.most_blocks < 1:
+            raise ConfigurationError("fan_out must be at least 2, and most_blocks at least 1")
+
+
 def _splitters(segments: DataFrame, sampling: Sampling, bytes_per_range: int) -> list[bytes]:
     """Keys that divide the blocks evenly. One is longer than a core only if that core fills a range by itself."""
     step = max(bytes_per_range // SAMPLES_PER_RANGE, sampling.window)
@@ -68,8 +88,11 @@ def _joined_spans(places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.column_stack([places[firsts], np.maximum.reduceat(ends, firsts)])
 
 
-def _pieces_of_run(keys: list[bytes], places: np.ndarray, splitters: list[bytes]) -> pa.RecordBatch:
-    """Sort some blocks, set aside those that repeat, and pack one of each kind for the range it belongs to."""
+def _pieces_of_run(keys: list[bytes], places: np.ndarray, splitters: list[bytes], stride: int) -> pa.RecordBatch:
+    """Sort some blocks, set aside those that repeat, and pack one of each kind in a piece per ``stride`` ranges.
+
+    A piece goes to any one of its ranges' tasks, so each of those gets an equal share of the runs.
+    """
     first_of = {}
     original = np.fromiter(map(first_of.setdefault, keys, itertools.count()), np.int64, len(keys))
     ordered = sorted(first_of)
@@ -77,10 +100,11 @@ def _pieces_of_run(keys: list[bytes], places: np.ndarray, splitters: list[bytes]
 
     pieces, start = [], 0
     while start < len(ordered):
-        number = bisect_left(splitters, ordered[start] + b"\0")
-        end = bisect_left(ordered, splitters[number], start) if number < len(splitters) else len(ordered)
+        first = bisect_right(splitters, ordered[start]) // stride * stride
+        last = min(first + stride - 1, len(splitters))
+        end = bisect_left(ordered, splitters[last], start) if last < len(splitters) else len(ordered)
         numbers, tails = front_code(ordered[start:end], ordered_places[start:end])
-        pieces.append({"range": number, "numbers": numbers, "tails": tails})
+        pieces.append({"range": first + zlib.crc32(numbers) % (last - first + 1), "numbers": numbers, "tails": tails})
         start = end
 
     repeated = np.flatnonzero(np.bincount(original)[original] > 1)
@@ -91,7 +115,7 @@ def _pieces_of_run(keys: list[bytes], places: np.ndarray, splitters: list[bytes]
 
 
 def _sort_runs(
-    batches: Iterator[pa.RecordBatch], sampling: Sampling, splitters: Broadcast, run_bytes: int
+    batches: Iterator[pa.RecordBatch], sampling: Sampling, splitters: Broadcast, stride: int, run_bytes: int
 ) -> Iterator[pa.RecordBatch]:
     keys, places, held = [], [], 0
     for batch in batches:
@@ -103,10 +127,33 @@ def _sort_runs(
                 places.append(place + np.outer(starts + offset, (0, 0, 1)))
                 held += sum(map(len, more))
                 if held >= run_bytes:
-                    yield _pieces_of_run(keys, np.concatenate(places), splitters.value)
+                    yield _pieces_of_run(keys, np.concatenate(places), splitters.value, stride)
                     keys, places, held = [], [], 0
     if keys:
-        yield _pieces_of_run(keys, np.concatenate(places), splitters.value)
+        yield _pieces_of_run(keys, np.concatenate(places), splitters.value, stride)
+
+
+def _merged(pieces: list[dict]) -> tuple[Iterator[Entry], np.ndarray]:
+    """The entries of some pieces in order, and the places that their numbers stand for.
+
+    The pieces are put in an order of their own first, so a task that is run again gives the very same output.
+    """
+    runs, places, count = [], [np.zeros((0, len(_PLACE)), np.int64)], 0
+    for numbers, tails in sorted((piece["numbers"], piece["tails"]) for piece in pieces if piece["numbers"]):
+        entries, values = read_run(numbers, tails, len(_PLACE), count)
+        runs.append(entries)
+        places.append(values)
+        count += len(values)
+    return merge_runs(runs), np.concatenate(places)
+
+
+def _merge_and_cut(batches: Iterator[pa.RecordBatch], splitters: Broadcast, stride: int) -> Iterator[pa.RecordBatch]:
+    pieces = [piece for batch in batches for piece in batch.to_pylist()]
+    yield pa.RecordBatch.from_pylist([piece for piece in pieces if piece["spans"]], _PIECE)
+    entries, places = _merged(pieces)
+    if len(places):
+        keys, _, numbers = map(list, zip(*entries))
+        yield _pieces_of_run(keys, places[numbers], splitters.value, stride)
 
 
 def _core_groups(entries: Iterator[Entry], core: int) -> Iterator[list[Entry]]:
@@ -121,9 +168,7 @@ def _core_groups(entries: Iterator[Entry], core: int) -> Iterator[list[Entry]]:
         yield group
 
 
-def _settle(
-    group: list[Entry], sampling: Sampling, most_blocks: int
-) -> Iterator[tuple[int, int, int, bytes | None]]:
+def _settle(group: list[Entry], sampling: Sampling, most_blocks: int) -> Iterator[tuple[int, int, int, bytes | None]]:
     """The findings among blocks with one core: a block's number, a span in it, and its text if it stays open."""
     copies = {}
     for key, _, number in group:
@@ -141,46 +186,51 @@ def _settle(
 def _merge_range(
     batches: Iterator[pa.RecordBatch], sampling: Sampling, divided_cores: set[bytes], most_blocks: int
 ) -> Iterator[pa.RecordBatch]:
-    runs, places, count = [], [], 0
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        if piece["spans"]:
-            spans = np.frombuffer(piece["spans"], np.int64).reshape(-1, 4)
-            yield pa.record_batch([*spans.T, pa.nulls(len(spans), pa.binary())], _FINDING)
-        else:
-            entries, values = read_run(piece["numbers"], piece["tails"], len(_PLACE), count)
-            runs.append(entries)
-            places.append(values)
-            count += len(values)
+    pieces = [piece for batch in batches for piece in batch.to_pylist()]
+    spans = np.frombuffer(b"".join(piece["spans"] or b"" for piece in pieces), np.int64).reshape(-1, 4)
+    yield pa.record_batch([*spans.T, pa.nulls(len(spans), pa.binary())], _FINDING)
 
+    entries, places = _merged(pieces)
     found = []
-    for group in _core_groups(merge_runs(runs), sampling.core):
+    for group in _core_groups(entries, sampling.core):
         if divided_cores and group[0][0][: sampling.core] in divided_cores:
             found += _settle(group, sampling, most_blocks=0)
         elif len(group) > 1:
             found += _settle(group, sampling, most_blocks)
     if found:
         numbers, starts, ends, texts = map(list, zip(*found))
-        ids, versions, offsets = np.concatenate(places)[numbers].T
+        ids, versions, offsets = places[numbers].T
         yield pa.record_batch([ids, versions, offsets + starts, offsets + ends, pa.array(texts, pa.binary())], _FINDING)
 
 
-def _repeated_spans(segments: DataFrame, window: int, range_bytes: int, run_bytes: int, most_blocks: int) -> DataFrame:
+def _sort_and_settle(segments: DataFrame, total_bytes: int, sampling: Sampling, limits: TaskLimits) -> DataFrame:
+    """The findings of one distributed sort of the sampled suffixes."""
+    context = segments.sparkSession.sparkContext
+    range_bytes = max(min(limits.range_bytes, total_bytes // context.defaultParallelism), total_bytes // MOST_RANGES)
+    splitters = _splitters(segments, sampling, range_bytes)
+    ranges, shared, piece_schema = len(splitters) + 1, context.broadcast(splitters), from_arrow_schema(_PIECE)
+
+    stride = 1
+    while stride * limits.fan_out < ranges:
+        stride *= limits.fan_out
+    sort = partial(_sort_runs, sampling=sampling, splitters=shared, stride=stride, run_bytes=limits.run_bytes)
+    pieces = segments.mapInArrow(sort, piece_schema).repartitionById(ranges, "range")
+    while stride := stride // limits.fan_out:
+        refine = partial(_merge_and_cut, splitters=shared, stride=stride)
+        pieces = pieces.mapInArrow(refine, piece_schema).repartitionById(ranges, "range")
+
+    divided = {key[: sampling.core] for key in splitters if len(key) > sampling.core}
+    merge = partial(_merge_range, sampling=sampling, divided_cores=divided, most_blocks=limits.most_blocks)
+    return pieces.mapInArrow(merge, from_arrow_schema(_FINDING))
+
+
+def _repeated_spans(segments: DataFrame, window: int, limits: TaskLimits) -> DataFrame:
     """Spans by id, version, start and end that together cover just the repeated windows of some texts."""
-    spark = segments.sparkSession
     total = segments.agg(F.sum(F.length("data"))).first()[0] or 0
     rounds = []
     for sampling in samplings(window):
-        if total > MOST_RANGES * range_bytes:
-            raise ConfigurationError(f"{total} bytes need a range_bytes of at least {math.ceil(total / MOST_RANGES)}")
-        splitters = _splitters(segments, sampling, min(range_bytes, total // spark.sparkContext.defaultParallelism))
-        divided = {key[: sampling.core] for key in splitters if len(key) > sampling.core}
-        shared_splitters = spark.sparkContext.broadcast(splitters)
-        sort = partial(_sort_runs, sampling=sampling, splitters=shared_splitters, run_bytes=run_bytes)
-        merge = partial(_merge_range, sampling=sampling, divided_cores=divided, most_blocks=most_blocks)
         findings, measured = materialize_measured(
-            segments.mapInArrow(sort, from_arrow_schema(_PIECE))
-            .repartitionById(len(splitters) + 1, "range")
-            .mapInArrow(merge, from_arrow_schema(_FINDING)),
+            _sort_and_settle(segments, total, sampling, limits),
             "suffix-findings",
             F.sum(F.length("data")).alias("open_bytes"),
         )
@@ -218,33 +268,23 @@ def _result(remains: Column) -> Column:
     )
 
 
-def remove_repeated_substrings(
-    documents: DataFrame,
-    window: int = 200,
-    range_bytes: int = 8 << 20,
-    run_bytes: int = 48 << 20,
-    most_blocks: int = 1024,
-) -> DataFrame:
+def remove_repeated_substrings(documents: DataFrame, window: int = 200, limits: TaskLimits = TaskLimits()) -> DataFrame:
     """Remove each byte covered by a string of ``window`` bytes that also starts elsewhere in the input.
 
     All occurrences go, overlapping ones and those within one document too; no match crosses documents. Adds
     ``n_bytes``, ``n_removed``, the maximal ``removed_spans`` of the UTF-8 bytes, ``kept_bytes``, and ``kept_text``,
     which also lacks the rest of a character that a span cut. Columns of these names are replaced. Null, empty and
     short texts lose nothing, repeated rows are copies of each other, and null ids are allowed.
-
-    The other parameters bound a task's memory and never change the result. A task sorts ``run_bytes`` of suffixes
-    at a time, merges the suffixes of about ``range_bytes`` of text, and compares up to ``most_blocks`` blocks with
-    one core. A corpus of more than ``MOST_RANGES`` ranges is refused, because the splitters are broadcast.
     """
-    if window < GRAM_BYTES or most_blocks < 1:
-        raise ConfigurationError(f"window must be at least {GRAM_BYTES}, and most_blocks at least 1")
+    if window < GRAM_BYTES:
+        raise ConfigurationError(f"a window needs at least {GRAM_BYTES} bytes")
     segments = (
         documents.where(F.octet_length("text") >= window)
         .select(document_key().alias("key"), F.col("text").cast("binary").alias("data"))
         .select("key.*", F.lit(0).cast("long").alias("start"), "data")
     )
     spans = (
-        _repeated_spans(segments, window, range_bytes, run_bytes, most_blocks)
+        _repeated_spans(segments, window, limits)
         .groupBy(F.struct("id", "version"))
         .agg(F.collect_set(F.array("start", "end")))
     )
