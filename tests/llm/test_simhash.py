@@ -50,7 +50,8 @@ def test_links_connect_just_what_near_pairs_connect(stored, generator, block_row
 
     values = {varied(center, range(64)) for center in map(generator.getrandbits, [64] * 100) for _ in range(6)}
     values = sorted(value - 2**63 for value in values | {varied(0, range(20, 44)) for _ in range(200)})
-    links = near_links(stored(pa.schema({"fingerprint": "int64"}), zip(values)), Ring(), block_rows).distinct().collect()
+    fingerprints = stored(pa.schema({"fingerprint": "int64"}), zip(values))
+    links = near_links(fingerprints, Ring(), block_rows).distinct().collect()
     numbered = [(values.index(high), values.index(low)) for high, low in links]
     assert least_connected(len(values), numbered) == least_connected(len(values), near_pairs(values, 4))
 

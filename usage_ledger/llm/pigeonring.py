@@ -23,7 +23,11 @@ BITS = 64
 
 @dataclass(frozen=True)
 class Ring:
-    """More ``segments`` give more probes with longer keys: for distance 4, 7 give 35 of 27 bits, and 9 give 126 of 35."""
+    """Fingerprints are near if they differ in at most ``max_distance`` bits.
+
+    More ``segments`` give more probes with longer keys. At distance 4, seven give 35 probes of 27 bits, which suits
+    some ten billion fingerprints, and nine give 126 probes of 35 bits.
+    """
 
     max_distance: int = 4
     segments: int = 7

@@ -17,7 +17,7 @@ from usage_ledger.llm.batches import per_text
 from usage_ledger.llm.documents import ID_OF_NULL, document_key, unused_name
 from usage_ledger.llm.pigeonring import BITS, Ring, near_links
 from usage_ledger.operators.components import connected_components
-from usage_ledger.workspace import materialize
+from usage_ledger.workspace import materialize, scratch_scope
 
 SEED = 42
 SHINGLES_AT_ONCE = 50_000
@@ -46,26 +46,33 @@ def _salted_lookup(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
     return salted.join(copies, [on, "salt"], "left").drop("salt")
 
 
-def _with_leaders(documents: DataFrame, shingle_words: int, ring: Ring, block_rows: int) -> DataFrame:
-    """Per row: ``doc_id``, document ``key``, ``fingerprint``, and the least key of its group as ``leader``."""
-    if shingle_words < 1:
-        raise ConfigurationError("a shingle needs at least one word")
-    fingerprint_of = per_text(lambda text: fingerprint(text, shingle_words), pa.int64())
-    printed = documents.select(
-        "doc_id", document_key().alias("key"), fingerprint_of(F.col("text").cast("binary")).alias("fingerprint")
-    )
-    printed = materialize(printed, "fingerprints")
+def _leaders(printed: DataFrame, ring: Ring, block_rows: int) -> DataFrame:
+    """Each ``fingerprint`` in a group of several rows, with the least document key of that group as ``leader``."""
     classes = printed.groupBy("fingerprint").agg(F.min("key").alias("key"), F.count("*").alias("rows"))
     classes = materialize(classes, "distinct-fingerprints")
-
     # Which links span a tile depends on how rows fall into batches, so they are stored before any shuffle reads them.
     links = materialize(near_links(classes, ring, block_rows), "near-links")
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     members = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = members.groupBy("root").agg(F.min("key").alias("leader"), F.sum("rows").alias("rows"))
-    leaders = leaders.where(F.col("rows") > 1).drop("rows")
-    led = materialize(members.join(leaders, "root").select("fingerprint", "leader"), "leaders")
-    return _salted_lookup(printed, led, "fingerprint").withColumn("leader", F.coalesce("leader", "key"))
+    groups = members.groupBy("root").agg(F.min("key").alias("leader"), F.sum("rows").alias("rows"))
+    groups = materialize(groups.where(F.col("rows") > 1).drop("rows"), "groups")
+    return materialize(_salted_lookup(members, groups, "root").select("fingerprint", "leader").dropna(), "leaders")
+
+
+def _with_leaders(documents: DataFrame, shingle_words: int, ring: Ring, block_rows: int) -> DataFrame:
+    """Per row: ``doc_id``, document ``key``, ``fingerprint``, and the least key of its group as ``leader``."""
+    if shingle_words < 1 or block_rows < 1:
+        raise ConfigurationError("a shingle needs at least one word, and a block at least one row")
+    fingerprint_of = per_text(lambda text: fingerprint(text, shingle_words), pa.int64())
+    printed = documents.select(
+        "doc_id", document_key().alias("key"), fingerprint_of(F.col("text").cast("binary")).alias("fingerprint")
+    )
+    with scratch_scope(documents.sparkSession) as scope:
+        printed = materialize(printed, "fingerprints")
+        led = _salted_lookup(printed, _leaders(printed, ring, block_rows), "fingerprint")
+        grouped = materialize(led.withColumn("leader", F.coalesce("leader", "key")), "near-duplicates")
+        scope.keep_latest()
+    return grouped
 
 
 def group_near_duplicates(
