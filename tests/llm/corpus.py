@@ -18,7 +18,8 @@ SYLLABLES = {
     "ru": "ст но то на ен ов ни ра во ко пр ли ос ер ка ло ре ть".split(),
     "el": "το κα να ου αι ης με τα πο ει ρο λη".split(),
 }
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n\n\n", "x", "\x00", "1 2 3", "İstanbul ǅ ß ſ K", "😀 á ́ 漢字", "a\x85b\xa0c\x1cd"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n\n\n", "x", "\x00", "1 2 3"]
+ODD_TEXTS += ["İstanbul ǅ ß ſ K", "😀 a\u0301 \u0301 漢字", "a\x85b\xa0c\x1cd"]
 
 
 def sentence(generator: random.Random, words: int, lang: str = "en") -> str:

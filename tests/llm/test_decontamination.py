@@ -42,7 +42,8 @@ def test_matches_are_cut_out_by_length_or_coverage(stored):
     filler = " keep" * 20
     nine, ten = TWELVE.rsplit(" ", 3)[0], TWELVE.rsplit(" ", 2)[0]
     texts = [nine, f"é {ten.upper().replace(' ', '-')}!{filler}", f"{TWELVE} short item é", f"nameless{filler}", None]
-    assert by_id(decontaminate(stored.documents(texts), benchmark), "kept_text", "item_ids", "longest_match", "kept") == [
+    result = decontaminate(stored.documents(texts), benchmark)
+    assert by_id(result, "kept_text", "item_ids", "longest_match", "kept") == [
         (nine, [], 0, True),
         (f"é !{filler}", ["9"], 10, True),
         (" é", ["10", "9"], 12, False),

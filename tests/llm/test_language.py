@@ -19,16 +19,18 @@ def model(spark, tmp_path_factory):
 
 
 def test_words_end_where_the_script_changes_and_keep_their_marks():
-    texts = ["Ab,cd漢字 áb", "", "́ İx"]
+    texts = ["Ab,cd漢字 a\u0301b", "", "\u0301 İx"]
     words = split_words(pa.array(texts), script_table())
     found = [texts[text][start:end] for text, start, end in zip(words.text, words.start, words.end)]
-    assert found == ["Ab", "cd", "漢字", "áb", "İx"]
+    assert found == ["Ab", "cd", "漢字", "a\u0301b", "İx"]
 
 
 def test_the_spans_of_a_mixed_text_are_labelled(stored, generator, model):
-    parts = [(sentence(generator, words, lang), lang) for words, lang in [(15, "en"), (60, "fi"), (2, "ru"), (15, "en")]]
+    lengths = [(15, "en"), (60, "fi"), (2, "ru"), (15, "en")]
+    parts = [(sentence(generator, words, lang), lang) for words, lang in lengths]
     text = " ".join(part for part, _ in parts)
-    [(lang, score, spans)] = by_id(identify_languages(stored.documents([text]), model), "lang_pred", "score", "lang_spans")
+    result = identify_languages(stored.documents([text]), model)
+    [(lang, score, spans)] = by_id(result, "lang_pred", "score", "lang_spans")
     assert [(text[start : end + 1], name) for start, end, name in spans] == parts
     assert (lang, score) == ("fi", pytest.approx(sum(map(str.isalpha, parts[1][0])) / sum(map(str.isalpha, text))))
 
@@ -47,7 +49,7 @@ def test_the_script_decides_where_no_n_gram_is_known(stored, model):
 
 
 def test_texts_without_letters_are_undetermined(stored, model):
-    texts = [None, "", "12 + 3", "́", "😀\n"]
+    texts = [None, "", "12 + 3", "\u0301", "😀\n"]
     found = by_id(identify_languages(stored.documents(texts), model), "lang_pred", "score", "lang_spans")
     assert found == [("und", 0.0, [])] * len(texts)
 

@@ -26,8 +26,8 @@ def test_every_stage_takes_effect_and_only_the_result_is_left(spark, stored, fol
     first, second, third, one_line = *(prose(generator, 5) for _ in range(3)), sentence(generator, 2000)
     # The menu is made up for the test.
     menu = " | ".join(sentence(generator, 30).split())
-    texts = [first, menu, None, f"{second}\n{first}", first, one_line, f"{one_line} More.", f"{third} {question}", question]
-    stored.documents(texts, name="documents")
+    texts = [first, menu, None, f"{second}\n{first}", first, one_line, f"{one_line} More."]
+    stored.documents([*texts, f"{third} {question}", question], name="documents")
     before = set(matching_paths(spark, f"{shared_folder(spark)}/*"))
 
     result = corpus_pipeline.run(spark, folder)
@@ -48,10 +48,11 @@ def test_every_stage_takes_effect_and_only_the_result_is_left(spark, stored, fol
         ("byte_bpe", [1, 1, 2, 3, 4, 5, None]),
     ],
 )
-def test_a_stage_copes_with_odd_rows_and_keeps_clashing_columns(spark, stored, folder, generator, question, name, surviving):
+def test_a_stage_copes_with_odd_rows_and_columns(spark, stored, folder, generator, question, name, surviving):
     copy = prose(generator, 4)
-    texts = [copy, copy, None, "", f"{prose(generator, 9)}\n{copy}\n{question}", prose(generator, 2000), prose(generator, 4)]
-    rows = [(number, text, None, None, text and len(text) or None) for number, text in zip([1, 1, 2, 3, 4, 5, None], texts)]
+    texts = [copy, copy, None, "", f"{prose(generator, 9)}\n{copy}\n{question}"]
+    texts += [prose(generator, 2000), prose(generator, 4)]
+    rows = [(number, text, None, None, len(text or "")) for number, text in zip([1, 1, 2, 3, 4, 5, None], texts)]
     clashing = dict.fromkeys(["row", "kept", "kept_text", "n_words", "n_hit", "fingerprint", "token_ids"], F.lit("own"))
     docs = stored(DOCUMENT, rows).withColumns(clashing)
 

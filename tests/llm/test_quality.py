@@ -41,7 +41,8 @@ def test_the_share_of_content_decides(stored, generator):
 
 
 def test_a_doubtful_line_takes_the_label_of_its_neighbors(stored, generator):
-    documents = stored.documents([f"{MENU}\nOur story\nLog in | Cart", f"{prose(generator, 1)}\nUSA\n{prose(generator, 1)}"])
+    texts = [f"{MENU}\nOur story\nLog in | Cart", f"{prose(generator, 1)}\nUSA\n{prose(generator, 1)}"]
+    documents = stored.documents(texts)
     assert by_id(assess_quality(documents), "boilerplate_lines") == [[0, 1, 2], []]
     assert by_id(assess_quality(documents, replace(PROSE, switch_penalty=0)), "boilerplate_lines") == [[0, 2], [1]]
 

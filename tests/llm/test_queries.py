@@ -65,8 +65,10 @@ def test_digests_worked_out_by_hand(spark, stored):
 def test_nothing_is_learned_from_held_out_rows(spark, stored):
     remainders = [zlib.crc32(str(number).encode()) for number in range(100)]
     toxic, foreign = [value % 5 == 0 for value in remainders], [value % 4 == 2 for value in remainders]
-    stored(DOCUMENT, [(n, "zwark " * 3 * toxic[n] + "a", "xx" if foreign[n] else "en") for n in range(100)], "documents")
+    rows = [(number, "zwark " * 3 * toxic[number] + "a", "xx" if foreign[number] else "en") for number in range(100)]
+    stored(DOCUMENT, rows, "documents")
     stored(LABEL, [(number, 1, int(toxic[number])) for number in range(100)], "labels")
     folder = str(stored.folder)
     assert by_id(queries.toxicity_scores(spark, folder), "held_out", "predicted") == [(held, 0) for held in toxic]
-    assert by_id(queries.document_languages(spark, folder), "held_out", "lang_pred") == [(held, "en") for held in foreign]
+    languages = queries.document_languages(spark, folder)
+    assert by_id(languages, "held_out", "lang_pred") == [(held, "en") for held in foreign]

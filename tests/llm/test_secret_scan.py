@@ -12,8 +12,8 @@ from tests.llm.corpus import by_id
 from usage_ledger.llm import checksums
 from usage_ledger.llm.secret_scan import BASE_RULES, Scanner, scan_secrets
 
-FRAGMENTS = ["PassWord", "passwd", "secret", "ſecret", "token", "api_key", "APIKEY", "AKIA", "akia", "=", " : ", '"', " "]
-FRAGMENTS += ["ABCDEF", "0123456789abcdef", "7654321", "x", "😀", "\n", "\x01" * 32]
+FRAGMENTS = ["PassWord", "passwd", "secret", "ſecret", "token", "api_key", "APIKEY", "AKIA", "akia"]
+FRAGMENTS += ["=", " : ", '"', " ", "ABCDEF", "0123456789abcdef", "7654321", "x", "😀", "\n", "\x01" * 32]
 
 
 def written(value, alphabet, length):

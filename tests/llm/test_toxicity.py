@@ -14,14 +14,15 @@ def fold():
 
 
 @pytest.mark.parametrize(
-    "disguised", ["STUPID idiot", "5tup1d 1d10t", "$tup!d id|ot!!", "ѕtuріd ιdιοt", "ｓｔｕｐｉｄ 𝐢𝐝𝐢𝐨𝐭", "stu​pid... id\xadiot"]
+    "disguised",
+    ["STUPID idiot", "5tup1d 1d10t", "$tup!d id|ot!!", "ѕtuріd ιdιοt", "ｓｔｕｐｉｄ 𝐢𝐝𝐢𝐨𝐭", "stu\u200bpid... id\xadiot"],
 )
 def test_disguised_spellings_fold_alike(fold, disguised):
     assert fold(disguised) == " stupid idiot "
 
 
 def test_folding_keeps_accents_and_word_borders(fold):
-    assert fold("Ré ré, re") == " ré ré re "
+    assert fold("Re\u0301 ré, re") == " ré ré re "
     assert fold("@moron$$$") == " moron "
     assert fold("") == fold("?!") == " "
 

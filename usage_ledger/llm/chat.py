@@ -122,7 +122,9 @@ def format_conversations(
         .groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_list("said")).alias("turns"))
     )
-    escaped = F.transform("turns", lambda turn: F.struct(*(template.escape(turn[n]).alias(n) for n in ("role", "text"))))
+    escaped = F.transform(
+        "turns", lambda turn: F.struct(*(template.escape(turn[name]).alias(name) for name in ("role", "text")))
+    )
     messages = F.aggregate(escaped, F.array().cast(_MESSAGES), _add_turn)
     return with_fields(collected, let(messages, lambda merged: _sample(merged, template))).drop("turns")
 
