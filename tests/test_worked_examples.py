@@ -158,8 +158,9 @@ def test_regional_shares_need_a_positive_total_and_keep_unknown_keys(run_query):
 def test_a_tie_for_tenth_place_goes_to_the_smaller_account_and_all_count_in_the_share(run_query):
     rows = [event(name, 1, 1.0, account=name) for name in "abcdefghij"]
     rows += [event("z", 1, 10.0, account="z"), event("nobody", 1, 99.0, account=None)]
+    tied = [(day(1), "s", rank, name, 1, 0.05) for rank, name in enumerate("abcdefghi", 2)]
     assert run_query(attribution.top_accounts_per_service, billing_events=rows) == bag(
-        [(day(1), "s", 1, "z", 10, 0.5), *((day(1), "s", rank, name, 1, 0.05) for rank, name in enumerate("abcdefghi", 2))]
+        [(day(1), "s", 1, "z", 10, 0.5), *tied]
     )
 
 

@@ -53,8 +53,8 @@ def update_accounts(lake: Lake, updates: DataFrame) -> DataFrame:
     """
     stored, updates = lake.accounts.read(), _with_any_attributes(updates, record(_ACCOUNT_KEY, UPDATE_STAMP))
     types = dict(stored.dtypes)
-    if changed := [f"{name} is {kind}, not {types[name]}" for name, kind in updates.dtypes if types.get(name, kind) != kind]:
-        raise SchemaMismatch("; ".join(changed))
+    if changed := {name: kind for name, kind in updates.dtypes if types.get(name, kind) != kind}:
+        raise SchemaMismatch("; ".join(f"{name} is {kind}, not {types[name]}" for name, kind in changed.items()))
     merged, measured = materialize_measured(
         apply_account_updates(stored, updates),
         "accounts",
