@@ -5,6 +5,8 @@ return the columns they were given, extra ones of any name included, with ``n_ch
 An empty table stays empty, and nulls outside ``text`` are carried along.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from usage_ledger.llm.pigeonring import Ring
 from usage_ledger.llm.quality import assess_quality, learn_line_model
 from usage_ledger.llm.queries import read_table
 from usage_ledger.llm.simhash import drop_near_duplicates
+from usage_ledger.session import build_session
 from usage_ledger.workspace import materialize, scratch_scope
 
 
@@ -91,3 +94,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = materialize(stage(spark, docs, sf_dir), name)
         scope.keep_latest()
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids as Parquet")
+    args = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    with scratch_scope(spark):
+        run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
