@@ -11,11 +11,12 @@ from tests.helpers import bag, day, events, files_below, frame, rows_of
 from usage_ledger.errors import ConfigurationError, SchemaMismatch
 from usage_ledger.schemas import FACT, FACT_KEY, NOTE
 from usage_ledger.session import concurrently, default_settings
+from usage_ledger.sources import tables
 from usage_ledger.sources.catalog import discover_partitions, register_external_table
 from usage_ledger.sources.filesystem import exists
 from usage_ledger.sources.json_files import read_json_arrays, write_json_arrays
 from usage_ledger.sources.lake import Lake
-from usage_ledger.sources.tables import Snapshot
+from usage_ledger.sources.tables import DeliveryLog, Snapshot
 from usage_ledger.sources.text_files import read_numbered_lines
 from usage_ledger.sources.topics import from_kafka_records
 from usage_ledger.workspace import materialize, scratch_scope, shared_folder
@@ -70,6 +71,28 @@ def test_an_unfinished_delivery_is_invisible_until_it_is_written_again(spark, la
     assert lake.raw.read().count() == 1
 
 
+def test_new_deliveries_are_found_without_listing_or_remembering_old_ones(spark, lake, monkeypatch):
+    def catch_up(number, *arriving):
+        monkeypatch.setattr(tables, "today", lambda: day(number))
+        for name in arriving:
+            lake.append_events(name, events(spark))
+        with lake.receipts("job").unseen(lake.raw) as pending:
+            return pending
+
+    assert catch_up(1, "old") == ["old"]
+    monkeypatch.setattr(DeliveryLog, "deliveries", None)
+    lake.append_events("waiting", events(spark))
+    with pytest.raises(ZeroDivisionError), lake.receipts("job").unseen(lake.raw):
+        raise ZeroDivisionError
+    with pytest.raises(Exception, match="is not true"):
+        lake.append_events("broken", events(spark, ("e", 1, "a", "s", 1.0, 2)).where("isnull(assert_true(rand() < 0))"))
+
+    assert catch_up(15) == ["waiting"]
+    assert catch_up(31, "broken", "old") == ["broken"]
+    assert catch_up(31) == []
+    assert rows_of(spark.read.parquet(lake.receipts("job").path).dropna(), "handled") == bag([("broken",)])
+
+
 def test_a_delivery_needs_a_plain_name_and_the_declared_columns(spark, lake):
     with pytest.raises(ConfigurationError):
         lake.append_events("../normalized", events(spark))

@@ -44,10 +44,10 @@ def refresh_facts(lake: Lake) -> set[Day]:
 
     Returns the rebuilt days.
     """
-    with lake.unseen(lake.raw, MERGED_DELIVERIES) as deliveries:
+    with lake.receipts(MERGED_DELIVERIES).unseen(lake.raw) as deliveries:
         if deliveries:
             merge_events(lake, lake.raw.read(deliveries), new_run_id())
-    with lake.unseen(lake.event_changes, "aggregated-changes") as entries:
+    with lake.receipts("aggregated-changes").unseen(lake.event_changes) as entries:
         days = touched_days(lake.event_changes.read(entries))
         stages.aggregate(lake, days)
     lake.normalized.compact_if_due()
@@ -66,7 +66,7 @@ def close_incrementally(lake: Lake, run_date: date) -> Publication:
     Those are the days that merges have touched since the last such run, and the days still withheld or missing.
     """
     refresh_facts(lake)
-    with lake.unseen(lake.event_changes, "published-changes") as entries:
+    with lake.receipts("published-changes").unseen(lake.event_changes) as entries:
         billed = lake.facts.days()
         settled = _settled_days(lake) - touched_days(lake.event_changes.read(entries))
         days = (billed | lake.published.days()) - settled
@@ -88,7 +88,7 @@ def backfill(lake: Lake, delivery: str, run_date: date, window_days: int = 30) -
     until a close or a wider reprocessing reaches them.
     """
     touched = touched_days(merge_events(lake, lake.raw.read([delivery]), delivery))
-    lake.acknowledge(MERGED_DELIVERIES, [delivery])
+    lake.receipts(MERGED_DELIVERIES).acknowledge([delivery])
     days = touched & (days_back(run_date, window_days) - {run_date})
     run = Run.start(lake, run_date)
     run.record(stages.aggregate(lake, days))

@@ -1,4 +1,4 @@
-"""Read-only questions to whatever Hadoop file system a path lives on."""
+"""Listing and making folders on whatever Hadoop file system a path lives on."""
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    system, location = resolve(spark, path)
+    system.mkdirs(location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = resolve(spark, pattern)

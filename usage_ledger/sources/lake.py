@@ -1,19 +1,15 @@
 """Where each table lives below a base path."""
 
-import contextlib
-from collections.abc import Collection, Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usage_ledger import schemas
 from usage_ledger.schemas import STRING, record
 from usage_ledger.sources.events import EventTable
-from usage_ledger.sources.tables import DayTable, DeliveryLog, Snapshot, Table, local_rows
+from usage_ledger.sources.receipts import Receipts
+from usage_ledger.sources.tables import DayTable, DeliveryLog, Snapshot, Table
 from usage_ledger.workspace import new_folder
 
-_RECEIPT = record(handled=STRING)
-
 
 def without_position(events: DataFrame) -> DataFrame:
     """Events that didn't come from a topic, in the columns of the raw store."""
@@ -28,8 +24,8 @@ class Lake:
         self.spark = spark
         self.base_path = base_path.rstrip("/")
 
-        self.raw = DeliveryLog(spark, self.path("raw"), schemas.RAW_EVENT)
-        self.event_changes = DeliveryLog(spark, self.path("event_changes"), schemas.EVENT_CHANGE)
+        self.raw = DeliveryLog(spark, self.path("raw"), schemas.RAW_EVENT, notes_arrivals=True)
+        self.event_changes = DeliveryLog(spark, self.path("event_changes"), schemas.EVENT_CHANGE, notes_arrivals=True)
         self.normalized = EventTable(spark, self.path("normalized"), self.event_changes)
         self.facts = DayTable(spark, self.path("facts/account_service_day_cost"), schemas.FACT)
         self.published = DayTable(spark, self.path("published/daily_account_cost"), schemas.PUBLISHED)
@@ -105,23 +101,6 @@ class Lake:
         """A lake within this one, for an index that is kept beside the main one."""
         return Lake(self.spark, self.path(f"embedders/named-{name.encode().hex()}"))
 
-    def _receipts(self, consumer: str) -> Snapshot:
-        return Snapshot(self.spark, self.path(f"checkpoints/{consumer}"), _RECEIPT)
-
-    def _as_receipts(self, deliveries: Collection[str]) -> DataFrame:
-        return local_rows(self.spark, [{"handled": name} for name in deliveries], _RECEIPT)
-
-    def acknowledge(self, consumer: str, deliveries: Collection[str]) -> None:
-        """Note that ``consumer`` has handled some deliveries."""
-        receipts, names = self._receipts(consumer), self._as_receipts(deliveries)
-        receipts.replace(names.union(receipts.read()).distinct() if receipts.exists() else names)
-
-    @contextlib.contextmanager
-    def unseen(self, log: DeliveryLog, consumer: str) -> Iterator[list[str]]:
-        """The deliveries of ``log`` that ``consumer`` hasn't handled. They count as handled if the block succeeds."""
-        receipts, pending = self._receipts(consumer), log.deliveries()
-        if receipts.exists():
-            pending = sorted(name for (name,) in self._as_receipts(pending).subtract(receipts.read()).collect())
-        yield pending
-        if pending:
-            self.acknowledge(consumer, pending)
+    def receipts(self, consumer: str) -> Receipts:
+        """What an incremental job has handled so far."""
+        return Receipts(self.spark, self.path(f"checkpoints/{consumer}"))

@@ -17,7 +17,7 @@ from usage_ledger.errors import ConfigurationError
 from usage_ledger.functions.dates import Day, on_days
 from usage_ledger.schemas import STRING, conform, record
 from usage_ledger.session import default_settings
-from usage_ledger.sources.filesystem import exists, matching_paths
+from usage_ledger.sources.filesystem import exists, make_folder, matching_paths
 from usage_ledger.workspace import cached
 
 SNAPSHOT_LAYER = "snapshot"
@@ -26,6 +26,7 @@ SNAPSHOT_LAYER = "snapshot"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_ARRIVALS = "_arrivals"
 _JOB_MARKER = "_SUCCESS"
 _MARK_JOB = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _DELIVERY_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9._-]*")
@@ -36,6 +37,11 @@ def local_rows(spark: SparkSession, rows: Sequence[dict], schema: StructType) ->
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema).coalesce(1)
 
 
+def today() -> date:
+    """The current day in UTC."""
+    return datetime.now(UTC).date()
+
+
 def new_run_id() -> str:
     """A fresh delivery name. Such names sort by the time at which they were made."""
     return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -207,12 +213,14 @@ class DeliveryLog:
 
     A delivery counts once Spark has marked its write as complete. From then on it never changes, and
     offering it again does nothing, which makes retried jobs and replayed micro-batches harmless.
+    A log that ``notes_arrivals`` can name its recent deliveries without listing all the others.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     file_format: str = "parquet"
+    notes_arrivals: bool = False
 
     def _partition(self, delivery: str) -> str:
         if not _DELIVERY_NAME.fullmatch(delivery):
@@ -224,6 +232,13 @@ class DeliveryLog:
         markers = matching_paths(self.spark, f"{self.path}/delivery={pattern}/{_JOB_MARKER}")
         return sorted(marker.removesuffix(f"/{_JOB_MARKER}").rpartition("=")[2] for marker in markers)
 
+    def arrivals(self, since: date) -> list[str]:
+        """The names of the deliveries whose write began on or after a day. Not all of them need be complete."""
+        days = matching_paths(self.spark, f"{self.path}/{_ARRIVALS}/*")
+        recent = [name for name in (path.rpartition("/")[2] for path in days) if name >= since.isoformat()]
+        paths = [path for name in recent for path in matching_paths(self.spark, f"{self.path}/{_ARRIVALS}/{name}/*")]
+        return [path.rpartition("/")[2] for path in paths]
+
     def holds(self, delivery: str) -> bool:
         return exists(self.spark, f"{self._partition(delivery)}/{_JOB_MARKER}")
 
@@ -232,6 +247,8 @@ class DeliveryLog:
         rows = conform(rows, self.schema)
         if self.holds(delivery):
             return False
+        if self.notes_arrivals:
+            make_folder(self.spark, f"{self.path}/{_ARRIVALS}/{today()}/{delivery}")
         rows.write.mode("overwrite").options(**_MARK_JOB).format(self.file_format).save(self._partition(delivery))
         return True
 

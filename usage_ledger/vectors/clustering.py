@@ -19,7 +19,7 @@ from usage_ledger.vectors.matrices import unit_matrix
 
 CENTER = record(cluster_id=INT, size=LONG, center=VECTOR)
 
-_SEEDING_ROUNDS = 2
+_SEEDING_PASSES = 2
 _CANDIDATES_PER_CLUSTER = 8
 _SEEDING_STEPS = 10
 # Unit vectors closer than this differ only by the rounding of their single-precision source.
@@ -37,13 +37,13 @@ class Clustering:
 def _seed(rows: DataFrame, count: int) -> Cells:
     """Starting centers by scalable k-means++ (Bahmani et al., 2012).
 
-    Each round draws candidates from all rows, preferring those far from the earlier ones. All rows are then summed
+    Each pass draws candidates from all rows, preferring those far from the earlier ones. All rows are then summed
     up around their nearest candidate, and those weighted means are clustered.
     """
     candidates = draw(rows, _CANDIDATES_PER_CLUSTER * count)
-    for round_no in range(1, _SEEDING_ROUNDS + 1):
+    for pass_no in range(1, _SEEDING_PASSES + 1):
         located = _assign(rows, Cells(candidates), candidates)
-        further = draw(located, _CANDIDATES_PER_CLUSTER * count, F.col("distance") ** 2, round_no)
+        further = draw(located, _CANDIDATES_PER_CLUSTER * count, F.col("distance") ** 2, pass_no)
         candidates = np.unique(np.vstack([candidates, further]), axis=0)
     census = Cells(candidates).census(rows)
     return _cluster_points(census.means[census.sizes > 0], census.sizes[census.sizes > 0], count)
