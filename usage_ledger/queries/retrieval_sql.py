@@ -17,7 +17,7 @@ def usable(rows: str, size: int | str = 64) -> str:
 def embedded(rows: str, text: str, size: int = 64) -> str:
     """Rows that have no ``embedding``, with the token-hash embedding of a column."""
     return f"""(SELECT * EXCLUDE (slots), [len([s FOR s IN slots IF s = i])::FLOAT FOR i IN range({size})] AS embedding
-        FROM (SELECT *, [('0x' || md5(lower(token))[:8])::BIGINT % 64
+        FROM (SELECT *, [('0x' || md5(lower(token))[:8])::BIGINT % {size}
                          FOR token IN regexp_extract_all({text}, '[A-Za-z0-9]+')] AS slots FROM {rows}))"""
 
 
