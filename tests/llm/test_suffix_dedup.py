@@ -1,5 +1,6 @@
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -88,6 +89,17 @@ def test_small_limits_change_nothing(stored, generator, window, fan_out):
     assert_exact(stored, texts, window, range_bytes=1000, run_bytes=4000, most_blocks=3, fan_out=fan_out)
 
 
+def test_a_merge_that_is_run_again_gives_the_same_pieces_however_its_input_arrives(generator):
+    keys, starts = Sampling(200, 14).blocks(prose(generator, 10).encode())
+    splitters = SimpleNamespace(value=sorted(keys)[10::10])
+    runs = [
+        suffix_dedup._pieces_of_run(keys, np.outer(starts, (0, 0, 1)) + (doc_id, 0, 0), splitters.value, len(keys))
+        for doc_id in range(4)
+    ]
+    first, again = (list(suffix_dedup._merge_and_cut(arriving, splitters, 1)) for arriving in (runs, runs[::-1]))
+    assert first == again and len(first[-1]) == len(splitters.value) + 2
+
+
 def test_a_footer_in_every_document_is_spread_over_ranges(stored, generator, monkeypatch):
     footer = sentence(generator, 60)[:198]
     texts = [f"{sentence(generator, 3)}{footer}{sentence(generator, 3)}" for _ in range(1500)]

@@ -41,7 +41,7 @@ class Ring:
         return length * self.max_distance // self.segments
 
     def mask(self, start: int, steps: tuple[int, ...] | range) -> np.uint64:
-        """The bits of the segments that lie so many ``steps`` round the ring from ``start``."""
+        """The bits of the segments that lie so many ``steps`` along the ring from ``start``."""
         chosen = {(start + step) % self.segments for step in steps}
         return np.uint64(sum(1 << bit for bit in range(BITS) if bit * self.segments // BITS in chosen))
 

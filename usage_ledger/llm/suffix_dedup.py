@@ -227,18 +227,18 @@ def _sort_and_settle(segments: DataFrame, total_bytes: int, sampling: Sampling,
 def _repeated_spans(segments: DataFrame, window: int, limits: TaskLimits) -> DataFrame:
     """Spans by id, version, start and end that together cover just the repeated windows of some texts."""
     total = segments.agg(F.sum(F.length("data"))).first()[0] or 0
-    rounds = []
+    settled = []
     for sampling in samplings(window):
         findings, measured = materialize_measured(
             _sort_and_settle(segments, total, sampling, limits),
             "suffix-findings",
             F.sum(F.length("data")).alias("open_bytes"),
         )
-        rounds.append(findings.where(F.col("data").isNull()).drop("data"))
+        settled.append(findings.where(F.col("data").isNull()).drop("data"))
         segments, total = findings.where(F.col("data").isNotNull()).drop("end"), measured["open_bytes"]
         if not total:
             break
-    return reduce(DataFrame.unionByName, rounds)
+    return reduce(DataFrame.unionByName, settled)
 
 
 def _cut(data: bytes, spans: list[list[int]] | None) -> tuple | None:
