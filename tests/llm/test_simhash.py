@@ -9,6 +9,7 @@ import xxhash
 from tests.llm.corpus import DOCUMENT, ODD_TEXTS, by_id, prose
 from usage_ledger.llm.pigeonring import Ring, near_links
 from usage_ledger.llm.simhash import drop_near_duplicates, fingerprint, group_near_duplicates
+from usage_ledger.session import default_settings
 
 
 def plain_fingerprint(text):
@@ -88,3 +89,9 @@ def test_one_row_of_each_group_stays_whatever_the_ids(stored):
     ]
     groups = group_near_duplicates(documents).select("doc_id", "component_id").collect()
     assert len(groups) == 10 and set(groups) == {(3, 3), (4, 3), (None, 3), (None, None), (8, 7), (7, 7)}
+
+
+def test_dropping_shuffles_the_texts_once_and_the_keys_once(spark, stored, capsys):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(stored.documents(["a", "b"])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2

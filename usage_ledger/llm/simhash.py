@@ -100,10 +100,12 @@ def drop_near_duplicates(
     leaders = _with_leaders(documents, shingle_words, ring, block_rows).where(F.col("key") == F.col("leader"))
     key, order, rank = unused_name(), unused_name(), unused_name()
     first = F.row_number().over(Window.partitionBy(key).orderBy(order))
+    # Only with the very type of the stored keys can the join reuse the shuffle of the window.
+    own_key = document_key().cast(leaders.schema["key"].dataType)
     return (
-        documents.select("*", document_key().alias(key), F.to_json(F.struct("*").dropFields("text")).alias(order))
+        documents.select("*", own_key.alias(key), F.to_json(F.struct("*").dropFields("text")).alias(order))
         .withColumn(rank, first)
         .where(F.col(rank) == 1)
-        .join(leaders.select(F.col("key").alias(key)).distinct(), key, "left_semi")
+        .join(leaders.select(F.col("key").alias(key)).distinct(), key)
         .drop(key, order, rank)
     )
