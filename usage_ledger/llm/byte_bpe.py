@@ -30,6 +30,7 @@ from usage_ledger.llm.documents import unused_name, with_fields
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 RANK_FILE = "byte_bpe_50k.tiktoken"
+TEXT_BYTES_AT_ONCE = 1 << 20
 CHUNK_BYTES_AT_ONCE = 16 << 10
 TOKENS_AT_ONCE = 1 << 20
 REMEMBERED_BYTES = 64 << 20
@@ -91,9 +92,10 @@ class _Encoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Let go of all remembered chunks."""
         self._chunks, self._tokens = pa.array([], pa.large_string()), pa.array([], pa.list_(_TOKEN))
 
     def _encode_new(self, chunks: pa.Array) -> pa.Array:
@@ -105,13 +107,18 @@ class _Encoder:
 
     def _tokens_of(self, chunks: pa.Array) -> pa.Array:
         if self._chunks.nbytes + self._tokens.nbytes > REMEMBERED_BYTES:
-            self._forget()
-        known = len(self._chunks)
-        numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        self._chunks, new = numbered.dictionary, numbered.dictionary[known:]
-        encoded = [self._encode_new(new[rows]) for rows in slices(pc.binary_length(new), CHUNK_BYTES_AT_ONCE)]
-        self._tokens = pa.concat_arrays([self._tokens, *encoded])
-        return self._tokens.take(numbered.indices[known:])
+            self.forget()
+        distinct = chunks.dictionary_encode()
+        # Looking the remembered chunks up among these needs a far smaller hash table than the other way around.
+        found = pc.index_in(self._chunks, distinct.dictionary)
+        rows = np.full(len(distinct.dictionary), -1)
+        rows[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = distinct.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._chunks) + np.arange(len(new))
+
+        encoded = [self._encode_new(new[some]) for some in slices(pc.binary_length(new), CHUNK_BYTES_AT_ONCE)]
+        self._chunks, self._tokens = pa.concat_arrays([self._chunks, new]), pa.concat_arrays([self._tokens, *encoded])
+        return self._tokens.take(rows[distinct.indices.to_numpy()])
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         """For texts without nulls: lists of the ids of their tokens, of their starts and of their ends."""
@@ -169,10 +176,14 @@ def encode_texts(documents: DataFrame, tokenizer: Tokenizer, **of_ids: Callable[
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(shared.value)
-        for part in (batch[rows] for batch in batches for rows in slices(pc.binary_length(batch[text]))):
+        parts = (batch[rows] for batch in batches for rows in slices(pc.binary_length(batch[text]), TEXT_BYTES_AT_ONCE))
+        for part in parts:
             ids, starts, ends = encoder(part[text].fill_null(""))
             derived = [derive(ids) for derive in of_ids.values()]
             yield pa.record_batch([*part.columns, ids, starts, ends, *derived], [*names, *added])
+        # The worker goes on to other tasks, and Arrow would hold on to the memory of the chunks.
+        encoder.forget()
+        pa.default_memory_pool().release_unused()
 
     schema = StructType([*renamed.schema, *from_arrow_schema(pa.schema(added))])
     return renamed.mapInArrow(encode, schema).toDF(*passed.columns, *added)
