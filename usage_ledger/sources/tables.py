@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,7 +18,6 @@ from usage_ledger.functions.dates import Day, on_days
 from usage_ledger.schemas import STRING, conform, record
 from usage_ledger.session import default_settings
 from usage_ledger.sources.filesystem import exists, make_folder, matching_paths
-from usage_ledger.workspace import cached
 
 SNAPSHOT_LAYER = "snapshot"
 
@@ -193,17 +192,13 @@ class DayTable:
         """Put ``rows`` in place of the stored rows with the same ``key``, and return the days rewritten.
 
         The key includes ``usage_date``. A row for which ``keep`` isn't true only removes its stored match.
+        ``rows`` are read several times and should be stored; if they are few, Spark then broadcasts their keys.
         """
-        kept = F.lit(True) if keep is None else keep.eqNullSafe(True)
-        changes = rows.select(*self.schema.names, kept.alias("_keep"))
-        with cached(changes):
-            days = {row.usage_date for row in changes.select("usage_date").distinct().collect()}
-            # The changes occur once in this plan. A second occurrence of a micro-batch would miss the cache
-            # and run the stream's stateful operators again.
-            both = self.read(days).unionByName(changes, allowMissingColumns=True)
-            changed_first = Window.partitionBy(*key).orderBy(F.asc_nulls_last("_keep"))
-            merged = both.withColumn("_place", F.row_number().over(changed_first))
-            self.replace(merged.where("_place = 1 AND _keep IS NOT FALSE"), days)
+        days = {row.usage_date for row in rows.select("usage_date").distinct().collect()}
+        # As structs, keys match even where they hold nulls.
+        replaced = rows.select(F.struct(*key).alias("_replaced"))
+        others = self.read(days).join(replaced, F.struct(*key) == F.col("_replaced"), "anti")
+        self.replace(others.unionByName((rows if keep is None else rows.where(keep)).select(self.schema.names)), days)
         return days
 
 
