@@ -93,6 +93,12 @@ def test_every_incremental_close_fails_the_same_days_as_a_full_one(closed):
     assert main(["close-incrementally", "--base-path", closed.base_path, "--run-date", str(day(9))], closed.spark) == 1
 
 
+def test_an_incremental_close_finishes_a_full_one_that_stopped_short(closed):
+    close_raw_store(closed, day(9), stop_after="normalized")
+    assert corrections.close_incrementally(closed, day(9)).failed_days == [day(5)]
+    assert daily_costs(closed.published) == {1: 100, 2: 2, 4: 7, 5: 5, 6: 6, 8: 8}
+
+
 def test_an_emptied_day_is_not_listed_until_it_is_filled_again(spark, closed):
     corrections.backfill(closed, "late", day(9))
     assert day(3) not in closed.facts.days() | closed.published.days()

@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, day, events, files_below, frame, rows_of
+from usage_ledger import queries
 from usage_ledger.errors import ConfigurationError, SchemaMismatch
 from usage_ledger.schemas import FACT, FACT_KEY, NOTE
 from usage_ledger.session import concurrently, default_settings
 from usage_ledger.sources import tables
 from usage_ledger.sources.catalog import discover_partitions, register_external_table
-from usage_ledger.sources.filesystem import exists
+from usage_ledger.sources.filesystem import exists, matching_paths
 from usage_ledger.sources.json_files import read_json_arrays, write_json_arrays
 from usage_ledger.sources.lake import Lake
 from usage_ledger.sources.tables import DeliveryLog, Snapshot
@@ -154,6 +155,14 @@ def test_a_scratch_scope_removes_its_own_intermediate_tables_only(spark):
     assert earlier.count() == lake.answers.read().count() == 1
 
 
+@pytest.mark.parametrize("name", ["run_daily_close", "report_blocking_events", "explain_detected_anomalies"])
+def test_a_job_that_stores_its_result_leaves_nothing_but_its_lake(spark, awkward_tables, name):
+    before = matching_paths(spark, f"{shared_folder(spark)}/*")
+    assert not queries.by_name()[name](spark, awkward_tables).isEmpty()
+    (left,) = set(matching_paths(spark, f"{shared_folder(spark)}/*")).difference(before)
+    assert "/lake-" in left
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):

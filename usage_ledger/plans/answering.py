@@ -18,7 +18,7 @@ from usage_ledger.sources.tables import new_run_id
 from usage_ledger.vectors.analogs import archived_analogs
 from usage_ledger.vectors.exact import Ranking, usable_vectors
 from usage_ledger.vectors.validation import usual_dimension
-from usage_ledger.workspace import materialize
+from usage_ledger.workspace import materialize, tidily
 
 # Among equally similar anomalies, the most recent one is the most useful context.
 NEWEST_FIRST = (("usage_date", "descending"), ("account_id", "ascending"), ("service_name", "ascending"))
@@ -58,6 +58,7 @@ def _answer_and_log(
     return answers
 
 
+@tidily
 def log_rankings(lake: Lake, questions: DataFrame, corpus: Corpus, ranking: Ranking) -> None:
     """Log a retrieval, with the scores of all its hits, for each question at the time it was ``asked_at``."""
     lines = with_contexts(questions, corpus, ranking).select(_retrieval_line(F.col("asked_at")).alias("line"))
@@ -128,6 +129,7 @@ def _precedent_hits(chunks: DataFrame, notes: DataFrame, embedder: Embedder, k:
     return renamed.select("question_id", "hit_rank", "chunk_id", "text", "similarity_score")
 
 
+@tidily
 def store_precedents(lake: Lake, chunks: DataFrame, notes: DataFrame, embedder: Embedder, k: int = 1) -> DataFrame:
     """Store each anomaly chunk with the ``k`` most similar archived ``notes`` of its account, and return that.
 
@@ -139,6 +141,7 @@ def store_precedents(lake: Lake, chunks: DataFrame, notes: DataFrame, embedder:
     return lake.precedents.replace(chunks.join(hits, "chunk_id", "left"))
 
 
+@tidily
 def explain_anomalies(
     lake: Lake, chunks: DataFrame, notes: DataFrame, embedder: Embedder, provider: Provider, k: int = 3
 ) -> DataFrame:

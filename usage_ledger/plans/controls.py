@@ -10,9 +10,10 @@ from usage_ledger.operators.versions import latest_versions
 from usage_ledger.plans.stages import require
 from usage_ledger.sources.lake import Lake
 from usage_ledger.sources.tables import new_run_id
-from usage_ledger.workspace import materialize
+from usage_ledger.workspace import materialize, tidily
 
 
+@tidily
 def store_verdicts(lake: Lake, totals: DataFrame, run_date: date) -> DataFrame:
     """Validate each calendar day of the account totals without publishing, and return the stored verdicts."""
     run_id = new_run_id()
@@ -21,6 +22,12 @@ def store_verdicts(lake: Lake, totals: DataFrame, run_date: date) -> DataFrame:
     return lake.verdicts.read([run_id]).drop("delivery")
 
 
+@tidily
+def quarantine_blocking_events(lake: Lake, raw: DataFrame) -> DataFrame:
+    """Store and return the rows without an id, and the events that keep a day from being published."""
+    return lake.blocking_events.replace(quality.blocking_events(raw))
+
+
 def reconcile(lake: Lake, raw: DataFrame, published_only: bool = False) -> DataFrame:
     """Store and return the daily balance of all grains; raise if they disagree on any day.
 

@@ -10,7 +10,14 @@ from usage_ledger.functions.dates import Day, days_back, gaps_between, in_order
 from usage_ledger.operators.rollups import account_day_totals
 from usage_ledger.operators.versions import keyless_events, superseding_versions
 from usage_ledger.plans import stages
-from usage_ledger.plans.close import MERGED_DELIVERIES, Publication, Run, publish_passing_days
+from usage_ledger.plans.close import (
+    MERGED_DELIVERIES,
+    Publication,
+    Run,
+    close_raw_store,
+    has_unfinished_close,
+    publish_passing_days,
+)
 from usage_ledger.session import concurrently
 from usage_ledger.sources.events import touched_days
 from usage_ledger.sources.lake import Lake
@@ -64,7 +71,10 @@ def close_incrementally(lake: Lake, run_date: date) -> Publication:
     """Publish the totals that a full close over the raw store would, but redo only the days that need it.
 
     Those are the days that merges have touched since the last such run, and the days still withheld or missing.
+    A full close that stopped short may have changed any day, so it is finished first.
     """
+    if has_unfinished_close(lake):
+        close_raw_store(lake, run_date, resume=True)
     refresh_facts(lake)
     with lake.receipts("published-changes").unseen(lake.event_changes) as entries:
         billed = lake.facts.days()

@@ -14,7 +14,7 @@ from usage_ledger.operators.rollups import control_totals
 from usage_ledger.schemas import ACCOUNT_DAY_KEY, EVENT, PUBLISHED, STRING, UPDATE_STAMP, conform, record
 from usage_ledger.sources.lake import Lake
 from usage_ledger.sources.tables import Snapshot
-from usage_ledger.workspace import materialize_measured
+from usage_ledger.workspace import materialize_measured, tidily
 
 _ACCOUNT_KEY = record(account_id=STRING)
 _ATTRIBUTE_NAME = re.compile("[a-z][a-z0-9_]*")
@@ -45,6 +45,7 @@ def load_accounts(lake: Lake, accounts: DataFrame) -> None:
     lake.accounts.replace(_with_any_attributes(accounts, _ACCOUNT_KEY).withColumns(unknown))
 
 
+@tidily
 def update_accounts(lake: Lake, updates: DataFrame) -> DataFrame:
     """Upsert changes into the stored dimension, which gains any attribute that is new, and return it.
 

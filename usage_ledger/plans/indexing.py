@@ -21,7 +21,7 @@ from usage_ledger.sources.json_files import read_json_arrays, write_json_arrays,
 from usage_ledger.sources.lake import Lake
 from usage_ledger.vectors.approximate import CellIndex
 from usage_ledger.vectors.validation import embedding_report, usual_dimension
-from usage_ledger.workspace import materialize_measured
+from usage_ledger.workspace import materialize_measured, tidily
 
 # The embedder name of an index over vectors that came with their chunks.
 PRECOMPUTED = "precomputed"
@@ -64,6 +64,7 @@ def export_chunks(lake: Lake, path: str) -> None:
     write_json_arrays(documents, path, key="chunk_id")
 
 
+@tidily
 def embed_chunks(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
     """Store each chunk's fields with the embedding of its text, so that indexing can be repeated for free."""
     return lake.chunk_embeddings.replace(embedder.embed(chunks, "text"))
@@ -120,6 +121,7 @@ def build_index(
     return _store_index(lake, _index_entries(embedded, dimension), embedded, embedder_name, dimension)
 
 
+@tidily
 def index_texts(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
     """Embed all chunks and build the index from them. If a call fails, so does the job, and the index stays."""
     calls = Observation()
@@ -141,6 +143,7 @@ def _index_built_by(lake: Lake, embedder: Embedder) -> DataFrame:
     return index
 
 
+@tidily
 def refresh_index(lake: Lake, chunks: DataFrame, embedder: Embedder) -> DataFrame:
     """Make the index hold exactly ``chunks``, embedding only those whose ``status`` is 'added' or 'changed'.
 

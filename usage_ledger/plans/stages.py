@@ -21,11 +21,12 @@ from usage_ledger.schemas import EVENT, MONEY, conform
 from usage_ledger.session import concurrently
 from usage_ledger.sources.lake import Lake
 from usage_ledger.sources.tables import DayTable
-from usage_ledger.workspace import materialize
+from usage_ledger.workspace import materialize, tidily
 
 _ALL_DIGITS = Context(prec=MONEY.precision)
 
 
+@tidily
 def ingest_lines(lake: Lake, lines: DataFrame, delivery: str) -> bool:
     """Append the events on CSV lines to the raw store; return False if it holds the delivery already."""
     if lake.raw.holds(delivery):
@@ -59,6 +60,7 @@ def normalize(lake: Lake, events: DataFrame) -> dict[str, dict]:
     return {"raw": raw, "quarantined": quarantined, "normalized": normalized}
 
 
+@tidily
 def normalize_lines(lake: Lake, lines: DataFrame) -> dict[str, dict]:
     """``normalize`` for the lines of CSV files; rejected lines are quarantined with their text."""
     parsed = materialize(billing_lines.parse_lines(lines), "parsed-lines")

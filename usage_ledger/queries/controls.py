@@ -16,7 +16,7 @@ from usage_ledger.sources.lake import Lake
 
 def report_blocking_events(spark: SparkSession, folder: str) -> DataFrame:
     """The quarantined rows that have no id or keep a day from being published, with the reason."""
-    return Lake.temporary(spark).blocking_events.replace(quality.blocking_events(billing.raw_events(spark, folder)))
+    return controls.quarantine_blocking_events(Lake.temporary(spark), billing.raw_events(spark, folder))
 
 
 def validate_each_day(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:

@@ -9,7 +9,7 @@ from usage_ledger.queries import billing
 from usage_ledger.sources.inputs import read_input
 from usage_ledger.sources.lake import Lake
 from usage_ledger.vectors.exact import usable_vectors
-from usage_ledger.workspace import materialize
+from usage_ledger.workspace import materialize, tidily
 
 
 def stored_vectors(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -17,6 +17,7 @@ def stored_vectors(spark: SparkSession, folder: str, *columns: str) -> DataFrame
     return usable_vectors(read_input(spark, folder, "anomaly_chunks"), "chunk_id", *columns)
 
 
+@tidily
 def generated_chunks(lake: Lake, folder: str, run_date: date, with_late: bool = False) -> DataFrame:
     """The anomaly chunks of the billing events, stored in ``lake``."""
     facts = materialize(billing.facts(lake.spark, folder, with_late), "facts")

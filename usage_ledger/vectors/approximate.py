@@ -14,7 +14,7 @@ from usage_ledger.sources.tables import Table, local_rows
 from usage_ledger.vectors.cells import Cells, learn_cells
 from usage_ledger.vectors.exact import Ranking, first_copies, search_groups
 from usage_ledger.vectors.matrices import as_matrix
-from usage_ledger.workspace import materialize
+from usage_ledger.workspace import materialize, scratch_scope
 
 _CENTER = record(cell=INT, size=LONG, center=VECTOR)
 
@@ -67,6 +67,12 @@ class CellIndex:
 
     def search(self, queries: DataFrame, ranking: Ranking) -> DataFrame:
         """Each query's best rows within the cells that it reads. The scores are the true ones."""
+        with scratch_scope(queries.sparkSession) as scope:
+            hits = materialize(self._search_twice(queries, ranking), "hits")
+            scope.keep_latest()
+        return hits
+
+    def _search_twice(self, queries: DataFrame, ranking: Ranking) -> DataFrame:
         vector = F.col("vector")
         # Even the smallest cells then hold k hits for a query that may not match itself.
         enough = int(np.searchsorted(np.sort(self.sizes).cumsum(), ranking.k + 1)) + 1

@@ -4,7 +4,7 @@ import contextlib
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextvars import ContextVar
 from dataclasses import dataclass
 
@@ -86,6 +86,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Scope]:
             system.delete(location, True)
 
 
+def tidily(job: Callable) -> Callable:
+    """Run a job whose results are stored in a scratch scope of its own. Its first argument holds the ``spark``."""
+
+    @functools.wraps(job)
+    def scoped(owner, *arguments, **options):
+        with scratch_scope(owner.spark):
+            return job(owner, *arguments, **options)
+
+    return scoped
+
+
 @contextlib.contextmanager
 def cached(rows: DataFrame) -> Iterator[None]:
     """Keep ``rows`` on the executors while several jobs read them. This leaves no files, which suits a stream."""
