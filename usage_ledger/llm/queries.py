@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usage_ledger.llm.batches import prefer_small_batches
 from usage_ledger.llm.byte_bpe import Decoder, encode_texts, load_tokenizer
 from usage_ledger.llm.decontamination import decontaminate
 from usage_ledger.llm.documents import in_fold
@@ -19,7 +20,11 @@ from usage_ledger.llm.toxicity import learn_lexicon, score_toxicity
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``conversations``."""
+    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``conversations``.
+
+    Reading one also tunes the session for long texts; see ``prefer_small_batches``.
+    """
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
