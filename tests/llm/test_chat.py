@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import TURN
 from usage_ledger.errors import ConfigurationError
-from usage_ledger.llm.chat import ChatTemplate, audit_formatting, format_conversations, parse_turns
+from usage_ledger.llm.chat import ChatTemplate, format_conversations, parse_turns
+from usage_ledger.llm.chat_audit import audit_formatting
+from usage_ledger.session import default_settings
 
 
 def digest(text):
@@ -32,7 +34,7 @@ def test_turns_are_sorted_merged_escaped_and_masked(stored):
     assert (sample.conv_id, sample.part, sample.n_messages) == (1, 0, 2)
 
 
-@pytest.mark.parametrize("turns_per_part", [3, 1024])
+@pytest.mark.parametrize("turns_per_part", [3, 10, 1024])
 def test_hostile_texts_nulls_and_ties_are_read_back_exactly(stored, generator, turns_per_part):
     bits = [*ChatTemplate().controls, "<", "/s>", "\\", "<\\/s>", "[", "$1", "\n", "😀", " ok ", "\\E"]
 
@@ -53,6 +55,33 @@ def test_an_endless_conversation_is_formatted_in_parts(stored):
     assert dict(samples.collect()) == {0: 1024, 1: 1024, 2: 452}
 
 
+def test_a_short_conversation_is_one_sample_however_its_turns_are_numbered(stored):
+    rows = [(1, -5, "user", "a"), (1, 5000, "user", "b"), (1, 9000, "assistant", "c"), (1, None, "assistant", "d")]
+    [sample] = format_conversations(stored(TURN, rows)).collect()
+    assert sample.formatted == "<s>user<|text|>a<|more|>b</s><s>assistant<|text|>c<|more|>d</s>"
+    assert (sample.part, sample.whole) == (0, True)
+
+
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_masses_of_tied_and_repeated_turns_are_cut_into_parts_across_tasks(spark, stored, conv_id):
+    tied = [(conv_id, 1, "assistant", f"{number:03}") for number in range(130)]
+    rows = [*[(conv_id, 0, "user", "again")] * 125, *tied, (2, 0, "user", "hi")]
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        samples = format_conversations(stored(TURN, rows[::-1]), turns_per_part=50).where("NOT whole")
+        parts = dict(samples.select("part", parse_turns(F.col("formatted"))["text"]).collect())
+        audited = audit_formatting(stored(TURN, rows), turns_per_part=50).collect()
+    texts = [text for *_, text in rows[:-1]]
+    assert parts == {part: texts[50 * part : 50 * part + 50] for part in range(6)}
+    assert sorted((row[:5] for row in audited), key=str) == sorted(expected_audit(rows), key=str)
+
+
+@pytest.mark.parametrize("job, turns_per_part", [(format_conversations, 2), (audit_formatting, 5)])
+def test_only_the_digests_of_divided_conversations_need_python(stored, job, turns_per_part):
+    turns = stored(TURN, [(1, number, "user", "hi") for number in range(5)])
+    plan = job(turns, turns_per_part=turns_per_part)._jdf.queryExecution().executedPlan().toString()
+    assert "Arrow" not in plan and "Python" not in plan
+
+
 def test_other_columns_are_ignored_and_no_turns_give_no_rows(stored):
     clashing = dict.fromkeys(["part", "said", "turns", "formatted", "long_id", "n_turns"], F.lit("x"))
     assert audit_formatting(stored(TURN, [(1, 0, "user", "hi")]).withColumns(clashing)).first().formatted_chars == 21

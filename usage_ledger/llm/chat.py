@@ -3,7 +3,7 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from usage_ledger.errors import ConfigurationError
@@ -12,6 +12,7 @@ from usage_ledger.workspace import materialize
 
 TURNS_PER_PART = 1024
 
+_BORDER_CHARS = 64
 _MARKER = re.compile(r"[<\[][^<>\[\]\\]+[>\]]")
 _MESSAGES = "array<struct<role:string,texts:array<string>>>"
 _SPANS = "array<struct<start:int,end:int>>"
@@ -55,8 +56,57 @@ def _literal(text: str) -> str:
     return rf"\Q{text}\E"
 
 
-def _part(turns_per_part: int) -> Column:
-    return F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part))
+def _said() -> Column:
+    """A turn as a struct that sorts by its number, null last, and then by role and text."""
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    return F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role, text).alias("said")
+
+
+def _copies_before(group: str, order: str) -> Column:
+    so_far = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum("copies").over(so_far) - F.col("copies")
+
+
+def _ranked(said: DataFrame) -> DataFrame:
+    """Each distinct turn with its ``copies``, and the ``rank`` from 0 of the first of them in its conversation.
+
+    The turns are cut into sorted blocks. Each is ranked by itself, and shifted by the sizes of those before it.
+    """
+    counted = said.groupBy("conv_id", "said").agg(F.count("*").alias("copies"))
+    # Spark gathers samples of these keys to place the borders, so they must stay short.
+    borders = ["conv_id", "said.unnumbered", "said.turn", "said.role", F.substring("said.text", 1, _BORDER_CHARS)]
+    block = F.struct("conv_id", F.spark_partition_id().alias("number")).alias("block")
+    blocks = materialize(counted.repartitionByRange(*borders).select(block, "said", "copies"), "turn-blocks")
+    sizes = blocks.groupBy("block").agg(F.sum("copies").alias("copies"))
+    offsets = sizes.select("block", _copies_before("block.conv_id", "block.number").alias("offset"))
+    rank = F.col("offset") + _copies_before("block", "said")
+    return blocks.join(offsets, "block").select("block.conv_id", "said", "copies", rank.alias("rank"))
+
+
+def _collected_in_parts(said: DataFrame, turns_per_part: int) -> DataFrame:
+    first, end, start = F.col("rank"), F.col("rank") + F.col("copies"), F.col("part") * turns_per_part
+    parts = F.sequence(*(F.call_function("div", rank, F.lit(turns_per_part)) for rank in (first, end - 1)))
+    copies = (F.least(end, start + turns_per_part) - F.greatest(first, start)).cast("int")
+    runs = F.sort_array(F.collect_list(F.struct("said", copies.alias("copies"))))
+    turns = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["said"], run["copies"])))
+    dealt = _ranked(said).withColumn("part", F.explode(parts))
+    return dealt.groupBy("conv_id", "part").agg(turns.alias("turns")).withColumn("whole", F.lit(False))
+
+
+def _collected_whole(said: DataFrame) -> DataFrame:
+    collected = said.groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    return collected.withColumns({"part": F.lit(0).cast("long"), "whole": F.lit(True)})
+
+
+def _collected(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The sorted ``turns`` of each sample, never more than ``turns_per_part``."""
+    said = turns.select("conv_id", _said())
+    too_long = said.groupBy(F.col("conv_id").alias("long_id")).count().where(F.col("count") > turns_per_part)
+    long_ids = materialize(too_long.select("long_id"), "long-conversations")
+    if long_ids.isEmpty():
+        return _collected_whole(said)
+    short, long = (said.join(long_ids, F.expr("conv_id <=> long_id"), side) for side in ("anti", "semi"))
+    return _collected_whole(short).unionByName(_collected_in_parts(long, turns_per_part))
 
 
 def _add_turn(messages: Column, turn: Column) -> Column:
@@ -109,19 +159,17 @@ def format_conversations(
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, a sample per ``conv_id`` and ``part``.
 
     A sample has the ``formatted`` text, its ``n_messages`` after adjacent turns of one role were merged, and the
-    ``loss_spans``, in code points, of the texts of the trained role. A part covers ``turns_per_part`` turn numbers:
-    an ordinary conversation is part 0, and an endless one is spread over tasks as samples that can be concatenated.
+    ``loss_spans``, in code points, of the texts of the trained role. A conversation of up to ``turns_per_part`` rows
+    is one sample, part 0 and ``whole``, however its turns are numbered. A longer one is spread over tasks as parts of
+    that many rows, which can be concatenated. Turns aren't merged across parts.
 
-    A null role or text is empty. Null turn numbers form a null part, which comes last, and null ids one
-    conversation. Rows with equal turn numbers, repeated rows too, all stay and are ordered by role and text. Other
+    A null role or text is empty. Null turn numbers come last, and null ids form one conversation. Rows with equal
+    turn numbers, repeated rows too, all stay and are ordered by role and text. Texts of any length stay whole. Other
     columns are ignored, and an empty table gives no samples.
     """
-    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    collected = (
-        turns.select("conv_id", _part(turns_per_part).alias("part"), F.struct("turn", role, text).alias("said"))
-        .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list("said")).alias("turns"))
-    )
+    if turns_per_part < 1:
+        raise ConfigurationError("a part needs at least one turn")
+    collected = _collected(turns, turns_per_part)
     escaped = F.transform(
         "turns", lambda turn: F.struct(*(template.escape(turn[name]).alias(name) for name in ("role", "text")))
     )
@@ -146,52 +194,3 @@ def masked_text(formatted: Column, loss_spans: Column, template: ChatTemplate =
     """All text under the loss mask of a sample, unescaped."""
     texts = F.transform(loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
     return template.unescape(F.array_join(texts, ""))
-
-
-def _read_back(samples: DataFrame, template: ChatTemplate) -> DataFrame:
-    formatted = F.col("formatted")
-
-    def contents(turns: Column) -> Column:
-        listed = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-        return F.struct(
-            F.size(turns).alias("n_turns"),
-            F.array_join(listed, "").alias("transcript"),
-            masked_text(formatted, F.col("loss_spans"), template).alias("trained"),
-            F.length(formatted).alias("formatted_chars"),
-        )
-
-    return with_fields(samples, let(parse_turns(formatted, template), contents)).drop("formatted", "loss_spans")
-
-
-def audit_formatting(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
-) -> DataFrame:
-    """Format conversations, and give counts and digests of what can be read back from the samples of each.
-
-    ``turns_sha256`` covers the role and the text of each turn, each followed by a line feed, and ``loss_sha256`` the
-    text under the loss mask. A digest needs its input in one piece, so the conversations of several parts, and only
-    those, are shuffled a second time.
-    """
-    turns = turns.select("conv_id", "turn", "role", "text")
-    beyond_first_part = turns.where(~_part(turns_per_part).eqNullSafe(0))
-    long_ids = materialize(beyond_first_part.select(F.col("conv_id").alias("long_id")).distinct(), "long-conversations")
-
-    def read(side: str) -> DataFrame:
-        chosen = turns.join(long_ids, F.col("conv_id").eqNullSafe(F.col("long_id")), side)
-        return _read_back(format_conversations(chosen, template, turns_per_part), template)
-
-    def in_order(name: str) -> Column:
-        parts = F.sort_array(F.collect_list(F.struct(F.col("part").isNull(), "part", name)))
-        return F.array_join(parts[name], "").alias(name)
-
-    totals = [F.sum(name).alias(name) for name in ("n_turns", "n_messages", "formatted_chars")]
-    rejoined = read("left_semi").groupBy("conv_id").agg(in_order("transcript"), in_order("trained"), *totals)
-    return rejoined.unionByName(read("left_anti").drop("part")).select(
-        "conv_id",
-        "n_turns",
-        F.sha2("transcript", 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_messages",
-    )
