@@ -4,10 +4,12 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from tests.llm.corpus import ITEM, ODD_TEXTS, by_id
+from tests.llm.corpus import ITEM, ODD_TEXTS, by_id, sentence
 from usage_ledger.llm.decontamination import decontaminate
 from usage_ledger.llm.suffix_automaton import Item, SuffixAutomaton
+from usage_ledger.llm.window_screen import build_screen, window_hashes
 
 WORDS = st.lists(st.sampled_from([b"a", b"b", b"c"]), min_size=1, max_size=14)
 TWELVE = "one two three four five six seven eight nine ten eleven twelve"
@@ -66,5 +68,37 @@ def test_random_texts_against_brute_force_in_one_shard_or_many(stored, generator
     assert by_id(result, "n_words", "n_hit", "item_ids") == [(n, len(hit), sorted(names)) for n, hit, names in expected]
 
 
+@pytest.mark.parametrize("most_bytes, others_admitted", [(8, True), (1 << 20, False)])
+def test_the_screen_admits_every_window_even_when_it_is_too_small(spark, generator, most_bytes, others_admitted):
+    def words(count):
+        return [b"%d" % generator.getrandbits(40) for _ in range(count)]
+
+    items = [(words(size + extra), size) for size in (1, 4, 10) for extra in range(20)]
+    rows = [(size, window_hashes(own, [size]).view("i8").tolist()) for own, size in items]
+    screen = build_screen(spark.createDataFrame(rows, "size int, hashes array<long>"), most_bytes)
+    assert screen.cells.nbytes <= most_bytes
+    assert all(screen.admits(own[:size]) and screen.admits(words(3) + own[-size:] + words(2)) for own, size in items)
+    assert {screen.admits(words(50)) for _ in range(200)} == {others_admitted}
+    assert not screen.admits([])
+
+
+def test_the_corpus_is_not_read_again_for_each_shard(spark, stored, generator):
+    items = [(number, sentence(generator, 15)) for number in range(8)]
+    texts = [*(f"{sentence(generator, 30)} {own}" for _, own in items), *(sentence(generator, 30) for _ in range(40))]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    documents = stored.documents(texts).withColumns(dict.fromkeys(["key", "hits", "size"], F.lit("x")))
+    result = decontaminate(documents.mapInArrow(counting, documents.schema), stored(ITEM, items), shard_bytes=1)
+    assert sorted((row.doc_id, row.item_ids) for row in result.collect() if row.n_hit) == [
+        (number, [str(number)]) for number, _ in items
+    ]
+    assert rows_read.value == 2 * len(texts)
+
+
 def test_an_empty_benchmark_changes_nothing(stored):
     assert by_id(decontaminate(stored.documents(ODD_TEXTS), stored(ITEM, [])), "kept_text") == ODD_TEXTS

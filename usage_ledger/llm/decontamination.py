@@ -1,15 +1,16 @@
 """Finding and removing passages of test items from training documents.
 
 The items go to the tasks as a suffix automaton, and each document is streamed through it once, without a shuffle.
-A benchmark beyond the size limit of one automaton is taken in shards. Each shard but the last costs a further pass,
-which stores only its hits.
+A benchmark beyond the size limit of one automaton is taken in shards. One further pass then sets aside the documents
+that may hold a window of any item, and each shard but the last reads only those.
 """
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -20,38 +21,63 @@ from usage_ledger.llm.batches import per_text
 from usage_ledger.llm.documents import document_key, with_fields, with_findings
 from usage_ledger.llm.spans import SPANS, Span, covered, merged, replaced
 from usage_ledger.llm.suffix_automaton import Item, SuffixAutomaton
-from usage_ledger.workspace import materialize
+from usage_ledger.llm.window_screen import Screen, build_screen, window_hashes
+from usage_ledger.workspace import materialize, scratch_scope
 
 # Lower-cases A to Z, and turns every ASCII character that is no letter or digit into a space.
 _NORMALIZED = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)).lower()
 _WORD = re.compile(rb"[^ ]+")
 
+_WINDOWS = pa.struct([("size", pa.int32()), ("hashes", pa.list_(pa.int64()))])
 _HITS = pa.struct([("hit_spans", SPANS), ("item_ids", pa.list_(pa.string())), ("longest_match", pa.int64())])
 _RESULT = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), *_HITS, ("kept_text", pa.string())])
 
 
-def _shards(benchmark: DataFrame, min_words: int, min_coverage: float, shard_bytes: int) -> Iterator[list[Item]]:
+def _words(data: bytes) -> list[bytes]:
+    return data.translate(_NORMALIZED).split()
+
+
+def _shards(benchmark: DataFrame, window_of: Callable[[list[bytes]], int], shard_bytes: int) -> Iterator[list[Item]]:
     """The normalized items in lists of bounded size, of which there is at least one."""
     name = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
     shard, held = [], 0
     for item_id, text in benchmark.where(F.col("text").isNotNull()).select(name, "text").toLocalIterator():
         data = text.encode()
-        if words := data.translate(_NORMALIZED).split():
+        if words := _words(data):
             if shard and held + len(data) > shard_bytes:
                 yield shard
                 shard, held = [], 0
-            shard.append(Item(item_id, words, min(min_words, math.ceil(min_coverage * len(words)))))
+            shard.append(Item(item_id, words, window_of(words)))
             held += len(data)
     yield shard
 
 
-def _stored_hits(documents: DataFrame, automaton: Broadcast) -> DataFrame:
+def _suspects(
+    documents: DataFrame, benchmark: DataFrame, window_of: Callable[[list[bytes]], int], screen_bytes: int
+) -> DataFrame:
+    """The stored ``key`` and ``text`` of all documents that hold a window of the benchmark, and of few others."""
+
+    def windows(data: bytes) -> tuple:
+        size = window_of(words := _words(data))
+        return size, window_hashes(words, [size]).view(np.int64)
+
+    data = F.col("text").cast("binary")
+    hashed = with_fields(benchmark.select("text"), per_text(windows, _WINDOWS)(data)).drop("text")
+    screen = documents.sparkSession.sparkContext.broadcast(tuple(build_screen(hashed, screen_bytes)))
+    admitted = per_text(lambda text: Screen(*screen.value).admits(_words(text)), pa.bool_())(data)
+    suspects = documents.where(admitted).select(document_key().alias("key"), "text")
+    stored = materialize(suspects.hint("rebalance"), "suspects")
+    screen.destroy()
+    return stored
+
+
+def _stored_hits(suspects: DataFrame, automaton: Broadcast) -> DataFrame:
     def hits(data: bytes) -> tuple | None:
-        spans, items, longest = SuffixAutomaton(*automaton.value).scan(data.translate(_NORMALIZED).split())
+        spans, items, longest = SuffixAutomaton(*automaton.value).scan(_words(data))
         return (spans, sorted(items), longest) if spans else None
 
     found = F.array_compact(F.array(per_text(hits, _HITS)(F.col("text").cast("binary"))))
-    return materialize(documents.select(document_key().alias("key"), F.explode(found).alias("hits")), "benchmark-hits")
+    return materialize(suspects.select("key", F.explode(found).alias("hits")), "benchmark-hits")
 
 
 def _without_words(data: bytes, normalized: bytes, spans: list[Span]) -> str:
@@ -83,6 +109,7 @@ def decontaminate(
     min_coverage: float = 1.0,
     max_hit_share: float = 0.5,
     shard_bytes: int = 2 << 20,
+    screen_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Cut out each match with an item of ``benchmark`` that has ``min_words`` or covers ``min_coverage`` of the item.
 
@@ -93,19 +120,30 @@ def decontaminate(
 
     A text without hits stays as it is, even null. Items without words are ignored, items that share an ``item_id``
     count as one, and a null one reads as empty. Repeated rows get equal results. ``shard_bytes`` bounds the text of
-    one automaton, unless a single item is longer, and doesn't change the result.
+    one automaton, unless a single item is longer, and ``screen_bytes`` the filter that spares most documents the
+    further shards. Neither changes the result.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ConfigurationError("min_words must be at least 1, and min_coverage above 0 and at most 1")
+
+    def window_of(words: list[bytes]) -> int:
+        return min(min_words, math.ceil(min_coverage * len(words)))
+
     automaton, stored = None, []
-    for shard in _shards(benchmark, min_words, min_coverage, shard_bytes):
-        if automaton is not None:
-            stored.append(_stored_hits(documents, automaton))
-            automaton.destroy()
-        automaton = documents.sparkSession.sparkContext.broadcast(tuple(SuffixAutomaton.of(shard)))
+    with scratch_scope(documents.sparkSession) as scope:
+        for shard in _shards(benchmark, window_of, shard_bytes):
+            if automaton is not None:
+                if not stored:
+                    suspects = _suspects(documents, benchmark, window_of, screen_bytes)
+                stored.append(_stored_hits(suspects, automaton))
+                automaton.destroy()
+            automaton = documents.sparkSession.sparkContext.broadcast(tuple(SuffixAutomaton.of(shard)))
+        if stored:
+            by_document = reduce(DataFrame.unionByName, stored).groupBy("key")
+            earlier = materialize(by_document.agg(F.collect_set("hits").alias("hits")), "earlier-hits")
+            scope.keep_latest()
 
     if stored:
-        earlier = reduce(DataFrame.unionByName, stored).groupBy("key").agg(F.collect_set("hits"))
         scanned = with_findings(documents, earlier, lambda hits: _cleaned(automaton, hits))
     else:
         scanned = with_fields(documents, _cleaned(automaton, F.lit(None)))
