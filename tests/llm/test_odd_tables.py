@@ -10,6 +10,7 @@ from tests.llm.corpus import DOCUMENT, ITEM, ODD_TEXTS, TURN, Tables, prose
 from usage_ledger.llm.byte_bpe import decode_tokens, encode_texts
 from usage_ledger.llm.chat import format_conversations
 from usage_ledger.llm.decontamination import decontaminate
+from usage_ledger.llm.documents import packed, unpacked, with_fields
 from usage_ledger.llm.language import identify_languages, learn_languages
 from usage_ledger.llm.line_dedup import remove_repeated_lines
 from usage_ledger.llm.quality import assess_quality
@@ -83,6 +84,18 @@ def test_row_by_row_operators_shuffle_nothing_and_run_once_under_a_filter(operat
     assert filtered.count("ArrowEvalPython") == 1
 
 
+def test_packed_columns_all_come_back_beside_a_changed_text(shared):
+    rows = [(1, "a\nb\nc", "en", "web", 99), (2, "d\na\nb\nc", "fi", None, 7), (3, None, None, "web", None)]
+    cut = remove_repeated_lines(packed(shared(DOCUMENT, rows)))
+    changed = unpacked(cut, F.when(F.col("n_removed_lines") > 0, F.col("kept_text")))
+    assert sorted(changed.collect()) == [rows[0], (2, "d", "fi", None, 1), rows[2]]
+
+
+def test_a_null_struct_gives_null_fields_and_loses_no_row(spark):
+    fields = F.when(F.col("id") == 1, F.struct(F.lit("x").alias("a"), F.lit(2).alias("b")))
+    assert sorted(with_fields(spark.range(2), fields).collect()) == [(0, None, None), (1, "x", 2)]
+
+
 def test_line_dedup_and_chat_formatting_run_no_python(shared, documents):
     lines, chats = plan_of(remove_repeated_lines(documents)), plan_of(format_conversations(shared(TURN, [])))
     assert not any(word in lines + chats for word in ("Python", "Arrow", "Pandas"))

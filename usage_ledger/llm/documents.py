@@ -37,11 +37,12 @@ def document_key() -> Column:
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """``rows`` with each field of a struct as a column, in place of any of the same name.
 
-    Exploding the struct makes Spark compute it once, rather than again in each filter on one of its fields.
+    A generator makes Spark compute the struct once, rather than again in each filter on one of its fields. It puts out
+    plain columns, since with a struct as its output Spark's pruning can lose fields of the structs that pass through.
     """
-    name = unused_name()
-    extended = rows.select("*", F.explode(F.array(fields)).alias(name))
-    return extended.drop(*extended.schema[name].dataType.names).select("*", f"{name}.*").drop(name)
+    names = rows.select(fields).schema[0].dataType.names
+    spare = {unused_name(): name for name in names}
+    return rows.select("*", F.inline(F.array(fields)).alias(*spare)).drop(*names).withColumnsRenamed(spare)
 
 
 def with_findings(documents: DataFrame, findings: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
@@ -51,6 +52,21 @@ def with_findings(documents: DataFrame, findings: DataFrame, fields: Callable[[C
     return with_fields(joined, fields(F.col(finding))).drop(key, finding)
 
 
+def packed(documents: DataFrame) -> DataFrame:
+    """Id and text for an operator, and the whole ``row`` where the operator's columns can't replace any of it."""
+    return documents.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+def unpacked(rows: DataFrame, new_text: Column | None = None) -> DataFrame:
+    """The documents that were ``packed``. Where ``new_text`` isn't null it is their text, and ``n_chars`` follows."""
+    row = F.col("row")
+    if new_text is not None:
+        row = row.withField("text", F.coalesce(new_text, "text"))
+        if "n_chars" in rows.schema["row"].dataType.names:
+            row = row.withField("n_chars", F.coalesce(F.length(new_text), "row.n_chars"))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once even if the body uses it for each element of an array."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
