@@ -7,11 +7,12 @@ An empty table stays empty, and nulls outside ``text`` are carried along.
 
 import argparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usage_ledger.llm.byte_bpe import Decoder, encode_texts, load_tokenizer
 from usage_ledger.llm.decontamination import decontaminate
+from usage_ledger.llm.documents import packed, unpacked
 from usage_ledger.llm.line_dedup import remove_repeated_lines
 from usage_ledger.llm.pigeonring import Ring
 from usage_ledger.llm.quality import assess_quality, learn_line_model
@@ -21,23 +22,10 @@ from usage_ledger.session import build_session
 from usage_ledger.workspace import materialize, scratch_scope
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """Id and text for an operator, and the whole ``row`` where the operator's columns can't replace any of it."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
-
-
-def _unpacked(packed: DataFrame, changed: Column) -> DataFrame:
-    """The packed rows, with ``kept_text`` as the text of those that were ``changed``."""
-    row = F.col("row").withField("text", F.when(changed, F.col("kept_text")).otherwise(F.col("text")))
-    if "n_chars" in packed.schema["row"].dataType.names:
-        row = row.withField("n_chars", F.when(changed, F.length("kept_text")).otherwise(F.col("row.n_chars")))
-    return packed.select(row.alias("row")).select("row.*")
-
-
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty ones among them. Repeated rows fare alike."""
     model = learn_line_model(docs, read_table(spark, sf_dir, "labels"))
-    return assess_quality(_packed(docs), model).where("kept").select("row.*")
+    return unpacked(assess_quality(packed(docs), model).where("kept"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +33,8 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null and empty texts pass unchanged. Rows equal in id and text are one document and fare alike.
     """
-    changed = F.col("n_removed_lines") > 0
-    return _unpacked(remove_repeated_lines(_packed(docs)).where(~changed | F.col("kept_text").rlike(r"\S")), changed)
+    changed, rest = F.col("n_removed_lines") > 0, F.col("kept_text")
+    return unpacked(remove_repeated_lines(packed(docs)).where(~changed | rest.rlike(r"\S")), F.when(changed, rest))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +47,8 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     All other texts, null and empty ones too, pass unchanged. Repeated rows fare alike.
     """
-    cleaned = decontaminate(_packed(docs), read_table(spark, sf_dir, "benchmark"))
-    return _unpacked(cleaned.where("kept"), F.col("n_hit") > 0)
+    cleaned = decontaminate(packed(docs), read_table(spark, sf_dir, "benchmark"))
+    return unpacked(cleaned.where("kept"), F.when(F.col("n_hit") > 0, F.col("kept_text")))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
