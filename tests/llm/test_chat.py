@@ -49,6 +49,12 @@ def test_hostile_texts_nulls_and_ties_are_read_back_exactly(stored, generator, t
     assert sorted((row[:5] for row in audited), key=str) == sorted(expected_audit(rows), key=str)
 
 
+def test_the_mask_of_a_long_sample_counts_code_points(stored, generator):
+    texts = ["".join(generator.choices("a\né😀", k=generator.choice([0, 1, 511, 512, 1300]))) for _ in range(200)]
+    rows = [(1, number, generator.choice(["user", "assistant"]), text) for number, text in enumerate(texts)]
+    assert [row[:5] for row in audit_formatting(stored(TURN, rows)).collect()] == list(expected_audit(rows))
+
+
 def test_an_endless_conversation_is_formatted_in_parts(stored):
     rows = [(1, number, "user", str(number)) for number in range(2500)]
     samples = format_conversations(stored(TURN, rows)).select("part", F.size(parse_turns(F.col("formatted"))))

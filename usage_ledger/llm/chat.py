@@ -13,8 +13,8 @@ from usage_ledger.workspace import materialize
 TURNS_PER_PART = 1024
 
 _BORDER_CHARS = 64
+_PAGE_CHARS = 512
 _MARKER = re.compile(r"[<\[][^<>\[\]\\]+[>\]]")
-_MESSAGES = "array<struct<role:string,texts:array<string>>>"
 _SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -109,13 +109,24 @@ def _collected(turns: DataFrame, turns_per_part: int) -> DataFrame:
     return _collected_whole(short).unionByName(_collected_in_parts(long, turns_per_part))
 
 
-def _add_turn(messages: Column, turn: Column) -> Column:
-    """Append a turn to the last message if that has its role, and else begin a new message."""
-    last = F.try_element_at(messages, F.lit(-1))
-    continues = last["role"].eqNullSafe(turn["role"])
-    earlier = F.when(continues, F.slice(messages, 1, F.size(messages) - 1)).otherwise(messages)
-    texts = F.array_append(F.when(continues, last["texts"]).otherwise(F.array()), turn["text"])
-    return F.array_append(earlier, F.struct(turn["role"].alias("role"), texts.alias("texts")))
+def _messages(turns: Column) -> Column:
+    """The ``role`` and ``texts`` of each run of adjacent turns of one role.
+
+    Spark copies the state of an array aggregation at each step, so this one carries only where the messages start.
+    """
+
+    def add_turn(starts: Column, at: Column) -> Column:
+        continues = F.get(turns, at - 1)["role"] == turns[at]["role"]
+        return F.when(continues, starts).otherwise(F.array_append(starts, at))
+
+    def cut(starts: Column) -> Column:
+        def message(start: Column, number: Column) -> Column:
+            own = F.slice(turns, start + 1, F.coalesce(F.get(starts, number + 1), F.size(turns)) - start)
+            return F.struct(turns[start]["role"].alias("role"), own["text"].alias("texts"))
+
+        return F.transform(starts, message)
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(turns) - 1), F.array().cast("array<int>"), add_turn, cut)
 
 
 def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
@@ -173,7 +184,7 @@ def format_conversations(
     escaped = F.transform(
         "turns", lambda turn: F.struct(*(template.escape(turn[name]).alias(name) for name in ("role", "text")))
     )
-    messages = F.aggregate(escaped, F.array().cast(_MESSAGES), _add_turn)
+    messages = let(escaped, _messages)
     return with_fields(collected, let(messages, lambda merged: _sample(merged, template))).drop("turns")
 
 
@@ -192,5 +203,13 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
 
 def masked_text(formatted: Column, loss_spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """All text under the loss mask of a sample, unescaped."""
-    texts = F.transform(loss_spans, lambda span: F.substring(formatted, span["start"] + 1, span["end"] - span["start"]))
+
+    def under(span: Column, pages: Column) -> Column:
+        skipped, length = span["start"] % _PAGE_CHARS, span["end"] - span["start"]
+        first, further = ((chars / _PAGE_CHARS).cast("int") for chars in (span["start"], skipped + length))
+        return F.substring(F.array_join(F.slice(pages, first + 1, further + 1), ""), skipped + 1, length)
+
+    # A substring is found by counting from the front, so each span is taken from its own pages, not from the whole.
+    paged = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+    texts = let(paged, lambda pages: F.transform(loss_spans, lambda span: under(span, pages)))
     return template.unescape(F.array_join(texts, ""))
