@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from usage_ledger.functions.dates import usage_month
 from usage_ledger.functions.money import or_zero, share, total, total_or_zero
-from usage_ledger.operators.versions import before_and_after, version_spans, versions
-from usage_ledger.schemas import ACCOUNT_DAY_KEY, EVENT
+from usage_ledger.operators.versions import before_and_after, version_spans, versions, versions_by_event
+from usage_ledger.schemas import ACCOUNT_DAY_KEY, EVENT, conform
 from usage_ledger.workspace import materialize
 
 
@@ -97,9 +97,7 @@ def monthly_costs_known_on(events: DataFrame, cutoffs: Sequence[date]) -> DataFr
         for cutoff in sorted(set(cutoffs))
     ]
     return (
-        versions(events)
-        .where(ingested <= F.lit(max(cutoffs)))
-        .groupBy("event_id")
+        versions_by_event(conform(events, EVENT).where(F.col("ingestion_date") <= F.lit(max(cutoffs))))
         .agg(F.array(views).alias("views"))
         .select(F.inline("views"))
         .select("cutoff_date", "known.*")
@@ -145,8 +143,7 @@ def arrival_lags(events: DataFrame) -> DataFrame:
     used_on = F.col("latest.usage_date")
     lags = F.array(F.datediff("first_seen", used_on), F.datediff("latest.ingestion_date", used_on))
     histogram = (
-        versions(events)
-        .groupBy("event_id")
+        versions_by_event(events)
         .agg(F.max("version").alias("latest"), F.min("version.ingestion_date").alias("first_seen"))
         .select(F.posexplode(lags).alias("is_final", "lag_days"))
         .where(F.col("lag_days").isNotNull())
