@@ -41,12 +41,12 @@ def store_latest_chunks(lake: Lake, facts: DataFrame, count: int = 20) -> DataFr
 def store_anomaly_chunks(
     lake: Lake, facts: DataFrame, run_date: date, threshold_pct: float = THRESHOLD_PCT
 ) -> DataFrame:
-    """Write a sentence for each anomaly as JSON, and return them as stored.
+    """Write a sentence for each anomaly as gzipped JSON, and return them as stored.
 
     The stored ``facts`` are validated first. A withheld day gives no chunk, and isn't a previous day either.
     """
     anomalies = percent_anomalies(on_complete_days(facts, run_date), threshold_pct)
-    return write_json_lines(chunking.change_chunks(anomalies), lake.path("retrieval/anomaly_chunks"))
+    return write_json_lines(chunking.change_chunks(anomalies), lake.path("retrieval/anomaly_chunks"), "gzip")
 
 
 def import_chunks(spark: SparkSession, path: str) -> DataFrame:

@@ -4,8 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from usage_ledger.operators.rollups import facts_in_key_order
 from usage_ledger.plans.indexing import store_anomaly_chunks
 from usage_ledger.queries import billing
+from usage_ledger.session import smaller_tasks
 from usage_ledger.sources.inputs import read_input
 from usage_ledger.sources.lake import Lake
 from usage_ledger.vectors.exact import usable_vectors
@@ -20,5 +22,6 @@ def stored_vectors(spark: SparkSession, folder: str, *columns: str) -> DataFrame
 @tidily
 def generated_chunks(lake: Lake, folder: str, run_date: date, with_late: bool = False) -> DataFrame:
     """The anomaly chunks of the billing events, stored in ``lake``."""
-    facts = materialize(billing.facts(lake.spark, folder, with_late), "facts")
+    with smaller_tasks(lake.spark):
+        facts = materialize(facts_in_key_order(billing.current_events(lake.spark, folder, with_late)), "facts")
     return store_anomaly_chunks(lake, facts, run_date)

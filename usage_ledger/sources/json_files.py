@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from usage_ledger.functions.json_fields import encode_json
 
 
-def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
+def write_json_lines(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write one JSON object per line in place of the earlier content, and return the rows as stored."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    rows.write.mode("overwrite").json(path, compression=compression, ignoreNullFields=False)
     return rows.sparkSession.read.json(path, schema=rows.schema, mode="FAILFAST")
 
 
