@@ -39,5 +39,6 @@ def measured(spark):
             task = tasks.next().taskMetrics().get()
             spent["shuffled_rows"] += task.shuffleWriteMetrics().recordsWritten()
             spent["bytes"] += task.shuffleWriteMetrics().bytesWritten() + task.outputMetrics().bytesWritten()
-            if task.inputMetrics().recordsRead() and task.shuffleWriteMetrics().recordsWritten() > 1000:
+            handed_on = task.shuffleWriteMetrics().recordsWritten() + task.outputMetrics().recordsWritten()
+            if task.inputMetrics().recordsRead() and handed_on > 1000:
                 spent["scan_memory"] = max(spent["scan_memory"], task.peakExecutionMemory())
