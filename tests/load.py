@@ -24,7 +24,10 @@ def many_events(spark, path, count, **columns):
 
 @contextlib.contextmanager
 def measured(spark):
-    """Yields a counter that afterwards holds what the jobs of the block shuffled and wrote, and what a scan held."""
+    """Yields a counter that afterwards holds what the jobs of the block shuffled and wrote, and what a scan held.
+
+    Its ``largest_share`` is the most rows that one task took from a shuffle.
+    """
     context, group, spent = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -39,6 +42,7 @@ def measured(spark):
             task = tasks.next().taskMetrics().get()
             spent["shuffled_rows"] += task.shuffleWriteMetrics().recordsWritten()
             spent["bytes"] += task.shuffleWriteMetrics().bytesWritten() + task.outputMetrics().bytesWritten()
+            spent["largest_share"] = max(spent["largest_share"], task.shuffleReadMetrics().recordsRead())
             handed_on = task.shuffleWriteMetrics().recordsWritten() + task.outputMetrics().recordsWritten()
             if task.inputMetrics().recordsRead() and handed_on > 1000:
                 spent["scan_memory"] = max(spent["scan_memory"], task.peakExecutionMemory())
