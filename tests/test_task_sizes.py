@@ -14,6 +14,7 @@ from usage_ledger.session import default_settings
 EVENTS = 40_000
 QUERIES = [
     "produce_cost_messages",
+    "report_blocking_events",
 ]
 
 

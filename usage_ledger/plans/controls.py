@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from usage_ledger.operators import quality
 from usage_ledger.operators.rollups import service_day_facts
 from usage_ledger.operators.versions import latest_versions
+from usage_ledger.partitioning import tasks_for
 from usage_ledger.plans.stages import require
 from usage_ledger.sources.lake import Lake
 from usage_ledger.sources.tables import new_run_id
@@ -25,7 +26,9 @@ def store_verdicts(lake: Lake, totals: DataFrame, run_date: date) -> DataFrame:
 @tidily
 def quarantine_blocking_events(lake: Lake, raw: DataFrame) -> DataFrame:
     """Store and return the rows without an id, and the events that keep a day from being published."""
-    return lake.blocking_events.replace(quality.blocking_events(raw))
+    blocking = quality.blocking_events(raw)
+    with tasks_for(lake.spark, raw.count()):
+        return lake.blocking_events.replace(blocking)
 
 
 def reconcile(lake: Lake, raw: DataFrame, published_only: bool = False) -> DataFrame:
