@@ -15,6 +15,7 @@ EVENTS = 40_000
 QUERIES = [
     "produce_cost_messages",
     "report_blocking_events",
+    "write_daily_partitions",
 ]
 
 
