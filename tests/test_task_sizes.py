@@ -16,6 +16,7 @@ QUERIES = [
     "produce_cost_messages",
     "report_blocking_events",
     "write_daily_partitions",
+    "publish_account_day",
 ]
 
 
