@@ -17,6 +17,7 @@ QUERIES = [
     "report_blocking_events",
     "write_daily_partitions",
     "publish_account_day",
+    "validate_published_costs",
 ]
 
 
