@@ -18,6 +18,7 @@ QUERIES = [
     "write_daily_partitions",
     "publish_account_day",
     "validate_published_costs",
+    "reconcile_grains",
 ]
 
 
