@@ -19,6 +19,7 @@ QUERIES = [
     "publish_account_day",
     "validate_published_costs",
     "reconcile_grains",
+    "run_daily_close",
 ]
 
 
