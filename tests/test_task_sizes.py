@@ -20,6 +20,7 @@ QUERIES = [
     "validate_published_costs",
     "reconcile_grains",
     "run_daily_close",
+    "count_stage_rows",
 ]
 
 
