@@ -5,10 +5,13 @@ import contextlib
 import duckdb
 import pytest
 
-from tests.helpers import bag
+from tests.helpers import bag, rows_of
 from tests.load import many_events, measured
 from tests.test_queries_match_sql import statement
 from usage_ledger import partitioning, queries
+from usage_ledger.operators.versions import latest_versions
+from usage_ledger.plans.corrections import merge_events
+from usage_ledger.plans.stages import normalize
 from usage_ledger.session import default_settings
 
 EVENTS = 40_000
@@ -21,6 +24,7 @@ QUERIES = [
     "reconcile_grains",
     "run_daily_close",
     "count_stage_rows",
+    "merge_late_events",
 ]
 
 
@@ -71,3 +75,15 @@ def test_no_task_takes_a_fixed_share_of_a_large_table(spark, folder, monkeypatch
     assert len(found) > 0
     assert bag(zip(*found.select(expected.columns).to_pydict().values())) == bag(expected.fetchall())
     assert 0 < spent["largest_share"] < EVENTS / 3
+
+
+def test_several_large_merges_are_applied_in_small_tasks(spark, lake, tmp_path, monkeypatch):
+    base, first, second = [many_events(spark, tmp_path / str(n), EVENTS, cost_usd=f"id % {n}D") for n in (3, 4, 5)]
+    expected = rows_of(latest_versions(base.union(first).union(second)))
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", EVENTS // 10)
+    with cramped(spark), measured(spark) as spent:
+        normalize(lake, base)
+        merge_events(lake, first, "first")
+        merge_events(lake, second, "second")
+        assert rows_of(lake.normalized.read()) == expected
+    assert 0 < spent["largest_share"] < EVENTS / 3

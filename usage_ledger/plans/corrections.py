@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from usage_ledger.functions.dates import Day, days_back, gaps_between, in_order
 from usage_ledger.operators.rollups import account_day_totals
 from usage_ledger.operators.versions import keyless_events, superseding_versions
+from usage_ledger.partitioning import tasks_for
 from usage_ledger.plans import stages
 from usage_ledger.plans.close import (
     MERGED_DELIVERIES,
@@ -38,11 +39,13 @@ def merge_events(lake: Lake, events: DataFrame, delivery: str) -> DataFrame:
     Merging a delivery again changes nothing and returns the same, so a job that died after its merge still
     learns which days need new facts.
     """
-    changes, _ = concurrently(
-        lake.spark,
-        lambda: lake.normalized.apply(delivery, superseding_versions(lake.normalized.versions_for(events), events)),
-        lambda: lake.delivered_keyless.append(delivery, keyless_events(events)),
-    )
+    table = lake.normalized
+    with tasks_for(lake.spark, table.row_bound() + events.count()):
+        changes, _ = concurrently(
+            lake.spark,
+            lambda: table.apply(delivery, superseding_versions(table.versions_for(events), events)),
+            lambda: lake.delivered_keyless.append(delivery, keyless_events(events)),
+        )
     return changes
 
 

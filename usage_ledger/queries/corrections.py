@@ -10,6 +10,7 @@ from usage_ledger.functions.money import as_doubles, total
 from usage_ledger.operators.audit import affected_days
 from usage_ledger.operators.quality import unapplied_costs
 from usage_ledger.operators.versions import with_rounded_costs
+from usage_ledger.partitioning import spread
 from usage_ledger.plans import corrections, stages
 from usage_ledger.plans.close import close_raw_store
 from usage_ledger.queries import billing
@@ -45,6 +46,7 @@ def merge_late_events(spark: SparkSession, folder: str) -> DataFrame:
     stages.normalize(lake, billing.raw_events(spark, folder))
     changes = corrections.merge_events(lake, read_input(spark, folder, "late_events"), "late")
     actions = changes.select("event_id", F.when(F.isnull("old"), "inserted").otherwise("updated").alias("action"))
+    actions = spread(actions, lake.normalized.row_bound(), "event_id")
     return lake.normalized.read().join(actions, "event_id", "left").fillna({"action": "unchanged"})
 
 
