@@ -26,6 +26,7 @@ QUERIES = [
     "count_stage_rows",
     "merge_late_events",
     "overwrite_affected_partitions",
+    "reprocess_rolling_window",
 ]
 
 
