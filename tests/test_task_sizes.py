@@ -27,6 +27,7 @@ QUERIES = [
     "merge_late_events",
     "overwrite_affected_partitions",
     "reprocess_rolling_window",
+    "stream_into_daily_facts",
 ]
 
 
