@@ -28,6 +28,7 @@ QUERIES = [
     "overwrite_affected_partitions",
     "reprocess_rolling_window",
     "stream_into_daily_facts",
+    "backfill_late_events",
 ]
 
 

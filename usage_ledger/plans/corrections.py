@@ -17,6 +17,7 @@ from usage_ledger.plans.close import (
     Run,
     close_raw_store,
     has_unfinished_close,
+    publish_facts,
     publish_passing_days,
 )
 from usage_ledger.session import concurrently
@@ -105,6 +106,6 @@ def backfill(lake: Lake, delivery: str, run_date: date, window_days: int = 30) -
     days = touched & (days_back(run_date, window_days) - {run_date})
     run = Run.start(lake, run_date)
     run.record(stages.aggregate(lake, days))
-    publication = publish_passing_days(run, account_day_totals(lake.facts.read(days)), days)
+    publication = publish_facts(run, days)
     lake.normalized.compact_if_due()
     return Backfill(publication, in_order(touched - days))
