@@ -29,6 +29,7 @@ QUERIES = [
     "reprocess_rolling_window",
     "stream_into_daily_facts",
     "backfill_late_events",
+    "run_incremental_close",
 ]
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usage_ledger.functions.dates import Day, days_back, gaps_between, in_order
-from usage_ledger.operators.rollups import account_day_totals
 from usage_ledger.operators.versions import keyless_events, superseding_versions
 from usage_ledger.partitioning import tasks_for
 from usage_ledger.plans import stages
@@ -18,7 +17,6 @@ from usage_ledger.plans.close import (
     close_raw_store,
     has_unfinished_close,
     publish_facts,
-    publish_passing_days,
 )
 from usage_ledger.session import concurrently
 from usage_ledger.sources.events import touched_days
@@ -84,8 +82,7 @@ def close_incrementally(lake: Lake, run_date: date) -> Publication:
         billed = lake.facts.days()
         settled = _settled_days(lake) - touched_days(lake.event_changes.read(entries))
         days = (billed | lake.published.days()) - settled
-        totals = account_day_totals(lake.facts.read(days))
-        return publish_passing_days(Run.start(lake, run_date), totals, days, gaps_between(billed, before=run_date))
+        return publish_facts(Run.start(lake, run_date), days, gaps_between(billed, before=run_date))
 
 
 def reprocess_window(lake: Lake, run_date: date, window_days: int = 90) -> set[date]:
